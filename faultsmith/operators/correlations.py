@@ -1,0 +1,49 @@
+"""Pearson correlations between all features."""
+
+import itertools
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faultsmith.models.scaler import Scaler
+from faultsmith.schema import FEATURES
+from faultsmith.session import small_table
+
+
+def correlate(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per pair of features of complete ``rows``; null where either feature is constant.
+
+    A correlation is the mean product of two standardised features. Each task sums all these products with
+    matrix multiplications and hands on one number per pair.
+    """
+    scaler = Scaler.fit(rows, features)
+    constant = dict(zip(features, scaler.constant))
+    pairs = small_table(
+        rows.sparkSession,
+        [
+            (position, first, second, scaler.row_count, not (constant[first] or constant[second]))
+            for position, (first, second) in enumerate(itertools.combinations(features, 2))
+        ],
+        "pair long, feature_a string, feature_b string, row_count long, both_vary boolean",
+    )
+    sums = (
+        rows.select(scaler.vector().alias("point"))
+        .mapInArrow(_sum_products, "pair long, products double")
+        .groupBy("pair")
+        .agg(F.sum("products").alias("products"))
+    )
+    correlation = F.greatest(F.least(F.try_divide("products", "row_count"), F.lit(1.0)), F.lit(-1.0))
+    return pairs.join(F.broadcast(sums), "pair", "left").select(
+        "feature_a", "feature_b", "row_count", F.when(F.col("both_vary"), correlation).alias("correlation")
+    )
+
+
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    matrices = (batch.column(0).flatten().to_numpy().reshape(len(batch), -1) for batch in batches if len(batch))
+    products = sum(matrix.T @ matrix for matrix in matrices)
+    if np.ndim(products):
+        above_diagonal = products[np.triu_indices_from(products, 1)]
+        yield pa.record_batch({"pair": np.arange(len(above_diagonal)), "products": above_diagonal})
