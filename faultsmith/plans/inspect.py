@@ -1,0 +1,48 @@
+"""Jobs that describe a data set for the people who work with it."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from faultsmith.operators.ordering import ascending, first_rows, total_order
+from faultsmith.operators.profile import count_classes, profile_columns, table_shape
+from faultsmith.operators.scores import box_statistics
+from faultsmith.operators.splits import compare_shapes
+from faultsmith.plans.outputs import write_report
+from faultsmith.schema import KEYS, LABELLED_ORDER
+from faultsmith.session import checkpointed
+from faultsmith.sources.csv_tables import write_csv
+
+
+def _preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    return first_rows(rows, total_order(rows, order), count)
+
+
+def inspect_dataset(labelled: DataFrame, work_path: str, preview_rows: int = 200) -> DataFrame:
+    """Report a labelled table's ``shape``, ``classes``, ``columns`` and a ``preview`` in ``work_path``.
+
+    Returns the box statistics of the anomaly score per fault type.
+    """
+    write_report(table_shape(labelled), work_path, "shape")
+    write_report(count_classes(labelled).orderBy("frequency_rank"), work_path, "classes")
+    write_report(profile_columns(labelled), work_path, "columns")
+    write_report(_preview(labelled, ["fault_label", *KEYS], preview_rows), work_path, "preview")
+    return box_statistics(labelled)
+
+
+def inspect_split(
+    full: DataFrame, sides: Mapping[str, DataFrame], work_path: str, preview_rows: int = 5
+) -> DataFrame:
+    """Return the shape of each side and of the ``full`` data set, and write a preview of each."""
+    datasets = {**sides, "full": full}
+    for name, rows in datasets.items():
+        write_report(_preview(rows, LABELLED_ORDER, preview_rows), work_path, f"preview_{name}")
+    return compare_shapes(datasets, "full")
+
+
+def export_sample(readings: DataFrame, sample_path: str, count: int = 3000) -> DataFrame:
+    """Write the first ``count`` readings, by engine and cycle, as one CSV file; returns them with ``row_no``."""
+    sample, order = checkpointed(_preview(readings, KEYS, count)), ascending(total_order(readings, KEYS))
+    write_csv(sample.coalesce(1).sortWithinPartitions(*order), sample_path, max_rows_per_file=count)
+    return sample.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("row_no"), "*")
