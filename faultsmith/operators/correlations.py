@@ -20,11 +20,11 @@ def correlate(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     matrix multiplications and hands on one number per pair.
     """
     scaler = Scaler.fit(rows, features)
-    constant = dict(zip(features, scaler.constant))
+    varying = {feature for feature, constant in zip(features, scaler.constant) if constant is False}
     pairs = small_table(
         rows.sparkSession,
         [
-            (position, first, second, scaler.row_count, not (constant[first] or constant[second]))
+            (position, first, second, scaler.row_count, {first, second} <= varying)
             for position, (first, second) in enumerate(itertools.combinations(features, 2))
         ],
         "pair long, feature_a string, feature_b string, row_count long, both_vary boolean",

@@ -7,14 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsmith.config import JobConfig
-from faultsmith.operators.labelling import stack_classes
 from faultsmith.operators.quantiles import exact_quantiles
-from faultsmith.operators.splits import TEST, TRAIN
 from faultsmith.plans.build import build_fault_dataset
 from faultsmith.plans.ingest import convert_raw_text
-from faultsmith.plans.split import split_dataset
-from faultsmith.schema import LABELLED_SCHEMA
-from faultsmith.sources.csv_tables import read_written_csv
+from faultsmith.plans.split import read_split, split_dataset
 from faultsmith.sources.file_hashes import describe_table_files, describe_text_files
 from faultsmith.sources.storage import Journal
 
@@ -33,11 +29,11 @@ def build_stage(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, config: JobConfig) -> list[str]:
-    """Convert, build and split, each on the written output of the stage before. Returns the stages that ran.
+    """Convert, build and split, each on the written output of the stage before.
 
     A finished stage records what it read and the hash and size of what it wrote, in the folder ``journal``
     of its work folder. It is skipped as long as both still hold. Half-written or edited output has another
-    hash, so it is never taken for finished.
+    hash, so it is never taken for finished. Returns the names of the stages that ran.
     """
     ran = []
 
@@ -67,10 +63,6 @@ def run_all_stages(spark: SparkSession, config: JobConfig) -> list[str]:
 
 def summarise_run(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Rows, median score and side per engine and class of the written train and test tables."""
-    sides = [
-        read_written_csv(spark, path, LABELLED_SCHEMA).withColumn("split", F.lit(side))
-        for side, path in ((TRAIN, config.train_path), (TEST, config.test_path))
-    ]
     keys = ["engine_id", "fault_label", "fault_type"]
-    medians = exact_quantiles(stack_classes(*sides), [*keys, "split"], "anomaly_score", {"median_score": 0.5})
+    medians = exact_quantiles(read_split(spark, config), [*keys, "split"], "anomaly_score", {"median_score": 0.5})
     return medians.select(*keys, "row_count", "median_score", "split")

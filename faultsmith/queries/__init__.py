@@ -3,3 +3,27 @@
 Where SQL can state a result, a ``*_SQL`` constant in DuckDB's dialect follows the query. The tests
 compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("text", "datasets", "profiles", "faults", "models", "scores", "checks", "audits", "splits", "streams")
+
+
+def queries_of(topic: str) -> dict[str, Query]:
+    """The public functions of one of the ``TOPICS``, by name."""
+    module = importlib.import_module(f"{__name__}.{topic}")
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    return {name: query for topic in TOPICS for name, query in queries_of(topic).items()}

@@ -8,7 +8,7 @@ from faultsmith.operators.labelling import model_inputs
 from faultsmith.operators.ordering import number_table, total_order
 from faultsmith.operators.splits import keep_listed
 from faultsmith.plans.class_folders import read_classes, restore_healthy, write_classes
-from faultsmith.plans.inspect import export_sample
+from faultsmith.plans.inspection import export_sample
 from faultsmith.plans.refresh import DatasetStore
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.queries.sql_parts import COMPLETE, FEATURE_LIST, HAS_KEY, LATEST_MESSAGES, READING_LIST

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultsmith.operators import scores
-from faultsmith.plans.inspect import inspect_dataset
+from faultsmith.plans.inspection import inspect_dataset
 from faultsmith.session import new_work_folder
 from faultsmith.sources.tables import load_table
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultsmith.functions.values import complete_rows
 from faultsmith.operators import splits
 from faultsmith.operators.labelling import is_healthy
-from faultsmith.plans.inspect import inspect_split
+from faultsmith.plans.inspection import inspect_split
 from faultsmith.plans.split import extend_assignment
 from faultsmith.queries.sql_parts import COMPLETE, long_form
 from faultsmith.schema import FEATURES, READING_COLUMNS

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.forest import Forest
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.messages import has_key
@@ -58,7 +59,7 @@ class AlertBook:
 
 
 def raise_alerts(
-    feed: DataFrame, model: Forest, path: str, interval: str | None = None, gap: int = ALERT_GAP
+    feed: DataFrame, model: AnomalyModel | Forest, path: str, interval: str | None = None, gap: int = ALERT_GAP
 ) -> StreamJob:
     """Keep a table with an alert for each alarming cycle that lies ``gap`` or more after the last alert."""
     alarms = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.functions.values import missing_count, utc_date
+from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.forest import Forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.operators.baselines import sensor_statistics
@@ -25,7 +26,7 @@ def upsert_readings(feed: DataFrame, path: str, interval: str | None = None) ->
     return keep_current(current.drop("received_at"), KEYS, path, interval)
 
 
-def score_messages(feed: DataFrame, model: Forest, path: str, interval: str | None = None) -> StreamJob:
+def score_messages(feed: DataFrame, model: AnomalyModel | Forest, path: str, interval: str | None = None) -> StreamJob:
     """Append every message's anomaly score to a Parquet table; null where a feature is not finite."""
     spark, table_path = feed.sparkSession, f"{path}/table"
     scored = distinct_messages(feed).select("message_id", *KEYS, model.score().alias("anomaly_score"))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,6 +18,20 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_frame(sql: str, data_dir: str | Path) -> pd.DataFrame:
+    return run_sql(sql, data_dir).to_pandas()
+
+
+def to_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
+def read_report(folder: str | Path) -> pd.DataFrame:
+    """The part files of a CSV table, in order, read without Spark."""
+    parts = [pd.read_csv(path, float_precision="round_trip") for path in sorted(Path(folder).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, and by doubles only coarsely, so that last digits do not reorder rows."""
     exact, doubles = [], []
