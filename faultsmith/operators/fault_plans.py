@@ -1,8 +1,9 @@
 """Where and how strongly a fault strikes: taken from stored plans, or drawn at random."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.functions.draws import integer_below, uniform
@@ -39,17 +40,25 @@ def latest_plans(plans: DataFrame, *labels: int) -> DataFrame:
     )
 
 
-def draw_plans(
-    lengths: DataFrame, label: int, rates: tuple[float, float], seed: int, entity: str = "engine_id"
-) -> DataFrame:
-    """Add a uniform ``onset`` row and ``rate`` to a table of engines and their ``row_count``."""
-    return lengths.select(
-        entity,
-        F.lit(label).cast("long").alias("fault_label"),
-        "row_count",
-        integer_below(F.col("row_count"), seed, f"fault {label}/onset", entity).alias("onset"),
-        uniform(seed, f"fault {label}/rate", entity, between=rates).alias("rate"),
-    )
+def random_plan(label: int, rates: tuple[float, float], seed: int, entity: str = "engine_id") -> dict[str, Column]:
+    """A uniform ``onset`` row and ``rate`` per engine, as columns of any table with the engine's ``row_count``."""
+    return {
+        "onset": integer_below(F.col("row_count"), seed, f"fault {label}/onset", entity),
+        "rate": uniform(seed, f"fault {label}/rate", entity, between=rates),
+    }
+
+
+def draw_plans(lengths: DataFrame, rates_by_label: Mapping[int, tuple[float, float]], seed: int) -> DataFrame:
+    """The ``random_plan`` of every engine and label, from a table of engines and their ``row_count``."""
+    plans = [
+        F.struct(
+            F.lit(label).cast("long").alias("fault_label"),
+            "row_count",
+            *[draw.alias(name) for name, draw in random_plan(label, rates, seed).items()],
+        )
+        for label, rates in rates_by_label.items()
+    ]
+    return lengths.select("engine_id", F.inline(F.array(*plans)))
 
 
 def sample_per_engine(

@@ -2,6 +2,7 @@
 
 Each injector maps ``Histories`` to ``Histories``: it keeps every row and rewrites only its target sensors,
 which must be among the baselines of the histories. Faults count rows, so skipped cycles play no part.
+Drift and bias read the columns ``onset`` and ``rate``; ``fault_plans`` provides stored and random ones.
 """
 
 from collections.abc import Sequence
@@ -17,22 +18,15 @@ from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.ordering import SEGMENT, all_segments
 from faultsmith.operators.spacing import keep_spaced, number_spaced
 
-_SPIKE_JOIN_BITS = 9
-
 
 def steps_since_onset() -> Column:
     """The rows that have passed since ``onset``; null before it and where there is no plan."""
     return F.when(F.col("row_index") >= F.col("onset"), F.col("row_index") - F.col("onset"))
 
 
-def _with_plans(histories: Histories, plans: DataFrame, how: str = "left") -> DataFrame:
-    return histories.join_engines(plans.select(histories.entity, "onset", "rate"), how)
-
-
-def _from_onset(histories: Histories, plans: DataFrame, faulty: dict[str, Column]) -> Histories:
+def _from_onset(histories: Histories, faulty: dict[str, Column]) -> Histories:
     struck = F.col("row_index") >= F.col("onset")
-    values = {sensor: F.when(struck, value).otherwise(F.col(sensor)) for sensor, value in faulty.items()}
-    return histories.with_rows(_with_plans(histories, plans).withColumns(values).drop("onset", "rate"))
+    return histories.with_columns({name: F.when(struck, value).otherwise(F.col(name)) for name, value in faulty.items()})
 
 
 def _drifted(sensor: str) -> Column:
@@ -41,7 +35,6 @@ def _drifted(sensor: str) -> Column:
 
 def inject_drift(
     histories: Histories,
-    plans: DataFrame,
     sensors: Sequence[str],
     band: tuple[float, float] = STANDARD_SETTINGS.drift_band,
 ) -> Histories:
@@ -51,12 +44,11 @@ def inject_drift(
     so it also pulls in a reading that lay outside the band to begin with.
     """
     faulty = {sensor: clamp_to_band(_drifted(sensor), histories.mean(sensor), band) for sensor in sensors}
-    return _from_onset(histories, plans, faulty)
+    return _from_onset(histories, faulty)
 
 
 def drift_effects(
     histories: Histories,
-    plans: DataFrame,
     sensors: Sequence[str],
     band: tuple[float, float] = STANDARD_SETTINGS.drift_band,
     counter: str = "cycle",
@@ -73,8 +65,7 @@ def drift_effects(
     ]
     original, drifted, clamped = F.col("original"), F.col("drifted"), F.col("clamped")
     return (
-        _with_plans(histories, plans, "inner")
-        .where(F.col("row_index") >= F.col("onset"))
+        histories.rows.where(F.col("row_index") >= F.col("onset"))
         .select(histories.entity, counter, F.inline(F.array(*outcomes)))
         .groupBy(histories.entity, "sensor")
         .agg(
@@ -88,10 +79,10 @@ def drift_effects(
     )
 
 
-def inject_bias(histories: Histories, plans: DataFrame, sensors: Sequence[str]) -> Histories:
+def inject_bias(histories: Histories, sensors: Sequence[str]) -> Histories:
     """From each engine's ``onset`` on, shift each sensor by ``rate`` times its own mean."""
     faulty = {sensor: F.col(sensor) + F.col("rate") * histories.mean(sensor) for sensor in sensors}
-    return _from_onset(histories, plans, faulty)
+    return _from_onset(histories, faulty)
 
 
 def noise_draw(histories: Histories, sensor: str, seed: int) -> Column:
@@ -124,8 +115,7 @@ def inject_noise(
         .select(entity, SEGMENT, mean_noise.alias("_noise"))
     )
     noisy = F.col(sensor) + histories.std(sensor) * (noise - F.col("_noise"))
-    rows = histories.rows.join(means, [entity, SEGMENT])
-    return histories.with_rows(rows.withColumn(sensor, noisy).drop("_noise"))
+    return histories.join_segments(means).with_columns({sensor: noisy})
 
 
 def _has_extent() -> Column:
@@ -155,24 +145,11 @@ def inject_spikes(
     ``candidates`` have an engine, its ``row_count``, and ``spike_id``, ``start_index``, ``duration`` and
     ``magnitude``; see ``usable_spikes``. The rows gain ``spike_id``, which is null outside spikes.
     """
-    entity, start, index = histories.entity, F.col("start_index"), F.col("row_index")
-    end = F.least(F.try_add(start, "duration"), "row_count").alias("end_index")
-    events = candidates.select(F.col(entity).alias("_engine"), "spike_id", start, end, "magnitude")
-    kept = keep_spaced(events, "_engine", "start_index", "end_index", gap)
-
-    # Spikes and rows meet in short stretches of a history, each of which has room for only a few spikes.
-    last = F.col("end_index") - 1
-    stretches = F.sequence(F.shiftright(start, _SPIKE_JOIN_BITS), F.shiftright(last, _SPIKE_JOIN_BITS))
-    spikes = kept.withColumn("_stretch", F.explode(stretches))
-    covers = (
-        (F.col(entity) == F.col("_engine"))
-        & (F.shiftright(index, _SPIKE_JOIN_BITS) == F.col("_stretch"))
-        & index.between(start, last)
-    )
+    end = F.least(F.try_add("start_index", "duration"), "row_count").alias("end_index")
+    events = candidates.select(histories.entity, "spike_id", "start_index", end, "magnitude")
+    kept = keep_spaced(events, histories.entity, "start_index", "end_index", gap)
     raised = {
-        sensor: F.coalesce(F.col(sensor) + F.col("magnitude") * histories.std(sensor), F.col(sensor))
+        sensor: F.coalesce(F.col(sensor) + F.col("_spike.magnitude") * histories.std(sensor), F.col(sensor))
         for sensor in sensors
     }
-    rows = histories.rows.drop("spike_id")
-    spiked = rows.join(spikes, covers, "left").withColumns(raised)
-    return histories.with_rows(spiked.select(*rows.columns, "spike_id"))
+    return histories.join_ranges(kept, "_spike").with_columns({**raised, "spike_id": F.col("_spike.spike_id")})

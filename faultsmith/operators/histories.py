@@ -1,7 +1,8 @@
 """Engine histories with the row positions and baselines that faults are defined on."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from faultsmith.operators.ordering import (
 )
 from faultsmith.session import checkpointed, shuffle_partitions
 
+STRETCH_BITS = 13
+
 
 @dataclass(frozen=True)
 class Histories:
@@ -50,13 +53,53 @@ class Histories:
         spread = self.segments.repartition(shuffle_partitions(self.rows.sparkSession), self.entity, SEGMENT)
         return spread.select(self.entity, SEGMENT, "row_count", indexes)
 
-    def join_engines(self, per_engine: DataFrame, how: str = "left") -> DataFrame:
-        """The rows, with the columns of a table that has one row, or a few, per engine."""
-        per_segment = self.segments.select(self.entity, SEGMENT).join(per_engine, self.entity)
-        return self.rows.join(per_segment, [self.entity, SEGMENT], how)
-
-    def with_rows(self, rows: DataFrame) -> "Histories":
-        return replace(self, rows=rows)
+    def with_columns(self, columns: Mapping[str, Column]) -> Self:
+        return replace(self, rows=self.rows.withColumns(dict(columns)))
+
+    def join_segments(self, per_segment: DataFrame, how: str = "left") -> Self:
+        """Add the columns of a table with one row, or a few, per segment, replacing those of the same names."""
+        keys = [self.entity, SEGMENT]
+        replaced = [name for name in per_segment.columns if name not in keys]
+        return replace(self, rows=self.rows.drop(*replaced).join(per_segment, keys, how))
+
+    def join_engines(self, per_engine: DataFrame, how: str = "left") -> Self:
+        """Add the columns of a table with one row, or a few, per engine."""
+        return self.join_segments(self.segments.select(self.entity, SEGMENT).join(per_engine, self.entity), how)
+
+    def join_ranges(self, ranges: DataFrame, name: str) -> Self:
+        """Add a struct ``name`` with the range that covers a row, or null, without moving the readings.
+
+        ``ranges`` have an engine, a ``start_index`` and an exclusive ``end_index``, and do not overlap. Each
+        segment gets its ranges in order, and an array that points from every row to the next range to end.
+        """
+        first, ranges_here = F.col("_first_index"), F.col("_ranges")
+        end = first + F.col("_segment_rows")
+        details = [column for column in ranges.columns if column not in (self.entity, "start_index")]
+        pieces = ranges.select(
+            self.entity,
+            F.struct("start_index", *details).alias("_range"),
+            _stretches(F.col("start_index"), F.col("end_index")),
+        )
+
+        def pointers(current: Column, number: Column) -> Column:
+            previous_end = F.coalesce(F.get(ranges_here, number - 1)["end_index"], first)
+            return F.array_repeat(number, (F.least(current["end_index"], end) - previous_end).cast("int"))
+
+        per_segment = (
+            self.segments.select(self.entity, SEGMENT, first, "_segment_rows", _stretches(first, end))
+            .join(pieces, [self.entity, "_stretch"])
+            .where((F.col("_range.start_index") < end) & (F.col("_range.end_index") > first))
+            .groupBy(self.entity, SEGMENT)
+            .agg(
+                *[F.min(column).alias(column) for column in ("_first_index", "_segment_rows")],
+                F.sort_array(F.collect_set("_range")).alias("_ranges"),
+            )
+            .withColumn("_next_range", F.flatten(F.transform(ranges_here, pointers)))
+        )
+        upcoming = F.get(ranges_here, F.get("_next_range", (F.col("row_index") - first).cast("int")))
+        # The pointers are far larger than the shuffled ranges that Spark would judge a broadcast by.
+        joined = self.join_segments(per_segment.hint("merge"))
+        return joined.with_columns({name: F.when(upcoming["start_index"] <= F.col("row_index"), upcoming)})
 
     def readings(self, *extra: str | Column) -> DataFrame:
         """``row_index`` and the reading's own columns, followed by ``extra``."""
@@ -92,6 +135,11 @@ def index_histories(
     return Histories(rows, segments, entity, columns)
 
 
+def _stretches(start: Column, end: Column) -> Column:
+    """One row for each fixed stretch of a history that the row indexes from ``start`` to before ``end`` touch."""
+    return F.explode(F.sequence(F.shiftright(start, STRETCH_BITS), F.shiftright(end - 1, STRETCH_BITS))).alias("_stretch")
+
+
 def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]) -> DataFrame:
     """Per segment: its size and first row index, and the length and baselines of its whole history."""
     values = segmented.select(entity, SEGMENT, *sensors)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultsmith.catalog import STANDARD_CATALOG, FaultClass
 from faultsmith.functions.values import complete_rows
 from faultsmith.operators import faults
-from faultsmith.operators.fault_plans import STANDARD_SETTINGS, FaultSettings, draw_plans, draw_spikes
+from faultsmith.operators.fault_plans import STANDARD_SETTINGS, FaultSettings, draw_spikes, random_plan
 from faultsmith.operators.histories import Histories, index_histories
 from faultsmith.schema import DEFAULT_SEED, FEATURES, HEALTHY_LABEL, KEYS
 
@@ -26,20 +26,18 @@ def inject_at_random(histories: Histories, fault: FaultClass, seed: int, setting
     """Draw the parameters of a fault for every engine and inject it."""
     entity = histories.entity
 
-    def plans(rates: tuple[float, float]) -> DataFrame:
-        return draw_plans(histories.lengths(), fault.label, rates, seed, entity)
+    def planned(rates: tuple[float, float]) -> Histories:
+        return histories.with_columns(random_plan(fault.label, rates, seed, entity))
 
     match fault.fault_type:
         case "healthy":
             return histories
         case "gradual_drift":
-            return faults.inject_drift(histories, plans(settings.drift_rate), fault.sensors, settings.drift_band)
+            return faults.inject_drift(planned(settings.drift_rate), fault.sensors, settings.drift_band)
         case "coupled_fault":
-            return faults.inject_drift(
-                histories, plans(settings.coupled_rate), fault.sensors, settings.drift_band
-            )
+            return faults.inject_drift(planned(settings.coupled_rate), fault.sensors, settings.drift_band)
         case "bias_shift":
-            return faults.inject_bias(histories, plans(settings.bias_share), fault.sensors)
+            return faults.inject_bias(planned(settings.bias_share), fault.sensors)
         case "noise_increase":
             for sensor in fault.sensors:
                 draw = faults.noise_draw(histories, sensor, seed)
@@ -63,19 +61,21 @@ def make_classes(
 ) -> DataFrame:
     """Return each complete reading once per class, with that class's fault injected at random.
 
-    All faults are worked out side by side on one copy of the readings, and the classes fan out only after
-    the last shuffle. A label covers the whole history, also the rows that its fault leaves alone.
+    All faults are worked out side by side on one copy of the readings, which is shuffled once, and the
+    classes fan out last. A label covers the whole history, also the rows that its fault leaves alone.
     """
     targets = list(dict.fromkeys(sensor for fault in catalog for sensor in fault.sensors))
     histories = index_histories(readings, targets, entity=entity, counter=counter)
-    originals = {sensor: F.col("_original")[sensor] for sensor in targets}
-    histories = histories.with_rows(histories.rows.withColumn("_original", F.struct(*targets)))
-
-    variants = [f"_class_{position}" for position in range(len(catalog))]
-    for variant, fault in zip(variants, catalog):
-        injected = inject_at_random(histories, fault, seed, settings).rows
-        set_aside = injected.withColumn(variant, F.struct(*targets, *fault.label_columns()))
-        histories = histories.with_rows(set_aside.withColumns(originals))
+    histories = histories.with_columns({f"_original_{sensor}": F.col(sensor) for sensor in targets})
+
+    variants = []
+    for number, fault in enumerate(catalog):
+        # The faulty values are set aside, so that the next fault starts from the original ones again.
+        faulty = {f"_class_{number}_{sensor}": F.col(sensor) for sensor in fault.sensors}
+        restored = {sensor: F.col(f"_original_{sensor}") for sensor in fault.sensors}
+        histories = inject_at_random(histories, fault, seed, settings).with_columns(faulty).with_columns(restored)
+        sources = dict(zip(fault.sensors, faulty))
+        variants.append(F.struct(*[F.col(sources.get(name, name)).alias(name) for name in targets], *fault.label_columns()))
 
     shared = [name for name in histories.columns if name not in targets]
     classes = histories.rows.select(*shared, F.inline(F.array(*variants)))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, shuffle_partitions
 
 SEGMENT = "_segment"
 
@@ -23,6 +23,7 @@ BLOCK_BITS = 12
 MAX_EXTRA_BITS = 6
 MAX_BLOCK_ROWS = 1 << 15
 MAX_SEGMENTS_PER_SERIES = 1 << 20
+RANGE_SEGMENT_ROWS_PER_PARTITION = 512
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -35,15 +36,11 @@ def total_order(rows: DataFrame, leading: Sequence[str]) -> list[str]:
     return [*leading, *(name for name in rows.columns if name not in leading)]
 
 
-def _partition_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    # With the source partition as the last key, a flood of identical rows spans many ranges.
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*ascending(order), "_origin").drop("_origin")
-
-
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort a table across its partitions, which stay even however often a row repeats."""
-    return _partition_by_range(rows, order).sortWithinPartitions(*ascending(order))
+    # With the source partition as the last key, a flood of identical rows spans many ranges.
+    tagged, keys = rows.withColumn("_origin", F.spark_partition_id()), ascending(order)
+    return tagged.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -69,11 +66,14 @@ def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Data
 
 
 def segment_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``SEGMENT`` from a range partitioning, which suits any order and any distribution.
+    """Add ``SEGMENT`` by sorting the table and cutting it up, which suits any order and any distribution.
 
     Range bounds come from a sample, so the result is checkpointed to make every reader see the same ones.
     """
-    return checkpointed(_partition_by_range(rows, [*keys, *order]).withColumn(SEGMENT, F.spark_partition_id()))
+    # Few partitions call for many segments each, to hash evenly. Many partitions call for few, to summarise.
+    segment_rows = RANGE_SEGMENT_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    segment = F.expr(f"monotonically_increasing_id() div {segment_rows}")
+    return checkpointed(sort_rows(rows, [*keys, *order]).withColumn(SEGMENT, segment))
 
 
 def segment_by_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,51 +1,86 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task. Here equal values
-are counted first, and the counts are ranked across range partitions.
+are counted first, and the counts are ranked across range partitions. Where groups are few and large, a
+histogram is taken beforehand, and only the values in the bins that hold a wanted rank are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsmith.functions.values import finite_or_null
+from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.ordering import running_total, segment_by_range
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+BIN_PRECISION_BITS = 7
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with the number of finite values ``at_or_below`` it.
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], few_groups: bool = False
+) -> DataFrame:
+    """Per group, the ``value_count`` of finite values and one quantile per named share.
 
-    ``copies`` counts the rows that have the value and ``value_count`` all finite values of the group.
-    Rows without a finite value are gathered under null, so that no group is lost.
+    A quantile interpolates linearly at the zero-based rank ``share * (value_count - 1)``. ``few_groups``
+    changes the cost, never the result.
     """
-    counts = rows.groupBy(*keys, finite_or_null(value).alias(value)).agg(F.count("*").alias("copies"))
-    finite_copies = F.when(F.col(value).isNull(), 0).otherwise(F.col("copies"))
-    segmented = segment_by_range(counts, keys, [value])
-    return running_total(segmented, keys, [value], finite_copies, "at_or_below", "value_count")
+    ranks, quantiles = {}, []
+    for name, share in shares.items():
+        rank = share * (F.col("value_count") - 1)
+        ranks |= {f"_below_{name}": F.floor(rank), f"_above_{name}": F.ceil(rank)}
+        below, above, fraction = F.col(f"_below_{name}"), F.col(f"_above_{name}"), rank - F.floor(rank)
+        quantiles.append(F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction).alias(name))
+    return values_at_ranks(rows, keys, value, ranks, few_groups).select(*keys, "value_count", *quantiles)
 
 
-def quantile(value: str, share: float) -> Column:
-    """Aggregate ``cumulative_counts`` to the value at rank ``share * (n - 1)``, interpolating linearly."""
-    rank = share * (F.col("value_count") - 1)
-    below = F.min(F.when(F.col("at_or_below") > F.floor(rank), F.col(value)))
-    above = F.min(F.when(F.col("at_or_below") > F.ceil(rank), F.col(value)))
-    fraction = F.max(rank - F.floor(rank))
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Column], few_groups: bool = False
+) -> DataFrame:
+    """Per group, the finite value at each zero-based rank, which is an expression of ``value_count``.
 
+    Keys must not be null. A group without a finite value has a count of 0 and null values.
+    """
+    values = rows.select(*keys, finite_or_null(value).alias("_value"))
+    ranked = _rank_near(values, keys, ranks.values()) if few_groups else _rank_all(values, keys)
+    picks = [F.min(F.when(F.col("_at_or_below") > rank, F.col("_value"))).alias(name) for name, rank in ranks.items()]
+    return ranked.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *picks)
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per group: ``row_count``, the ``value_count`` of finite values, and one column per named share."""
-    return (
-        cumulative_counts(rows, keys, value)
-        .groupBy(*keys)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.max("value_count").alias("value_count"),
-            *[quantile(value, share).alias(name) for name, share in shares.items()],
-        )
+
+def _rank_all(values: DataFrame, keys: Sequence[str], total: str = "value_count") -> DataFrame:
+    """One row per group and distinct value, with the number of the group's values at or below it."""
+    counts = values.groupBy(*keys, "_value").agg(F.count("_value").alias("_copies"))
+    return running_total(segment_by_range(counts, keys, ["_value"]), keys, ["_value"], F.col("_copies"), "_at_or_below", total)
+
+
+def _rank_near(values: DataFrame, keys: Sequence[str], ranks: Iterable[Column]) -> DataFrame:
+    """As ``_rank_all``, for just the values that share a bin with one of the ranks."""
+    binned = values.withColumn("_bin", _bin_of(F.col("_value")))
+    # These windows see one row per bin, and the precision of a bin limits how many there can be.
+    earlier = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.count("_value").alias("_size"))
+        .withColumns({"_before": F.zeroifnull(F.sum("_size").over(earlier)), "value_count": F.sum("_size").over(whole)})
     )
+    holds_rank = [rank.between(F.col("_before"), F.col("_before") + F.col("_size") - 1) for rank in ranks]
+    wanted = histogram.where(reduce(operator.or_, holds_rank, F.col("value_count") == 0))
+
+    near = lookup_join(binned, wanted, [*keys, "_bin"])
+    ranked = _rank_all(near, [*keys, "_before", "value_count"], total="_bin_size")
+    return ranked.withColumn("_at_or_below", F.col("_before") + F.col("_at_or_below"))
+
+
+def _bin_of(value: Column) -> Column:
+    """The nearest number with ``BIN_PRECISION_BITS`` binary digits (Veltkamp's splitting); null goes last.
+
+    This keeps the order of the values and needs no knowledge of their range.
+    """
+    limit = 1e38
+    bounded = F.greatest(F.least(value, F.lit(limit)), F.lit(-limit)).cast("float").cast("double")
+    spread = bounded * (2.0 ** (53 - BIN_PRECISION_BITS) + 1)
+    return spread - (spread - bounded)

@@ -9,7 +9,7 @@ from faultsmith.functions.values import finite_or_null, is_finite
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.labelling import is_faulty, is_healthy
 from faultsmith.operators.ordering import number_rows, running_total, segment_by_counter, segment_by_range
-from faultsmith.operators.quantiles import QUARTILES, cumulative_counts, exact_quantiles
+from faultsmith.operators.quantiles import QUARTILES, exact_quantiles, values_at_ranks
 from faultsmith.session import checkpointed
 
 SCORE = "anomaly_score"
@@ -39,7 +39,7 @@ def _with_fences(scored: DataFrame, group: str) -> DataFrame:
     """The rows that have a group, with its exact quartiles and box fences. Non-finite scores become null."""
     rows = scored.dropna(subset=group).withColumn(SCORE, finite_or_null(SCORE))
     reach = FENCE_REACH * (F.col("q3") - F.col("q1"))
-    boxes = exact_quantiles(rows, [group], SCORE).select(
+    boxes = exact_quantiles(rows, [group], SCORE, QUARTILES, few_groups=True).select(
         group, *QUARTILES, (F.col("q1") - reach).alias("low_fence"), (F.col("q3") + reach).alias("high_fence")
     )
     return lookup_join(rows, boxes, [group])
@@ -93,10 +93,11 @@ def life_stage_scores(labelled: DataFrame, stages: int = 10) -> DataFrame:
     life_stage = F.expr(f"{stages} * row_index div row_count").alias("life_stage")
     staged = checkpointed(number_rows(segmented, CLASS_HISTORY, order).select(*CLASS_HISTORY, life_stage, SCORE))
     counts = staged.groupBy(*groups).agg(
+        F.count("*").alias("row_count"),
         F.count_distinct("engine_id").alias("engine_count"),
         (F.count_if(is_alarm()) / F.count("*")).alias("alarm_share"),
     )
-    medians = exact_quantiles(staged, groups, SCORE, {"median_score": 0.5})
+    medians = exact_quantiles(staged, groups, SCORE, {"median_score": 0.5}, few_groups=True)
     return medians.join(counts, groups).select(*groups, "row_count", "engine_count", "median_score", "alarm_share")
 
 
@@ -162,18 +163,14 @@ def pooled_auc(labelled: DataFrame, score: str = SCORE, by: Sequence[str] = ())
 def rates_at_false_alarms(labelled: DataFrame, percents: Sequence[int] = (1, 5, 10)) -> DataFrame:
     """Set a threshold for each tolerated percentage of false alarms and count what it flags in each class."""
     scores, score = _class_scores(labelled), F.col(SCORE)
-    healthy = cumulative_counts(scores.where(is_healthy()), ["fault_label"], SCORE)
-    total = F.col("value_count")
-    exceeding = total - F.col("at_or_below")
-    lowest = [F.min(F.when(100 * exceeding <= percent * total, score)) for percent in percents]
-    thresholds = healthy.agg(F.array(*lowest)).first()[0]
-
+    ranks = {f"at_{percent}": F.expr(f"value_count - 1 - {percent} * value_count div 100") for percent in percents}
+    found = values_at_ranks(scores.where(is_healthy()), ["fault_label"], SCORE, ranks, few_groups=True).first()
     levels = [
         F.struct(
             F.lit(percent).cast("long").alias("false_alarm_percent"),
-            F.lit(threshold).cast("double").alias("threshold"),
+            F.lit(found[name] if found else None).cast("double").alias("threshold"),
         )
-        for percent, threshold in zip(percents, thresholds)
+        for percent, name in zip(percents, ranks)
     ]
     return (
         scores.select("fault_label", SCORE, F.inline(F.array(*levels)))

@@ -11,7 +11,7 @@ from faultsmith.operators.labelling import make_classes
 from faultsmith.plans.outputs import write_quarantine
 from faultsmith.plans.verify import verify_dataset
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, side_by_side
 from faultsmith.sources.csv_tables import read_csv, read_written_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -23,15 +23,15 @@ def fit_model(readings: DataFrame, recipe: Recipe) -> AnomalyModel:
     return AnomalyModel.fit(healthy, trees=recipe.trees, sample_size=recipe.sample_size, seed=recipe.seed)
 
 
-def label_and_score(readings: DataFrame, model: AnomalyModel, recipe: Recipe) -> DataFrame:
-    """Each complete reading once per class, with its fault injected and scored by the frozen model."""
-    classes = make_classes(readings, recipe.catalog, recipe.seed, recipe.faults)
-    return classes.withColumn("anomaly_score", model.score()).select(*LABELLED_SCHEMA.names)
+def inject_faults(readings: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each complete reading once per class, with that class's fault injected."""
+    return make_classes(readings, recipe.catalog, recipe.seed, recipe.faults)
 
 
-def build_checked(readings: DataFrame, model: AnomalyModel, recipe: Recipe, work_path: str) -> DataFrame:
-    """``label_and_score``, computed once and returned only if it passes the fatal integrity checks."""
-    labelled, accepted = checkpointed(label_and_score(readings, model, recipe)), complete_rows(readings)
+def score_and_check(classes: DataFrame, readings: DataFrame, model: AnomalyModel, work_path: str) -> DataFrame:
+    """Score the classes made from ``readings``, once, and return them only if they pass the fatal checks."""
+    labelled = checkpointed(classes.withColumn("anomaly_score", model.score()).select(*LABELLED_SCHEMA.names))
+    accepted = complete_rows(readings)
     if accepted.isEmpty():
         log.warning("There is no complete reading to label")
     else:
@@ -49,8 +49,12 @@ def build_fault_dataset(
     ``quarantine``, the check results with both median scores in ``checks``, and the fitted ``model``.
     """
     readings = checkpointed(read_csv(spark, readings_path, READING_SCHEMA))
-    write_quarantine(readings.where(~is_complete(readings)), work_path)
-    model = fit_model(readings, recipe)
-    write_csv(build_checked(readings, model, recipe, work_path), labelled_path)
+    model, classes, _ = side_by_side(
+        spark,
+        lambda: fit_model(readings, recipe),
+        lambda: inject_faults(readings, recipe),
+        lambda: write_quarantine(readings.where(~is_complete(readings)), work_path),
+    )
+    write_csv(score_and_check(classes, readings, model, work_path), labelled_path)
     model.save(spark, f"{work_path}/model")
     return read_written_csv(spark, labelled_path, LABELLED_SCHEMA)

@@ -65,4 +65,4 @@ def summarise_run(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Rows, median score and side per engine and class of the written train and test tables."""
     keys = ["engine_id", "fault_label", "fault_type"]
     medians = exact_quantiles(read_split(spark, config), [*keys, "split"], "anomaly_score", {"median_score": 0.5})
-    return medians.select(*keys, "row_count", "median_score", "split")
+    return medians.select(*keys, F.col("value_count").alias("row_count"), "median_score", "split")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultsmith.operators.profile import profile_columns
-from faultsmith.plans.outputs import write_quarantine, write_report
+from faultsmith.plans.outputs import write_quarantine, write_reports
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, side_by_side
 from faultsmith.sources.csv_exports import parse_by_header
 from faultsmith.sources.csv_tables import read_written_csv, write_csv
 from faultsmith.sources.raw_logs import accepted_readings, rejected_lines
@@ -21,10 +21,13 @@ def convert_raw_text(spark: SparkSession, logs_path: str, readings_path: str, wo
     every column is reported in ``work_path/columns``.
     """
     lines = read_lines(spark, logs_path)
-    write_csv(accepted_readings(lines), readings_path)
-    write_quarantine(rejected_lines(lines), work_path)
+    side_by_side(
+        spark,
+        lambda: write_csv(accepted_readings(lines), readings_path),
+        lambda: write_quarantine(rejected_lines(lines), work_path),
+    )
     readings = read_written_csv(spark, readings_path, READING_SCHEMA)
-    write_report(profile_columns(readings), work_path, "columns")
+    write_reports(work_path, columns=profile_columns(readings))
     return readings
 
 

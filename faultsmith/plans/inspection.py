@@ -9,9 +9,9 @@ from faultsmith.operators.ordering import ascending, first_rows, total_order
 from faultsmith.operators.profile import count_classes, profile_columns, table_shape
 from faultsmith.operators.scores import box_statistics
 from faultsmith.operators.splits import compare_shapes
-from faultsmith.plans.outputs import write_report
+from faultsmith.plans.outputs import write_reports
 from faultsmith.schema import KEYS, LABELLED_ORDER
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, side_by_side
 from faultsmith.sources.csv_tables import write_csv
 
 
@@ -24,11 +24,14 @@ def inspect_dataset(labelled: DataFrame, work_path: str, preview_rows: int = 200
 
     Returns the box statistics of the anomaly score per fault type.
     """
-    write_report(table_shape(labelled), work_path, "shape")
-    write_report(count_classes(labelled).orderBy("frequency_rank"), work_path, "classes")
-    write_report(profile_columns(labelled), work_path, "columns")
-    write_report(_preview(labelled, ["fault_label", *KEYS], preview_rows), work_path, "preview")
-    return box_statistics(labelled)
+    reports = {
+        "shape": table_shape(labelled),
+        "classes": count_classes(labelled).orderBy("frequency_rank"),
+        "columns": profile_columns(labelled),
+        "preview": _preview(labelled, ["fault_label", *KEYS], preview_rows),
+    }
+    boxes, _ = side_by_side(labelled.sparkSession, lambda: box_statistics(labelled), lambda: write_reports(work_path, **reports))
+    return boxes
 
 
 def inspect_split(
@@ -36,8 +39,8 @@ def inspect_split(
 ) -> DataFrame:
     """Return the shape of each side and of the ``full`` data set, and write a preview of each."""
     datasets = {**sides, "full": full}
-    for name, rows in datasets.items():
-        write_report(_preview(rows, LABELLED_ORDER, preview_rows), work_path, f"preview_{name}")
+    previews = {f"preview_{name}": _preview(rows, LABELLED_ORDER, preview_rows) for name, rows in datasets.items()}
+    write_reports(work_path, **previews)
     return compare_shapes(datasets, "full")
 
 

@@ -11,7 +11,7 @@ from faultsmith.operators.labelling import is_faulty, is_healthy
 from faultsmith.operators.scores import pooled_auc
 from faultsmith.operators.splits import TEST, TRAIN, with_listed_split
 from faultsmith.plans.build import fit_model
-from faultsmith.plans.outputs import write_report
+from faultsmith.plans.outputs import write_reports
 from faultsmith.schema import LABELLED_ORDER, READING_COLUMNS
 from faultsmith.session import checkpointed, use_all_cores
 
@@ -61,7 +61,7 @@ def predict_faulty(
     predictions = checkpointed(
         model.transform(rows).select(*LABELLED_ORDER, "split", is_faulty().alias("is_faulty"), probability)
     )
-    write_report(pooled_auc(_side(predictions, TEST), "fault_probability"), work_path, "test_auc")
+    write_reports(work_path, test_auc=pooled_auc(_side(predictions, TEST), "fault_probability"))
     return predictions
 
 
@@ -82,6 +82,5 @@ def predict_fault_type(
     ]
     predictions = checkpointed(model.transform(rows).select(*LABELLED_ORDER, "split", *predicted))
     confusion = confusion_matrix(_side(predictions, TEST))
-    write_report(confusion, work_path, "confusion")
-    write_report(recall_by_class(confusion), work_path, "recall")
+    write_reports(work_path, confusion=confusion, recall=recall_by_class(confusion))
     return predictions

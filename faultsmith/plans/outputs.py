@@ -1,18 +1,21 @@
 """What jobs leave in their work folder besides their tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from faultsmith.session import side_by_side
 from faultsmith.sources.csv_tables import write_csv
 
 log = logging.getLogger(__name__)
 
 
-def write_report(report: DataFrame, work_path: str, name: str) -> None:
-    """Write a report as CSV, for people to read."""
-    write_csv(report, f"{work_path}/{name}")
-    log.info("Report written to %s/%s", work_path, name)
+def write_reports(work_path: str, **reports: DataFrame) -> None:
+    """Write each report into a folder of its name, as CSV, for people to read."""
+    spark = next(iter(reports.values())).sparkSession
+    side_by_side(spark, *[partial(write_csv, report, f"{work_path}/{name}") for name, report in reports.items()])
+    log.info("Reports written to %s: %s", work_path, ", ".join(reports))
 
 
 def write_quarantine(rows: DataFrame, work_path: str, name: str = "quarantine") -> None:

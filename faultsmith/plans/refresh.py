@@ -8,10 +8,10 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.messages import has_key
 from faultsmith.operators.quantiles import exact_quantiles
-from faultsmith.plans.build import build_checked, fit_model
+from faultsmith.plans.build import fit_model, inject_faults, score_and_check
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.schema import LABELLED_SCHEMA, READING_COLUMNS
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, side_by_side
 from faultsmith.sources.versioned import VersionedTable
 
 
@@ -31,10 +31,14 @@ class DatasetStore:
         """Store the readings, fit and store the model, and publish the first labelled table."""
         if self.labelled.exists():
             raise FileExistsError(f"{self.path} already holds a data set")
-        self.readings.create(readings)
-        model = fit_model(readings, self.recipe)
+        model, classes, _ = side_by_side(
+            self.spark,
+            lambda: fit_model(readings, self.recipe),
+            lambda: inject_faults(readings, self.recipe),
+            lambda: self.readings.create(readings),
+        )
         model.save(self.spark, f"{self.path}/model")
-        self.labelled.overwrite(build_checked(readings, model, self.recipe, self.path))
+        self.labelled.overwrite(score_and_check(classes, readings, model, self.path))
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Merge the feed, then rebuild, check and publish all classes of its engines. Returns those engines.
@@ -46,7 +50,8 @@ class DatasetStore:
         self.readings.merge(feed)
         engines = checkpointed(feed.where(has_key()).select("engine_id").distinct())
         histories = lookup_join(self.readings.read(), engines, ["engine_id"], "left_semi")
-        rebuilt = build_checked(checkpointed(histories.select(*READING_COLUMNS)), model, self.recipe, self.path)
+        histories = checkpointed(histories.select(*READING_COLUMNS))
+        rebuilt = score_and_check(inject_faults(histories, self.recipe), histories, model, self.path)
         self.labelled.replace(rebuilt, keys=engines)
         return engines
 
@@ -58,5 +63,5 @@ class DatasetStore:
             .join(labelled.groupBy(*keys).agg(F.max("cycle").alias("last_cycle")), keys)
             .join(rebuilt_engines.withColumn("rebuilt", F.lit(True)), "engine_id", "left")
             .fillna({"rebuilt": False})
-            .select(*keys, "row_count", "last_cycle", "rebuilt", "median_score")
+            .select(*keys, F.col("value_count").alias("row_count"), "last_cycle", "rebuilt", "median_score")
         )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultsmith.operators.checks import enforce, engine_fingerprints, hash_engines, run_checks, version_fingerprints
-from faultsmith.plans.outputs import write_report
-from faultsmith.session import checkpointed, small_table
+from faultsmith.plans.outputs import write_reports
+from faultsmith.session import checkpointed
 from faultsmith.sources.file_hashes import FILE_HASH_SCHEMA, compare_files
 from faultsmith.sources.versioned import VersionedTable
 
@@ -21,10 +21,9 @@ def verify_dataset(
     With ``strict``, a failed fatal check raises ``IntegrityError`` and a poor score separation is logged as
     a warning.
     """
-    checks = run_checks(labelled, source)
-    results = small_table(labelled.sparkSession, checks.collect(), checks.schema.toDDL())
+    results = run_checks(labelled, source)
     if work_path:
-        write_report(results.coalesce(1), work_path, "checks")
+        write_reports(work_path, checks=results.coalesce(1))
     if strict:
         enforce(results)
     return results
@@ -33,7 +32,7 @@ def verify_dataset(
 def fingerprint_versions(versions: Mapping[str, DataFrame], work_path: str) -> DataFrame:
     """Fingerprint each engine in each version of a table, and each whole version in ``work_path/versions``."""
     hashed = checkpointed(hash_engines(versions))
-    write_report(version_fingerprints(hashed), work_path, "versions")
+    write_reports(work_path, versions=version_fingerprints(hashed))
     return engine_fingerprints(hashed, len(versions))
 
 
@@ -47,7 +46,7 @@ def record_manifest(file_hashes: DataFrame, manifest_path: str) -> DataFrame:
     stored = VersionedTable(file_hashes.sparkSession, manifest_path, schema, ["file_name"])
     files = checkpointed(file_hashes)
     if stored.exists():
-        write_report(compare_files(stored.read(), files), manifest_path, "changes")
+        write_reports(manifest_path, changes=compare_files(stored.read(), files))
     count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
     stored.overwrite(files.withColumns({"dataset_files": F.lit(count), "dataset_bytes": F.lit(size)}))
     return stored.read()

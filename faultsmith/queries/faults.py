@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsmith.catalog import BIAS_SHIFT, COUPLED_FAULT, GRADUAL_DRIFT, NOISE_INCREASE, SPIKE, FaultClass
+from faultsmith.functions.values import complete_rows
 from faultsmith.operators import faults
 from faultsmith.operators.custom_faults import apply_fault_rule, stuck_sensor
 from faultsmith.operators.fault_plans import STANDARD_SETTINGS, draw_plans, draw_spikes, latest_plans
 from faultsmith.operators.histories import Histories, index_histories
-from faultsmith.operators.labelling import stack_classes
 from faultsmith.operators.ordering import number_rows, segment_by_counter
+from faultsmith.operators.splits import count_engine_rows
 from faultsmith.queries.sql_parts import HISTORIES, each, kept_events
 from faultsmith.schema import DEFAULT_SEED
 from faultsmith.session import checkpointed
@@ -40,9 +41,9 @@ def _histories(spark: SparkSession, data_dir: str, *baselines: str, keys_only: b
     return index_histories(load_table(spark, data_dir, "telemetry"), baselines, keys_only=keys_only)
 
 
-def _planned(spark: SparkSession, data_dir: str, fault: FaultClass) -> tuple[Histories, DataFrame, tuple]:
+def _planned(spark: SparkSession, data_dir: str, fault: FaultClass) -> tuple[Histories, tuple[str, ...]]:
     plans = latest_plans(load_table(spark, data_dir, "fault_plans"), fault.label)
-    return _histories(spark, data_dir, *fault.sensors), plans, fault.sensors
+    return _histories(spark, data_dir, *fault.sensors).join_engines(plans), fault.sensors
 
 
 def inject_gradual_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +73,7 @@ INJECT_COUPLED_FAULT_SQL = _planned_fault_sql(5, ["sensor_11", "sensor_12"], _CL
 def inject_noise_increase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add growing, zero-mean Gaussian noise to sensor 3, and show the original value and the draw."""
     (sensor,) = NOISE_INCREASE.sensors
-    histories = _histories(spark, data_dir, sensor)
-    histories = histories.with_rows(histories.rows.withColumn("original_value", F.col(sensor)))
+    histories = _histories(spark, data_dir, sensor).with_columns({"original_value": F.col(sensor)})
     draw = faults.noise_draw(histories, sensor, DEFAULT_SEED)
     return faults.inject_noise(histories, sensor, draw).readings("original_value", draw.alias("z"))
 
@@ -133,7 +133,7 @@ def steps_since_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = latest_plans(load_table(spark, data_dir, "fault_plans"), *_RATES_BY_LABEL)
     planned = _histories(spark, data_dir, keys_only=True).join_engines(plans, "inner")
     steps = faults.steps_since_onset().alias("steps_since_onset")
-    return planned.select("engine_id", "fault_label", "row_index", "cycle", steps)
+    return planned.rows.select("engine_id", "fault_label", "row_index", "cycle", steps)
 
 
 STEPS_SINCE_ONSET_SQL = f"""
@@ -172,9 +172,8 @@ SPACED_SPIKE_INTERVALS_SQL = f"""
 
 def draw_fault_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a reproducible onset and strength of the drift, bias and coupled fault for every engine."""
-    lengths = _histories(spark, data_dir, keys_only=True).lengths()
-    plans = [draw_plans(lengths, label, rates, DEFAULT_SEED) for label, rates in _RATES_BY_LABEL.items()]
-    return stack_classes(*plans)
+    lengths = count_engine_rows(complete_rows(load_table(spark, data_dir, "telemetry")))
+    return draw_plans(lengths, _RATES_BY_LABEL, DEFAULT_SEED)
 
 
 def draw_spike_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from faultsmith.models.regimes import Regimes
 from faultsmith.models.scaler import Scaler
 from faultsmith.operators.messages import distinct_messages
 from faultsmith.plans import modelling
-from faultsmith.plans.outputs import write_report
+from faultsmith.plans.outputs import write_reports
 from faultsmith.queries.sql_parts import COMPLETE_TELEMETRY, MESSAGES, SCALE, each, forest_scores, long_form
 from faultsmith.schema import FEATURES, KEYS, LABELLED_ORDER, READING_COLUMNS, SETTINGS
 from faultsmith.session import checkpointed, new_work_folder, use_all_cores
@@ -93,7 +93,7 @@ def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the readings into six operating regimes by their settings, and report each regime's centre."""
     settings = checkpointed(_healthy(spark, data_dir).select(*KEYS, *SETTINGS))
     regimes = Regimes.fit(settings)
-    write_report(regimes.to_table(spark).coalesce(1), new_work_folder(spark, "regimes"), "centres")
+    write_reports(new_work_folder(spark, "regimes"), centres=regimes.to_table(spark).coalesce(1))
     return regimes.assign(settings)
 
 

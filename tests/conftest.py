@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from faultsmith.session import RECOMMENDED_SETTINGS
 from tests import made_up
 
 
@@ -15,8 +16,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         # Far from UTC, so that a result which depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         # Small tables stay spread over partitions, as large ones are.

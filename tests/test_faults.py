@@ -41,7 +41,7 @@ def plans_of(spark, *plans):
 def test_drift_grows_by_rows_and_is_clamped(spark):
     values = {"inside": [100] * 4, "outside": [80, 120, 80, 120], "reversed": [-100, -100], "no plan": [1, 9]}
     plans = plans_of(spark, ("inside", 1, 0.002), ("outside", 1, 0.002), ("reversed", 0, 0.002))
-    assert series_of(faults.inject_drift(histories_of(spark, values), plans, ["x"])) == {
+    assert series_of(faults.inject_drift(histories_of(spark, values).join_engines(plans), ["x"])) == {
         "inside": [100, 100, 100.2, 100.4],
         "outside": [80, 110, 90, 110],
         "reversed": [-110, -110],
@@ -50,8 +50,8 @@ def test_drift_grows_by_rows_and_is_clamped(spark):
 
 
 def test_bias_is_a_share_of_the_whole_history_mean(spark):
-    shifted = faults.inject_bias(histories_of(spark, {"a": [10, 20, 30, 40]}), plans_of(spark, ("a", 2, 0.02)), ["x"])
-    assert series_of(shifted) == {"a": [10, 20, 30.5, 40.5]}
+    planned = histories_of(spark, {"a": [10, 20, 30, 40]}).join_engines(plans_of(spark, ("a", 2, 0.02)))
+    assert series_of(faults.inject_bias(planned, ["x"])) == {"a": [10, 20, 30.5, 40.5]}
 
 
 def test_noise_grows_and_is_centred(spark):

@@ -137,8 +137,8 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_stale(spark, finished, tm
 
 
 def test_a_failed_check_stops_the_run_before_anything_is_published(spark, tmp_path, monkeypatch):
-    config, sound = configured(tmp_path), build.label_and_score
-    monkeypatch.setattr(build, "label_and_score", lambda *inputs: sound(*inputs).where("cycle + fault_label > 1"))
+    config, sound = configured(tmp_path), build.inject_faults
+    monkeypatch.setattr(build, "inject_faults", lambda *inputs: sound(*inputs).where("cycle + fault_label > 1"))
     with pytest.raises(IntegrityError, match="class_balance.*healthy_unchanged"):
         end_to_end.run_all_stages(spark, config)
     assert not Path(config.labelled_path).exists() and not Path(config.train_path).exists()

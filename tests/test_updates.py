@@ -4,12 +4,12 @@ import pytest
 
 from faultsmith.config import Recipe
 from faultsmith.models.anomaly import AnomalyModel
-from faultsmith.plans.build import label_and_score
+from faultsmith.plans.build import inject_faults
 from faultsmith.plans.refresh import DatasetStore
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.queries.datasets import UPSERT_TELEMETRY_SQL
 from faultsmith.queries.sql_parts import HAS_KEY, MESSAGES
-from faultsmith.schema import FEED_SCHEMA
+from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA
 from faultsmith.sources.tables import load_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import awkward_tables, fleet, frame, message, reading, shuffled_parts
@@ -47,7 +47,8 @@ def test_a_stopped_refresh_ends_like_a_full_build_with_the_first_model(spark, tm
     assert_same_rows(store.labelled.read(), first)
 
     merged = frame(spark, [*readings[1:-1], corrected, added, new])
-    expected = label_and_score(merged, AnomalyModel.load(spark, f"{tmp_path}/model"), recipe).toArrow()
+    score = AnomalyModel.load(spark, f"{tmp_path}/model").score()
+    expected = inject_faults(merged, recipe).withColumn("anomaly_score", score).select(*LABELLED_SCHEMA.names).toArrow()
     for _ in range(2):
         rebuilt = store.refresh(feed)
         assert_same_rows(store.labelled.read(), expected)
