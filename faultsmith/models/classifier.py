@@ -4,6 +4,7 @@ The operating regime moves every sensor far more than a fault does. So each sens
 its distance from the healthy mean of the row's regime, and an MLlib random forest learns from those.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -80,21 +81,19 @@ class FaultClassifier:
 
 
 def _healthy_means(rows: DataFrame) -> list[list[float]]:
-    """Per sensor and regime, the mean of the healthy rows, or of all rows where a regime has no healthy one."""
+    """Per regime and sensor, the mean of the healthy rows, or of all rows where a regime has no healthy one."""
     values = melt(rows, ["regime", is_healthy().alias("healthy")], SENSORS)
     mean = F.coalesce(F.avg(F.when(F.col("healthy"), F.col("value"))), F.avg("value"))
-    means: list[list[float]] = [[] for _ in SENSORS]
     # Single precision sheds the last digits, which depend on the order of summation.
-    for position, _, value in sorted(values.groupBy("position", "regime").agg(mean.cast("float")).collect()):
-        means[position].append(value)
-    return means
+    means = sorted(values.groupBy("regime", "position").agg(mean.cast("float").alias("mean")).collect())
+    return [[row.mean for row in regime] for regime in itertools.batched(means, len(SENSORS))]
 
 
 def _with_inputs(rows: DataFrame, regimes: Regimes, baselines: Sequence[Sequence[float]]) -> DataFrame:
-    residuals = [
-        F.col(sensor) - F.lit(list(means))[F.col("regime") - 1] for sensor, means in zip(SENSORS, baselines)
-    ]
-    return regimes.assign(rows).withColumn("_inputs", array_to_vector(F.array("regime", *residuals)))
+    by_regime = F.array(*[F.lit(list(means)) for means in baselines])
+    residuals = F.zip_with(F.array(*SENSORS), F.get(by_regime, F.col("regime") - 1), lambda value, mean: value - mean)
+    inputs = F.array_prepend(residuals, F.col("regime").cast("double"))
+    return regimes.assign(rows).withColumn("_inputs", array_to_vector(inputs))
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:

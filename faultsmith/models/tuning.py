@@ -1,6 +1,8 @@
 """Choosing the size of the isolation forest by how well it separates faults on held-out engines."""
 
+import itertools
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -11,7 +13,7 @@ from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.operators.scores import pooled_auc
 from faultsmith.schema import DEFAULT_SEED
-from faultsmith.session import checkpointed, small_table
+from faultsmith.session import side_by_side, small_table
 
 TREE_COUNTS = (25, 50, 100, 200)
 SAMPLE_SIZES = (64, 256, 512)
@@ -33,13 +35,9 @@ def search_forest_sizes(
     Both inputs are complete rows. The held-out rows are scored for all settings in one pass. Of two equally
     good settings the cheaper one ranks first.
     """
-    healthy_train = checkpointed(healthy_train)
     scaler, tree_counts = Scaler.fit(healthy_train), sorted(set(tree_counts))
-    candidates = [
-        candidate
-        for sample_size in set(sample_sizes)
-        for candidate in _nested_forests(healthy_train, scaler, tree_counts, sample_size, seed)
-    ]
+    growers = [partial(_nested_forests, healthy_train, scaler, tree_counts, size, seed) for size in set(sample_sizes)]
+    candidates = itertools.chain(*side_by_side(held_out.sparkSession, *growers))
     points = held_out.select("fault_label", scaler.vector().alias("point"))
     scored = points.select("fault_label", F.array(*candidates).alias("candidates"))
     areas = pooled_auc(scored.select("fault_label", F.inline("candidates")), by=["tree_count", "sample_size"])

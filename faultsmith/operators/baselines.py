@@ -1,13 +1,14 @@
 """What is normal for a sensor, per engine or across the fleet, and readings expressed against it."""
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faultsmith.functions import moments
-from faultsmith.functions.values import clamp_to_band, finite_or_null
+from faultsmith.functions.values import clamp_to_band
 from faultsmith.operators.fault_plans import STANDARD_SETTINGS
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.reshape import at_position, melt
@@ -25,25 +26,31 @@ def _value_statistics() -> list[Column]:
     ]
 
 
+def _per_engine_and_sensor(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    values = melt(readings.dropna(subset="engine_id"), ["engine_id"], sensors)
+    return values.groupBy("engine_id", "position").agg(at_position(sensors).alias("sensor"), *_value_statistics())
+
+
 def sensor_statistics(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Count, mean, spread and range of the finite values per engine and sensor. Also works on a stream."""
-    return (
-        melt(readings.dropna(subset="engine_id"), ["engine_id"], sensors)
-        .groupBy("engine_id", "position")
-        .agg(at_position(sensors).alias("sensor"), *_value_statistics())
-        .drop("position")
-    )
+    return _per_engine_and_sensor(readings, sensors).drop("position")
 
 
 def _against_engine_mean(
     readings: DataFrame, sensors: Sequence[str], formula: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    values = readings.dropna(subset="engine_id").select(
-        *KEYS, *[finite_or_null(sensor).alias(sensor) for sensor in sensors]
+    """Apply ``formula(value, mean)`` to every finite value; the others become null."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "mean_value")))["mean_value"]
+    means = _per_engine_and_sensor(readings, sensors).groupBy("engine_id").agg(in_order.alias("_means"))
+    # One formula per sensor would generate a method too long for the JVM to compile; one over arrays does not.
+    results = F.zip_with(
+        F.array(*sensors), "_means", lambda value, mean: F.when(F.abs(value) < math.inf, formula(value, mean))
+    )
+    return (
+        lookup_join(readings, means, ["engine_id"])
+        .select(*KEYS, results.alias("_results"))
+        .select(*KEYS, *[F.get("_results", position).alias(sensor) for position, sensor in enumerate(sensors)])
     )
-    means = values.groupBy("engine_id").agg(*[moments.mean(name).alias(f"_mean_{name}") for name in sensors])
-    results = [formula(F.col(sensor), F.col(f"_mean_{sensor}")).alias(sensor) for sensor in sensors]
-    return lookup_join(values, means, ["engine_id"]).select(*KEYS, *results)
 
 
 def subtract_engine_means(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:

@@ -26,7 +26,8 @@ def steps_since_onset() -> Column:
 
 def _from_onset(histories: Histories, faulty: dict[str, Column]) -> Histories:
     struck = F.col("row_index") >= F.col("onset")
-    return histories.with_columns({name: F.when(struck, value).otherwise(F.col(name)) for name, value in faulty.items()})
+    values = {sensor: F.when(struck, value).otherwise(F.col(sensor)) for sensor, value in faulty.items()}
+    return histories.with_columns(values)
 
 
 def _drifted(sensor: str) -> Column:

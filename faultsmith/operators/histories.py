@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.functions.values import complete_rows
-from faultsmith.operators.ordering import (
-    SEGMENT,
-    all_segments,
-    earlier_segments,
-    segment_by_counter,
-    within_segment,
-)
+from faultsmith.operators.ordering import SEGMENT, all_segments, earlier_segments, segment_by_counter, within_segment
 from faultsmith.session import checkpointed, shuffle_partitions
 
 STRETCH_BITS = 13
@@ -137,7 +131,8 @@ def index_histories(
 
 def _stretches(start: Column, end: Column) -> Column:
     """One row for each fixed stretch of a history that the row indexes from ``start`` to before ``end`` touch."""
-    return F.explode(F.sequence(F.shiftright(start, STRETCH_BITS), F.shiftright(end - 1, STRETCH_BITS))).alias("_stretch")
+    first, last = F.shiftright(start, STRETCH_BITS), F.shiftright(end - 1, STRETCH_BITS)
+    return F.explode(F.sequence(first, last)).alias("_stretch")
 
 
 def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]) -> DataFrame:
@@ -145,7 +140,8 @@ def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]
     values = segmented.select(entity, SEGMENT, *sensors)
     if sensors:
         # Sums of doubles depend on their order. A fixed order makes injected values repeat bit for bit.
-        values = values.repartition(entity, SEGMENT).sortWithinPartitions(*values.columns)
+        values = values.repartition(shuffle_partitions(values.sparkSession), entity, SEGMENT)
+        values = values.sortWithinPartitions(*values.columns)
     partial = values.groupBy(entity, SEGMENT).agg(
         F.count("*").alias("_segment_rows"), *[_partial_moments(sensor).alias(sensor) for sensor in sensors]
     )

@@ -1,7 +1,6 @@
 """From healthy readings to one labelled copy per fault class."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,18 +74,14 @@ def make_classes(
         restored = {sensor: F.col(f"_original_{sensor}") for sensor in fault.sensors}
         histories = inject_at_random(histories, fault, seed, settings).with_columns(faulty).with_columns(restored)
         sources = dict(zip(fault.sensors, faulty))
-        variants.append(F.struct(*[F.col(sources.get(name, name)).alias(name) for name in targets], *fault.label_columns()))
+        values = [F.col(sources.get(sensor, sensor)).alias(sensor) for sensor in targets]
+        variants.append(F.struct(*values, *fault.label_columns()))
 
     shared = [name for name in histories.columns if name not in targets]
     classes = histories.rows.select(*shared, F.inline(F.array(*variants)))
     return classes.select(*histories.columns, "fault_label", "fault_type", "fault_target")
 
 
-def stack_classes(*classes: DataFrame) -> DataFrame:
-    """Stack tables by column name, in the column order of the first. Absent columns become null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), classes)
-
-
 def model_inputs(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Complete, labelled rows by column role: ids, a feature vector, the binary and the multiclass target."""
     usable = complete_rows(labelled, [*KEYS, *features]).where(F.col("fault_label") >= HEALTHY_LABEL)

@@ -36,11 +36,16 @@ def total_order(rows: DataFrame, leading: Sequence[str]) -> list[str]:
     return [*leading, *(name for name in rows.columns if name not in leading)]
 
 
-def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort a table across its partitions, which stay even however often a row repeats."""
-    # With the source partition as the last key, a flood of identical rows spans many ranges.
+def sort_rows(rows: DataFrame, order: Sequence[str], repeats: bool = True) -> DataFrame:
+    """Sort a table across its partitions, which stay even however often a row repeats.
+
+    With the source partition as the last key, a flood of identical rows spans many ranges. Such rows
+    compress so well that Spark would merge those ranges again, so where there may be ``repeats`` the number
+    of partitions is fixed.
+    """
     tagged, keys = rows.withColumn("_origin", F.spark_partition_id()), ascending(order)
-    return tagged.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
+    count = [shuffle_partitions(rows.sparkSession)] if repeats else []
+    return tagged.repartitionByRange(*count, *keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -65,15 +70,17 @@ def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[Data
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns), rows_before[-1]
 
 
-def segment_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def segment_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], repeats: bool = False) -> DataFrame:
     """Add ``SEGMENT`` by sorting the table and cutting it up, which suits any order and any distribution.
 
     Range bounds come from a sample, so the result is checkpointed to make every reader see the same ones.
+    Pass ``repeats`` unless identical rows have been counted into one beforehand.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     # Few partitions call for many segments each, to hash evenly. Many partitions call for few, to summarise.
-    segment_rows = RANGE_SEGMENT_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    segment = F.expr(f"monotonically_increasing_id() div {segment_rows}")
-    return checkpointed(sort_rows(rows, [*keys, *order]).withColumn(SEGMENT, segment))
+    segment = F.expr(f"monotonically_increasing_id() div {RANGE_SEGMENT_ROWS_PER_PARTITION * partitions}")
+    segmented = checkpointed(sort_rows(rows, [*keys, *order], repeats).withColumn(SEGMENT, segment))
+    return segmented.repartition(partitions, *keys, SEGMENT) if repeats else segmented
 
 
 def segment_by_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -92,7 +99,7 @@ def segment_by_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     fullest, span = series.agg(F.max("fullest"), F.max("span")).first()
     extra_bits = math.ceil(math.log2(span / MAX_SEGMENTS_PER_SERIES)) if span else 0
     if (fullest or 0) > MAX_BLOCK_ROWS or extra_bits > MAX_EXTRA_BITS:
-        return segment_by_range(rows, keys, order)
+        return segment_by_range(rows, keys, order, repeats=True)
     return rows.withColumn(SEGMENT, F.shiftright(counter, BLOCK_BITS + extra_bits))
 
 

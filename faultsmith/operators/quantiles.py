@@ -53,7 +53,8 @@ def values_at_ranks(
 def _rank_all(values: DataFrame, keys: Sequence[str], total: str = "value_count") -> DataFrame:
     """One row per group and distinct value, with the number of the group's values at or below it."""
     counts = values.groupBy(*keys, "_value").agg(F.count("_value").alias("_copies"))
-    return running_total(segment_by_range(counts, keys, ["_value"]), keys, ["_value"], F.col("_copies"), "_at_or_below", total)
+    segmented = segment_by_range(counts, keys, ["_value"])
+    return running_total(segmented, keys, ["_value"], F.col("_copies"), "_at_or_below", total)
 
 
 def _rank_near(values: DataFrame, keys: Sequence[str], ranks: Iterable[Column]) -> DataFrame:

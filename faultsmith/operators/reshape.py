@@ -1,10 +1,11 @@
-"""Statistics per column, computed on a long table.
+"""Stacking tables, and turning columns into rows for statistics per column.
 
 Hundreds of aggregates in one operator fall out of whole-stage code generation. A few aggregates grouped
 by column position stay inside it, and are combined before the shuffle just the same.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from faultsmith.functions.values import finite_or_null
 from faultsmith.session import small_table
 
 
+def stack_by_name(*tables: DataFrame) -> DataFrame:
+    """Stack tables by column name, in the column order of the first. Absent columns become null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
 def melt(rows: DataFrame, ids: Sequence[str | Column], columns: Sequence[str | Column]) -> DataFrame:
     """One row per input row and column: the ids, the column's ``position`` and its finite ``value`` or null."""
     cells = rows.select(*ids, F.posexplode(F.array(*columns)).alias("position", "value"))

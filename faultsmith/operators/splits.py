@@ -3,15 +3,14 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsmith.functions import moments
 from faultsmith.functions.draws import random_bits
 from faultsmith.operators.joins import lookup_join
-from faultsmith.operators.labelling import stack_classes
 from faultsmith.operators.ordering import number_table
-from faultsmith.operators.reshape import per_column
+from faultsmith.operators.reshape import per_column, stack_by_name
 from faultsmith.schema import DEFAULT_SEED, FEATURES
 from faultsmith.session import checkpointed, small_table
 
@@ -105,13 +104,24 @@ def summarise_split(assignment: DataFrame) -> DataFrame:
     )
 
 
+def classes_per_side(labelled: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Engines and rows per side and label, and each label's share of its side's rows."""
+    histories = labelled.dropna(subset="fault_label").groupBy("engine_id", "fault_label").count()
+    classes = (
+        histories.join(assignment.select("engine_id", "split"), "engine_id")
+        .groupBy("split", "fault_label")
+        .agg(F.count("*").alias("engine_count"), F.sum("count").alias("row_count"))
+    )
+    return classes.withColumn("side_share", F.col("row_count") / F.sum("row_count").over(Window.partitionBy("split")))
+
+
 def compare_shapes(datasets: Mapping[str, DataFrame], whole: str) -> DataFrame:
     """Rows, columns, engines and classes of each labelled data set, and its share of the ``whole`` one."""
     tagged = [
         rows.select(F.lit(name).alias("dataset"), "engine_id", "fault_label") for name, rows in datasets.items()
     ]
     totals = (
-        stack_classes(*tagged)
+        stack_by_name(*tagged)
         .groupBy("dataset", "engine_id", "fault_label")
         .count()
         .groupBy("dataset")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from faultsmith.catalog import HEALTHY, FaultClass
 from faultsmith.schema import LABELLED_SCHEMA, READING_COLUMNS
+from faultsmith.sources.tables import write_parquet
 
 
 def write_classes(labelled: DataFrame, path: str) -> None:
-    labelled.write.partitionBy("fault_label").option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    write_parquet(labelled, path, partition_by="fault_label")
 
 
 def read_classes(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +22,7 @@ def replace_class(scored_readings: DataFrame, fault: FaultClass, path: str) -> N
     rows = scored_readings.select(*READING_COLUMNS, "anomaly_score", *fault.label_columns())
     if rows.isEmpty():
         # A dynamic overwrite replaces only the folders that it has rows for.
-        rows.drop("fault_label").write.parquet(f"{path}/fault_label={fault.label}", "overwrite")
+        write_parquet(rows.drop("fault_label"), f"{path}/fault_label={fault.label}")
     else:
         rows.write.partitionBy("fault_label").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 

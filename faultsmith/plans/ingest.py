@@ -10,7 +10,7 @@ from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
 from faultsmith.session import checkpointed, side_by_side
 from faultsmith.sources.csv_exports import parse_by_header
 from faultsmith.sources.csv_tables import read_written_csv, write_csv
-from faultsmith.sources.raw_logs import accepted_readings, rejected_lines
+from faultsmith.sources.raw_logs import LOG_LINE_END, accepted_readings, rejected_lines
 from faultsmith.sources.text_files import read_first_lines, read_lines
 
 
@@ -20,7 +20,7 @@ def convert_raw_text(spark: SparkSession, logs_path: str, readings_path: str, wo
     Rejected lines go to ``work_path/quarantine`` with their file name and the reason. The type and fill of
     every column is reported in ``work_path/columns``.
     """
-    lines = read_lines(spark, logs_path)
+    lines = read_lines(spark, logs_path, LOG_LINE_END)
     side_by_side(
         spark,
         lambda: write_csv(accepted_readings(lines), readings_path),

@@ -11,7 +11,7 @@ from faultsmith.operators.scores import box_statistics
 from faultsmith.operators.splits import compare_shapes
 from faultsmith.plans.outputs import write_reports
 from faultsmith.schema import KEYS, LABELLED_ORDER
-from faultsmith.session import checkpointed, side_by_side
+from faultsmith.session import checkpointed
 from faultsmith.sources.csv_tables import write_csv
 
 
@@ -24,14 +24,14 @@ def inspect_dataset(labelled: DataFrame, work_path: str, preview_rows: int = 200
 
     Returns the box statistics of the anomaly score per fault type.
     """
-    reports = {
-        "shape": table_shape(labelled),
-        "classes": count_classes(labelled).orderBy("frequency_rank"),
-        "columns": profile_columns(labelled),
-        "preview": _preview(labelled, ["fault_label", *KEYS], preview_rows),
-    }
-    boxes, _ = side_by_side(labelled.sparkSession, lambda: box_statistics(labelled), lambda: write_reports(work_path, **reports))
-    return boxes
+    write_reports(
+        work_path,
+        shape=table_shape(labelled),
+        classes=count_classes(labelled).orderBy("frequency_rank"),
+        columns=profile_columns(labelled),
+        preview=_preview(labelled, ["fault_label", *KEYS], preview_rows),
+    )
+    return box_statistics(labelled)
 
 
 def inspect_split(

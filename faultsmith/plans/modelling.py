@@ -1,6 +1,6 @@
 """Jobs that learn from the training engines alone and apply the result to all engines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.config import STANDARD_RECIPE, Recipe
@@ -12,14 +12,24 @@ from faultsmith.operators.scores import pooled_auc
 from faultsmith.operators.splits import TEST, TRAIN, with_listed_split
 from faultsmith.plans.build import fit_model
 from faultsmith.plans.outputs import write_reports
-from faultsmith.schema import LABELLED_ORDER, READING_COLUMNS
-from faultsmith.session import checkpointed, use_all_cores
+from faultsmith.schema import FEATURES, LABELLED_ORDER, READING_COLUMNS
+from faultsmith.session import checkpointed
+from faultsmith.sources.tables import write_parquet
 
 
 def _usable_rows(labelled: DataFrame, lists: DataFrame) -> DataFrame:
     return with_listed_split(complete_rows(labelled, [*READING_COLUMNS, "fault_label"]), lists)
 
 
+def _is_healthy_train() -> Column:
+    return (F.col("split") == TRAIN) & is_healthy()
+
+
+def _healthy_train(rows: DataFrame) -> DataFrame:
+    """Set aside, since fitting takes several passes and needs only a small part of the table."""
+    return checkpointed(rows.where(_is_healthy_train()).select(*FEATURES))
+
+
 def _catalog_rows(labelled: DataFrame, lists: DataFrame, recipe: Recipe) -> DataFrame:
     return _usable_rows(labelled.where(F.col("fault_label").isin([fault.label for fault in recipe.catalog])), lists)
 
@@ -36,19 +46,17 @@ def rescore_from_train(
     Writes the complete rows with their ``new_score`` as the Parquet tables ``split=train`` and
     ``split=test`` below ``output_path``, and returns them as written.
     """
-    rows = _usable_rows(labelled, lists).withColumn("fitted", (F.col("split") == TRAIN) & is_healthy())
-    model = fit_model(rows.where("fitted").select(*READING_COLUMNS), recipe)
-    rescored = use_all_cores(rows).withColumn("new_score", model.score())
-    writer = rescored.write.partitionBy("split").option("partitionOverwriteMode", "static")
-    writer.parquet(output_path, mode="overwrite")
+    rows = _usable_rows(labelled, lists)
+    model = fit_model(_healthy_train(rows), recipe)
+    rescored = rows.withColumns({"fitted": _is_healthy_train(), "new_score": model.score()})
+    write_parquet(rescored, output_path, partition_by="split")
     return labelled.sparkSession.read.schema(rescored.schema).parquet(output_path)
 
 
 def tune_forest(labelled: DataFrame, lists: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """Rank forest sizes, fitted on healthy training rows, by how well they find the test engines' faults."""
-    rows = _usable_rows(labelled, lists).select(*READING_COLUMNS, "fault_label", "split")
-    healthy_train = _side(rows, TRAIN).where(is_healthy())
-    return search_forest_sizes(healthy_train, use_all_cores(_side(rows, TEST)), seed=recipe.seed)
+    rows = _usable_rows(labelled, lists)
+    return search_forest_sizes(_healthy_train(rows), _side(rows, TEST), seed=recipe.seed)
 
 
 def predict_faulty(

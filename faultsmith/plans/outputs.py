@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from faultsmith.session import side_by_side
 from faultsmith.sources.csv_tables import write_csv
+from faultsmith.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -20,5 +21,5 @@ def write_reports(work_path: str, **reports: DataFrame) -> None:
 
 def write_quarantine(rows: DataFrame, work_path: str, name: str = "quarantine") -> None:
     """Set unusable rows aside as Parquet, which keeps every odd value as it was."""
-    rows.write.parquet(f"{work_path}/{name}", mode="overwrite")
+    write_parquet(rows, f"{work_path}/{name}")
     log.info("Unusable rows, if any, set aside in %s/%s", work_path, name)

@@ -32,7 +32,7 @@ def verify_dataset(
 def fingerprint_versions(versions: Mapping[str, DataFrame], work_path: str) -> DataFrame:
     """Fingerprint each engine in each version of a table, and each whole version in ``work_path/versions``."""
     hashed = checkpointed(hash_engines(versions))
-    write_reports(work_path, versions=version_fingerprints(hashed))
+    write_reports(work_path, versions=version_fingerprints(hashed, versions))
     return engine_fingerprints(hashed, len(versions))
 
 

@@ -12,7 +12,9 @@ from faultsmith.models.forest import Forest, score_from_path
 from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.regimes import Regimes
 from faultsmith.models.scaler import Scaler
+from faultsmith.operators.labelling import make_classes
 from faultsmith.operators.messages import distinct_messages
+from faultsmith.operators.scores import box_statistics
 from faultsmith.plans import modelling
 from faultsmith.plans.outputs import write_reports
 from faultsmith.queries.sql_parts import COMPLETE_TELEMETRY, MESSAGES, SCALE, each, forest_scores, long_form
@@ -26,7 +28,8 @@ def _healthy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "labelled_readings"), load_table(spark, data_dir, "engine_lists")
+    labelled = use_all_cores(load_table(spark, data_dir, "labelled_readings"))
+    return labelled, load_table(spark, data_dir, "engine_lists")
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +68,13 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(healthy).select(*KEYS, AnomalyModel.fit(healthy).score().alias("anomaly_score"))
 
 
+def injected_fault_score_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of the score per freshly injected fault, to judge the fault sizes before a build."""
+    readings = load_table(spark, data_dir, "telemetry")
+    score = AnomalyModel.fit(complete_rows(readings)).score().alias("anomaly_score")
+    return box_statistics(checkpointed(make_classes(readings).select("fault_type", score)))
+
+
 def score_with_stored_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all complete readings with a forest that was fitted earlier."""
     forest = Forest.from_table(load_table(spark, data_dir, "forest_nodes"))

@@ -24,6 +24,12 @@ def assign_engine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.assign_split(load_table(spark, data_dir, "labelled_readings"))
 
 
+def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engines and rows per side and class of the drawn split, to see that both sides stay balanced."""
+    labelled = load_table(spark, data_dir, "labelled_readings")
+    return splits.classes_per_side(labelled, splits.assign_split(labelled))
+
+
 def extend_engine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give new engines a side without moving any engine that already has one."""
     return extend_assignment(*_labelled_and_lists(spark, data_dir), new_work_folder(spark, "engine-lists"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultsmith.operators.labelling import stack_classes
+from faultsmith.operators.reshape import stack_by_name
 from faultsmith.plans.verify import record_manifest
 from faultsmith.queries.sql_parts import IS_DECIMAL, IS_INTEGER, IS_MISSING
 from faultsmith.session import new_work_folder
@@ -81,7 +81,7 @@ def dataset_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         files = hash_line_files(load_table(spark, data_dir, dataset))
         return record_manifest(files, f"{folder}/{dataset}").select(F.lit(dataset).alias("dataset"), "*")
 
-    return stack_classes(manifest("raw_lines"), manifest("csv_lines"))
+    return stack_by_name(manifest("raw_lines"), manifest("csv_lines"))
 
 
 DATASET_MANIFEST_JOB_SQL = """

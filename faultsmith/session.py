@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings.
 RECOMMENDED_SETTINGS = {
@@ -28,12 +29,16 @@ def get_session(app_name: str = "faultsmith") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="faultsmith-")
     if not context.getCheckpointDir():
@@ -61,7 +66,10 @@ def side_by_side(spark: SparkSession, *steps: Callable) -> list:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions; one per core in a local session that does not set it."""
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

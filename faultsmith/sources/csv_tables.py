@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from faultsmith.functions.values import nan_as_null
+from faultsmith.sources.storage import require_replaceable
 
 MAX_ROWS_PER_FILE = 500_000
 
@@ -15,7 +16,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write ``rows`` to ``path``, creating its folders and replacing earlier output."""
+    """Write ``rows`` to ``path``, creating its folders and replacing an earlier table there."""
+    require_replaceable(rows.sparkSession, path)
     writer = nan_as_null(rows).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=max_rows_per_file)
     writer.csv(path, mode="overwrite")
 

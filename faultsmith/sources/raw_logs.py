@@ -5,13 +5,17 @@ finite numbers or missing-value markers; a short line is padded with nulls. All
 ``line_text``, need no shuffle, and work on streams too.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.functions import tokens
-from faultsmith.functions.values import is_finite
 from faultsmith.schema import FEATURES, KEYS, READING_COLUMNS
 
+# A carriage return is white space like any other, so only a line feed ends a line.
+LOG_LINE_END = "\n"
+
 # Numbers this short cannot overflow, so one match accepts a typical line without looking at its tokens.
 _SHORT_INTEGER = r"[+-]?+[0-9]{1,18}+"
 _SHORT_DECIMAL = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
@@ -43,19 +47,22 @@ def _verdict() -> Column:
     )
 
 
-def _typed(lines: DataFrame, *passed_on: str) -> DataFrame:
-    def value(position: int, name: str) -> str:
-        if name in KEYS:
-            return f"try_cast(get(tokens, {position}) AS bigint) AS {name}"
-        return f"nanvl(try_cast(get(tokens, {position}) AS double), NULL) AS {name}"
-
-    values = [value(position, name) for position, name in enumerate(READING_COLUMNS)]
-    return lines.withColumn("tokens", _tokens()).selectExpr(*passed_on, *values)
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    """Add a line's tokens as the arrays ``keys`` and ``values``, with null or NaN for what is no number."""
+    return lines.withColumn("tokens", _tokens()).withColumns(
+        {
+            "keys": F.slice("tokens", 1, len(KEYS)).try_cast("array<long>"),
+            "values": F.slice("tokens", len(KEYS) + 1, len(FEATURES)).try_cast("array<double>"),
+        }
+    )
 
 
 def accepted_readings(lines: DataFrame) -> DataFrame:
     """The accepted lines as typed readings."""
-    return _typed(lines.where(_verdict() == "accepted"))
+    return _with_numbers(lines.where(_verdict() == "accepted")).selectExpr(
+        *[f"get(keys, {position}) AS {name}" for position, name in enumerate(KEYS)],
+        *[f"nanvl(get(values, {position}), NULL) AS {name}" for position, name in enumerate(FEATURES)],
+    )
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -71,15 +78,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def tally_lines(lines: DataFrame) -> DataFrame:
     """Line counts per file and engine, which ``load_report`` can add up over any number of loads."""
-    accepted = F.col("verdict") == "accepted"
+    accepted, numbers = F.col("verdict") == "accepted", F.array_compact(F.array_remove("values", math.nan))
     return (
-        _typed(lines.withColumn("verdict", _verdict()), "file_name", "verdict")
-        .groupBy("file_name", F.when(accepted, F.col("engine_id")).alias("engine_id"))
+        _with_numbers(lines.withColumn("verdict", _verdict()))
+        .groupBy("file_name", F.when(accepted, F.get("keys", 0)).alias("engine_id"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("verdict") == "blank").alias("blank_lines"),
             F.count_if(accepted).alias("accepted_lines"),
-            F.count_if(accepted & is_finite(*FEATURES)).alias("complete_lines"),
+            F.count_if(accepted & (F.size(numbers) == len(FEATURES))).alias("complete_lines"),
         )
     )
 

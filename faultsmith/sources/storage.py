@@ -2,10 +2,14 @@
 
 import bisect
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark itself puts into the folder of a table.
+_TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +27,17 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().getPath()
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier table, so that a mistyped path costs no data."""
+    files, location = _resolve(spark, path)
+    if not files.exists(location):
+        return
+    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    _, table_entries = _resolve(spark, f"{escaped}/{_TABLE_ENTRIES}")
+    if len(files.listStatus(location)) > len(files.globStatus(table_entries) or ()):
+        raise FileExistsError(f"{path} holds files that are not part of a table, and is not replaced")
+
+
 class Journal:
     """Numbered JSON records in a folder, written by one job at a time.
 

@@ -1,7 +1,9 @@
-"""Named Parquet tables in a data folder."""
+"""Plain Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultsmith.sources.storage import require_replaceable
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -9,3 +11,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` to ``path``, replacing the whole of an earlier table there."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)

@@ -44,7 +44,7 @@ class VersionedTable:
         numbered = list(enumerate(parts))
         changed = self._stack(numbered[1:], "keys").groupBy(*self.key).agg(F.max("_part").alias("_newest"))
         rows = lookup_join(self._stack(numbered, "rows"), changed, self.key, "left")
-        return rows.where(F.col("_part") == F.zeroifnull("_newest")).select(*self.schema.names)
+        return rows.where(F.col("_part") >= F.zeroifnull("_newest")).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         self._journal.append({"parts": [{"rows": self._save(rows.to(self.schema))}]})

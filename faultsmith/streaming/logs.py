@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultsmith.session import small_table
 from faultsmith.sources.raw_logs import accepted_readings, load_report, rejected_lines, tally_lines
 from faultsmith.sources.storage import exists
+from faultsmith.sources.tables import write_parquet
 from faultsmith.streaming.runner import StreamJob, start
 
 
@@ -19,7 +20,7 @@ def convert_logs(lines: DataFrame, path: str, interval: str | None = None) -> St
 
     def load(batch: DataFrame, batch_id: int) -> None:
         for table, select in tables.items():
-            select(batch).write.parquet(f"{path}/{table}/batch={batch_id}", mode="overwrite")
+            write_parquet(select(batch), f"{path}/{table}/batch={batch_id}")
 
     query = start(spark, lines.writeStream.foreachBatch(load), path, interval)
     return StreamJob(query, lambda: load_report(read_tallies(spark, path)))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from faultsmith.schema import FEED_SCHEMA
+from faultsmith.session import PARTITIONS_SETTING, shuffle_partitions
+from faultsmith.sources.raw_logs import LOG_LINE_END
 from faultsmith.sources.text_files import named_lines
 from faultsmith.sources.versioned import VersionedTable
 
@@ -39,8 +41,8 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the text files below ``folder``, present and future."""
-    return named_lines(_file_reader(spark, files_per_batch).text(folder), folder)
+    """The lines of the log files below ``folder``, present and future."""
+    return named_lines(_file_reader(spark, files_per_batch).text(folder, lineSep=LOG_LINE_END), folder)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
@@ -52,13 +54,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, path: str, interval: st
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{path}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    defaults = {_STATE_STORE_SETTING: _ROCKSDB, PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def keep_current(aggregate: DataFrame, key: Sequence[str], path: str, interval: str | None) -> StreamJob:

@@ -106,7 +106,8 @@ def _lines(files: dict[str, list[str]]) -> pa.Table:
 
 def _raw_lines(healthy: list[dict]) -> pa.Table:
     good = [log_line(row) for row in healthy]
-    tokens = "NaN nan NA null NAN inf Infinity 1d 0x1F 1e999 1e-999 .5 5. +1E+3 . - 1e 1,5 1_0 ６ 1\xa02 1\x85".split(" ")
+    tokens = "NaN nan NA null NAN inf Infinity 1d 0x1F 1e999 1e-999 .5 5. +1E+3 . - 1e 1,5 1_0".split()
+    tokens += ["６", "1\xa02", "1\x85"]
     odd = ["", " \t\r", "7", "x", "7 x", "1.0 2", "+7\t-0\x0b3\x0c4\r", f"{2**63 - 1} {-(2**63)}", f"{2**63} 1"]
     odd += [f"8 1 2.5 {token} 3" for token in tokens] + [f"8 2 {token}" for token in tokens]
     odd += [good[0] + " 1", "1 " * 20_000, "8 3 " + "9" * 400, "0" * 30 + "8 4", " ".join(READING_COLUMNS)]

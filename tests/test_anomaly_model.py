@@ -10,6 +10,7 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.models.tuning import search_forest_sizes
+from faultsmith.operators.labelling import make_classes
 from faultsmith.queries import models as queries
 from faultsmith.schema import FEATURES, KEYS
 from faultsmith.session import small_table
@@ -85,6 +86,13 @@ def test_scores_are_close_to_those_of_a_much_larger_independent_forest(healthy,
     assert errors.mean() < 0.015 and errors.max() < 0.08
 
 
+def test_score_boxes_describe_the_injected_classes(spark, data_root, healthy, model):
+    boxes = to_pandas(queries.injected_fault_score_boxes(spark, str(data_root / "sf0.001")), "fault_type")
+    rows = to_pandas(make_classes(healthy).withColumn("score", model.score()), "fault_type")
+    expected = rows.groupby("fault_type").score.describe()[["count", "25%", "50%", "75%"]]
+    np.testing.assert_allclose(boxes[["row_count", "q1", "median", "q3"]], expected)
+
+
 def test_a_saved_model_scores_the_same(spark, healthy, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = AnomalyModel.load(spark, str(tmp_path))

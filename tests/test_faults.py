@@ -11,7 +11,8 @@ from faultsmith.operators import faults
 from faultsmith.operators.custom_faults import apply_fault_rule, pandas_rule, stuck_sensor
 from faultsmith.operators.fault_plans import FaultSettings, sample_per_engine
 from faultsmith.operators.histories import index_histories
-from faultsmith.operators.labelling import make_classes, stack_classes
+from faultsmith.operators.labelling import make_classes
+from faultsmith.operators.reshape import stack_by_name
 from faultsmith.queries import faults as queries
 from faultsmith.queries.sql_parts import HISTORIES
 from faultsmith.session import small_table
@@ -56,14 +57,16 @@ def test_bias_is_a_share_of_the_whole_history_mean(spark):
 
 def test_noise_grows_and_is_centred(spark):
     histories = histories_of(spark, {"pair": [1, 3], "single": [7], "stuck": [0.1] * 3})
-    assert series_of(faults.inject_noise(histories, "x", F.lit(1.0))) == {"pair": [0, 4], "single": [7], "stuck": [0.1] * 3}
+    noisy = faults.inject_noise(histories, "x", F.lit(1.0))
+    assert series_of(noisy) == {"pair": [0, 4], "single": [7], "stuck": [0.1] * 3}
 
 
 def test_a_spike_ends_with_its_history(spark):
     histories = histories_of(spark, {"a": [1, 3, 1, 3]})
     schema = "pump string, spike_id long, start_index long, duration long, magnitude double"
     proposals = small_table(spark, [("a", 1, 2, 2**63 - 1, 4.0), ("a", 2, 2, 1, 9.0), ("a", 3, 4, 1, 9.0)], schema)
-    assert series_of(faults.inject_spikes(histories, faults.usable_spikes(histories, proposals), ["x"])) == {"a": [1, 3, 5, 7]}
+    spiked = faults.inject_spikes(histories, faults.usable_spikes(histories, proposals), ["x"])
+    assert series_of(spiked) == {"a": [1, 3, 5, 7]}
 
 
 def test_classes_that_share_a_sensor_each_start_from_the_original(spark):
@@ -79,7 +82,7 @@ def test_an_unknown_fault_type_is_refused(spark):
 
 
 def test_classes_are_stacked_by_column_name(spark):
-    stacked = stack_classes(small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(4, 3)], "b int, a int"))
+    stacked = stack_by_name(small_table(spark, [(1, 2)], "a int, b int"), small_table(spark, [(4, 3)], "b int, a int"))
     assert sorted(map(tuple, stacked.collect())) == [(1, 2), (3, 4)]
 
 

@@ -95,7 +95,7 @@ def test_each_side_holds_whole_engines_in_order(finished):
     assert (train.engine_id.nunique(), test.engine_id.nunique()) == (4, 2)
     assert all(side.equals(side.sort_values(list(LABELLED_ORDER))) for side in (train, test))
     both, labelled = pd.concat([train, test]), read_report(finished.labelled_path)
-    assert both.set_index(list(LABELLED_ORDER)).sort_index().equals(labelled.set_index(list(LABELLED_ORDER)).sort_index())
+    assert sorted(both.itertuples(index=False)) == sorted(labelled.itertuples(index=False))
     sides = read_report(f"{finished.work_path}/split/sides")
     assert sorted(sides.itertuples(index=False, name=None)) == [("test", 2, 1800), ("train", 4, 3600)]
 
@@ -145,14 +145,16 @@ def test_a_failed_check_stops_the_run_before_anything_is_published(spark, tmp_pa
 
 
 def test_the_split_keeps_odd_values_and_sets_rows_without_an_engine_aside(spark, awkward_dir, tmp_path):
-    config, labelled = JobConfig.under(str(tmp_path), multiline_text=True), load_table(spark, awkward_dir, "labelled_readings")
+    config = JobConfig.under(str(tmp_path), multiline_text=True)
+    labelled = load_table(spark, awkward_dir, "labelled_readings")
     write_csv(labelled, config.labelled_path)
     expected = f"""
         SELECT {NAN_AS_NULL}, nullif(anomaly_score, 'nan'::DOUBLE) AS anomaly_score, fault_label,
                nullif(fault_type, '') AS fault_type, nullif(fault_target, '') AS fault_target
         FROM labelled_readings WHERE engine_id IS"""
     assert_same_rows(split_dataset(spark, config).drop("split"), run_sql(f"{expected} NOT NULL", awkward_dir))
-    assert_same_rows(spark.read.parquet(f"{config.work_path}/split/quarantine"), run_sql(f"{expected} NULL", awkward_dir))
+    quarantine = spark.read.parquet(f"{config.work_path}/split/quarantine")
+    assert_same_rows(quarantine, run_sql(f"{expected} NULL", awkward_dir))
 
 
 def test_a_split_without_input_ends_with_an_error(spark, tmp_path):
@@ -196,6 +198,11 @@ def test_the_example_configuration_spells_out_the_defaults():
     assert (config.logs_path, config.test_path) == ("/data/incoming/sensor_logs", "/data/fleet/test")
 
 
+def test_two_tables_cannot_share_a_path():
+    with pytest.raises(ValueError, match="path of its own"):
+        JobConfig.under("/data", test_path="/data/train/")
+
+
 def test_a_misspelt_setting_is_an_error(tmp_path):
     (tmp_path / "config.yaml").write_text("root: /data\ntest_sise: 0.5")
     with pytest.raises(TypeError, match="test_sise"):

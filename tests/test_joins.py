@@ -18,7 +18,8 @@ def too_large_to_broadcast(spark, monkeypatch):
 def rows_and_table(spark):
     """Half of the rows have key 1 and a quarter have no key."""
     key = "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 4 = 1 THEN id % 300 END AS key"
-    return spark.range(8000, numPartitions=16).selectExpr(key, "id"), spark.range(200).selectExpr("id AS key", "-id AS value")
+    table = spark.range(200).selectExpr("id AS key", "-id AS value")
+    return spark.range(8000, numPartitions=16).selectExpr(key, "id"), table
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -39,7 +39,10 @@ def test_row_numbers_equal_a_plain_window(spark, small_segments, counter):
     segmented = ordering.segment_by_counter(rows, keys, order)
     series = Window.partitionBy(*keys)
     expected = rows.withColumns(
-        {"row_index": F.row_number().over(series.orderBy(*order)).cast("long") - 1, "row_count": F.count("*").over(series)}
+        {
+            "row_index": F.row_number().over(series.orderBy(*order)).cast("long") - 1,
+            "row_count": F.count("*").over(series),
+        }
     )
     assert_same_rows(ordering.number_rows(segmented, keys, order), expected)
 

@@ -4,8 +4,10 @@ import sys
 
 import pytest
 
+from faultsmith.operators import histories, joins, ordering, spacing
 from faultsmith.queries import all_queries
 from tests.comparison import assert_same_rows, run_sql
+from tests.settings import session_settings
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -14,6 +16,25 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+SEGMENTED_OR_SALTED = (
+    "inject_gradual_drift",
+    "inject_intermittent_spike",
+    "apply_custom_fault",
+    "noise_scale_ramp",
+    "steps_since_onset",
+    "engine_inventory",
+    "center_by_engine",
+    "select_listed_engines",
+    "upsert_telemetry",
+    "infer_csv_schema",
+    "score_by_life_stage",
+    "score_box_outliers",
+    "score_auc_by_class",
+    "anomaly_episodes",
+    "detection_delay",
+    "spike_run_audit",
+)
+
 # These queries have one row per column, check or data set, even without data.
 ROWS_WITHOUT_DATA = {
     "column_profile": 26,
@@ -39,6 +60,19 @@ def test_matches_sql_on_a_small_fleet(spark, data_root, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir), tolerance=1e-9)
 
 
+@pytest.mark.parametrize("name", SEGMENTED_OR_SALTED)
+def test_matches_sql_on_the_paths_for_large_tables(spark, awkward_dir, monkeypatch, name):
+    """With these limits, series are cut by range into segments of 16 rows and no table is broadcast."""
+    monkeypatch.setattr(ordering, "MAX_BLOCK_ROWS", 1)
+    monkeypatch.setattr(ordering, "RANGE_SEGMENT_ROWS_PER_PARTITION", 2)
+    monkeypatch.setattr(histories, "STRETCH_BITS", 3)
+    monkeypatch.setattr(spacing, "BLOCK_BITS", 4)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir), tolerance=1e-9)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_zero_counts_and_no_statistics(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -74,7 +74,18 @@ def test_csv_keeps_every_value_except_nan_and_empty_text(spark, tmp_path):
     schema = "key long, number double, text string"
     write_csv(small_table(spark, [(0, 0.0, "replaced")], schema), str(tmp_path))
     write_csv(small_table(spark, rows, schema), str(tmp_path))
-    assert_same_rows(read_written_csv(spark, str(tmp_path), StructType.fromDDL(schema)), small_table(spark, expected, schema))
+    read_back = read_written_csv(spark, str(tmp_path), StructType.fromDDL(schema))
+    assert_same_rows(read_back, small_table(spark, expected, schema))
+
+
+def test_only_an_earlier_table_is_replaced(spark, tmp_path):
+    for _ in range(2):
+        write_csv(spark.range(3), f"{tmp_path}/run [1] {{a,b}}")
+    folder = write_files(tmp_path / "documents", {"notes.txt": "keep me"})
+    for path in (folder, f"{folder}/notes.txt", str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(3), path)
+    assert (tmp_path / "documents/notes.txt").read_text() == "keep me"
 
 
 def test_csv_from_pandas_is_read_with_inferred_types(spark, tmp_path):
@@ -92,8 +103,9 @@ def test_csv_that_contradicts_its_schema_is_an_error(spark, tmp_path, content):
 
 def test_line_hashes_continue_across_batches(spark):
     lines = spark.range(500).selectExpr("string(id % 3) AS file_name", "-id AS line_no", "'ü' || id AS line_text")
-    contents = {str(file): "".join(f"ü{n}\n" for n in range(499, -1, -1) if n % 3 == file).encode() for file in range(3)}
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "1"}):
+    contents = {str(last % 3): "".join(f"ü{n}\n" for n in range(last, -1, -3)).encode() for last in (498, 499, 497)}
+    one_task_small_batches = {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, one_task_small_batches):
         hashed = sorted(hash_line_files(lines).collect())
     assert hashed == [(name, hashlib.md5(content).hexdigest(), len(content)) for name, content in contents.items()]
 

@@ -26,7 +26,9 @@ def assert_matches_sequential_scan(spark, events: list[tuple[int, int, int]], ga
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
-    events=st.lists(st.tuples(st.integers(0, 2), st.integers(-40, 200), st.sampled_from([0, 1, 2, 3, 50])), min_size=20),
+    events=st.lists(
+        st.tuples(st.integers(0, 2), st.integers(-40, 200), st.sampled_from([0, 1, 2, 3, 50])), min_size=20
+    ),
     gap=st.integers(1, 12),
     block_bits=st.integers(0, 6),
 )

@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from faultsmith.operators import splits
 from faultsmith.plans.split import extend_assignment
+from faultsmith.queries.splits import split_class_balance
 from faultsmith.session import small_table
+from faultsmith.sources.tables import load_table
 from tests.comparison import to_pandas
 
 LIST_SCHEMA = "engine_id long, list_name string"
@@ -28,6 +30,15 @@ def test_the_shuffle_is_unrelated_to_the_ids_and_to_other_seeds(spark):
     assert max(abs(ranks.corr(first.engine_id)), abs(ranks.autocorr()), abs(ranks.corr(second.shuffle_rank))) < 0.04
 
 
+def test_class_balance_per_side_adds_up_the_assigned_rows(spark, awkward_dir):
+    labelled = load_table(spark, awkward_dir, "labelled_readings")
+    rows = to_pandas(labelled.join(splits.assign_split(labelled), "engine_id"), "engine_id")
+    expected = rows.groupby(["split", "fault_label"]).engine_id.agg(["nunique", "size"])
+    result = to_pandas(split_class_balance(spark, awkward_dir), "split", "fault_label")
+    assert result[["engine_count", "row_count"]].to_numpy().tolist() == expected.to_numpy().tolist()
+    assert result.groupby("split").side_share.sum().tolist() == pytest.approx([1, 1])
+
+
 def test_a_test_size_outside_the_unit_range_is_refused(spark):
     with pytest.raises(ValueError, match="test_size"):
         splits.assign_split(engines(spark, 3), test_size=20)

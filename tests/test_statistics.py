@@ -14,13 +14,23 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, sql_frame, to_pandas
 
 
-def test_exact_quantiles_of_one_huge_and_many_tiny_groups(spark):
-    groups = "if(id % 2 = 0, 0, floor(sqrt(id))) AS key"
-    rows = spark.range(40_000).selectExpr(groups, "if(id % 5 = 0, 0.25, sin(id)) AS value")
+@pytest.mark.parametrize("few_groups", [False, True])
+@pytest.mark.parametrize(
+    "value",
+    [
+        "if(id % 5 = 0, 0.25, sin(id))",
+        "1e9 + sin(id) / 1000",
+        "sign(sin(id)) * pow(10, 307 * sin(7 * id))",
+        "(id - 20000) / 2",
+    ],
+    ids=["many ties", "all in one bin", "all magnitudes", "on the edges of bins"],
+)
+def test_exact_quantiles_of_one_huge_and_many_tiny_groups(spark, value, few_groups):
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, floor(sqrt(id))) AS key", f"{value} AS value")
     shares = {"low": 0.0, "tenth": 0.1, "middle": 0.5, "most": 0.999, "high": 1.0}
-    result = to_pandas(exact_quantiles(rows, ["key"], "value", shares), "key")
+    result = to_pandas(exact_quantiles(rows, ["key"], "value", shares, few_groups), "key")
     expected = to_pandas(rows, "key").groupby("key").value.quantile(list(shares.values())).unstack()
-    np.testing.assert_allclose(result[list(shares)], expected, atol=1e-12)
+    np.testing.assert_allclose(result[list(shares)], expected, rtol=1e-14, atol=1e-15)
 
 
 def test_a_whisker_never_lies_inside_the_box(spark):

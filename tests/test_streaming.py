@@ -70,7 +70,8 @@ def test_a_late_alarm_displaces_later_alerts(spark, tmp_path):
     book = AlertBook(spark, str(tmp_path))
 
     def alerts_after(*alarms: tuple[int, float]) -> list[tuple]:
-        book.update(small_table(spark, [(1, *alarm) for alarm in alarms], "engine_id long, cycle long, anomaly_score double"))
+        rows = [(1, *alarm) for alarm in alarms]
+        book.update(small_table(spark, rows, "engine_id long, cycle long, anomaly_score double"))
         return sorted(book.alerts.read().drop("engine_id").collect())
 
     assert alerts_after((20, 0.1), (25, 0.2), (30, 0.3)) == [(20, 0.1, 1), (30, 0.3, 0)]

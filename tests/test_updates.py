@@ -24,13 +24,15 @@ def test_batches_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_pa
 
     assert_same_rows(store.read(), run_sql(UPSERT_TELEMETRY_SQL, awkward_dir))
     keyless = f"WHERE NOT ({HAS_KEY})"
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/keyless_readings"), run_sql(f"FROM telemetry {keyless}", awkward_dir))
+    quarantine = spark.read.parquet(f"{tmp_path}/keyless_readings")
+    assert_same_rows(quarantine, run_sql(f"FROM telemetry {keyless}", awkward_dir))
     assert_same_rows(store.keyless_messages.read(), run_sql(f"FROM {MESSAGES} {keyless}", awkward_dir))
 
 
 def test_a_stopped_refresh_ends_like_a_full_build_with_the_first_model(spark, tmp_path, monkeypatch):
     readings, recipe = [*fleet(engines=3, cycles=30), reading(4, 1)], Recipe(trees=10)
-    corrected, added, spoilt, new = message(1, 1, 1), message(2, 2, 31), message(3, 4, 1, sensor_1=None), message(4, 5, 9)
+    corrected, added = message(1, 1, 1), message(2, 2, 31)
+    spoilt, new = message(3, 4, 1, sensor_1=None), message(4, 5, 9)
     outdated, keyless = message(5, 1, 1, minute=-1, sensor_1=7.0), message(6, 3, None)
     feed = frame(spark, [corrected, added, spoilt, new, outdated, keyless], FEED_SCHEMA)
 
