@@ -1,5 +1,9 @@
 """Feed messages: redeliveries, and several versions of one reading."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +18,19 @@ def has_key() -> Column:
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once, however often it was delivered. On a stream, the ids are remembered as state."""
+    if feed.isStreaming:
+        # Spark combines copies ahead of the shuffle in a batch query only. In a stream, a message that is
+        # redelivered without end would otherwise flood the one task that holds its id.
+        feed = feed.mapInArrow(_drop_nearby_copies, feed.schema)
     return feed.dropDuplicates(["message_id"])
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_places = np.unique(batch["message_id"], return_index=True)
+        yield batch.take(first_places)
+
+
 def latest_versions(feed: DataFrame, *aggregates: Column) -> DataFrame:
     """Per engine and cycle, the features and ``VERSION`` of the message received last. Also works on a stream."""
     latest = F.max(F.struct(*VERSION, *FEATURES)).alias("_latest")

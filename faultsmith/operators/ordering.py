@@ -24,6 +24,7 @@ MAX_EXTRA_BITS = 6
 MAX_BLOCK_ROWS = 1 << 15
 MAX_SEGMENTS_PER_SERIES = 1 << 20
 RANGE_SEGMENT_ROWS_PER_PARTITION = 512
+MAX_SHORT_LISTS = 2000
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -49,9 +50,8 @@ def sort_rows(rows: DataFrame, order: Sequence[str], repeats: bool = True) -> Da
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows. Each core, rather than each file split, hands in one short list."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(cores).orderBy(*ascending(order)).limit(count)
+    """The first ``count`` rows. One task merges the short lists of the others, so their number is limited."""
+    return rows.coalesce(MAX_SHORT_LISTS).orderBy(*ascending(order)).limit(count)
 
 
 def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

@@ -12,6 +12,7 @@ from faultsmith.plans.build import fit_model, inject_faults, score_and_check
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.schema import LABELLED_SCHEMA, READING_COLUMNS
 from faultsmith.session import checkpointed, side_by_side
+from faultsmith.sources.storage import Journal
 from faultsmith.sources.versioned import VersionedTable
 
 
@@ -19,13 +20,14 @@ class DatasetStore:
     """Readings, the model fitted to the first of them, and the labelled table, together in one folder.
 
     Every draw is keyed by its engine, so one engine can be rebuilt alone and comes out just as it would in
-    a full build with the same model. Open a store with the recipe that it was created with.
+    a full build with the same model.
     """
 
     def __init__(self, spark: SparkSession, path: str, recipe: Recipe = STANDARD_RECIPE):
         self.spark, self.path, self.recipe = spark, path, recipe
         self.readings = ReadingStore(spark, path)
         self.labelled = VersionedTable(spark, f"{path}/labelled", LABELLED_SCHEMA, ["engine_id"])
+        self._recipes = Journal(spark, f"{path}/recipe")
 
     def create(self, readings: DataFrame) -> None:
         """Store the readings, fit and store the model, and publish the first labelled table."""
@@ -38,6 +40,7 @@ class DatasetStore:
             lambda: self.readings.create(readings),
         )
         model.save(self.spark, f"{self.path}/model")
+        self._recipes.append({"recipe": repr(self.recipe)})
         self.labelled.overwrite(score_and_check(classes, readings, model, self.path))
 
     def refresh(self, feed: DataFrame) -> DataFrame:
@@ -46,6 +49,8 @@ class DatasetStore:
         The engines follow from the feed itself, not from what the merge changed, so running a stopped
         refresh again completes it.
         """
+        if self._recipes.latest() != {"recipe": repr(self.recipe)}:
+            raise ValueError(f"{self.path} holds no data set that was made with this recipe")
         model = AnomalyModel.load(self.spark, f"{self.path}/model")
         self.readings.merge(feed)
         engines = checkpointed(feed.where(has_key()).select("engine_id").distinct())

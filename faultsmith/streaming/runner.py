@@ -12,6 +12,8 @@ from faultsmith.sources.raw_logs import LOG_LINE_END
 from faultsmith.sources.text_files import named_lines
 from faultsmith.sources.versioned import VersionedTable
 
+BATCH_BYTES_PER_PARTITION = 64 << 20
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,7 +34,10 @@ class StreamJob:
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores files that are over a week older than the newest one. Late files count here.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    # A large backlog is worked off in steps, each of which is kept once it is done.
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark))
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

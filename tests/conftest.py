@@ -16,6 +16,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Queries this small are over before the JVM's optimising compiler pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config(map=RECOMMENDED_SETTINGS)
         # Far from UTC, so that a result which depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

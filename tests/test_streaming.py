@@ -10,6 +10,7 @@ from faultsmith.functions.values import complete_rows
 from faultsmith.models.forest import Forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.queries import streams
+from faultsmith.schema import FEED_SCHEMA
 from faultsmith.session import small_table
 from faultsmith.sources.tables import load_table
 from faultsmith.sources.versioned import VersionedTable
@@ -17,7 +18,7 @@ from faultsmith.streaming import feed, logs
 from faultsmith.streaming.alerts import AlertBook, raise_alerts
 from faultsmith.streaming.runner import stream_feed, stream_lines
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import awkward_tables, log_line, reading, shuffled_parts
+from tests.made_up import awkward_tables, log_line, message, reading, shuffled_parts, table
 
 JOBS = {
     "readings": (feed.upsert_readings, None, streams.STREAM_UPSERT_READINGS_SQL),
@@ -66,6 +67,14 @@ def test_shuffled_batches_and_restarts_give_the_same_table(spark, awkward_dir, m
     assert_same_rows(catch_up(), run_sql(sql, awkward_dir), tolerance=1e-9)
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    pq.write_table(table([message(1, 1, 1)], FEED_SCHEMA).take([0] * 50_000), tmp_path / "flood.parquet")
+    job = feed.track_daily_quality(stream_feed(spark, f"{tmp_path}/flood.parquet"), f"{tmp_path}/out")
+    assert job.finish().select("message_count", "redelivered_count").collect() == [(1, 49_999)]
+    (dedupe,) = [state for state in job.query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_alarm_displaces_later_alerts(spark, tmp_path):
     book = AlertBook(spark, str(tmp_path))
 

@@ -60,3 +60,5 @@ def test_a_stopped_refresh_ends_like_a_full_build_with_the_first_model(spark, tm
     assert sorted(summary) == sorted(6 * [(1, 30, 30, True), (2, 31, 31, True), (3, 30, 30, False), (5, 1, 9, True)])
     with pytest.raises(FileExistsError):
         store.create(merged)
+    with pytest.raises(ValueError, match="this recipe"):
+        DatasetStore(spark, str(tmp_path), Recipe(seed=1)).refresh(feed)
