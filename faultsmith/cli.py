@@ -38,7 +38,8 @@ def _labelled(spark: SparkSession, config: JobConfig) -> DataFrame:
 
 def _verify(spark: SparkSession, config: JobConfig) -> None:
     """Check the labelled table against the readings, and fail if a fatal check does."""
-    verify_dataset(_labelled(spark, config), complete_rows(_readings(spark, config)), strict=True).show()
+    labelled, accepted = checkpointed(_labelled(spark, config)), complete_rows(_readings(spark, config))
+    verify_dataset(labelled, accepted, strict=True).show()
 
 
 def _inspect(spark: SparkSession, config: JobConfig) -> None:

@@ -56,7 +56,11 @@ class Forest:
         @F.arrow_udf("double")
         def walk_forest(batch: pa.Array) -> pa.Array:
             matrix = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            return pa.array(_mean_paths(matrix, **arrays.value), mask=~np.isfinite(matrix).all(axis=1))
+            # The class copies of a reading arrive together and are often equal, so each is walked only once.
+            as_bytes = matrix.view(f"V{matrix[0].nbytes}").ravel()
+            _, distinct, copies = np.unique(as_bytes, return_index=True, return_inverse=True)
+            means = _mean_paths(matrix[distinct], **arrays.value)[copies]
+            return pa.array(means, mask=~np.isfinite(matrix).all(axis=1))
 
         return walk_forest(F.array(*self.features) if points is None else points)
 

@@ -35,9 +35,7 @@ def _drifted(sensor: str) -> Column:
 
 
 def inject_drift(
-    histories: Histories,
-    sensors: Sequence[str],
-    band: tuple[float, float] = STANDARD_SETTINGS.drift_band,
+    histories: Histories, sensors: Sequence[str], band: tuple[float, float] = STANDARD_SETTINGS.drift_band
 ) -> Histories:
     """From each engine's ``onset`` on, let the sensors grow together by ``rate`` of their value per row.
 

@@ -106,14 +106,16 @@ def index_histories(
     *,
     entity: str = "engine_id",
     counter: str = "cycle",
-    keys_only: bool = False,
+    last_column: str | None = None,
 ) -> Histories:
     """Number each engine's complete readings from 0, by ``counter`` and then by the other columns.
 
-    ``baselines`` names the sensors whose mean and spread per engine are needed. With ``keys_only`` the
-    measurements are left behind, which makes the shuffle much narrower.
+    ``baselines`` names the sensors whose mean and spread per engine are needed. The columns after
+    ``last_column`` are left behind, which narrows the shuffle and cannot change the order of what is kept.
     """
-    columns = (entity, counter) if keys_only else tuple(readings.columns)
+    columns = tuple(readings.columns)
+    if last_column:
+        columns = columns[: columns.index(last_column) + 1]
     order = [counter, *(name for name in columns if name not in (entity, counter))]
     # Segmenting ahead of the completeness filter lets its size check read just the two key columns.
     segmented = segment_by_counter(readings.dropna(subset=[entity, counter]), [entity], order)
@@ -157,7 +159,7 @@ def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]
         variance = F.sum(size * (part["variance"] + shift * shift)).over(history) / length
         means[f"_mean_{sensor}"] = F.when(constant, part["low"]).otherwise(mean)
         stds[f"_std_{sensor}"] = F.when(constant, 0.0).otherwise(F.sqrt(variance))
-    first_index = F.coalesce(F.sum(size).over(earlier_segments([entity])), F.lit(0))
+    first_index = F.zeroifnull(F.sum(size).over(earlier_segments([entity])))
     return (
         partial.withColumns({"_first_index": first_index, "row_count": length, **means})
         .withColumns(stds)

@@ -19,10 +19,10 @@ from faultsmith.session import checkpointed, shuffle_partitions
 
 SEGMENT = "_segment"
 
-BLOCK_BITS = 12
-MAX_EXTRA_BITS = 6
-MAX_BLOCK_ROWS = 1 << 15
-MAX_SEGMENTS_PER_SERIES = 1 << 20
+BLOCK_BITS = 12  # a block spans 4,096 counter values
+MAX_BLOCK_ROWS = 1 << 15  # a fuller block means that the counter sticks
+MAX_SEGMENTS_PER_SERIES = 1 << 20  # beyond this, blocks are widened
+MAX_EXTRA_BITS = 6  # but by no more than 64 times
 RANGE_SEGMENT_ROWS_PER_PARTITION = 512
 MAX_SHORT_LISTS = 2000
 
@@ -128,7 +128,7 @@ def running_total(
         .select(
             *keys,
             SEGMENT,
-            F.coalesce(F.sum("_weight").over(earlier_segments(keys)), F.lit(0)).alias("_carried"),
+            F.zeroifnull(F.sum("_weight").over(earlier_segments(keys))).alias("_carried"),
             F.sum("_weight").over(all_segments(keys)).alias(total),
         )
     )

@@ -37,18 +37,18 @@ def _planned_fault_sql(label: int, sensors: list[str], formula: str) -> str:
     WINDOW w AS (PARTITION BY h.engine_id)"""
 
 
-def _histories(spark: SparkSession, data_dir: str, *baselines: str, keys_only: bool = False) -> Histories:
-    return index_histories(load_table(spark, data_dir, "telemetry"), baselines, keys_only=keys_only)
+def _histories(spark: SparkSession, data_dir: str, *baselines: str, last_column: str | None = None) -> Histories:
+    return index_histories(load_table(spark, data_dir, "telemetry"), baselines, last_column=last_column)
 
 
-def _planned(spark: SparkSession, data_dir: str, fault: FaultClass) -> tuple[Histories, tuple[str, ...]]:
+def _planned(spark: SparkSession, data_dir: str, fault: FaultClass, last_column: str | None = None) -> Histories:
     plans = latest_plans(load_table(spark, data_dir, "fault_plans"), fault.label)
-    return _histories(spark, data_dir, *fault.sensors).join_engines(plans), fault.sensors
+    return _histories(spark, data_dir, *fault.sensors, last_column=last_column).join_engines(plans)
 
 
 def inject_gradual_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a clamped linear drift to sensors 2 and 7 from each engine's planned onset."""
-    return faults.inject_drift(*_planned(spark, data_dir, GRADUAL_DRIFT)).readings()
+    return faults.inject_drift(_planned(spark, data_dir, GRADUAL_DRIFT), GRADUAL_DRIFT.sensors).readings()
 
 
 INJECT_GRADUAL_DRIFT_SQL = _planned_fault_sql(1, ["sensor_2", "sensor_7"], _CLAMPED)
@@ -56,7 +56,7 @@ INJECT_GRADUAL_DRIFT_SQL = _planned_fault_sql(1, ["sensor_2", "sensor_7"], _CLAM
 
 def inject_bias_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a constant offset to sensors 4 and 8 from each engine's planned onset."""
-    return faults.inject_bias(*_planned(spark, data_dir, BIAS_SHIFT)).readings()
+    return faults.inject_bias(_planned(spark, data_dir, BIAS_SHIFT), BIAS_SHIFT.sensors).readings()
 
 
 INJECT_BIAS_SHIFT_SQL = _planned_fault_sql(2, ["sensor_4", "sensor_8"], "{0} + rate * avg({0}) OVER w")
@@ -64,7 +64,7 @@ INJECT_BIAS_SHIFT_SQL = _planned_fault_sql(2, ["sensor_4", "sensor_8"], "{0} + r
 
 def inject_coupled_fault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one shared, clamped drift to sensors 11 and 12 from each engine's planned onset."""
-    return faults.inject_drift(*_planned(spark, data_dir, COUPLED_FAULT)).readings()
+    return faults.inject_drift(_planned(spark, data_dir, COUPLED_FAULT), COUPLED_FAULT.sensors).readings()
 
 
 INJECT_COUPLED_FAULT_SQL = _planned_fault_sql(5, ["sensor_11", "sensor_12"], _CLAMPED)
@@ -113,7 +113,8 @@ APPLY_CUSTOM_FAULT_SQL = f"""
 
 def drift_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each planned drift starts, how many readings it changes, by how much, and how often it is clamped."""
-    return faults.drift_effects(*_planned(spark, data_dir, GRADUAL_DRIFT))
+    sensors = GRADUAL_DRIFT.sensors
+    return faults.drift_effects(_planned(spark, data_dir, GRADUAL_DRIFT, last_column=sensors[-1]), sensors)
 
 
 DRIFT_EFFECT_SUMMARY_SQL = f"""
@@ -131,7 +132,7 @@ DRIFT_EFFECT_SUMMARY_SQL = f"""
 def steps_since_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each planned fault and reading of its engine, the rows that have passed since the onset."""
     plans = latest_plans(load_table(spark, data_dir, "fault_plans"), *_RATES_BY_LABEL)
-    planned = _histories(spark, data_dir, keys_only=True).join_engines(plans, "inner")
+    planned = _histories(spark, data_dir, last_column="cycle").join_engines(plans, "inner")
     steps = faults.steps_since_onset().alias("steps_since_onset")
     return planned.rows.select("engine_id", "fault_label", "row_index", "cycle", steps)
 
@@ -146,7 +147,7 @@ STEPS_SINCE_ONSET_SQL = f"""
 def noise_scale_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the noise along each history, rising evenly from one to three standard deviations."""
     (sensor,) = NOISE_INCREASE.sensors
-    histories, ramp = _histories(spark, data_dir, sensor, keys_only=True), faults.noise_ramp()
+    histories, ramp = _histories(spark, data_dir, sensor, last_column="cycle"), faults.noise_ramp()
     scale = (ramp * histories.std(sensor)).alias("noise_scale")
     return histories.rows.select("engine_id", "row_index", "cycle", ramp.alias("ramp"), scale)
 
@@ -178,7 +179,7 @@ def draw_fault_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def draw_spike_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample exactly five percent of each engine's rows as spike candidates, with duration and magnitude."""
-    rows = _histories(spark, data_dir, keys_only=True).readings("row_count")
+    rows = _histories(spark, data_dir, last_column="cycle").readings("row_count")
     drawn = checkpointed(draw_spikes(checkpointed(rows), SPIKE.label, DEFAULT_SEED))
     keys, order = ["engine_id"], ["row_index"]
     numbered = number_rows(segment_by_counter(drawn, keys, order), keys, order, "position", "candidates")

@@ -17,7 +17,15 @@ from faultsmith.operators.messages import distinct_messages
 from faultsmith.operators.scores import box_statistics
 from faultsmith.plans import modelling
 from faultsmith.plans.outputs import write_reports
-from faultsmith.queries.sql_parts import COMPLETE_TELEMETRY, MESSAGES, SCALE, each, forest_scores, long_form
+from faultsmith.queries.sql_parts import (
+    COMPLETE_TELEMETRY,
+    MESSAGES,
+    SCALE,
+    each,
+    forest_scores,
+    long_form,
+    never_empty,
+)
 from faultsmith.schema import FEATURES, KEYS, LABELLED_ORDER, READING_COLUMNS, SETTINGS
 from faultsmith.session import checkpointed, new_work_folder, use_all_cores
 from faultsmith.sources.tables import load_table
@@ -38,9 +46,10 @@ def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIT_SCALER_SQL = f"""
-    SELECT name AS feature, feature_no, count(*) AS row_count, avg(x) AS mean_value, {SCALE} AS scale_value,
+    SELECT name AS feature, feature_no, count(x) AS row_count, avg(x) AS mean_value, {SCALE} AS scale_value,
            min(x) = max(x) AS is_constant
-    FROM {long_form(COMPLETE_TELEMETRY, "unnest(range(1, 25)) AS feature_no", FEATURES)} GROUP BY name, feature_no"""
+    FROM {long_form(never_empty(COMPLETE_TELEMETRY), "unnest(range(1, 25)) AS feature_no", FEATURES)}
+    GROUP BY name, feature_no"""
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

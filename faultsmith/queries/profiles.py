@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faultsmith.functions.values import complete_rows
+from faultsmith.models.correlations import correlate
 from faultsmith.operators import baselines, profile
-from faultsmith.operators.correlations import correlate
-from faultsmith.queries.sql_parts import COMPLETE_TELEMETRY, FEATURE_LIST, NAN_AS_NULL, STD, each, long_form
+from faultsmith.queries.sql_parts import (
+    COMPLETE_TELEMETRY,
+    FEATURE_LIST,
+    NAN_AS_NULL,
+    STD,
+    each,
+    long_form,
+    never_empty,
+)
 from faultsmith.schema import FEATURES, READING_COLUMNS, SENSORS
 from faultsmith.sources.tables import load_table
 
@@ -20,14 +28,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_PROFILE_SQL = f"""
-    SELECT column_name, column_no, column_type, count(*) AS row_count,
+    SELECT column_name, column_no, column_type, count(*) FILTER (is_real) AS row_count,
            count(*) FILTER (NOT isnan(x)) AS present_count, row_count - present_count AS missing_count,
-           count(*) FILTER (x IS NULL) AS null_count, count(*) FILTER (isnan(x)) AS nan_count,
+           count(*) FILTER (is_real AND x IS NULL) AS null_count, count(*) FILTER (isnan(x)) AS nan_count,
            count(*) FILTER (isinf(x)) AS infinite_count
     FROM (SELECT unnest([{each("'{0}'", READING_COLUMNS)}]) AS column_name, unnest(range(1, 27)) AS column_no,
                  unnest([{each("lower(typeof({0}))", READING_COLUMNS)}]) AS column_type,
                  unnest([{each("{0}::DOUBLE", READING_COLUMNS)}]) AS x
-          FROM telemetry)
+          FROM {never_empty("telemetry")})
     GROUP BY column_name, column_no, column_type"""
 
 
@@ -116,9 +124,9 @@ def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_CORRELATIONS_SQL = f"""
-    WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS reading, * FROM {COMPLETE_TELEMETRY}),
+    WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS reading, * FROM {never_empty(COMPLETE_TELEMETRY)}),
     cells AS {long_form("numbered", "reading, unnest(range(24)) AS place", FEATURES)}
-    SELECT a.name AS feature_a, b.name AS feature_b, count(*) AS row_count,
+    SELECT a.name AS feature_a, b.name AS feature_b, count(a.x) AS row_count,
            if(min(a.x) < max(a.x) AND min(b.x) < max(b.x), corr(a.x, b.x), NULL) AS correlation
     FROM cells a JOIN cells b ON a.reading = b.reading AND a.place < b.place GROUP BY a.name, b.name"""
 

@@ -7,7 +7,7 @@ from faultsmith.operators import splits
 from faultsmith.operators.labelling import is_healthy
 from faultsmith.plans.inspection import inspect_split
 from faultsmith.plans.split import extend_assignment
-from faultsmith.queries.sql_parts import COMPLETE, long_form
+from faultsmith.queries.sql_parts import COMPLETE, long_form, never_empty
 from faultsmith.schema import FEATURES, READING_COLUMNS
 from faultsmith.session import new_work_folder
 from faultsmith.sources.tables import load_table
@@ -81,5 +81,5 @@ TRAIN_TEST_FEATURE_SHIFT_SQL = f"""
            avg(test) AS test_mean, if(min(train) = max(train), 1, stddev_pop(train)) AS train_scale,
            (test_mean - train_mean) / train_scale AS mean_shift
     FROM (SELECT name, if(held_out, NULL, x) AS train, if(held_out, x, NULL) AS test
-          FROM {long_form("healthy", "held_out", FEATURES)})
+          FROM {long_form(never_empty("healthy"), "held_out", FEATURES)})
     GROUP BY name"""

@@ -16,6 +16,11 @@ def long_form(table: str, ids: str, columns: Sequence[str]) -> str:
     return f"(SELECT {ids}, unnest([{names}]) AS name, unnest([{values}]) AS x FROM {table})"
 
 
+def never_empty(table: str) -> str:
+    """A subquery with one more row, all null and not ``is_real``, so that every column forms a group."""
+    return f"(SELECT *, true AS is_real FROM {table} UNION ALL BY NAME SELECT false AS is_real)"
+
+
 FEATURE_LIST = each("{0}", FEATURES)
 READING_LIST = each("{0}", READING_COLUMNS)
 HAS_KEY = "engine_id IS NOT NULL AND cycle IS NOT NULL"

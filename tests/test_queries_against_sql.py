@@ -78,6 +78,8 @@ def test_empty_tables_give_zero_counts_and_no_statistics(spark, empty_dir, name)
     result = QUERIES[name](spark, empty_dir)
     rows = result.toArrow()
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+    if name in STATEMENTS:
+        assert_same_rows(rows, run_sql(STATEMENTS[name], empty_dir))
     for column, kind in result.dtypes:
         if column.endswith(("_count", "_rows")) and column != "column_count":
             assert set(rows[column].to_pylist()) <= {0}
