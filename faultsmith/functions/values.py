@@ -25,9 +25,9 @@ def _finite_sql(name: str) -> str:
     return f"({quoted(name)} IS NOT NULL AND abs({quoted(name)}) < double('inf'))"
 
 
-def is_finite(*names: str) -> Column:
-    """Whether all the named columns are finite. Never null, so it can be negated."""
-    return F.expr(" AND ".join(map(_finite_sql, names)))
+def is_finite(name: str) -> Column:
+    """Never null, so it can be negated."""
+    return F.expr(_finite_sql(name))
 
 
 def finite_or_null(name: str) -> Column:
@@ -36,12 +36,11 @@ def finite_or_null(name: str) -> Column:
 
 def is_complete(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Whether a row is complete in ``columns`` (default: all). Never null, so it can be negated."""
-    floats = set(float_columns(rows))
-    tests = [
-        _finite_sql(name) if name in floats else f"{quoted(name)} IS NOT NULL"
-        for name in columns or rows.columns
-    ]
-    return F.expr(" AND ".join(tests))
+    names, floats = columns or rows.columns, set(float_columns(rows))
+    # Zero stays zero through finite factors only. One product compiles far faster than a test per column.
+    product = " * ".join(["0D", *(quoted(name) for name in names if name in floats)])
+    present = [f"{quoted(name)} IS NOT NULL" for name in names if name not in floats]
+    return F.expr(" AND ".join([*present, f"({product}) <=> 0D"]))
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

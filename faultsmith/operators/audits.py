@@ -102,7 +102,7 @@ def spike_runs(
     settings: FaultSettings = STANDARD_SETTINGS,
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Recover each run of rows on which a spike class altered its sensor, and judge its length and spacing.
+    """Recover each run of rows on which a spike class altered its sensor, and check its length and spacing.
 
     The number of unaltered rows so far is the same throughout a run and differs between runs. It serves as
     the run's name, and its growth from one run to the next is the gap between them.

@@ -91,7 +91,7 @@ class Histories:
             .withColumn("_next_range", F.flatten(F.transform(ranges_here, pointers)))
         )
         upcoming = F.get(ranges_here, F.get("_next_range", (F.col("row_index") - first).cast("int")))
-        # The pointers are far larger than the shuffled ranges that Spark would judge a broadcast by.
+        # The pointers are far larger than the shuffled ranges by which Spark would size a broadcast.
         joined = self.join_segments(per_segment.hint("merge"))
         return joined.with_columns({name: F.when(upcoming["start_index"] <= F.col("row_index"), upcoming)})
 

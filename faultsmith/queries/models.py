@@ -78,7 +78,7 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def injected_fault_score_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box statistics of the score per freshly injected fault, to judge the fault sizes before a build."""
+    """Box statistics of the score per freshly injected fault, to assess the fault sizes before a build."""
     readings = load_table(spark, data_dir, "telemetry")
     score = AnomalyModel.fit(complete_rows(readings)).score().alias("anomaly_score")
     return box_statistics(checkpointed(make_classes(readings).select("fault_type", score)))
