@@ -40,7 +40,8 @@ def search_forest_sizes(
     candidates = itertools.chain(*side_by_side(held_out.sparkSession, *growers))
     points = held_out.select("fault_label", scaler.vector().alias("point"))
     scored = points.select("fault_label", F.array(*candidates).alias("candidates"))
-    areas = pooled_auc(scored.select("fault_label", F.inline("candidates")), by=["tree_count", "sample_size"])
+    # A plain inline makes Spark filter on the array beforehand, which would walk all forests a second time.
+    areas = pooled_auc(scored.select("fault_label", F.inline_outer("candidates")), by=["tree_count", "sample_size"])
 
     ranked = sorted(areas.collect(), key=lambda row: (-(row.auc or 0), row.tree_count, row.sample_size))
     rows = [(*row, rank, rank == 1 and row.auc is not None) for rank, row in enumerate(ranked, start=1)]

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultsmith.session import checkpointed, shuffle_partitions
+from faultsmith.session import checkpointed, limit_tasks, shuffle_partitions
 
 SEGMENT = "_segment"
 
@@ -24,7 +24,6 @@ MAX_BLOCK_ROWS = 1 << 15  # a fuller block means that the counter sticks
 MAX_SEGMENTS_PER_SERIES = 1 << 20  # beyond this, blocks are widened
 MAX_EXTRA_BITS = 6  # but by no more than 64 times
 RANGE_SEGMENT_ROWS_PER_PARTITION = 512
-MAX_SHORT_LISTS = 2000
 
 
 def ascending(columns: Sequence[str]) -> list[Column]:
@@ -50,8 +49,8 @@ def sort_rows(rows: DataFrame, order: Sequence[str], repeats: bool = True) -> Da
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows. One task merges the short lists of the others, so their number is limited."""
-    return rows.coalesce(MAX_SHORT_LISTS).orderBy(*ascending(order)).limit(count)
+    """The first ``count`` rows, without sorting the table."""
+    return limit_tasks(rows).orderBy(*ascending(order)).limit(count)
 
 
 def number_table(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

@@ -11,7 +11,7 @@ from faultsmith.operators.ordering import segment_by_counter, with_previous
 from faultsmith.operators.quantiles import QUARTILES, exact_quantiles
 from faultsmith.operators.reshape import at_position, melt, per_column
 from faultsmith.schema import FEATURES, KEYS, SENSORS
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, limit_tasks
 
 QUANTILE_ACCURACY = 10_000
 SKETCH_SIZE_BITS = 14
@@ -115,7 +115,8 @@ def _estimated_quantiles(value: str, shares: Mapping[str, float]) -> list[Column
 def estimate_score_quartiles(scored: DataFrame, group: str = "fault_type") -> DataFrame:
     """Exact count and range and sketched quartiles of the finite scores per group, in one pass."""
     return (
-        scored.where(F.isnotnull(group) & is_finite("anomaly_score"))
+        limit_tasks(scored)
+        .where(F.isnotnull(group) & is_finite("anomaly_score"))
         .groupBy(group)
         .agg(
             F.count("*").alias("score_count"),
@@ -130,7 +131,7 @@ def estimate_feature_profile(readings: DataFrame, features: Sequence[str] = FEAT
     """Per feature: its count of finite values, and sketches of their distinct count, median and tails."""
     hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
     profile = per_column(
-        readings,
+        limit_tasks(readings),
         features,
         "feature",
         F.count("value").alias("value_count"),
@@ -146,7 +147,8 @@ def estimate_reporting_engines(feed: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes of a set, so neither repeats nor row order move its estimate.
     """
     days = (
-        feed.dropna(subset=["engine_id", "recorded_at"])
+        limit_tasks(feed)
+        .dropna(subset=["engine_id", "recorded_at"])
         .groupBy(utc_date("recorded_at").alias("recorded_day"))
         .agg(F.count("*").alias("row_count"), F.theta_sketch_agg("engine_id", SKETCH_SIZE_BITS).alias("engines"))
     )

@@ -6,7 +6,8 @@ tell. The work is split all the same:
 1. Events are gathered into blocks of consecutive start positions, which bounds the size of a block.
 2. The chain of kept events can only enter a block at its first event, or where an event of an earlier
    block stops blocking. For each of these few entries the block works out where the chain would leave.
-3. A streaming pass over the (entry, exit) pairs finds the entry that the chain really takes.
+3. Picking the (entry, exit) pairs that the chain really takes is the same problem again, only far smaller.
+   While a series has very many of them it is solved the same way, with wider blocks; then by one pass.
 4. Each block marks its events, starting from that entry.
 """
 
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsmith.operators.ordering import SEGMENT, running_total
+from faultsmith.operators.ordering import SEGMENT, running_total, segment_by_counter
 from faultsmith.session import checkpointed
 
-BLOCK_BITS = 12
+BLOCK_BITS = 12  # a block spans 4,096 positions
+LEVEL_BITS = 8  # and a wider one 256 blocks
+MAX_CROSSINGS_PER_SERIES = 1 << 18
+MAX_CROSSINGS_PER_BLOCK = 1 << 14
 
 _LAST_POSITION = 2**63 - 1
 
@@ -30,54 +34,70 @@ def keep_spaced(events: DataFrame, series: str, start: str, end: str, gap: int)
     ``start`` and ``end`` are non-null integers, and no end lies before its start. Events with the same
     start are visited in the order of their columns. A rejected event has no effect on later ones.
     """
-    return _mark_kept(events, series, start, end, gap).where("kept").select("event.*")
+    return _mark_kept(events, series, start, _free_from(end, gap), BLOCK_BITS).where("kept").select("event.*")
 
 
 def number_spaced(
     events: DataFrame, series: str, start: str, end: str, gap: int, number: str, rejected: str
 ) -> DataFrame:
     """As ``keep_spaced``, with each kept event's ``number`` from 1 and the events ``rejected`` after it."""
-    marked = checkpointed(_mark_kept(events, series, start, end, gap))
+    marked = checkpointed(_mark_kept(events, series, start, _free_from(end, gap), BLOCK_BITS))
+    segmented = segment_by_counter(marked, ["series"], ["start"])
     return (
-        running_total(marked, ["series"], ["start"], F.col("kept").cast("long"), number, "_kept_count")
+        running_total(segmented, ["series"], ["start"], F.col("kept").cast("long"), number, "_kept_count")
         .groupBy("series", number)
         .agg(F.min_by("event", "start").alias("event"), (F.sum("copies") - 1).alias(rejected))
         .select("event.*", number, rejected)
     )
 
 
-def _mark_kept(events: DataFrame, series: str, start: str, end: str, gap: int) -> DataFrame:
-    """One row per series and start: its first ``event``, its number of ``copies`` and whether it is ``kept``."""
+def _free_from(end: str, gap: int) -> Column:
+    """The first start that a kept ``event`` no longer blocks."""
     if gap < 1:
         raise ValueError("gap must be at least 1")
-    blocks = checkpointed(_gather_blocks(events, series, start, end, gap))
-    crossings = blocks.select("series", "nodes", F.explode("entries").alias("entry")).select(
-        "series", "entry", _exit_position(F.col("nodes"), F.col("entry")).alias("exit")
-    )
-    taken = (
-        crossings.repartition("series")
-        .sortWithinPartitions("series", "entry")
-        .mapInArrow(_follow_chain, crossings.schema)
-        .select("series", "entry", F.shiftright("entry", BLOCK_BITS).alias(SEGMENT))
-    )
+    return F.coalesce(F.try_add(F.col("event")[end].cast("long"), F.lit(gap)), F.lit(_LAST_POSITION))
+
+
+def _mark_kept(events: DataFrame, series: str, start: str, free_from: Column, bits: int) -> DataFrame:
+    """One row per series and start: its first ``event``, its number of ``copies`` and whether it is ``kept``."""
+    blocks = checkpointed(_gather_blocks(events, series, start, free_from, bits))
+    taken = _taken_crossings(blocks, bits).select("series", "entry", F.shiftright("entry", bits).alias(SEGMENT))
     return (
         blocks.join(taken, ["series", SEGMENT], "left")
-        .select("series", SEGMENT, "nodes", _kept_starts(F.col("nodes"), F.col("entry")).alias("kept_starts"))
-        .select("series", SEGMENT, "kept_starts", F.inline("nodes"))
-        .withColumn("kept", F.array_contains("kept_starts", F.col("start")))
-        .drop("kept_starts", "free_from")
+        .select("series", "nodes", _kept_starts(F.col("nodes"), F.col("entry")).alias("kept_starts"))
+        .select("series", "kept_starts", F.inline("nodes"))
+        .select("series", "start", "event", "copies", F.array_contains("kept_starts", F.col("start")).alias("kept"))
     )
 
 
-def _gather_blocks(events: DataFrame, series: str, start: str, end: str, gap: int) -> DataFrame:
+def _taken_crossings(blocks: DataFrame, bits: int) -> DataFrame:
+    """The ``entry`` and ``exit`` of each block that the chain of its series passes through."""
+    crossings = blocks.select("series", "nodes", F.explode("entries").alias("entry")).select(
+        "series", "entry", _exit_position(F.col("nodes"), F.col("entry")).alias("exit")
+    )
+    if bits + LEVEL_BITS < 64 and _needs_wider_blocks(blocks):
+        marked = _mark_kept(crossings, "series", "entry", F.col("event.exit"), bits + LEVEL_BITS)
+        return marked.where("kept").select("event.*")
+    in_order = crossings.repartition("series").sortWithinPartitions("series", "entry")
+    return in_order.mapInArrow(_follow_chain, crossings.schema)
+
+
+def _needs_wider_blocks(blocks: DataFrame) -> bool:
+    """Whether a series has too many crossings for one task, while those of any wider block fit into an array."""
+    wider = blocks.groupBy("series", F.shiftright(SEGMENT, LEVEL_BITS)).agg(F.sum(F.size("entries")).alias("size"))
+    per_series = wider.groupBy("series").agg(F.sum("size").alias("total"), F.max("size").alias("fullest"))
+    too_many, fit = F.max("total") > MAX_CROSSINGS_PER_SERIES, F.max("fullest") <= MAX_CROSSINGS_PER_BLOCK
+    return bool(per_series.agg(too_many & fit).first()[0])
+
+
+def _gather_blocks(events: DataFrame, series: str, start: str, free_from: Column, bits: int) -> DataFrame:
     """Per block: its ``nodes`` in order, one per start, and the ``entries`` at which a chain may come in."""
-    free_from = F.coalesce(F.try_add(F.col("event")[end].cast("long"), F.lit(gap)), F.lit(_LAST_POSITION))
     nodes = (
         events.groupBy(F.col(series).alias("series"), F.col(start).cast("long").alias("start"))
         .agg(F.min(F.struct(*events.columns)).alias("event"), F.count("*").alias("copies"))
         .withColumn("free_from", free_from)
     )
-    own_block, landing_block = F.shiftright("start", BLOCK_BITS), F.shiftright("free_from", BLOCK_BITS)
+    own_block, landing_block = F.shiftright("start", bits), F.shiftright("free_from", bits)
     at_home = F.col(SEGMENT) == own_block
     first_start, last_start = F.element_at("nodes", 1)["start"], F.element_at("nodes", -1)["start"]
     entries = F.array_union(F.array(first_start), F.filter("landings", lambda landing: landing <= last_start))

@@ -34,7 +34,7 @@ COLUMN_PROFILE_SQL = f"""
            count(*) FILTER (isinf(x)) AS infinite_count
     FROM (SELECT unnest([{each("'{0}'", READING_COLUMNS)}]) AS column_name, unnest(range(1, 27)) AS column_no,
                  unnest([{each("lower(typeof({0}))", READING_COLUMNS)}]) AS column_type,
-                 unnest([{each("{0}::DOUBLE", READING_COLUMNS)}]) AS x
+                 unnest([{each("{0}::DOUBLE", READING_COLUMNS)}]) AS x, is_real
           FROM {never_empty("telemetry")})
     GROUP BY column_name, column_no, column_type"""
 

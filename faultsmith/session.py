@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+MAX_TASKS_PER_MERGE = 4096
 
 # No result depends on these settings.
 RECOMMENDED_SETTINGS = {
@@ -78,6 +79,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def limit_tasks(rows: DataFrame) -> DataFrame:
+    """Read a huge table in fewer, longer tasks, where each hands a sketch or short list to one merging task."""
+    return rows.coalesce(MAX_TASKS_PER_MERGE)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model or report as a DataFrame. It goes through Arrow, so reading it starts no Python worker."""
     layout = StructType.fromDDL(schema)

@@ -45,6 +45,20 @@ def test_the_first_event_decides_a_whole_dense_series(spark):
         assert_matches_sequential_scan(spark, dense, gap=10)
 
 
+@pytest.mark.parametrize("stride", [1, 5000, 2**50], ids=["dense", "sparse", "over the whole range"])
+def test_a_series_with_many_blocks_is_chained_level_by_level(spark, monkeypatch, stride):
+    def at_most_fifty(batches, follow=spacing._follow_chain):
+        batches = list(batches)
+        assert sum(map(len, batches)) <= 50
+        return follow(batches)
+
+    monkeypatch.setattr(spacing, "BLOCK_BITS", 3)
+    monkeypatch.setattr(spacing, "MAX_CROSSINGS_PER_SERIES", 50)
+    monkeypatch.setattr(spacing, "_follow_chain", at_most_fifty)
+    events = [(1, step * stride, step % 3 * stride) for step in range(-1500, 1500)]
+    assert_matches_sequential_scan(spark, events, gap=4)
+
+
 def test_crowded_starts_and_events_that_span_blocks(spark):
     random = np.random.default_rng(3)
     scattered = [(1, int(start), 2) for start in random.integers(0, 60_000, 3000)]
