@@ -36,11 +36,13 @@ def finite_or_null(name: str) -> Column:
 
 def is_complete(rows: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Whether a row is complete in ``columns`` (default: all). Never null, so it can be negated."""
-    names, floats = columns or rows.columns, set(float_columns(rows))
-    # Zero stays zero through finite factors only. One product compiles far faster than a test per column.
-    product = " * ".join(["0D", *(quoted(name) for name in names if name in floats)])
-    present = [f"{quoted(name)} IS NOT NULL" for name in names if name not in floats]
-    return F.expr(" AND ".join([*present, f"({product}) <=> 0D"]))
+    floats = set(float_columns(rows))
+    # One test per column. Given one filter term over many rewritten columns, Spark's optimizer derives a
+    # constraint for every subset of them and runs out of memory.
+    tests = [
+        _finite_sql(name) if name in floats else f"{quoted(name)} IS NOT NULL" for name in columns or rows.columns
+    ]
+    return F.expr(" AND ".join(tests))
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,8 +12,9 @@ from faultsmith.models.forest import Forest, collect_nodes, score_from_path
 from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.operators.scores import pooled_auc
+from faultsmith.parallelism import side_by_side
 from faultsmith.schema import DEFAULT_SEED
-from faultsmith.session import side_by_side, small_table
+from faultsmith.session import small_table
 
 TREE_COUNTS = (25, 50, 100, 200)
 SAMPLE_SIZES = (64, 256, 512)

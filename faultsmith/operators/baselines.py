@@ -1,6 +1,5 @@
 """What is normal for a sensor, per engine or across the fleet, and readings expressed against it."""
 
-import itertools
 import math
 from collections.abc import Callable, Sequence
 
@@ -73,37 +72,34 @@ def trimmed_baselines(readings: DataFrame, sensors: Sequence[str] = SENSORS, lim
     Values beyond the limit are dropped for good and the statistics are taken again. The range of the kept
     values shows whether another step is due, and a further pass reads only the sensors that need one.
     """
-    first: dict[str, Row] = {}
-    latest: dict[str, Row] = {}
-    settled: dict[str, tuple] = {}
-    unsettled = list(sensors)
-    for step in itertools.count():
-        kept = [_still_kept(sensor, latest.get(sensor), limit) for sensor in unsettled]
-        for stats in melt(readings, [], kept).groupBy("position").agg(*_value_statistics()).collect():
-            sensor = unsettled[stats.position]
-            latest[sensor] = stats
-            total = first.setdefault(sensor, stats).value_count
-            if not _has_wild_values(stats, limit):
-                settled[sensor] = (total, stats.value_count, step, stats.mean_value, stats.std_value)
-        unsettled = [sensor for sensor in latest if sensor not in settled]
-        if not unsettled:
-            break
+    steps: dict[str, list[Row]] = {sensor: [] for sensor in sensors}
+    unsettled = {sensor: F.col(sensor) for sensor in sensors}
+    while unsettled:
+        names, values = zip(*unsettled.items())
+        measured = melt(readings, [], values).dropna().groupBy("position").agg(*_value_statistics()).collect()
+        for stats in measured:
+            steps[names[stats.position]].append(stats)
+        unsettled = {
+            names[stats.position]: _still_kept(names[stats.position], stats, limit)
+            for stats in measured
+            if max(stats.max_value - stats.mean_value, stats.mean_value - stats.min_value) > limit * stats.std_value
+        }
     return small_table(
         readings.sparkSession,
-        [(sensor, *settled.get(sensor, (0, 0, 0, None, None))) for sensor in sensors],
+        [(sensor, *_trimming_outcome(history)) for sensor, history in steps.items()],
         "sensor string, value_count long, kept_count long, rounds long, mean_value double, std_value double",
     )
 
 
-def _has_wild_values(stats: Row, limit: float) -> bool:
-    if not stats.value_count:
-        return False
-    return max(stats.max_value - stats.mean_value, stats.mean_value - stats.min_value) > limit * stats.std_value
-
-
-def _still_kept(sensor: str, stats: Row | None, limit: float) -> Column:
+def _still_kept(sensor: str, stats: Row, limit: float) -> Column:
+    """The sensor's value if it was among those that ``stats`` describe and is within the limit, else null."""
     value = F.col(sensor)
-    if stats is None:
-        return value
     near = F.abs(value - stats.mean_value) <= limit * stats.std_value
     return F.when(value.between(stats.min_value, stats.max_value) & near, value)
+
+
+def _trimming_outcome(steps: Sequence[Row]) -> tuple:
+    if not steps:
+        return 0, 0, 0, None, None
+    first, last = steps[0], steps[-1]
+    return first.value_count, last.value_count, len(steps) - 1, last.mean_value, last.std_value

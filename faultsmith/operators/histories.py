@@ -7,9 +7,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsmith.functions.hashes import row_hash
 from faultsmith.functions.values import complete_rows
 from faultsmith.operators.ordering import SEGMENT, all_segments, earlier_segments, segment_by_counter, within_segment
-from faultsmith.session import checkpointed, shuffle_partitions
+from faultsmith.parallelism import shuffle_partitions
+from faultsmith.session import checkpointed
 
 STRETCH_BITS = 13
 
@@ -139,11 +141,15 @@ def _stretches(start: Column, end: Column) -> Column:
 
 def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]) -> DataFrame:
     """Per segment: its size and first row index, and the length and baselines of its whole history."""
-    values = segmented.select(entity, SEGMENT, *sensors)
+    values = segmented
     if sensors:
-        # Sums of doubles depend on their order. A fixed order makes injected values repeat bit for bit.
-        values = values.repartition(shuffle_partitions(values.sparkSession), entity, SEGMENT)
-        values = values.sortWithinPartitions(*values.columns)
+        # Sums of doubles depend on their order. An order that follows from the rows' content alone makes
+        # injected values repeat bit for bit, at the price of a narrow shuffle.
+        values = (
+            segmented.select(entity, SEGMENT, *sensors, row_hash(segmented, segmented.columns).alias("_content"))
+            .repartition(shuffle_partitions(segmented.sparkSession), entity, SEGMENT)
+            .sortWithinPartitions(entity, SEGMENT, "_content")
+        )
     partial = values.groupBy(entity, SEGMENT).agg(
         F.count("*").alias("_segment_rows"), *[_partial_moments(sensor).alias(sensor) for sensor in sensors]
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from faultsmith.session import checkpointed, shuffle_partitions
+from faultsmith.parallelism import shuffle_partitions
+from faultsmith.session import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 250_000

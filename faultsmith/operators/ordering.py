@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultsmith.session import checkpointed, limit_tasks, shuffle_partitions
+from faultsmith.parallelism import limit_tasks, shuffle_partitions
+from faultsmith.session import checkpointed
 
 SEGMENT = "_segment"
 

@@ -10,8 +10,9 @@ from faultsmith.functions.values import float_columns, is_finite, quoted, utc_da
 from faultsmith.operators.ordering import segment_by_counter, with_previous
 from faultsmith.operators.quantiles import QUARTILES, exact_quantiles
 from faultsmith.operators.reshape import at_position, melt, per_column
+from faultsmith.parallelism import limit_tasks
 from faultsmith.schema import FEATURES, KEYS, SENSORS
-from faultsmith.session import checkpointed, limit_tasks
+from faultsmith.session import checkpointed
 
 QUANTILE_ACCURACY = 10_000
 SKETCH_SIZE_BITS = 14

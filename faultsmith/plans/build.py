@@ -8,10 +8,11 @@ from faultsmith.config import STANDARD_RECIPE, Recipe
 from faultsmith.functions.values import complete_rows, is_complete
 from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.labelling import make_classes
+from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_quarantine
 from faultsmith.plans.verify import verify_dataset
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
-from faultsmith.session import checkpointed, side_by_side
+from faultsmith.session import checkpointed
 from faultsmith.sources.csv_tables import read_csv, read_written_csv, write_csv
 
 log = logging.getLogger(__name__)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultsmith.operators.profile import profile_columns
+from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_quarantine, write_reports
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
-from faultsmith.session import checkpointed, side_by_side
+from faultsmith.session import checkpointed
 from faultsmith.sources.csv_exports import parse_by_header
 from faultsmith.sources.csv_tables import read_written_csv, write_csv
 from faultsmith.sources.raw_logs import LOG_LINE_END, accepted_readings, rejected_lines

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from faultsmith.session import side_by_side
+from faultsmith.parallelism import side_by_side
 from faultsmith.sources.csv_tables import write_csv
 from faultsmith.sources.tables import write_parquet
 

@@ -8,10 +8,11 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.messages import has_key
 from faultsmith.operators.quantiles import exact_quantiles
+from faultsmith.parallelism import side_by_side
 from faultsmith.plans.build import fit_model, inject_faults, score_and_check
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.schema import LABELLED_SCHEMA, READING_COLUMNS
-from faultsmith.session import checkpointed, side_by_side
+from faultsmith.session import checkpointed
 from faultsmith.sources.storage import Journal
 from faultsmith.sources.versioned import VersionedTable
 

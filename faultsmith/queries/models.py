@@ -15,6 +15,7 @@ from faultsmith.models.scaler import Scaler
 from faultsmith.operators.labelling import make_classes
 from faultsmith.operators.messages import distinct_messages
 from faultsmith.operators.scores import box_statistics
+from faultsmith.parallelism import use_all_cores
 from faultsmith.plans import modelling
 from faultsmith.plans.outputs import write_reports
 from faultsmith.queries.sql_parts import (
@@ -27,7 +28,7 @@ from faultsmith.queries.sql_parts import (
     never_empty,
 )
 from faultsmith.schema import FEATURES, KEYS, LABELLED_ORDER, READING_COLUMNS, SETTINGS
-from faultsmith.session import checkpointed, new_work_folder, use_all_cores
+from faultsmith.session import checkpointed, new_work_folder
 from faultsmith.sources.tables import load_table
 
 

@@ -2,18 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-MAX_TASKS_PER_MERGE = 4096
 
 # No result depends on these settings.
 RECOMMENDED_SETTINGS = {
@@ -30,7 +26,7 @@ def get_session(app_name: str = "faultsmith") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -39,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="faultsmith-")
     if not context.getCheckpointDir():
@@ -58,32 +54,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent steps at the same time and return their results, so that none leaves the cluster idle."""
-    shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions; one per core in a local session that does not set it."""
-    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(PARTITIONS_SETTING))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of few files over all cores ahead of heavy work per row. Large scans are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
-def limit_tasks(rows: DataFrame) -> DataFrame:
-    """Read a huge table in fewer, longer tasks, where each hands a sketch or short list to one merging task."""
-    return rows.coalesce(MAX_TASKS_PER_MERGE)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model or report as a DataFrame. It goes through Arrow, so reading it starts no Python worker."""
     layout = StructType.fromDDL(schema)

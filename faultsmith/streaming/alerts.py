@@ -8,7 +8,7 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.forest import Forest
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.messages import has_key
-from faultsmith.operators.scores import SCORE, is_alarm
+from faultsmith.operators.scores import ALARM_LEVEL, SCORE
 from faultsmith.operators.spacing import number_spaced
 from faultsmith.schema import KEYS
 from faultsmith.session import checkpointed
@@ -62,13 +62,9 @@ def raise_alerts(
     feed: DataFrame, model: AnomalyModel | Forest, path: str, interval: str | None = None, gap: int = ALERT_GAP
 ) -> StreamJob:
     """Keep a table with an alert for each alarming cycle that lies ``gap`` or more after the last alert."""
-    alarms = (
-        feed.where(has_key())
-        .select(*KEYS, model.score().alias(SCORE))
-        .where(is_alarm())
-        .groupBy(*KEYS)
-        .agg(F.max(SCORE).alias(SCORE))
-    )
+    # Spark would push a plain filter on the score below the projection, and then walk the forest twice.
+    alarming_score = F.explode(F.filter(F.array(model.score()), lambda score: score > ALARM_LEVEL)).alias(SCORE)
+    alarms = feed.where(has_key()).select(*KEYS, alarming_score).groupBy(*KEYS).agg(F.max(SCORE).alias(SCORE))
     book = AlertBook(feed.sparkSession, path, gap)
     writer = alarms.writeStream.outputMode("update").foreachBatch(lambda changed, _: book.update(changed))
     return StreamJob(start(feed.sparkSession, writer, path, interval), book.alerts.read)

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from faultsmith.parallelism import PARTITIONS_SETTING, shuffle_partitions
 from faultsmith.schema import FEED_SCHEMA
-from faultsmith.session import PARTITIONS_SETTING, shuffle_partitions
 from faultsmith.sources.raw_logs import LOG_LINE_END
 from faultsmith.sources.text_files import named_lines
 from faultsmith.sources.versioned import VersionedTable

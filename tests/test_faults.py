@@ -15,9 +15,11 @@ from faultsmith.operators.labelling import make_classes
 from faultsmith.operators.reshape import stack_by_name
 from faultsmith.queries import faults as queries
 from faultsmith.queries.sql_parts import HISTORIES
-from faultsmith.session import small_table
+from faultsmith.schema import READING_COLUMNS
+from faultsmith.session import checkpointed, small_table
 from faultsmith.sources.tables import load_table
-from tests.comparison import assert_same_rows, sql_frame, to_pandas
+from tests.comparison import assert_same_rows, run_sql, sql_frame, to_pandas
+from tests.made_up import awkward_tables, write_tables
 
 
 def pumps(spark, values: dict[str, list[float]]):
@@ -135,6 +137,29 @@ def test_spike_candidates_name_real_rows_in_order(spark, fleet_dir):
     assert set(drawn.duration) == {1, 2, 3} and drawn.magnitude.between(3, 5, inclusive="left").all()
 
 
+def test_the_classes_are_what_sql_makes_of_the_drawn_parameters(spark, awkward_dir, tmp_path):
+    plans = queries.draw_fault_parameters(spark, awkward_dir).withColumn("plan_id", F.lit(1))
+    spikes = queries.draw_spike_candidates(spark, awkward_dir)
+    tables = {
+        "telemetry": awkward_tables()["telemetry"],
+        "fault_plans": plans.toArrow(),
+        "spike_plans": spikes.withColumnsRenamed({"candidate_no": "spike_id", "row_index": "start_index"}).toArrow(),
+    }
+    drawn_dir = write_tables(tables, tmp_path)
+    classes = checkpointed(make_classes(load_table(spark, awkward_dir, "telemetry")))
+    statements = {
+        1: queries.INJECT_GRADUAL_DRIFT_SQL,
+        2: queries.INJECT_BIAS_SHIFT_SQL,
+        4: queries.INJECT_INTERMITTENT_SPIKE_SQL,
+        5: queries.INJECT_COUPLED_FAULT_SQL,
+    }
+    for label, statement in statements.items():
+        rows = classes.where(F.col("fault_label") == label).select(*READING_COLUMNS)
+        assert_same_rows(rows, run_sql(statement, drawn_dir).select(READING_COLUMNS), tolerance=1e-9)
+    noisy = queries.inject_noise_increase(spark, awkward_dir)
+    assert_same_rows(classes.where("fault_label = 3").select(*READING_COLUMNS), noisy.select(*READING_COLUMNS))
+
+
 def freeze_halfway(history, engine_id):
     assert (history.engine_id == engine_id).all()
     history.loc[len(history) // 2 :, "sensor_14"] = history.sensor_14[len(history) // 2]

@@ -4,11 +4,17 @@ import re
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultsmith import session
+from faultsmith.functions.values import complete_rows
+from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.forest import Forest
+from faultsmith.operators.checks import missing_cells
+from faultsmith.operators.histories import index_histories
 from faultsmith.operators.labelling import make_classes
 from faultsmith.queries import all_queries
+from faultsmith.schema import FEATURES, KEYS
 from faultsmith.sources.raw_logs import accepted_readings
 from faultsmith.sources.tables import load_table
 from tests.settings import session_settings
@@ -65,6 +71,14 @@ def test_top_cycles_read_four_columns_and_are_limited_before_their_window(spark,
     assert any("Partial" in block for block in operators(plan, "WindowGroupLimit"))
 
 
+def test_planning_copes_with_a_table_whose_features_are_all_computed(spark, awkward_dir, plan_of):
+    """A filter term over all features would make the optimizer enumerate their 2^24 subsets here."""
+    readings = load_table(spark, awkward_dir, "telemetry").withColumns({name: F.col(name) * 2 for name in FEATURES})
+    assert plan_of(missing_cells(readings, KEYS))
+    assert plan_of(index_histories(readings, ["sensor_2"]).readings())
+    assert plan_of(readings.select(AnomalyModel.fit(complete_rows(readings), trees=2).score()))
+
+
 def cluster_session(settings: dict[str, str]) -> MagicMock:
     spark = MagicMock(conf=settings)
     spark.sparkContext.master = "yarn"

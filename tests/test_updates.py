@@ -7,8 +7,8 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.plans.build import inject_faults
 from faultsmith.plans.refresh import DatasetStore
 from faultsmith.plans.upsert import ReadingStore
-from faultsmith.queries.datasets import UPSERT_TELEMETRY_SQL
-from faultsmith.queries.sql_parts import HAS_KEY, MESSAGES
+from faultsmith.queries.datasets import UPSERT_TELEMETRY_SQL, refresh_fault_dataset_job
+from faultsmith.queries.sql_parts import COMPLETE, HAS_KEY, MESSAGES
 from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA
 from faultsmith.sources.tables import load_table
 from tests.comparison import assert_same_rows, run_sql
@@ -62,3 +62,12 @@ def test_a_stopped_refresh_ends_like_a_full_build_with_the_first_model(spark, tm
         store.create(merged)
     with pytest.raises(ValueError, match="this recipe"):
         DatasetStore(spark, str(tmp_path), Recipe(seed=1)).refresh(feed)
+
+
+def test_a_refreshed_data_set_has_every_class_of_every_merged_history(spark, awkward_dir):
+    expected = f"""
+        SELECT engine_id, fault_label, count(*) AS row_count, max(cycle) AS last_cycle,
+               engine_id IN (SELECT engine_id FROM telemetry_feed WHERE {HAS_KEY}) AS rebuilt
+        FROM ({UPSERT_TELEMETRY_SQL}), fault_catalog WHERE {COMPLETE} GROUP BY engine_id, fault_label"""
+    summary = refresh_fault_dataset_job(spark, awkward_dir).where("median_score BETWEEN -0.5 AND 0.5")
+    assert_same_rows(summary.drop("median_score"), run_sql(expected, awkward_dir))
