@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultsmith.config import STANDARD_RECIPE, Recipe
 from faultsmith.functions.values import complete_rows, is_complete
@@ -13,7 +14,7 @@ from faultsmith.plans.outputs import write_quarantine
 from faultsmith.plans.verify import verify_dataset
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
 from faultsmith.session import checkpointed
-from faultsmith.sources.csv_tables import read_csv, read_written_csv, write_csv
+from faultsmith.sources.csv_tables import read_csv_leniently, read_written_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -46,15 +47,17 @@ def build_fault_dataset(
     """Build the labelled CSV table from the CSV table of readings, and return it as written.
 
     ``recipe`` holds the seed, the forest's size and the faults. If a fatal check fails, ``IntegrityError``
-    is raised and earlier output stays as it was. ``work_path`` receives the incomplete readings in
-    ``quarantine``, the check results with both median scores in ``checks``, and the fitted ``model``.
+    is raised and earlier output stays as it was. ``work_path`` receives the incomplete and malformed records
+    in ``quarantine``, the check results with both median scores in ``checks``, and the fitted ``model``.
     """
-    readings = checkpointed(read_csv(spark, readings_path, READING_SCHEMA))
+    records = checkpointed(read_csv_leniently(spark, readings_path, READING_SCHEMA))
+    readings = records.where(F.isnull("malformed_line")).drop("malformed_line")
+    unusable = records.where(F.isnotnull("malformed_line") | ~is_complete(readings))
     model, classes, _ = side_by_side(
         spark,
         lambda: fit_model(readings, recipe),
         lambda: inject_faults(readings, recipe),
-        lambda: write_quarantine(readings.where(~is_complete(readings)), work_path),
+        lambda: write_quarantine(unusable, work_path),
     )
     write_csv(score_and_check(classes, readings, model, work_path), labelled_path)
     model.save(spark, f"{work_path}/model")

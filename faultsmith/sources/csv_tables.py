@@ -4,8 +4,8 @@ A table is a folder of part files, each with its own header. Values survive a ro
 that NaN and empty text come back as null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from faultsmith.functions.values import nan_as_null
 from faultsmith.sources.storage import require_replaceable
@@ -22,14 +22,23 @@ def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_
     writer.csv(path, mode="overwrite")
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, positiveInf="inf", negativeInf="-inf", enforceSchema=False)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
     """Read a CSV file or folder. A header that contradicts ``schema``, or a malformed record, is an error.
 
     Without a schema the types are inferred, at the price of one more pass. ``multiline`` allows line breaks
     inside quoted text, but then a file cannot be split between tasks.
     """
-    reader = spark.read.options(**_DIALECT, positiveInf="inf", negativeInf="-inf", multiLine=multiline)
-    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST")
+    return _reader(spark).csv(path, schema, inferSchema=schema is None, multiLine=multiline, mode="FAILFAST")
+
+
+def read_csv_leniently(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """As ``read_csv``, but a malformed record becomes a row with its text in the column ``malformed_line``."""
+    with_text = StructType([*schema, StructField("malformed_line", StringType())])
+    return _reader(spark).csv(path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed_line")
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

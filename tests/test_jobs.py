@@ -144,6 +144,17 @@ def test_a_failed_check_stops_the_run_before_anything_is_published(spark, tmp_pa
     assert not Path(config.labelled_path).exists() and not Path(config.train_path).exists()
 
 
+def test_a_build_from_foreign_csv_sets_damaged_records_aside(spark, tmp_path):
+    # Made-up damage: a record that is cut off, one with a field too many, one with junk and one with infinity.
+    ones = ",1" * 23
+    damaged = ["7,1,0.5", f"7,2{ones},1,1", f"7,3{ones},junk", f"7,4{ones},inf"]
+    (tmp_path / "in.csv").write_text(pd.DataFrame(READINGS[:20]).to_csv(index=False) + "\n".join(damaged))
+    labelled = build.build_fault_dataset(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", f"{tmp_path}/work", RECIPE)
+    assert labelled.groupBy("engine_id").count().collect() == [(1, 120)]
+    quarantine = spark.read.parquet(f"{tmp_path}/work/quarantine").select("cycle", "malformed_line")
+    assert sorted(quarantine.collect()) == [(1, damaged[0]), (2, damaged[1]), (3, damaged[2]), (4, None)]
+
+
 def test_the_split_keeps_odd_values_and_sets_rows_without_an_engine_aside(spark, awkward_dir, tmp_path):
     config = JobConfig.under(str(tmp_path), multiline_text=True)
     labelled = load_table(spark, awkward_dir, "labelled_readings")

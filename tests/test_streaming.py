@@ -18,7 +18,7 @@ from faultsmith.streaming import feed, logs
 from faultsmith.streaming.alerts import AlertBook, raise_alerts
 from faultsmith.streaming.runner import stream_feed, stream_lines
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import awkward_tables, log_line, message, reading, shuffled_parts, table
+from tests.made_up import awkward_tables, frame, log_line, message, reading, shuffled_parts, table
 
 JOBS = {
     "readings": (feed.upsert_readings, None, streams.STREAM_UPSERT_READINGS_SQL),
@@ -67,6 +67,22 @@ def test_shuffled_batches_and_restarts_give_the_same_table(spark, awkward_dir, m
     assert_same_rows(catch_up(), run_sql(sql, awkward_dir), tolerance=1e-9)
 
 
+def test_a_running_job_keeps_its_table_current(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = feed.upsert_readings(stream_feed(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out", "100 milliseconds")
+
+    def current_after(arrival: dict) -> list[tuple]:
+        frame(spark, [arrival], FEED_SCHEMA).write.parquet(f"{tmp_path}/inbox", mode="append")
+        job.query.processAllAvailable()
+        return job.read().select("sensor_1", "version_count").collect()
+
+    try:
+        assert current_after(message(1, 1, 1, minute=5, sensor_1=2.0)) == [(2.0, 1)]
+        assert current_after(message(2, 1, 1, minute=4, sensor_1=3.0)) == [(2.0, 2)]
+    finally:
+        job.query.stop()
+
+
 def test_a_flood_of_redeliveries_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     pq.write_table(table([message(1, 1, 1)], FEED_SCHEMA).take([0] * 50_000), tmp_path / "flood.parquet")
     job = feed.track_daily_quality(stream_feed(spark, f"{tmp_path}/flood.parquet"), f"{tmp_path}/out")
