@@ -20,6 +20,7 @@ class FaultClass:
 
     @classmethod
     def from_target(cls, label: int, fault_type: str, target: str) -> "FaultClass":
+        """Read the sensors from a ``fault_target`` text such as ``sensor_2|sensor_7``."""
         return cls(label, fault_type, () if target == NO_TARGET else tuple(target.split(TARGET_SEPARATOR)))
 
     @property

@@ -13,6 +13,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -15,6 +15,8 @@ from faultsmith.sources.tables import write_parquet
 
 @dataclass(frozen=True)
 class AnomalyModel:
+    """A forest together with the scaler in whose units its thresholds lie."""
+
     scaler: Scaler
     forest: Forest
 
@@ -33,6 +35,7 @@ class AnomalyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
+        """Read what ``save`` wrote."""
         scaler = Scaler.from_table(spark.read.schema(SCALER_SCHEMA).parquet(f"{path}/scaler"))
         return cls._assemble(scaler, spark.read.parquet(f"{path}/forest"))
 

@@ -42,6 +42,7 @@ class Forest:
     def from_table(
         cls, nodes: DataFrame, features: Sequence[str] = FEATURES, sample_size: int = DEFAULT_SAMPLE_SIZE
     ) -> "Forest":
+        """Load a table of ``tree_id``, ``node_no``, ``feature``, ``threshold`` and ``sample_rows``."""
         return cls(nodes.sparkSession, collect_nodes(nodes), features, sample_size)
 
     def mean_path(self, points: Column | None = None) -> Column:
@@ -65,6 +66,7 @@ class Forest:
         return walk_forest(F.array(*self.features) if points is None else points)
 
     def score(self, points: Column | None = None) -> Column:
+        """The anomaly score that follows from ``mean_path``."""
         return score_from_path(self.mean_path(points), self.sample_size)
 
 

@@ -45,11 +45,13 @@ class Scaler:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
+        """The inverse of ``to_table``."""
         columns = ("feature_no", "feature", "row_count", "mean_value", "scale_value", "is_constant")
         _, features, counts, means, scales, constant = zip(*sorted(table.select(*columns).collect()))
         return cls(features, counts[0], means, scales, constant)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature."""
         entries = enumerate(zip(self.features, self.means, self.scales, self.constant), start=1)
         rows = [(feature, number, self.row_count, *stats) for number, (feature, *stats) in entries]
         return small_table(spark, rows, SCALER_SCHEMA)
@@ -62,7 +64,9 @@ class Scaler:
         }
 
     def vector(self) -> Column:
+        """The standardised features as one array."""
         return F.array(*self.columns().values())
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace the features by their standardised values."""
         return rows.withColumns(self.columns())

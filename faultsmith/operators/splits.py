@@ -23,14 +23,19 @@ def count_engine_rows(rows: DataFrame, entity: str = "engine_id") -> DataFrame:
     return rows.dropna(subset=entity).groupBy(entity).agg(F.count("*").alias("row_count"))
 
 
+def _shuffle_draw(engine: Column, seed: int) -> Column:
+    return random_bits(seed, "engine shuffle", engine)
+
+
 def shuffle_engines(engines: DataFrame, seed: int, entity: str = "engine_id") -> tuple[DataFrame, int]:
     """Add a ``shuffle_rank`` from 1 that depends only on the seed and the set of ids. Also returns the count."""
-    drawn = engines.withColumn("_draw", random_bits(seed, "engine shuffle", entity))
+    drawn = engines.withColumn("_draw", _shuffle_draw(F.col(entity), seed))
     ranked, count = number_table(drawn, ["_draw", entity], "shuffle_rank")
     return ranked.drop("_draw"), count
 
 
 def train_engine_count(engine_count: int, test_size: float) -> int:
+    """The size of the train side. The fraction is cut off, so a lone engine is test."""
     if not 0 <= test_size <= 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
     return math.floor(engine_count * (1 - test_size))
@@ -50,6 +55,23 @@ def assign_split(
     return ranked.select(entity, "row_count", train_engines, "shuffle_rank", _side_by_rank(cut))
 
 
+def split_rows(
+    rows: DataFrame, test_size: float = DEFAULT_TEST_SIZE, seed: int = DEFAULT_SEED, entity: str = "engine_id"
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have an engine, each with its ``split``, and the result of ``assign_split`` that it follows.
+
+    An engine is train exactly if its draw does not come after that of the last train engine. So each row
+    finds its side by itself, with no join, however large the fleet is.
+    """
+    assignment = assign_split(rows, test_size, seed, entity)
+    is_train = F.lit(False)
+    if last_train := assignment.where(F.col("shuffle_rank") == F.col("train_engines")).first():
+        engine, last = F.col(entity), F.lit(last_train[entity]).cast(rows.schema[entity].dataType)
+        draw, last_draw = _shuffle_draw(engine, seed), _shuffle_draw(last, seed)
+        is_train = (draw < last_draw) | ((draw == last_draw) & (engine <= last))
+    return rows.dropna(subset=entity).withColumn("split", F.when(is_train, TRAIN).otherwise(TEST)), assignment
+
+
 def list_membership(lists: DataFrame) -> DataFrame:
     """One row per engine on the train or test list, with ``in_train`` and ``in_test``."""
     name = F.col("list_name")

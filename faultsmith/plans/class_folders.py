@@ -9,6 +9,7 @@ from faultsmith.sources.tables import write_parquet
 
 
 def write_classes(labelled: DataFrame, path: str) -> None:
+    """Store a whole labelled table. Rows without a label get a folder too."""
     write_parquet(labelled, path, partition_by="fault_label")
 
 

@@ -48,4 +48,5 @@ class ReadingStore:
         self.table.replace(offered.join(stored, list(KEYS), "left").where(is_newer).withColumn("origin", origin))
 
     def read(self) -> DataFrame:
+        """The current readings with their ``origin``."""
         return self.table.read().drop(*VERSION)

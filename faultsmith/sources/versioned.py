@@ -32,6 +32,7 @@ class VersionedTable:
         return bool(self._parts())
 
     def live_folders(self) -> list[str]:
+        """The folders that the current table is made of."""
         return sorted({f"{self.path}/{folder}" for part in self._parts() for folder in part.values()})
 
     def read(self) -> DataFrame:
@@ -47,6 +48,7 @@ class VersionedTable:
         return rows.where(F.col("_part") >= F.zeroifnull("_newest")).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         self._journal.append({"parts": [{"rows": self._save(rows.to(self.schema))}]})
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:

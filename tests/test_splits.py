@@ -6,7 +6,7 @@ from faultsmith.plans.split import extend_assignment
 from faultsmith.queries.splits import split_class_balance
 from faultsmith.session import small_table
 from faultsmith.sources.tables import load_table
-from tests.comparison import to_pandas
+from tests.comparison import assert_same_rows, to_pandas
 
 LIST_SCHEMA = "engine_id long, list_name string"
 
@@ -24,6 +24,15 @@ def test_the_train_share_is_exact(spark, count, test_size, train):
     assert set(assignment.train_engines) == {train} and set(assignment.row_count) == {2}
 
 
+@pytest.mark.parametrize(
+    ("id_type", "test_size"), [("long", 0.2), ("int", 0.5), ("string", 0.2), ("long", 0), ("long", 1)]
+)
+def test_rows_find_their_assigned_side_without_a_join(spark, id_type, test_size):
+    rows = engines(spark, 50).select(F.col("engine_id").cast(id_type))
+    routed, assignment = splits.split_rows(rows, test_size)
+    assert_same_rows(routed, rows.join(assignment, "engine_id").select("engine_id", "split"))
+
+
 def test_the_shuffle_is_unrelated_to_the_ids_and_to_other_seeds(spark):
     first, second = (to_pandas(splits.assign_split(engines(spark, 10_000), seed=seed), "engine_id") for seed in (1, 2))
     ranks = first.shuffle_rank
