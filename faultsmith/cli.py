@@ -18,7 +18,7 @@ from faultsmith.plans.verify import record_manifest, verify_dataset
 from faultsmith.queries import TOPICS, all_queries, queries_of
 from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA, READING_SCHEMA
 from faultsmith.session import checkpointed, get_session
-from faultsmith.sources.csv_tables import read_csv
+from faultsmith.sources.csv_tables import read_csv, read_csv_leniently, well_formed
 from faultsmith.sources.file_hashes import hash_stored_files
 from faultsmith.streaming import feed as feed_jobs
 from faultsmith.streaming.alerts import raise_alerts
@@ -29,7 +29,7 @@ _FEED_JOBS = ("readings", "statistics", "quality", "scores", "alerts", "drift")
 
 
 def _readings(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return read_csv(spark, config.readings_path, READING_SCHEMA)
+    return well_formed(read_csv_leniently(spark, config.readings_path, READING_SCHEMA))
 
 
 def _labelled(spark: SparkSession, config: JobConfig) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from faultsmith.config import STANDARD_RECIPE, Recipe
 from faultsmith.functions.values import complete_rows, is_complete
 from faultsmith.models.anomaly import AnomalyModel
+from faultsmith.operators.checks import IntegrityError
 from faultsmith.operators.labelling import make_classes
 from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_quarantine
 from faultsmith.plans.verify import verify_dataset
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
 from faultsmith.session import checkpointed
-from faultsmith.sources.csv_tables import read_csv_leniently, read_written_csv, write_csv
+from faultsmith.sources.csv_tables import read_csv_leniently, read_written_csv, well_formed, write_csv
+from faultsmith.sources.storage import exists
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,10 @@ def score_and_check(classes: DataFrame, readings: DataFrame, model: AnomalyModel
     return labelled
 
 
+def _holds_rows(spark: SparkSession, labelled_path: str) -> bool:
+    return exists(spark, labelled_path) and not read_written_csv(spark, labelled_path, LABELLED_SCHEMA).isEmpty()
+
+
 def build_fault_dataset(
     spark: SparkSession, readings_path: str, labelled_path: str, work_path: str, recipe: Recipe = STANDARD_RECIPE
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def build_fault_dataset(
     in ``quarantine``, the check results with both median scores in ``checks``, and the fitted ``model``.
     """
     records = checkpointed(read_csv_leniently(spark, readings_path, READING_SCHEMA))
-    readings = records.where(F.isnull("malformed_line")).drop("malformed_line")
+    readings = well_formed(records)
     unusable = records.where(F.isnotnull("malformed_line") | ~is_complete(readings))
     model, classes, _ = side_by_side(
         spark,
@@ -59,6 +65,9 @@ def build_fault_dataset(
         lambda: inject_faults(readings, recipe),
         lambda: write_quarantine(unusable, work_path),
     )
-    write_csv(score_and_check(classes, readings, model, work_path), labelled_path)
+    labelled = score_and_check(classes, readings, model, work_path)
+    if labelled.isEmpty() and _holds_rows(spark, labelled_path):
+        raise IntegrityError(f"{readings_path} has no complete reading, so the earlier labelled table is kept")
+    write_csv(labelled, labelled_path)
     model.save(spark, f"{work_path}/model")
     return read_written_csv(spark, labelled_path, LABELLED_SCHEMA)

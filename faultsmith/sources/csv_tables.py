@@ -41,6 +41,11 @@ def read_csv_leniently(spark: SparkSession, path: str, schema: StructType) -> Da
     return _reader(spark).csv(path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed_line")
 
 
+def well_formed(records: DataFrame) -> DataFrame:
+    """The sound ones among the records of ``read_csv_leniently``."""
+    return records.where("malformed_line IS NULL").drop("malformed_line")
+
+
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. Its files are of bounded size, so their text may span lines."""
     return read_csv(spark, path, schema, multiline=any(field.dataType == StringType() for field in schema))

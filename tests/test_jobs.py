@@ -154,6 +154,11 @@ def test_a_build_from_foreign_csv_sets_damaged_records_aside(spark, tmp_path):
     quarantine = spark.read.parquet(f"{tmp_path}/work/quarantine").select("cycle", "malformed_line")
     assert sorted(quarantine.collect()) == [(1, damaged[0]), (2, damaged[1]), (3, damaged[2]), (4, None)]
 
+    (tmp_path / "useless.csv").write_text("\n".join([",".join(READING_COLUMNS), *damaged]))
+    with pytest.raises(IntegrityError, match="no complete reading"):
+        build.build_fault_dataset(spark, f"{tmp_path}/useless.csv", f"{tmp_path}/out", f"{tmp_path}/work", RECIPE)
+    assert len(read_report(tmp_path / "out")) == 120
+
 
 def test_the_split_keeps_odd_values_and_sets_rows_without_an_engine_aside(spark, awkward_dir, tmp_path):
     config = JobConfig.under(str(tmp_path), multiline_text=True)
