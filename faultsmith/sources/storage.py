@@ -11,29 +11,30 @@ from pyspark.sql import SparkSession
 _TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, location = _resolve(spark, path)
+    files, location = resolve_path(spark, path)
     return files.exists(location)
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its file system, without scheme or host."""
-    files, location = _resolve(spark, path)
+    files, location = resolve_path(spark, path)
     return files.makeQualified(location).toUri().getPath()
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier table, so that a mistyped path costs no data."""
-    files, location = _resolve(spark, path)
+    files, location = resolve_path(spark, path)
     if not files.exists(location):
         return
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    _, table_entries = _resolve(spark, f"{escaped}/{_TABLE_ENTRIES}")
+    _, table_entries = resolve_path(spark, f"{escaped}/{_TABLE_ENTRIES}")
     if len(files.listStatus(location)) > len(files.globStatus(table_entries) or ()):
         raise FileExistsError(f"{path} holds files that are not part of a table, and is not replaced")
 
@@ -46,7 +47,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._files, self._folder = _resolve(spark, path)
+        self._files, self._folder = resolve_path(spark, path)
 
     def latest(self) -> dict | None:
         count = self._count()
