@@ -20,9 +20,13 @@ from faultsmith.parallelism import limit_tasks
 from faultsmith.schema import DEFAULT_SEED
 
 DEFAULT_DIMENSIONS = 64
-DEFAULT_NEIGHBOURS = 25
+DEFAULT_NEIGHBOURS = 10
 MAX_EXAMPLES = 10_000
 
+# Any two texts have much in common, so a vote weighs its cosine to this power. A rare kind of junk is then not
+# outvoted by the loosely similar examples that fill the remaining places.
+VOTE_POWER = 16
+
 # What a word can be made of. Bytes beyond ASCII count as small letters, and all remaining bytes as symbols.
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:'\"()-")
 _SHAPE_LENGTHS = 8
@@ -76,7 +80,7 @@ class QualityModel:
         return cls(projection, vectors, examples["label"].to_numpy())
 
     def score(self, documents: DataFrame, neighbours: int = DEFAULT_NEIGHBOURS) -> DataFrame:
-        """Add ``score``, from 0 to 1: the labels of the nearest examples, weighted by their cosine with the whole text.
+        """Add ``score``, from 0 to 1: the labels of the nearest examples, weighted by similarity to the whole text.
 
         Every document is compared with every example, and all examples that tie for the last place vote. A null text
         is empty, and empty texts are alike. Without a similar example the score is the mean label, and without any
@@ -98,8 +102,8 @@ class QualityModel:
         cosines = _embed(texts, self.projection) @ self.examples.T
         last_place = max(len(self.labels) - neighbours, 0)
         least = np.partition(cosines, last_place, axis=1)[:, [last_place]]
-        rows, voters = np.nonzero(cosines > np.maximum(least - _TIE_TOLERANCE, 0))
-        weights = cosines[rows, voters].astype(np.float64)
+        rows, voters = np.nonzero(cosines > np.maximum(least - _TIE_TOLERANCE, _TIE_TOLERANCE))
+        weights = cosines[rows, voters].astype(np.float64) ** VOTE_POWER
         ayes, totals = (np.bincount(rows, votes, len(texts)) for votes in (weights * self.labels[voters], weights))
         return np.divide(ayes, totals, out=np.full(len(texts), self.labels.mean()), where=totals > 0)
 

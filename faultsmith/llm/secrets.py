@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsmith.functions.folds import once, running_states
 from faultsmith.llm.trigrams import ANY_TEXT, block_of, build_index, is_marked, search_index, trigram_query, trigrams_of
 
 REDACTION = "[REDACTED]"
 
-_SCAN_STEP = 256
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
@@ -83,7 +83,8 @@ def find_secrets(
         F.sort_array(F.concat(*spans)),
         lambda span: F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
-    return rows.join(search_index(index, queries), "block", "left").select("row.*", secrets.alias("secrets"))
+    scanned = rows.join(search_index(index, queries), "block", "left").withColumn("secrets", secrets)
+    return scanned.select("row.*", "secrets")
 
 
 def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, mark: str = REDACTION) -> DataFrame:
@@ -104,21 +105,22 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
 
     def locate(lengths: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(lengths))
-        ends = _running(F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length), operator.add)
+        strides = F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length)
+        ends = F.slice(running_states(strides, F.lit(0), operator.add), 2, F.size(lengths))
         return F.zip_with(
             lengths,
             ends,
             lambda length, end: F.struct((end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end")),
         )
 
-    spans = _once(F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match)), locate)
+    spans = once(F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match)), locate)
     groups = F.regexp_extract_all(text, pattern, rule.group)
     return F.array_compact(F.zip_with(spans, groups, lambda span, own: F.when(F.length(own) >= rule.min_length, span)))
 
 
 def _blank(text: Column, spans: Column, mark: str) -> Column:
     """Join the stretches outside all spans by ``mark``. UTF-32 lets each be cut out without rereading the text."""
-    starts = F.array_prepend(_running(spans.end, F.greatest), 0)
+    starts = running_states(spans.end, F.lit(0), F.greatest)
     ends = F.array_append(spans.start, F.length(text))
 
     def stretches(fixed_width: Column) -> Column:
@@ -128,28 +130,4 @@ def _blank(text: Column, spans: Column, mark: str) -> Column:
 
         return F.zip_with(starts, ends, stretch)
 
-    return F.array_join(_once(F.encode(F.make_valid_utf8(text), "UTF-32"), stretches), mark)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running totals of a non-empty array. Appending copies the array, so totals are gathered in short runs."""
-    origin = F.array(F.lit(0))
-
-    def scan(values: Column) -> Column:
-        def extend(totals: Column, start: Column) -> Column:
-            run = F.aggregate(
-                F.slice(values, start, _SCAN_STEP),
-                F.slice(totals, -1, 1),
-                lambda so_far, value: F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value))),
-            )
-            return F.concat(totals, F.slice(run, 2, _SCAN_STEP))
-
-        totals = F.aggregate(F.sequence(F.lit(1), F.size(values), F.lit(_SCAN_STEP)), origin, extend)
-        return F.slice(totals, 2, F.size(values))
-
-    return _once(numbers, scan)
+    return F.array_join(once(F.encode(F.make_valid_utf8(text), "UTF-32"), stretches), mark)
