@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.messages import VERSION, distinct_messages, has_key, latest_versions
 from faultsmith.plans.outputs import write_quarantine
-from faultsmith.schema import FEED_SCHEMA, KEYS, READING_SCHEMA
+from faultsmith.schema import FEED_SCHEMA, KEYS, READING_COLUMNS, READING_SCHEMA
 from faultsmith.session import checkpointed
 from faultsmith.sources.versioned import VersionedTable
 
@@ -39,7 +39,7 @@ class ReadingStore:
         self.keyless_messages.replace(distinct_messages(feed.where(~has_key())))
         offered = checkpointed(latest_versions(feed))
         stored = (
-            lookup_join(self.table.read(), offered.select(*KEYS), KEYS, "left_semi")
+            lookup_join(self.table.read(near=offered), offered.select(*KEYS), KEYS, "left_semi")
             .groupBy(*KEYS)
             .agg(F.max(F.struct(*VERSION)).alias("version"), F.bool_or(F.col("origin") != "inserted").alias("known"))
         )
@@ -50,3 +50,7 @@ class ReadingStore:
     def read(self) -> DataFrame:
         """The current readings with their ``origin``."""
         return self.table.read().drop(*VERSION)
+
+    def histories(self, engines: DataFrame) -> DataFrame:
+        """The current readings of some engines, read from the partitions of these engines alone."""
+        return lookup_join(self.table.read(near=engines), engines, ["engine_id"], "left_semi").select(*READING_COLUMNS)

@@ -2,78 +2,141 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultsmith.operators.joins import lookup_join
+from faultsmith.operators.reshape import stack_by_name
+from faultsmith.parallelism import shuffle_partitions
 from faultsmith.session import small_table
 from faultsmith.sources.storage import Journal
 
 MAX_PARTS = 16
+MAX_PARTITIONS = 4096
+
+# Per partition, its parts from oldest to newest: the folder of each, and its number of rows.
+Layout = dict[str, list[tuple[str, int]]]
 
 
 class VersionedTable:
-    """A base part and later change parts, of which a journal lists those that count.
+    """Partitions, by a hash of the first key column, each made of the parts that a journal lists.
 
-    A change writes only its own rows, into a new folder, and takes effect when the journal lists it. A
-    stopped job therefore leaves the old table or the new one, and repeating a change is harmless. Parts are
-    merged once there are more than ``MAX_PARTS``. Nothing is deleted, so readers are never cut off; folders
-    that ``live_folders`` no longer names are left to the storage's retention rules.
+    A change writes only its own rows, into a new folder, and takes effect when the journal lists it. A stopped job
+    therefore leaves the old table or the new one, and repeating a change is harmless. A partition with more than
+    ``MAX_PARTS`` parts has its small, recent ones merged. Many tasks write and read a large partition. Nothing is
+    deleted, so readers are never cut off; folders that ``live_folders`` no longer names are left to the storage's
+    retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+        self.spark, self.path, self.schema, self.key = spark, path, schema.toNullable(), list(key)
+        self._stored_schema = f"{self.schema.toDDL()}, _version long, _withdrawn boolean"
         self._journal = Journal(spark, f"{path}/journal")
 
     def exists(self) -> bool:
-        return bool(self._parts())
+        return self._journal.latest() is not None
 
     def live_folders(self) -> list[str]:
         """The folders that the current table is made of."""
-        return sorted({f"{self.path}/{folder}" for part in self._parts() for folder in part.values()})
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later changes do not affect the returned DataFrame."""
-        parts = self._parts()
-        if not parts:
-            return small_table(self.spark, [], self.schema.toDDL())
-        if len(parts) == 1:
-            return self._load(parts[0]["rows"])
-        numbered = list(enumerate(parts))
-        changed = self._stack(numbered[1:], "keys").groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-        rows = lookup_join(self._stack(numbered, "rows"), changed, self.key, "left")
-        return rows.where(F.col("_part") >= F.zeroifnull("_newest")).select(*self.schema.names)
+        return self._folders(self._state()["layout"])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later changes do not affect the returned DataFrame.
+
+        ``near`` holds values of the leading key columns. The result then has all rows with these values and some
+        others, and comes from only those partitions and row groups that can hold them.
+        """
+        state = self._state()
+        layout, wanted = state["layout"], F.lit(True)
+        if near is not None:
+            names = [name for name in self.key if name in near.columns]
+            bounds = [F.array(F.min(name), F.max(name)) for name in names]
+            touched, *ranges = self._typed(near, names).agg(F.collect_set(self._partition(state)), *bounds).first()
+            layout = {partition: layout[partition] for partition in touched if partition in layout}
+            for name, (low, high) in zip(names, ranges):
+                wanted &= F.col(name).between(low, high)
+        return self._newest(layout, wanted).where(~F.col("_withdrawn")).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._journal.append({"parts": [{"rows": self._save(rows.to(self.schema))}]})
+        state = self._state()
+        self._publish(state, self._save(self._stamped(rows, self.schema.names, state), state))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with the same keys.
+        """Put ``rows`` in place of all stored rows with the same keys. An empty change leaves the table as it is.
 
-        To withdraw keys without a replacement, pass ``keys``: those of ``rows`` plus the ones to withdraw.
+        To withdraw keys without a replacement, pass them as ``keys``, which may also hold those of ``rows``.
         """
-        folder = self._save(rows.to(self.schema))
-        change = {"rows": folder, "keys": folder if keys is None else self._save(keys.select(*self.key))}
-        parts = [*self._parts(), change]
-        self._journal.append({"parts": parts})
-        if len(parts) > MAX_PARTS:
-            self.overwrite(self.read())
-
-    def _parts(self) -> list[dict[str, str]]:
-        return (self._journal.latest() or {"parts": []})["parts"]
-
-    def _save(self, rows: DataFrame) -> str:
-        folder = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
-
-    def _stack(self, numbered_parts: list[tuple[int, dict[str, str]]], kind: str) -> DataFrame:
-        frames = [self._load(part[kind]).withColumn("_part", F.lit(number)) for number, part in numbered_parts]
-        return reduce(DataFrame.unionByName, frames)
+        state = self._state()
+        change = self._stamped(rows, self.schema.names, state)
+        if keys is not None:
+            change = stack_by_name(change, self._stamped(keys, self.key, state, withdrawn=True))
+        if added := self._save(change, state):
+            self._compact(self._publish(state, _appended(state["layout"], added)))
+
+    def _compact(self, state: dict) -> None:
+        layout = state["layout"]
+        crowded = {partition: _first_to_merge(parts) for partition, parts in layout.items() if len(parts) > MAX_PARTS}
+        if crowded:
+            recent = self._newest({partition: layout[partition][first:] for partition, first in crowded.items()})
+            older = layout | {partition: layout[partition][:first] for partition, first in crowded.items()}
+            self._publish(state, _appended(older, self._save(recent, state)))
+
+    def _state(self) -> dict:
+        partitions = min(shuffle_partitions(self.spark), MAX_PARTITIONS)
+        return self._journal.latest() or {"partitions": partitions, "version": 0, "layout": {}}
+
+    def _publish(self, state: dict, layout: Layout) -> dict:
+        state = state | {"version": state["version"] + 1, "layout": layout}
+        self._journal.append(state)
+        return state
+
+    def _partition(self, state: dict) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), state["partitions"]).cast("string")
+
+    def _typed(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.to(StructType([self.schema[name] for name in names]))
+
+    def _stamped(self, rows: DataFrame, names: Sequence[str], state: dict, withdrawn: bool = False) -> DataFrame:
+        stamps = {"_version": F.lit(state["version"] + 1).cast("long"), "_withdrawn": F.lit(withdrawn)}
+        return self._typed(rows, names).withColumns(stamps)
+
+    def _save(self, rows: DataFrame, state: dict) -> Layout:
+        folder = uuid.uuid4().hex
+        # Rebalancing gathers a small partition into one file, and splits one that a hot key fills.
+        dealt = rows.withColumn("partition", self._partition(state)).hint("rebalance", "partition")
+        dealt.sortWithinPartitions("partition", *self.key).write.parquet(self._part(folder), partitionBy="partition")
+        written = self.spark.read.schema("_version long, partition string").parquet(self._part(folder))
+        return {partition: [(folder, count)] for partition, count in written.groupBy("partition").count().collect()}
+
+    def _newest(self, layout: Layout, wanted: Column | str = "true") -> DataFrame:
+        """Of each key, the rows of the last change that names it."""
+        rows, changes = self._load(layout).where(wanted), {name: parts[1:] for name, parts in layout.items()}
+        if not any(changes.values()):
+            return rows
+        changed = self._load(changes).where(wanted).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        rows = lookup_join(rows, changed, self.key, "left")
+        return rows.where(F.col("_version") >= F.zeroifnull("_newest")).drop("_newest")
+
+    def _load(self, layout: Layout) -> DataFrame:
+        if folders := self._folders(layout):
+            return self.spark.read.schema(self._stored_schema).parquet(*folders)
+        return small_table(self.spark, [], self._stored_schema)
+
+    def _folders(self, layout: Layout) -> list[str]:
+        return sorted(f"{self._part(folder)}/partition={name}" for name, parts in layout.items() for folder, _ in parts)
+
+    def _part(self, folder: str) -> str:
+        return f"{self.path}/parts/{folder}"
+
+
+def _appended(layout: Layout, added: Layout) -> Layout:
+    return layout | {partition: [*layout.get(partition, ()), *parts] for partition, parts in added.items()}
+
+
+def _first_to_merge(parts: list[tuple[str, int]]) -> int:
+    """A part is rewritten only with later ones that outweigh it, so no row is rewritten more than a few times."""
+    sizes = [size for _, size in parts]
+    return next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts) - 2)

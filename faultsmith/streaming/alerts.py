@@ -43,7 +43,8 @@ class AlertBook:
             self.alerts.overwrite(self._decide(self.alarms.read()))
             return
         restarts = self._restart_cycles(changed)
-        open_alarms = lookup_join(self.alarms.read(), restarts, ["engine_id"]).where("cycle >= restart")
+        alarms = lookup_join(self.alarms.read(near=changed.select("engine_id")), restarts, ["engine_id"])
+        open_alarms = alarms.where("cycle >= restart")
         self.alerts.replace(self._decide(open_alarms.drop("restart")), keys=open_alarms)
 
     def _decide(self, alarms: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ class AlertBook:
     def _restart_cycles(self, changed: DataFrame) -> DataFrame:
         """Per engine, its last alert before the first changed alarm: it stands, but may now suppress more."""
         first = changed.groupBy("engine_id").agg(F.min("cycle").alias("first_change"))
-        earlier = lookup_join(self.alerts.read(), first, ["engine_id"]).where("cycle < first_change")
+        earlier = lookup_join(self.alerts.read(near=first), first, ["engine_id"]).where("cycle < first_change")
         standing = earlier.groupBy("engine_id").agg(F.max("cycle").alias("standing"))
         restart = F.coalesce("standing", "first_change").alias("restart")
         return first.join(standing, "engine_id", "left").select("engine_id", restart)

@@ -2,6 +2,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from faultsmith.sources.versioned import VersionedTable
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
@@ -14,3 +16,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def partitions_read(monkeypatch) -> set[str]:
+    """A set that from now on receives every partition that is read of any stored table."""
+    read = set()
+
+    def recording(table, layout, load=VersionedTable._load):
+        read.update(layout)
+        return load(table, layout)
+
+    monkeypatch.setattr(VersionedTable, "_load", recording)
+    return read

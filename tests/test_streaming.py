@@ -1,6 +1,7 @@
 """Streams reach the same tables whatever the arrival order, the batch boundaries and the crashes."""
 
 import os
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,16 +10,18 @@ from pyspark.errors import StreamingQueryException
 from faultsmith.functions.values import complete_rows
 from faultsmith.models.forest import Forest
 from faultsmith.models.scaler import Scaler
+from faultsmith.parallelism import side_by_side
 from faultsmith.queries import streams
 from faultsmith.schema import FEED_SCHEMA
 from faultsmith.session import small_table
 from faultsmith.sources.tables import load_table
-from faultsmith.sources.versioned import VersionedTable
+from faultsmith.sources.versioned import MAX_PARTS, VersionedTable
 from faultsmith.streaming import feed, logs
 from faultsmith.streaming.alerts import AlertBook, raise_alerts
 from faultsmith.streaming.runner import stream_feed, stream_lines
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import awkward_tables, frame, log_line, message, reading, shuffled_parts, table
+from tests.settings import partitions_read, session_settings
 
 JOBS = {
     "readings": (feed.upsert_readings, None, streams.STREAM_UPSERT_READINGS_SQL),
@@ -67,6 +70,48 @@ def test_shuffled_batches_and_restarts_give_the_same_table(spark, awkward_dir, m
     assert_same_rows(catch_up(), run_sql(sql, awkward_dir), tolerance=1e-9)
 
 
+def test_all_streams_outlast_twenty_batches_and_a_stop_during_compaction(
+    spark, awkward_dir, models, tmp_path, monkeypatch
+):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "logs").mkdir()
+    for number, part in enumerate(shuffled_parts(awkward_tables()["telemetry_feed"], MAX_PARTS + 4)):
+        pq.write_table(part, tmp_path / f"inbox/{number}.parquet")
+        (tmp_path / f"logs/{number}.txt").write_text(log_line(reading(1, number)))
+    stopped = set()
+
+    def stop_once_before_merged_parts_count(table, state, layout, publish=VersionedTable._publish):
+        name = table.path.split("/")[-2]
+        if name not in stopped and len(layout.get("0", ())) < len(state["layout"].get("0", ())):
+            stopped.add(name)
+            raise InterruptedError
+        return publish(table, state, layout)
+
+    def follow(name: str) -> None:
+        job, model, sql = JOBS[name]
+        start = partial(job, stream_feed(spark, f"{tmp_path}/inbox", 1), *models[model], f"{tmp_path}/{name}")
+        if name != "scores":
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                start().finish()
+        assert_same_rows(start().finish(), run_sql(sql, awkward_dir), tolerance=1e-9)
+
+    monkeypatch.setattr(VersionedTable, "_publish", stop_once_before_merged_parts_count)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        loading = logs.convert_logs(stream_lines(spark, f"{tmp_path}/logs", 1), f"{tmp_path}/loaded")
+        side_by_side(spark, *(partial(follow, name) for name in JOBS))
+    assert [row.complete_lines for row in loading.finish().collect()] == [1] * (MAX_PARTS + 4)
+
+
+def test_an_alert_batch_touches_only_the_partition_of_its_engine(spark, tmp_path, monkeypatch):
+    book = AlertBook(spark, str(tmp_path))
+    alarms = spark.range(60).selectExpr("id % 30 AS engine_id", "id AS cycle", "0.1D AS anomaly_score")
+    book.update(alarms.where("cycle < 59"))
+    before, read = {*book.alarms.live_folders(), *book.alerts.live_folders()}, partitions_read(monkeypatch)
+    book.update(alarms.where("cycle = 59"))
+    assert len(read) == 1 and len(before ^ {*book.alarms.live_folders(), *book.alerts.live_folders()}) == 2
+    assert_same_rows(book.alerts.read().drop("suppressed_cycles"), alarms)
+
+
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = feed.upsert_readings(stream_feed(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out", "100 milliseconds")
