@@ -4,23 +4,40 @@ Floating-point sums leave a residue of about 1e-16 on a stuck sensor. Dividing b
 blow noise up into a signal, so both aggregates recognise the constant case by its range.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Squares of values beyond the limit may overflow. Scaling by a power of two loses no digit.
+_SQUARABLE_LIMIT = 2.0**480
+_HUGE_UNIT = 2.0**560
+
+
+def safe_unit(low: Column, high: Column) -> Column:
+    """The unit in which values between these extremes can be squared and summed; 1 unless they are huge."""
+    return F.when(F.greatest(-low, high) > _SQUARABLE_LIMIT, _HUGE_UNIT).otherwise(1.0)
+
+
+def _without_overflow(aggregate: Callable[[Column], Column], value: str | Column) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    is_huge = safe_unit(F.min(value), F.max(value)) > 1
+    return F.when(is_huge, aggregate(value / _HUGE_UNIT) * _HUGE_UNIT).otherwise(aggregate(value))
+
 
 def is_constant(value: str | Column) -> Column:
     return F.min(value) == F.max(value)
 
 
 def mean(value: str | Column) -> Column:
-    return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
+    return F.when(is_constant(value), F.min(value)).otherwise(_without_overflow(F.avg, value))
 
 
 def std(value: str | Column) -> Column:
     """The population standard deviation."""
-    return F.when(is_constant(value), 0.0).otherwise(F.stddev_pop(value))
+    return F.when(is_constant(value), 0.0).otherwise(_without_overflow(F.stddev_pop, value))
 
 
 def scale(value: str | Column) -> Column:
     """The divisor that standardises a value: its population standard deviation, or 1 if it is constant."""
-    return F.when(std(value) == 0, 1.0).otherwise(F.stddev_pop(value))
+    return F.when(std(value) == 0, 1.0).otherwise(std(value))

@@ -35,7 +35,9 @@ def correlate(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
         .groupBy("pair")
         .agg(F.sum("products").alias("products"))
     )
-    correlation = F.greatest(F.least(F.try_divide("products", "row_count"), F.lit(1.0)), F.lit(-1.0))
+    # Rounding can carry a mean product just beyond 1. Dividing mends that and, unlike a clamp, lets a NaN show.
+    product = F.try_divide("products", "row_count")
+    correlation = product / F.greatest(F.abs(product), F.lit(1.0))
     return pairs.join(F.broadcast(sums), "pair", "left").select(
         "feature_a", "feature_b", "row_count", F.when(F.col("both_vary"), correlation).alias("correlation")
     )

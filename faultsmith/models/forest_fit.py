@@ -9,19 +9,20 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultsmith.functions.draws import uniform
 from faultsmith.functions.hashes import row_hash
 from faultsmith.models.scaler import Scaler
 from faultsmith.schema import DEFAULT_SEED
+from faultsmith.session import checkpointed
 
 DEFAULT_TREES = 100
 DEFAULT_SAMPLE_SIZE = 256
 MAX_SAMPLED_ROWS = 1_000_000
-MIN_POOL_ROWS = 4096
+ROWS_PER_BUCKET = 64
+MAX_BUCKET_BITS = 18
 
 NODE_SCHEMA = pa.schema(
     {
@@ -76,21 +77,26 @@ def grow_forest(
 
 
 def _pick_samples(keyed: DataFrame, row_count: int, trees: int, sample_size: int, seed: int) -> DataFrame:
-    """``sample_size`` row keys per ``tree_id``, drawn without replacement from a pool of bounded size.
+    """``sample_size`` row keys per ``tree_id``; every tree draws its own from all rows, without replacement.
 
-    Identical rows share a key, so they cannot be drawn one by one. Instead each key enters the pool in
-    proportion to its copies, with the fraction left over decided by a draw. Only keys are shuffled.
+    A tree draws ranks, and a rank stands for the row at that place in the order of the keys, where identical rows
+    take consecutive places. Counts per range of keys tell where each rank lies, so only those ranges are shuffled.
     """
-    pool_share = min(1.0, max(MIN_POOL_ROWS, max(trees, 2) * sample_size) / row_count)
-    places = F.floor(F.col("count") * pool_share + uniform(seed, "forest pool", "_key"))
-    entrants = keyed.groupBy("_key").count().select("_key", F.least(places, "count").alias("places"))
-    listed = entrants.where(F.col("places") > 0).toArrow().sort_by("_key")
-    pool = np.repeat(listed["_key"].to_numpy(), listed["places"].to_numpy())
-
-    random = np.random.default_rng(seed)
-    keys = np.concatenate([random.choice(pool, sample_size, replace=False) for _ in range(trees)])
-    tree_ids = np.repeat(np.arange(1, trees + 1), sample_size)
-    return keyed.sparkSession.createDataFrame(pa.table({"tree_id": tree_ids, "_key": keys}))
+    random, spark = np.random.default_rng(seed), keyed.sparkSession
+    ranks = np.concatenate([random.choice(row_count, sample_size, replace=False) for _ in range(trees)])
+    bits = min((row_count // ROWS_PER_BUCKET + 1).bit_length(), MAX_BUCKET_BITS)
+    keys = checkpointed(keyed.select("_key")).withColumn("bucket", F.shiftright("_key", 64 - bits))
+    buckets, sizes = (column.to_numpy() for column in keys.groupBy("bucket").count().toArrow().sort_by("bucket"))
+    ends = np.cumsum(sizes)
+    places = np.searchsorted(ends, ranks, "right")
+    tree_ids, offsets = np.repeat(np.arange(1, trees + 1), sample_size), ranks - (ends - sizes)[places]
+    drawn = spark.createDataFrame(pa.table({"tree_id": tree_ids, "bucket": buckets[places], "offset": offsets}))
+
+    copies = keys.join(F.broadcast(drawn), "bucket", "left_semi").groupBy("bucket", "_key").count()
+    placed = copies.withColumn("end", F.sum("count").over(Window.partitionBy("bucket").orderBy("_key")))
+    holds_rank = F.col("offset").between(F.col("end") - F.col("count"), F.col("end") - 1)
+    picks = placed.join(F.broadcast(drawn), "bucket").where(holds_rank).select("tree_id", "_key")
+    return spark.createDataFrame(picks.toArrow())
 
 
 def _grow_tree(tree_id: int, sample: np.ndarray, features: Sequence[str], seed: int) -> pa.Table:

@@ -114,10 +114,12 @@ def _grid_summary(points: DataFrame, axes: Sequence[str]) -> tuple[np.ndarray, n
     levels = points.select(F.posexplode(F.array(*map(cell, GRID_WIDTHS))).alias("level", "cell"))
     occupied = levels.groupBy("level").agg(F.approx_count_distinct("cell")).collect()
     level = min((level for level, cells in occupied if cells <= MAX_GRID_CELLS), default=-1)
-    cells = points.groupBy(cell(GRID_WIDTHS[level]).alias("cell")).agg(
-        _centroid(axes).alias("centroid"), F.sum("_weight").alias("weight")
-    )
-    _, centroids, weights = zip(*cells.orderBy(F.desc("weight"), "cell").take(2 * MAX_GRID_CELLS))
+    # The counts are estimates, so the grid is coarsened further for as long as any cell would be left out.
+    width, cells = GRID_WIDTHS[level], None
+    while cells is None or len(cells) > 2 * MAX_GRID_CELLS:
+        grid = points.groupBy(cell(width).alias("cell")).agg(_centroid(axes), F.sum("_weight").alias("weight"))
+        width, cells = 4 * width, grid.orderBy(F.desc("weight"), "cell").take(2 * MAX_GRID_CELLS + 1)
+    _, centroids, weights = zip(*cells)
     return np.array(centroids), np.array(weights, dtype=float)
 
 

@@ -5,18 +5,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsmith.functions.values import complete_rows
-from faultsmith.models import forest
+from faultsmith.models import forest, forest_fit
 from faultsmith.models.anomaly import AnomalyModel
+from faultsmith.models.correlations import correlate
 from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.models.tuning import search_forest_sizes
+from faultsmith.operators.histories import index_histories
 from faultsmith.operators.labelling import make_classes
+from faultsmith.plans import modelling
 from faultsmith.queries import models as queries
-from faultsmith.schema import FEATURES, KEYS
+from faultsmith.schema import FEATURES, KEYS, LABELLED_SCHEMA
 from faultsmith.session import small_table
 from faultsmith.sources.tables import load_table
 from tests import brute_force
 from tests.comparison import assert_same_rows, to_pandas
+from tests.made_up import fleet, frame, reading
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +77,36 @@ def test_copies_of_a_row_are_sampled_in_proportion(spark):
     assert copies.std() == pytest.approx(math.sqrt(256 * 0.3 * 0.7), rel=0.3)
 
 
+def test_every_tree_samples_the_whole_table_under_any_partitioning(spark):
+    def picks(partitions: int) -> set[tuple]:
+        keyed = spark.range(1_200_000, numPartitions=partitions).selectExpr("xxhash64(id) AS _key")
+        return set(forest_fit._pick_samples(keyed, 1_200_000, trees=100, sample_size=256, seed=42).collect())
+
+    drawn = picks(3)
+    assert len(drawn) == 25_600 and len({key for _, key in drawn}) == pytest.approx(25_330, abs=80)
+    assert picks(8) == drawn
+
+
+def test_one_huge_reading_overflows_no_statistic(spark):
+    readings = fleet(engines=1, cycles=50)
+    readings[7]["sensor_3"] = 1e160
+    rows, shrunk = frame(spark, readings), np.array([(row["sensor_3"] / 1e160, row["sensor_4"]) for row in readings])
+    model, histories = AnomalyModel.fit(rows, trees=10), index_histories(rows, ["sensor_3"])
+    spread = pytest.approx(shrunk[:, 0].std() * 1e160)
+    assert model.scaler.scales[FEATURES.index("sensor_3")] == spread
+    assert histories.rows.select(histories.std("sensor_3")).first()[0] == spread
+    assert all(-0.5 < score <= 0.5 for (score,) in rows.select(model.score()).collect())
+    assert correlate(rows, ["sensor_3", "sensor_4"]).first().correlation == pytest.approx(np.corrcoef(shrunk.T)[0, 1])
+
+
+def test_tuning_fits_on_healthy_train_rows_and_judges_on_test_rows(spark, monkeypatch):
+    rows = [reading(mark // 10, 1, fault_label=mark % 10, sensor_1=mark) for mark in (10, 13, 20, 23)]
+    lists = small_table(spark, [(1, "train"), (2, "test")], "engine_id long, list_name string")
+    monkeypatch.setattr(modelling, "search_forest_sizes", lambda *tables, seed: tables)
+    fitted, judged = modelling.tune_forest(frame(spark, rows, LABELLED_SCHEMA), lists)
+    assert [sorted(row.sensor_1 for row in table.collect()) for table in (fitted, judged)] == [[10], [20, 23]]
+
+
 def test_scores_equal_a_walk_of_the_node_table(healthy, model):
     rows = to_pandas(healthy.withColumn("score", model.score()), *KEYS)[::100]
     points = (rows[list(FEATURES)].to_numpy() - model.scaler.means) / model.scaler.scales
