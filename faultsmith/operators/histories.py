@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsmith.functions.hashes import row_hash
+from faultsmith.functions import moments
 from faultsmith.functions.values import complete_rows
 from faultsmith.operators.ordering import SEGMENT, all_segments, earlier_segments, segment_by_counter, within_segment
 from faultsmith.parallelism import shuffle_partitions
@@ -123,7 +123,7 @@ def index_histories(
     segmented = segment_by_counter(readings.dropna(subset=[entity, counter]), [entity], order)
     segmented = complete_rows(segmented, readings.columns)
 
-    segments = checkpointed(_describe_segments(segmented, entity, list(dict.fromkeys(baselines))))
+    segments = checkpointed(_describe_segments(segmented, entity, counter, list(dict.fromkeys(baselines))))
     rows = (
         segmented.select(*columns, SEGMENT, F.row_number().over(within_segment([entity], order)).alias("_place"))
         .join(segments.drop("_segment_rows"), [entity, SEGMENT])
@@ -139,44 +139,51 @@ def _stretches(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(first, last)).alias("_stretch")
 
 
-def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]) -> DataFrame:
+def _describe_segments(segmented: DataFrame, entity: str, counter: str, sensors: Sequence[str]) -> DataFrame:
     """Per segment: its size and first row index, and the length and baselines of its whole history."""
-    values = segmented
+    size = F.col("_segment_rows")
     if sensors:
-        # Sums of doubles depend on their order. An order that follows from the rows' content alone makes
-        # injected values repeat bit for bit, at the price of a narrow shuffle.
-        values = (
-            segmented.select(entity, SEGMENT, *sensors, row_hash(segmented, segmented.columns).alias("_content"))
-            .repartition(shuffle_partitions(segmented.sparkSession), entity, SEGMENT)
-            .sortWithinPartitions(entity, SEGMENT, "_content")
+        segments = _with_baselines(segmented, entity, counter, sensors)
+    else:
+        segments = segmented.groupBy(entity, SEGMENT).agg(F.count("*").alias("_segment_rows"))
+    first_index = F.zeroifnull(F.sum(size).over(earlier_segments([entity])))
+    return segments.withColumns({"_first_index": first_index, "row_count": F.sum(size).over(all_segments([entity]))})
+
+
+def _with_baselines(segmented: DataFrame, entity: str, counter: str, sensors: Sequence[str]) -> DataFrame:
+    """Per segment its size, and the mean and spread of each sensor over the whole history."""
+    # Sums of doubles depend on their order. An order that follows from the rows' content alone makes
+    # injected values repeat bit for bit, at the price of a narrow shuffle.
+    parts = (
+        segmented.select(entity, SEGMENT, counter, *sensors)
+        .repartition(shuffle_partitions(segmented.sparkSession), entity, SEGMENT)
+        .sortWithinPartitions(entity, SEGMENT, counter, *sensors)
+        .select(entity, SEGMENT, F.posexplode(F.array(*sensors)).alias("_sensor", "_value"))
+        .groupBy(entity, SEGMENT, "_sensor")
+        .agg(
+            F.count("*").alias("_size"),
+            moments.mean("_value").alias("_part_mean"),
+            moments.std("_value").alias("_part_std"),
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
         )
-    partial = values.groupBy(entity, SEGMENT).agg(
-        F.count("*").alias("_segment_rows"), *[_partial_moments(sensor).alias(sensor) for sensor in sensors]
     )
-
-    history, size = all_segments([entity]), F.col("_segment_rows")
-    length = F.sum(size).over(history)
-    means, stds = {}, {}
-    for sensor in sensors:
-        part = F.col(sensor)
-        constant = F.min(part["low"]).over(history) == F.max(part["high"]).over(history)
-        mean = F.sum(part["sum"]).over(history) / length
-        shift = part["sum"] / size - F.col(f"_mean_{sensor}")
-        variance = F.sum(size * (part["variance"] + shift * shift)).over(history) / length
-        means[f"_mean_{sensor}"] = F.when(constant, part["low"]).otherwise(mean)
-        stds[f"_std_{sensor}"] = F.when(constant, 0.0).otherwise(F.sqrt(variance))
-    first_index = F.zeroifnull(F.sum(size).over(earlier_segments([entity])))
+    history, size = all_segments([entity, "_sensor"]), F.col("_size")
+    low, high, length = F.min("_low").over(history), F.max("_high").over(history), F.sum(size).over(history)
+    unit, constant = F.col("_unit"), F.col("_constant")
+    mean = F.sum(F.col("_part_mean") * F.col("_share")).over(history)
+    spread, shift = F.col("_part_std") / unit, F.col("_part_mean") / unit - F.col("_mean") / unit
+    std = F.sqrt(F.sum(F.col("_share") * (spread * spread + shift * shift)).over(history)) * unit
+    baselines = [
+        F.expr(f"max(if(_sensor = {position}, {name}, NULL))").alias(f"{name}_{sensor}")
+        for position, sensor in enumerate(sensors)
+        for name in ("_mean", "_std")
+    ]
     return (
-        partial.withColumns({"_first_index": first_index, "row_count": length, **means})
-        .withColumns(stds)
-        .select(entity, SEGMENT, "_segment_rows", "_first_index", "row_count", *means, *stds)
-    )
-
-
-def _partial_moments(sensor: str) -> Column:
-    return F.struct(
-        F.sum(sensor).alias("sum"),
-        F.var_pop(sensor).alias("variance"),
-        F.min(sensor).alias("low"),
-        F.max(sensor).alias("high"),
+        parts.repartition(entity)
+        .withColumns({"_share": size / length, "_unit": moments.safe_unit(low, high), "_constant": low == high})
+        .withColumn("_mean", F.when(constant, F.col("_low")).otherwise(mean))
+        .withColumn("_std", F.when(constant, 0.0).otherwise(std))
+        .groupBy(entity, SEGMENT)
+        .agg(F.max(size).alias("_segment_rows"), *baselines)
     )

@@ -9,12 +9,12 @@ checkpointed DataFrame.
 """
 
 import itertools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultsmith.operators.joins import lookup_join
 from faultsmith.parallelism import limit_tasks, shuffle_partitions
 from faultsmith.session import checkpointed
 
@@ -86,21 +86,26 @@ def segment_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def segment_by_counter(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``SEGMENT`` to series whose first order column is a non-null integer counter, such as a cycle.
 
-    Blocks of consecutive counter values make segments without moving a row. One narrow aggregation
-    checks that they are neither too full nor too many. Where a counter sticks or jumps about so much
-    that they are, the rows are segmented by range instead.
+    Blocks of consecutive counter values make segments without moving a row. One narrow aggregation finds the
+    series whose blocks are too many, which get wider ones, and those whose counter sticks or jumps about. Only the
+    latter are sorted, and cut by row number. Either way a series' segments follow from its own rows alone.
     """
-    counter = order[0]
-    blocks = rows.groupBy(*keys, F.shiftright(counter, BLOCK_BITS).alias(SEGMENT)).count()
-    series = blocks.groupBy(*keys).agg(
-        F.max("count").alias("fullest"),
-        F.when(F.count("*") > MAX_SEGMENTS_PER_SERIES, F.max(SEGMENT) - F.min(SEGMENT) + 1).alias("span"),
-    )
-    fullest, span = series.agg(F.max("fullest"), F.max("span")).first()
-    extra_bits = math.ceil(math.log2(span / MAX_SEGMENTS_PER_SERIES)) if span else 0
-    if (fullest or 0) > MAX_BLOCK_ROWS or extra_bits > MAX_EXTRA_BITS:
-        return segment_by_range(rows, keys, order, repeats=True)
-    return rows.withColumn(SEGMENT, F.shiftright(counter, BLOCK_BITS + extra_bits))
+    blocked = rows.withColumn(SEGMENT, F.shiftright(order[0], BLOCK_BITS))
+    span = (F.max(SEGMENT) - F.min(SEGMENT) + 1) / MAX_SEGMENTS_PER_SERIES
+    extra_bits = F.when(F.count("*") > MAX_SEGMENTS_PER_SERIES, F.ceil(F.log2(span))).otherwise(0).cast("int")
+    erratic = (F.max("count") > MAX_BLOCK_ROWS) | (extra_bits > MAX_EXTRA_BITS)
+    blocks = blocked.groupBy(*keys, SEGMENT).count()
+    series = blocks.groupBy(*keys).agg(extra_bits.alias("_extra_bits"), erratic.alias("_erratic"))
+    unusual = series.where("_erratic OR _extra_bits > 0")
+    if not unusual.count():
+        return blocked
+
+    marked = lookup_join(blocked, unusual, keys, "left").fillna({"_erratic": False, "_extra_bits": 0})
+    widened = marked.where("NOT _erratic").withColumn(SEGMENT, F.expr(f"shiftright({SEGMENT}, _extra_bits)"))
+    ranged = segment_by_range(marked.where("_erratic"), keys, order, repeats=True)
+    length = f"greatest({1 << BLOCK_BITS}, ceil(_length / {MAX_SEGMENTS_PER_SERIES}))"
+    recut = number_rows(ranged, keys, order, "_number", "_length").withColumn(SEGMENT, F.expr(f"_number div {length}"))
+    return widened.select(*blocked.columns).unionByName(checkpointed(recut.select(*blocked.columns)))
 
 
 def within_segment(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

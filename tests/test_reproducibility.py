@@ -2,8 +2,10 @@
 
 import pytest
 
+from faultsmith.operators import ordering
 from faultsmith.operators.labelling import make_classes
 from faultsmith.queries import all_queries
+from faultsmith.schema import FEATURES
 from faultsmith.sources.tables import load_table
 from tests.comparison import assert_same_rows
 from tests.settings import session_settings
@@ -42,3 +44,19 @@ def test_classes_depend_on_the_seed_alone(spark, awkward_dir, shuffled_dir):
         assert_same_rows(make_classes(shuffled), first)
     with pytest.raises(AssertionError):
         assert_same_rows(make_classes(shuffled, seed=43), first)
+
+
+def test_a_stuck_engine_alone_is_sorted_and_changes_no_digit(spark, awkward_dir, monkeypatch):
+    values = [f"double(xxhash64(id, '{name}') % 100000) / 7 AS {name}" for name in FEATURES]
+    stuck = spark.range(ordering.MAX_BLOCK_ROWS + 1).selectExpr("77L AS engine_id", "5L AS cycle", *values)
+    others, sorted_engines = load_table(spark, awkward_dir, "telemetry"), set()
+
+    def recording(rows, *arguments, segment=ordering.segment_by_range, **options):
+        sorted_engines.update(row.engine_id for row in rows.select("engine_id").distinct().collect())
+        return segment(rows, *arguments, **options)
+
+    monkeypatch.setattr(ordering, "segment_by_range", recording)
+    first = make_classes(others.union(stuck)).toArrow()
+    with session_settings(spark, OTHER_PARTITIONING):
+        assert_same_rows(make_classes(stuck.union(others).repartition(5)), first)
+    assert sorted_engines == {77}
