@@ -16,7 +16,7 @@ from faultsmith.operators.fault_plans import STANDARD_SETTINGS
 from faultsmith.operators.histories import Histories
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.ordering import SEGMENT, all_segments
-from faultsmith.operators.spacing import keep_spaced, number_spaced
+from faultsmith.operators.spacing import LAST_POSITION, keep_spaced, number_spaced
 
 
 def steps_since_onset() -> Column:
@@ -123,7 +123,7 @@ def _has_extent() -> Column:
 
 def space_proposals(proposals: DataFrame, gap: int = STANDARD_SETTINGS.spike_gap) -> DataFrame:
     """The proposed spikes that survive spacing, numbered per engine, and how many each one crowds out."""
-    end = (F.col("start_index") + F.col("duration")).alias("end_index")
+    end = F.coalesce(F.try_add("start_index", "duration"), F.lit(LAST_POSITION)).alias("end_index")
     events = proposals.where(_has_extent()).select("engine_id", "spike_id", "start_index", end)
     kept = number_spaced(events, "engine_id", "start_index", "end_index", gap, "spike_no", "rejected_after")
     return kept.select("engine_id", "spike_no", "spike_id", "start_index", "end_index", "rejected_after")
@@ -144,11 +144,20 @@ def inject_spikes(
     ``candidates`` have an engine, its ``row_count``, and ``spike_id``, ``start_index``, ``duration`` and
     ``magnitude``; see ``usable_spikes``. The rows gain ``spike_id``, which is null outside spikes.
     """
+    return raise_spikes(place_spikes(histories, candidates, gap), sensors)
+
+
+def place_spikes(histories: Histories, candidates: DataFrame, gap: int = STANDARD_SETTINGS.spike_gap) -> Histories:
+    """The first half of ``inject_spikes``: tell each row which spike, if any, it lies in."""
     end = F.least(F.try_add("start_index", "duration"), "row_count").alias("end_index")
     events = candidates.select(histories.entity, "spike_id", "start_index", end, "magnitude")
     kept = keep_spaced(events, histories.entity, "start_index", "end_index", gap)
-    raised = {
-        sensor: F.coalesce(F.col(sensor) + F.col("_spike.magnitude") * histories.std(sensor), F.col(sensor))
-        for sensor in sensors
-    }
-    return histories.join_ranges(kept, "_spike").with_columns({**raised, "spike_id": F.col("_spike.spike_id")})
+    return histories.join_ranges(kept, "_spike").with_columns({"spike_id": F.col("_spike.spike_id")})
+
+
+def raise_spikes(placed: Histories, sensors: Sequence[str], strength: float = 1.0) -> Histories:
+    """The second half of ``inject_spikes``, with every magnitude multiplied by ``strength``."""
+    height = F.col("_spike.magnitude") * strength
+    return placed.with_columns(
+        {sensor: F.coalesce(F.col(sensor) + height * placed.std(sensor), F.col(sensor)) for sensor in sensors}
+    )

@@ -6,26 +6,23 @@ tell. The work is split all the same:
 1. Events are gathered into blocks of consecutive start positions, which bounds the size of a block.
 2. The chain of kept events can only enter a block at its first event, or where an event of an earlier
    block stops blocking. For each of these few entries the block works out where the chain would leave.
-3. Picking the (entry, exit) pairs that the chain really takes is the same problem again, only far smaller.
-   While a series has very many of them it is solved the same way, with wider blocks; then by one pass.
+3. Picking the (entry, exit) pairs that the chain really takes is the same problem again, only far smaller. Most
+   series have so few that one fold does it. In the others, crossings are composed by joins, twice as many at a time.
 4. Each block marks its events, starting from that entry.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultsmith.operators.ordering import SEGMENT, running_total, segment_by_counter
+from faultsmith.functions.folds import running_states
+from faultsmith.operators.joins import lookup_join
+from faultsmith.operators.ordering import SEGMENT, running_total, segment_by_counter, segment_by_range
 from faultsmith.session import checkpointed
+from faultsmith.sources.staging import scratch_tables
 
 BLOCK_BITS = 12  # a block spans 4,096 positions
-LEVEL_BITS = 8  # and a wider one 256 blocks
-MAX_CROSSINGS_PER_SERIES = 1 << 18
-MAX_CROSSINGS_PER_BLOCK = 1 << 14
-
-_LAST_POSITION = 2**63 - 1
+MAX_CROSSINGS_PER_FOLD = 1 << 14
+LAST_POSITION = 2**63 - 1
 
 
 def keep_spaced(events: DataFrame, series: str, start: str, end: str, gap: int) -> DataFrame:
@@ -34,14 +31,14 @@ def keep_spaced(events: DataFrame, series: str, start: str, end: str, gap: int)
     ``start`` and ``end`` are non-null integers, and no end lies before its start. Events with the same
     start are visited in the order of their columns. A rejected event has no effect on later ones.
     """
-    return _mark_kept(events, series, start, _free_from(end, gap), BLOCK_BITS).where("kept").select("event.*")
+    return _mark_kept(events, series, start, _free_from(end, gap)).where("kept").select("event.*")
 
 
 def number_spaced(
     events: DataFrame, series: str, start: str, end: str, gap: int, number: str, rejected: str
 ) -> DataFrame:
     """As ``keep_spaced``, with each kept event's ``number`` from 1 and the events ``rejected`` after it."""
-    marked = checkpointed(_mark_kept(events, series, start, _free_from(end, gap), BLOCK_BITS))
+    marked = checkpointed(_mark_kept(events, series, start, _free_from(end, gap)))
     segmented = segment_by_counter(marked, ["series"], ["start"])
     return (
         running_total(segmented, ["series"], ["start"], F.col("kept").cast("long"), number, "_kept_count")
@@ -55,52 +52,87 @@ def _free_from(end: str, gap: int) -> Column:
     """The first start that a kept ``event`` no longer blocks."""
     if gap < 1:
         raise ValueError("gap must be at least 1")
-    return F.coalesce(F.try_add(F.col("event")[end].cast("long"), F.lit(gap)), F.lit(_LAST_POSITION))
+    return F.coalesce(F.try_add(F.col("event")[end].cast("long"), F.lit(gap)), F.lit(LAST_POSITION))
 
 
-def _mark_kept(events: DataFrame, series: str, start: str, free_from: Column, bits: int) -> DataFrame:
+def _mark_kept(events: DataFrame, series: str, start: str, free_from: Column) -> DataFrame:
     """One row per series and start: its first ``event``, its number of ``copies`` and whether it is ``kept``."""
-    blocks = checkpointed(_gather_blocks(events, series, start, free_from, bits))
-    taken = _taken_crossings(blocks, bits).select("series", "entry", F.shiftright("entry", bits).alias(SEGMENT))
+    blocks = checkpointed(_gather_blocks(events, series, start, free_from))
+    taken = _taken_entries(blocks).withColumn(SEGMENT, F.shiftright("entry", BLOCK_BITS))
     return (
         blocks.join(taken, ["series", SEGMENT], "left")
-        .select("series", "nodes", _kept_starts(F.col("nodes"), F.col("entry")).alias("kept_starts"))
-        .select("series", "kept_starts", F.inline("nodes"))
-        .select("series", "start", "event", "copies", F.array_contains("kept_starts", F.col("start")).alias("kept"))
+        .select("series", F.inline(_visit(F.col("nodes"), F.col("entry"))))
+        .select("series", "node.start", "node.event", "node.copies", "kept")
     )
 
 
-def _taken_crossings(blocks: DataFrame, bits: int) -> DataFrame:
-    """The ``entry`` and ``exit`` of each block that the chain of its series passes through."""
-    crossings = blocks.select("series", "nodes", F.explode("entries").alias("entry")).select(
-        "series", "entry", _exit_position(F.col("nodes"), F.col("entry")).alias("exit")
-    )
-    if bits + LEVEL_BITS < 64 and _needs_wider_blocks(blocks):
-        marked = _mark_kept(crossings, "series", "entry", F.col("event.exit"), bits + LEVEL_BITS)
-        return marked.where("kept").select("event.*")
-    in_order = crossings.repartition("series").sortWithinPartitions("series", "entry")
-    return in_order.mapInArrow(_follow_chain, crossings.schema)
+def _taken_entries(blocks: DataFrame) -> DataFrame:
+    """The ``entry`` of each block that the chain of its series passes through."""
+    crossings = blocks.select("series", F.inline_outer(F.transform("entries", _crossing)))
+    sizes = blocks.groupBy("series").agg(F.sum(F.size("entries")).alias("size"))
+    long_series = sizes.where(F.col("size") > MAX_CROSSINGS_PER_FOLD)
+    if not long_series.count():
+        return _follow_by_fold(crossings)
+    marked = checkpointed(lookup_join(crossings, long_series, ["series"], "left"))
+    return _follow_by_fold(marked.where("size IS NULL")).unionByName(_follow_by_joins(marked.where("size > 0")))
+
+
+def _crossing(entry: Column) -> Column:
+    """Where a chain that enters the block at ``entry`` is free again: it hops from each kept node to the next."""
+
+    def hop(free: Column, _: Column) -> Column:
+        def bisect(skipped: Column, step: Column) -> Column:
+            return F.when(F.get("nodes", skipped + step - 1)["start"] < free, skipped + step).otherwise(skipped)
+
+        place = F.aggregate(F.lit([1 << bit for bit in reversed(range(BLOCK_BITS + 1))]), F.lit(0), bisect)
+        return F.when(free > F.element_at("nodes", -1)["start"], free).otherwise(F.get("nodes", place)["free_from"])
 
+    return F.struct(entry.alias("start"), F.aggregate(F.sequence(F.lit(0), "inner"), entry, hop).alias("free_from"))
 
-def _needs_wider_blocks(blocks: DataFrame) -> bool:
-    """Whether a series has too many crossings for one task, while those of any wider block fit into an array."""
-    wider = blocks.groupBy("series", F.shiftright(SEGMENT, LEVEL_BITS)).agg(F.sum(F.size("entries")).alias("size"))
-    per_series = wider.groupBy("series").agg(F.sum("size").alias("total"), F.max("size").alias("fullest"))
-    too_many, fit = F.max("total") > MAX_CROSSINGS_PER_SERIES, F.max("fullest") <= MAX_CROSSINGS_PER_BLOCK
-    return bool(per_series.agg(too_many & fit).first()[0])
 
+def _follow_by_fold(crossings: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("start", "free_from"))).alias("crossings")
+    visits = F.inline(_visit(F.col("crossings"), F.col("crossings")[0]["start"]))
+    taken = crossings.groupBy("series").agg(in_order).select("series", visits).where("kept")
+    return taken.select("series", F.col("node.start").alias("entry"))
 
-def _gather_blocks(events: DataFrame, series: str, start: str, free_from: Column, bits: int) -> DataFrame:
-    """Per block: its ``nodes`` in order, one per start, and the ``entries`` at which a chain may come in."""
+
+def _follow_by_joins(crossings: DataFrame) -> DataFrame:
+    """Number the crossings and point each at the next that it allows. Then double the pointers until the chain ends.
+
+    After k passes every pointer spans 2^k steps, and the first 2^k crossings of the chain are known.
+    """
+    marks = crossings.select("series", "start", F.posexplode(F.array("free_from", "start")).alias("is_entry", "place"))
+    order, is_entry, passed = ["place", "is_entry", "start"], F.col("is_entry"), F.col("passed")
+    counted = running_total(segment_by_range(marks, ["series"], order), ["series"], order, is_entry, "passed", "total")
+    # A crossing's exit lies after its entry, so the larger of its two counts is that at its exit.
+    following = F.when(F.max(passed) < F.max("total"), F.max(passed) + 1)
+    with scratch_tables(crossings.sparkSession) as stage:
+        numbered = stage(counted.groupBy("series", "start").agg(F.min(passed).alias("node"), following.alias("target")))
+        reached = numbered.where("node = 1").select("series", "node")
+        jumps = numbered.select("series", "node", "target").dropna()
+        while not jumps.where("node = 1").isEmpty():
+            reached = stage(reached.union(reached.join(jumps, ["series", "node"]).select("series", "target")))
+            doubled = jumps.join(jumps.toDF("series", "target", "further"), ["series", "target"])
+            jumps = stage(doubled.select("series", "node", F.col("further").alias("target")))
+        return checkpointed(numbered.join(reached, ["series", "node"]).select("series", F.col("start").alias("entry")))
+
+
+def _gather_blocks(events: DataFrame, series: str, start: str, free_from: Column) -> DataFrame:
+    """Per block: its ``nodes`` in order, one per start, and the ``entries`` at which a chain may come in.
+
+    ``inner`` counts the nodes after which a chain stays in the block.
+    """
     nodes = (
         events.groupBy(F.col(series).alias("series"), F.col(start).cast("long").alias("start"))
         .agg(F.min(F.struct(*events.columns)).alias("event"), F.count("*").alias("copies"))
         .withColumn("free_from", free_from)
     )
-    own_block, landing_block = F.shiftright("start", bits), F.shiftright("free_from", bits)
+    own_block, landing_block = F.shiftright("start", BLOCK_BITS), F.shiftright("free_from", BLOCK_BITS)
     at_home = F.col(SEGMENT) == own_block
     first_start, last_start = F.element_at("nodes", 1)["start"], F.element_at("nodes", -1)["start"]
     entries = F.array_union(F.array(first_start), F.filter("landings", lambda landing: landing <= last_start))
+    inner = F.size(F.filter("nodes", lambda node: node["free_from"] <= last_start))
     return (
         nodes.withColumn(SEGMENT, F.explode(F.array_distinct(F.array(own_block, landing_block))))
         .groupBy("series", SEGMENT)
@@ -111,37 +143,20 @@ def _gather_blocks(events: DataFrame, series: str, start: str, free_from: Column
             F.collect_set(F.when(~at_home, F.col("free_from"))).alias("landings"),
         )
         .where(F.size("nodes") > 0)
-        .select("series", SEGMENT, "nodes", entries.alias("entries"))
+        .select("series", SEGMENT, "nodes", entries.alias("entries"), inner.alias("inner"))
     )
 
 
-def _exit_position(nodes: Column, entry: Column) -> Column:
-    """The first position that is free again after a chain has crossed the block from ``entry``."""
-    return F.aggregate(
-        nodes, entry, lambda free, node: F.when(node["start"] >= free, node["free_from"]).otherwise(free)
-    )
+def _free_after(free: Column, node: Column) -> Column:
+    """The first position that is free once a chain, free from ``free`` on, has kept or rejected ``node``."""
+    return F.when(node["start"] >= free, node["free_from"]).otherwise(free)
 
 
-def _kept_starts(nodes: Column, entry: Column) -> Column:
-    """The starts that a chain keeps from ``entry`` on; none if the chain jumps over the block."""
+def _visit(nodes: Column, entry: Column) -> Column:
+    """Each ``node`` and whether a chain from ``entry`` on has ``kept`` it. Without an entry, none is kept."""
+    free_before = F.slice(running_states(nodes, entry, _free_after), 1, F.size(nodes))
 
-    def visit(chain: Column, node: Column) -> Column:
-        longer = F.struct(
-            node["free_from"].alias("free"), F.array_append(chain["starts"], node["start"]).alias("starts")
-        )
-        return F.when(node["start"] >= chain["free"], longer).otherwise(chain)
-
-    empty = F.struct(entry.alias("free"), F.array().cast("array<long>").alias("starts"))
-    return F.aggregate(nodes, empty, visit)["starts"]
-
-
-def _follow_chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the crossings that each chain takes, from rows sorted by series and entry, in constant memory."""
-    current, free = None, None
-    for batch in batches:
-        taken = []
-        for series, entry, exit_position in zip(*(column.to_pylist() for column in batch.columns)):
-            taken.append(free is None or series != current or entry >= free)
-            if taken[-1]:
-                current, free = series, exit_position
-        yield batch.filter(pa.array(taken, pa.bool_()))
+    def verdict(node: Column, free: Column) -> Column:
+        return F.struct(node.alias("node"), F.coalesce(node["start"] >= free, F.lit(False)).alias("kept"))
+
+    return F.zip_with(nodes, free_before, verdict)

@@ -5,8 +5,9 @@ and row groups that they need, and it tells the optimiser its true size.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,11 @@ from faultsmith.sources.storage import resolve_path
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Stage = Callable[[DataFrame], DataFrame]
+
+class Stage(Protocol):
+    """Computes ``rows`` once, into a table that may have a folder per value of one column, and reads that table."""
+
+    def __call__(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame: ...
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     files, location = resolve_path(spark, folder)
     files.mkdirs(location)
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, partition_by=None: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
     finally:
         files.delete(location, True)
 
@@ -49,6 +54,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder, compression="zstd")
+def _write_and_read(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,9 +4,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from faultsmith.operators import spacing
+from faultsmith.operators.faults import space_proposals
 from faultsmith.session import small_table
 from tests import brute_force
-from tests.settings import session_settings
 
 SCHEMA = "series long, id long, start long, end long"
 
@@ -24,6 +24,11 @@ def assert_matches_sequential_scan(spark, events: list[tuple[int, int, int]], ga
     assert sorted(map(tuple, result.select("series", "no", "id", "rejected").collect())) == expected
 
 
+def fold_at_most_fifty(crossings, follow=spacing._follow_by_fold):
+    assert crossings.count() <= 50
+    return follow(crossings)
+
+
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(
     events=st.lists(
@@ -41,24 +46,31 @@ def test_any_block_size_gives_the_sequential_result(spark, events, gap, block_bi
 def test_the_first_event_decides_a_whole_dense_series(spark):
     """Chains that start one position apart never meet here, so no block can be decided on its own."""
     dense = [(series, start, 0) for series in (1, 2) for start in range(series, 20_000)]
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_matches_sequential_scan(spark, dense, gap=10)
+    assert_matches_sequential_scan(spark, dense, gap=10)
 
 
 @pytest.mark.parametrize("stride", [1, 5000, 2**50], ids=["dense", "sparse", "over the whole range"])
-def test_a_series_with_many_blocks_is_chained_level_by_level(spark, monkeypatch, stride):
-    def at_most_fifty(batches, follow=spacing._follow_chain):
-        batches = list(batches)
-        assert sum(map(len, batches)) <= 50
-        return follow(batches)
-
+def test_a_series_with_many_blocks_is_chained_by_joins(spark, monkeypatch, stride):
     monkeypatch.setattr(spacing, "BLOCK_BITS", 3)
-    monkeypatch.setattr(spacing, "MAX_CROSSINGS_PER_SERIES", 50)
-    monkeypatch.setattr(spacing, "_follow_chain", at_most_fifty)
+    monkeypatch.setattr(spacing, "MAX_CROSSINGS_PER_FOLD", 50)
+    monkeypatch.setattr(spacing, "_follow_by_fold", fold_at_most_fifty)
     events = [(1, step * stride, step % 3 * stride) for step in range(-1500, 1500)]
     assert_matches_sequential_scan(spark, events, gap=4)
 
 
+def test_a_flood_of_long_events_is_never_folded_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(spacing, "_follow_by_fold", fold_at_most_fifty)
+    flood = [(1, start, 5000 + start % 7) for start in range(400_000)]
+    assert_matches_sequential_scan(spark, [*flood, (2, 0, 1), (2, 5, 1), (2, 9000, 1)], gap=10)
+
+
+def test_a_duration_that_overflows_does_no_harm(spark):
+    proposals = [(1, 1, 0, 2), (2, 1, 5, 2**63 - 1), (3, 1, 12, 1), (4, 1, 30, 2**63 - 1), (5, 1, 99, 1)]
+    table = small_table(spark, proposals, "spike_id long, engine_id long, start_index long, duration long")
+    kept = space_proposals(table).select("spike_id", "end_index", "rejected_after")
+    assert sorted(kept.collect()) == [(1, 2, 1), (3, 13, 0), (4, 2**63 - 1, 1)]
+
+
 def test_crowded_starts_and_events_that_span_blocks(spark):
     random = np.random.default_rng(3)
     scattered = [(1, int(start), 2) for start in random.integers(0, 60_000, 3000)]
