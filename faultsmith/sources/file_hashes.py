@@ -6,23 +6,47 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultsmith.functions.hashes import fingerprint, hash_sums
-from faultsmith.sources.storage import exists
+from faultsmith.sources.storage import exists, warn_of_skipped_files
 from faultsmith.sources.text_files import read_lines, relative_file_name
 
 FILE_HASH_SCHEMA = "file_name string, md5 string, size_bytes long"
+MAX_BYTES_IN_MEMORY = 256 << 20
 
 _FILES_PER_BATCH = 10_000
+_BYTES_PER_READ = 4 << 20
 
 
 def hash_stored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """MD5 and size of each file below ``folder``. Files are read whole, which suits a table's part files."""
+    """MD5 and size of each file below ``folder``.
+
+    Spark's reader opens any store, but holds a file as one value. Files above ``MAX_BYTES_IN_MEMORY`` are therefore
+    streamed through the digest by Arrow, which opens local, HDFS, S3, GCS and Azure paths.
+    """
+    warn_of_skipped_files(spark, folder)
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    file_name = relative_file_name(spark, folder).alias("file_name")
-    return files.select(file_name, F.md5("content").alias("md5"), F.col("length").alias("size_bytes"))
+    file_name, size = relative_file_name(spark, folder).alias("file_name"), F.col("length").alias("size_bytes")
+    fits = F.col("length") <= MAX_BYTES_IN_MEMORY
+
+    @F.arrow_udf("string")
+    def streamed_md5(addresses: pa.Array) -> pa.Array:
+        return pa.array(map(_stream_md5, addresses.to_pylist()), pa.string())
+
+    small = files.where(fits).select(file_name, F.md5("content").alias("md5"), size)
+    return small.union(files.where(~fits).select(file_name, streamed_md5("_metadata.file_path"), size))
+
+
+def _stream_md5(address: str) -> str:
+    store, path = FileSystem.from_uri(address)
+    digest = hashlib.md5(usedforsecurity=False)
+    with store.open_input_stream(path, compression=None) as stream:
+        while content := stream.read(_BYTES_PER_READ):
+            digest.update(content)
+    return digest.hexdigest()
 
 
 def hash_line_files(numbered_lines: DataFrame) -> DataFrame:

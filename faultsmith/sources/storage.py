@@ -1,14 +1,19 @@
 """The few file operations that jobs need besides reading and writing tables, on any Hadoop file system."""
 
 import bisect
+import itertools
 import json
+import logging
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # What Spark itself puts into the folder of a table.
 _TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+_BOOKKEEPING = r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc"
 
 
 def resolve_path(spark: SparkSession, path: str):
@@ -33,12 +38,30 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     files, location = resolve_path(spark, path)
     if not files.exists(location):
         return
-    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-    _, table_entries = resolve_path(spark, f"{escaped}/{_TABLE_ENTRIES}")
-    if len(files.listStatus(location)) > len(files.globStatus(table_entries) or ()):
+    if len(files.listStatus(location)) > len(_glob(spark, path, _TABLE_ENTRIES)):
         raise FileExistsError(f"{path} holds files that are not part of a table, and is not replaced")
 
 
+def warn_of_skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark does not read below ``folder``, as its name starts with ``_`` or ``.``. Also logs a warning."""
+    skipped = []
+    for depth in itertools.count():
+        for entry in _glob(spark, folder, "[^_.]*/" * depth + "[_.]*"):
+            names = entry.getPath().toUri().getPath().split("/")[-depth - 1 :]
+            if not re.fullmatch(_BOOKKEEPING, names[-1]):
+                skipped.append("/".join(names))
+        if not _glob(spark, folder, "[^_.]*/" * depth + "[^_.]*/*"):
+            break
+    if skipped:
+        log.warning("%d files in %s are not read until they are renamed, such as %s", len(skipped), folder, skipped[0])
+    return sorted(skipped)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    files, location = resolve_path(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + f"/{pattern}")
+    return files.globStatus(location) or ()
+
+
 class Journal:
     """Numbered JSON records in a folder, written by one job at a time.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from faultsmith.parallelism import PARTITIONS_SETTING, shuffle_partitions
 from faultsmith.schema import FEED_SCHEMA
 from faultsmith.sources.raw_logs import LOG_LINE_END
+from faultsmith.sources.storage import warn_of_skipped_files
 from faultsmith.sources.text_files import named_lines
 from faultsmith.sources.versioned import VersionedTable
 
@@ -47,6 +48,7 @@ def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the log files below ``folder``, present and future."""
+    warn_of_skipped_files(spark, folder)
     return named_lines(_file_reader(spark, files_per_batch).text(folder, lineSep=LOG_LINE_END), folder)
 
 
