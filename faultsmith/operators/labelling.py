@@ -1,6 +1,8 @@
 """From healthy readings to one labelled copy per fault class."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,21 @@ from pyspark.sql import functions as F
 from faultsmith.catalog import STANDARD_CATALOG, FaultClass
 from faultsmith.functions.values import complete_rows
 from faultsmith.operators import faults
+from faultsmith.operators.custom_faults import CustomFault, apply_fault_rule
 from faultsmith.operators.fault_plans import STANDARD_SETTINGS, FaultSettings, draw_spikes, random_plan
 from faultsmith.operators.histories import Histories, index_histories
+from faultsmith.operators.reshape import stack_by_name
 from faultsmith.schema import DEFAULT_SEED, FEATURES, HEALTHY_LABEL, KEYS
 
 
+class Variant(NamedTuple):
+    """One copy of the readings: an injector, the sensors that it rewrites, and the constants that mark the copy."""
+
+    inject: Callable[[Histories], Histories]
+    sensors: Sequence[str]
+    marks: Sequence[Column]
+
+
 def is_healthy() -> Column:
     return F.col("fault_label") == HEALTHY_LABEL
 
@@ -54,32 +66,43 @@ def make_classes(
     catalog: Sequence[FaultClass] = STANDARD_CATALOG,
     seed: int = DEFAULT_SEED,
     settings: FaultSettings = STANDARD_SETTINGS,
+    custom_faults: Sequence[CustomFault] = (),
     *,
     entity: str = "engine_id",
     counter: str = "cycle",
 ) -> DataFrame:
     """Return each complete reading once per class, with that class's fault injected at random.
 
-    All faults are worked out side by side on one copy of the readings, which is shuffled once, and the
-    classes fan out last. A label covers the whole history, also the rows that its fault leaves alone.
+    A label covers the whole history, also the rows that its fault leaves alone. Each of ``custom_faults`` adds a
+    class and changes no other.
     """
-    targets = list(dict.fromkeys(sensor for fault in catalog for sensor in fault.sensors))
-    histories = index_histories(readings, targets, entity=entity, counter=counter)
-    histories = histories.with_columns({f"_original_{sensor}": F.col(sensor) for sensor in targets})
+    baselines = [sensor for fault in catalog for sensor in fault.sensors]
+    baselines += [sensor for fault in custom_faults for sensor in fault.baselines]
+    histories = index_histories(readings, baselines, entity=entity, counter=counter)
+    inject = partial(inject_at_random, seed=seed, settings=settings)
+    variants = [Variant(partial(inject, fault=fault), fault.sensors, fault.label_columns()) for fault in catalog]
+    own = [apply_fault_rule(histories, fault.rule, fault.label, fault.fault_type) for fault in custom_faults]
+    classes = stack_by_name(fan_out(histories, variants), *own)
+    return classes.select(*histories.columns, "fault_label", "fault_type", "fault_target")
 
-    variants = []
-    for number, fault in enumerate(catalog):
-        # The faulty values are set aside, so that the next fault starts from the original ones again.
-        faulty = {f"_class_{number}_{sensor}": F.col(sensor) for sensor in fault.sensors}
-        restored = {sensor: F.col(f"_original_{sensor}") for sensor in fault.sensors}
-        histories = inject_at_random(histories, fault, seed, settings).with_columns(faulty).with_columns(restored)
-        sources = dict(zip(fault.sensors, faulty))
-        values = [F.col(sources.get(sensor, sensor)).alias(sensor) for sensor in targets]
-        variants.append(F.struct(*values, *fault.label_columns()))
 
+def fan_out(histories: Histories, variants: Sequence[Variant], *carried: str) -> DataFrame:
+    """Each reading once per variant, with the variant's marks and the ``carried`` columns.
+
+    All variants are worked out side by side on one copy of the readings, which is shuffled once, and fan out last.
+    """
+    targets = list(dict.fromkeys(sensor for variant in variants for sensor in variant.sensors))
+    histories = histories.with_columns({f"_original_{sensor}": F.col(sensor) for sensor in targets})
+    copies = []
+    for number, (inject, sensors, marks) in enumerate(variants):
+        # The faulty values are set aside, so that the next variant starts from the original ones again.
+        faulty = {f"_variant_{number}_{sensor}": F.col(sensor) for sensor in sensors}
+        restored = {sensor: F.col(f"_original_{sensor}") for sensor in sensors}
+        histories = inject(histories).with_columns(faulty | restored)
+        sources = dict(zip(sensors, faulty))
+        copies.append(F.struct(*[F.col(sources.get(sensor, sensor)).alias(sensor) for sensor in targets], *marks))
     shared = [name for name in histories.columns if name not in targets]
-    classes = histories.rows.select(*shared, F.inline(F.array(*variants)))
-    return classes.select(*histories.columns, "fault_label", "fault_type", "fault_target")
+    return histories.rows.select(*shared, *carried, F.inline(F.array(*copies)))
 
 
 def model_inputs(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -10,12 +10,19 @@ from faultsmith.functions.values import complete_rows, is_complete
 from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.checks import IntegrityError
 from faultsmith.operators.labelling import make_classes
+from faultsmith.operators.ordering import total_order
 from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_quarantine
 from faultsmith.plans.verify import verify_dataset
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
-from faultsmith.session import checkpointed
-from faultsmith.sources.csv_tables import read_csv_leniently, read_written_csv, well_formed, write_csv
+from faultsmith.sources.csv_tables import (
+    read_csv_by_name,
+    read_written_csv,
+    well_formed,
+    with_further_columns,
+    write_csv,
+)
+from faultsmith.sources.staging import Stage, scratch_tables
 from faultsmith.sources.storage import exists
 
 log = logging.getLogger(__name__)
@@ -29,17 +36,26 @@ def fit_model(readings: DataFrame, recipe: Recipe) -> AnomalyModel:
 
 def inject_faults(readings: DataFrame, recipe: Recipe) -> DataFrame:
     """Each complete reading once per class, with that class's fault injected."""
-    return make_classes(readings, recipe.catalog, recipe.seed, recipe.faults)
+    return make_classes(readings, recipe.catalog, recipe.seed, recipe.faults, recipe.custom_faults)
 
 
-def score_and_check(classes: DataFrame, readings: DataFrame, model: AnomalyModel, work_path: str) -> DataFrame:
-    """Score the classes made from ``readings``, once, and return them only if they pass the fatal checks."""
-    labelled = checkpointed(classes.withColumn("anomaly_score", model.score()).select(*LABELLED_SCHEMA.names))
-    accepted = complete_rows(readings)
+def score_and_check(
+    classes: DataFrame, readings: DataFrame, model: AnomalyModel, recipe: Recipe, work_path: str, stage: Stage
+) -> DataFrame:
+    """Score the classes made from ``readings``, once, and return them only if they pass the fatal checks.
+
+    They are staged by class, so that each check reads only the classes and columns that it needs.
+    """
+    scored = stage(classes.withColumn("anomaly_score", model.score()), partition_by="fault_label")
+    labelled, accepted = scored.select(*total_order(scored, LABELLED_SCHEMA.names)), complete_rows(readings)
     if accepted.isEmpty():
         log.warning("There is no complete reading to label")
-    else:
-        verify_dataset(labelled, accepted, strict=True, work_path=work_path)
+        return labelled
+    verify_dataset(labelled, accepted, strict=True, work_path=work_path)
+    # The balance check sees only the classes that have rows.
+    for fault in recipe.custom_faults:
+        if labelled.where(F.col("fault_label") == fault.label).isEmpty():
+            raise IntegrityError(f"failed checks: class_balance (the rule of {fault.fault_type} returned no rows)")
     return labelled
 
 
@@ -50,24 +66,27 @@ def _holds_rows(spark: SparkSession, labelled_path: str) -> bool:
 def build_fault_dataset(
     spark: SparkSession, readings_path: str, labelled_path: str, work_path: str, recipe: Recipe = STANDARD_RECIPE
 ) -> DataFrame:
-    """Build the labelled CSV table from the CSV table of readings, and return it as written.
+    """Build the labelled CSV table from the CSV table of readings, and return its 30 standard columns.
 
-    ``recipe`` holds the seed, the forest's size and the faults. If a fatal check fails, ``IntegrityError``
-    is raised and earlier output stays as it was. ``work_path`` receives the incomplete and malformed records
-    in ``quarantine``, the check results with both median scores in ``checks``, and the fitted ``model``.
+    Columns are matched by name, and further ones are carried into every class of the written table. ``recipe``
+    holds the seed, the forest's size and the faults, the caller's own included. If a fatal check fails,
+    ``IntegrityError`` is raised and earlier output stays as it was. ``work_path`` receives the incomplete and
+    malformed records in ``quarantine``, the check results with both median scores in ``checks``, and the ``model``.
     """
-    records = checkpointed(read_csv_leniently(spark, readings_path, READING_SCHEMA))
-    readings = well_formed(records)
-    unusable = records.where(F.isnotnull("malformed_line") | ~is_complete(readings))
-    model, classes, _ = side_by_side(
-        spark,
-        lambda: fit_model(readings, recipe),
-        lambda: inject_faults(readings, recipe),
-        lambda: write_quarantine(unusable, work_path),
-    )
-    labelled = score_and_check(classes, readings, model, work_path)
-    if labelled.isEmpty() and _holds_rows(spark, labelled_path):
-        raise IntegrityError(f"{readings_path} has no complete reading, so the earlier labelled table is kept")
-    write_csv(labelled, labelled_path)
+    with scratch_tables(spark) as stage:
+        parsed, further = read_csv_by_name(spark, readings_path, READING_SCHEMA)
+        records = stage(parsed)
+        readings = well_formed(records)
+        unusable = records.where(F.isnotnull("malformed_line") | ~is_complete(readings))
+        model, classes, _ = side_by_side(
+            spark,
+            lambda: fit_model(readings, recipe),
+            lambda: inject_faults(readings, recipe),
+            lambda: write_quarantine(with_further_columns(unusable, further), work_path),
+        )
+        labelled = score_and_check(classes, readings, model, recipe, work_path, stage)
+        if not model.scaler.row_count and _holds_rows(spark, labelled_path):
+            raise IntegrityError(f"{readings_path} has no complete reading, so the earlier labelled table is kept")
+        write_csv(with_further_columns(labelled, further), labelled_path)
     model.save(spark, f"{work_path}/model")
     return read_written_csv(spark, labelled_path, LABELLED_SCHEMA)

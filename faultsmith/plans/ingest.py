@@ -8,10 +8,11 @@ from faultsmith.operators.profile import profile_columns
 from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_quarantine, write_reports
 from faultsmith.schema import LABELLED_SCHEMA, READING_SCHEMA
-from faultsmith.session import checkpointed
+from faultsmith.session import checkpointed, small_table
 from faultsmith.sources.csv_exports import parse_by_header
 from faultsmith.sources.csv_tables import read_written_csv, write_csv
 from faultsmith.sources.raw_logs import LOG_LINE_END, accepted_readings, rejected_lines
+from faultsmith.sources.storage import warn_of_skipped_files
 from faultsmith.sources.text_files import read_first_lines, read_lines
 
 
@@ -19,8 +20,9 @@ def convert_raw_text(spark: SparkSession, logs_path: str, readings_path: str, wo
     """Turn a folder of raw logs into the CSV table of readings, and return that table as written.
 
     Rejected lines go to ``work_path/quarantine`` with their file name and the reason. The type and fill of
-    every column is reported in ``work_path/columns``.
+    every column is reported in ``work_path/columns``, and any file that Spark skips in ``work_path/skipped_files``.
     """
+    skipped = small_table(spark, zip(warn_of_skipped_files(spark, logs_path)), "file_name string")
     lines = read_lines(spark, logs_path, LOG_LINE_END)
     side_by_side(
         spark,
@@ -28,7 +30,7 @@ def convert_raw_text(spark: SparkSession, logs_path: str, readings_path: str, wo
         lambda: write_quarantine(rejected_lines(lines), work_path),
     )
     readings = read_written_csv(spark, readings_path, READING_SCHEMA)
-    write_reports(work_path, columns=profile_columns(readings))
+    write_reports(work_path, columns=profile_columns(readings), skipped_files=skipped.coalesce(1))
     return readings
 
 
@@ -43,7 +45,8 @@ def load_csv_exports(
 
     Damaged lines go to ``work_path/quarantine`` with their file name.
     """
+    warn_of_skipped_files(spark, exports_path)
     lines, headers = read_lines(spark, exports_path, line_end), read_first_lines(spark, exports_path, line_end)
     records = checkpointed(parse_by_header(lines, headers, schema))
-    write_quarantine(records.select("file_name", F.col("rejected_line").alias("line_text")).dropna(), work_path)
-    return records.where(F.isnull("rejected_line")).select(*schema.names)
+    write_quarantine(records.select("file_name", F.col("malformed_line").alias("line_text")).dropna(), work_path)
+    return records.where(F.isnull("malformed_line")).select(*schema.names)

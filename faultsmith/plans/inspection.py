@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsmith.operators.ordering import ascending, first_rows, total_order
-from faultsmith.operators.profile import count_classes, profile_columns, table_shape
+from faultsmith.operators.profile import count_classes, profile_columns
 from faultsmith.operators.scores import box_statistics
 from faultsmith.operators.splits import compare_shapes
+from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_reports
 from faultsmith.schema import KEYS, LABELLED_ORDER
 from faultsmith.session import checkpointed
@@ -24,14 +25,21 @@ def inspect_dataset(labelled: DataFrame, work_path: str, preview_rows: int = 200
 
     Returns the box statistics of the anomaly score per fault type.
     """
-    write_reports(
-        work_path,
-        shape=table_shape(labelled),
-        classes=count_classes(labelled).orderBy("frequency_rank"),
-        columns=profile_columns(labelled),
-        preview=_preview(labelled, ["fault_label", *KEYS], preview_rows),
+
+    def describe_columns() -> None:
+        columns = checkpointed(profile_columns(labelled))
+        shape = columns.agg(F.max("row_count").alias("row_count"), F.count("*").alias("column_count"))
+        write_reports(work_path, columns=columns, shape=shape)
+
+    classes = count_classes(labelled).orderBy("frequency_rank")
+    preview = _preview(labelled, ["fault_label", *KEYS], preview_rows)
+    boxes, *_ = side_by_side(
+        labelled.sparkSession,
+        lambda: box_statistics(labelled),
+        lambda: write_reports(work_path, classes=classes, preview=preview),
+        describe_columns,
     )
-    return box_statistics(labelled)
+    return boxes
 
 
 def inspect_split(

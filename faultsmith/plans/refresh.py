@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from faultsmith.config import STANDARD_RECIPE, Recipe
 from faultsmith.models.anomaly import AnomalyModel
-from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.messages import has_key
 from faultsmith.operators.quantiles import exact_quantiles
 from faultsmith.parallelism import side_by_side
 from faultsmith.plans.build import fit_model, inject_faults, score_and_check
 from faultsmith.plans.upsert import ReadingStore
-from faultsmith.schema import LABELLED_SCHEMA, READING_COLUMNS
-from faultsmith.session import checkpointed
+from faultsmith.schema import LABELLED_SCHEMA
+from faultsmith.sources.staging import scratch_tables
 from faultsmith.sources.storage import Journal
 from faultsmith.sources.versioned import VersionedTable
 
@@ -28,6 +27,7 @@ class DatasetStore:
         self.spark, self.path, self.recipe = spark, path, recipe
         self.readings = ReadingStore(spark, path)
         self.labelled = VersionedTable(spark, f"{path}/labelled", LABELLED_SCHEMA, ["engine_id"])
+        self.pending = VersionedTable(spark, f"{path}/pending", LABELLED_SCHEMA[:1], ["engine_id"])
         self._recipes = Journal(spark, f"{path}/recipe")
 
     def create(self, readings: DataFrame) -> None:
@@ -42,23 +42,27 @@ class DatasetStore:
         )
         model.save(self.spark, f"{self.path}/model")
         self._recipes.append({"recipe": repr(self.recipe)})
-        self.labelled.overwrite(score_and_check(classes, readings, model, self.path))
+        with scratch_tables(self.spark) as stage:
+            self.labelled.overwrite(score_and_check(classes, readings, model, self.recipe, self.path, stage))
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Merge the feed, then rebuild, check and publish all classes of its engines. Returns those engines.
 
-        The engines follow from the feed itself, not from what the merge changed, so running a stopped
-        refresh again completes it.
+        The feed's engines are recorded as pending before their readings change, and stay so until they are
+        published. The next refresh thus also completes a stopped one, whatever feed it is given.
         """
         if self._recipes.latest() != {"recipe": repr(self.recipe)}:
             raise ValueError(f"{self.path} holds no data set that was made with this recipe")
         model = AnomalyModel.load(self.spark, f"{self.path}/model")
+        self.pending.replace(feed.where(has_key()).select("engine_id").distinct())
         self.readings.merge(feed)
-        engines = checkpointed(feed.where(has_key()).select("engine_id").distinct())
-        histories = lookup_join(self.readings.read(), engines, ["engine_id"], "left_semi")
-        histories = checkpointed(histories.select(*READING_COLUMNS))
-        rebuilt = score_and_check(inject_faults(histories, self.recipe), histories, model, self.path)
-        self.labelled.replace(rebuilt, keys=engines)
+        engines = self.pending.read()
+        with scratch_tables(self.spark) as stage:
+            histories = stage(self.readings.histories(engines))
+            classes = inject_faults(histories, self.recipe)
+            rebuilt = score_and_check(classes, histories, model, self.recipe, self.path, stage)
+            self.labelled.replace(rebuilt, keys=engines)
+        self.pending.overwrite(engines.limit(0))
         return engines
 
     def summary(self, rebuilt_engines: DataFrame) -> DataFrame:

@@ -4,15 +4,23 @@ A table is a folder of part files, each with its own header. Values survive a ro
 that NaN and empty text come back as null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from faultsmith.functions.values import nan_as_null
-from faultsmith.sources.storage import require_replaceable
+from faultsmith.functions.tokens import csv_fields
+from faultsmith.functions.values import nan_as_null, quoted
+from faultsmith.session import checkpointed
+from faultsmith.sources.csv_exports import FURTHER, TABLES, Dialect, further_names, parse_by_header, parse_fields
+from faultsmith.sources.storage import require_replaceable, warn_of_skipped_files
+from faultsmith.sources.text_files import read_first_lines, read_lines, relative_file_name
 
 MAX_ROWS_PER_FILE = 500_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RAW_RECORD = "_record_with_wrong_field_count"
 
 
 def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
@@ -35,17 +43,67 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     return _reader(spark).csv(path, schema, inferSchema=schema is None, multiLine=multiline, mode="FAILFAST")
 
 
-def read_csv_leniently(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """As ``read_csv``, but a malformed record becomes a row with its text in the column ``malformed_line``."""
-    with_text = StructType([*schema, StructField("malformed_line", StringType())])
-    return _reader(spark).csv(path, with_text, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed_line")
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = TABLES, multiline: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Read a CSV file or folder whose columns stand in any order, and may be more than those of ``schema``.
+
+    Returns the records, as ``parse_by_header`` does, and the names of their further columns. Every file may have
+    its own header, unless ``multiline`` allows line breaks inside quoted text; then a file is also read by one task.
+    """
+    warn_of_skipped_files(spark, path)
+    if multiline:
+        return _read_multiline(spark, path, schema, dialect)
+    headers = checkpointed(read_first_lines(spark, path))
+    further = further_names(headers, schema)
+    return parse_by_header(read_lines(spark, path), headers, schema, dialect, further), further
+
+
+def _read_multiline(spark: SparkSession, path: str, schema: StructType, dialect: Dialect) -> tuple[DataFrame, list]:
+    names = _header(spark, path) or schema.names
+    as_text = StructType([StructField(name, StringType()) for name in (*names, _RAW_RECORD)])
+    scan = _reader(spark).csv(path, as_text, multiLine=True, columnNameOfCorruptRecord=_RAW_RECORD)
+    fields, raw = F.array(*map(quoted, names)), F.col(_RAW_RECORD)
+    records = scan.select(
+        relative_file_name(spark, path).alias("file_name"),
+        F.coalesce(raw, F.array_join(fields, ",", "")).alias("line_text"),
+        F.when(raw.isNull(), fields).otherwise(csv_fields(F.rtrim(raw, F.lit("\r\n")))).alias("fields"),
+    )
+    further = sorted(set(names) - set(schema.names))
+    return parse_fields(records, names, schema, dialect, further), further
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The names on the first line of a table; none if it has no line."""
+    first = spark.read.text(path).select(csv_fields(F.col("value"))).first()
+    return first[0] if first else []
 
 
 def well_formed(records: DataFrame) -> DataFrame:
-    """The sound ones among the records of ``read_csv_leniently``."""
-    return records.where("malformed_line IS NULL").drop("malformed_line")
+    """The sound ones among the records of ``read_csv_by_name``."""
+    return records.where("malformed_line IS NULL").drop("file_name", "malformed_line")
+
+
+def with_further_columns(rows: DataFrame, further: Sequence[str]) -> DataFrame:
+    """Spread the array ``FURTHER`` into the last columns.
+
+    Spark needs names that differ in more than case, so one that is empty or taken gets underscores appended.
+    """
+    own = rows.drop(FURTHER).columns
+    taken, spread = {"", *map(str.lower, own)}, []
+    for place, name in enumerate(further):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        spread.append(F.col(FURTHER)[place].alias(name))
+    return rows.select(*own, *spread)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. Its files are of bounded size, so their text may span lines."""
-    return read_csv(spark, path, schema, multiline=any(field.dataType == StringType() for field in schema))
+    """Read, of what ``write_csv`` wrote, the leading columns that ``schema`` lists.
+
+    The files are of bounded size, so their text may span lines.
+    """
+    written = StructType([*schema, *(StructField(name, StringType()) for name in _header(spark, path)[len(schema) :])])
+    has_text = any(field.dataType == StringType() for field in written)
+    return read_csv(spark, path, written, multiline=has_text).select(*map(quoted, schema.names))

@@ -10,11 +10,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from faultsmith import cli
+from faultsmith.catalog import HEALTHY
 from faultsmith.config import STANDARD_RECIPE, JobConfig, Recipe
 from faultsmith.operators.checks import IntegrityError
+from faultsmith.operators.custom_faults import CustomFault, pandas_rule
 from faultsmith.plans import build, class_folders, end_to_end
 from faultsmith.plans.inspection import export_sample, inspect_dataset
-from faultsmith.plans.split import read_split, split_dataset
+from faultsmith.plans.split import read_split, split_csv_exports, split_dataset
 from faultsmith.queries.sql_parts import NAN_AS_NULL
 from faultsmith.schema import KEYS, LABELLED_ORDER, LABELLED_SCHEMA, READING_COLUMNS
 from faultsmith.sources.csv_tables import write_csv
@@ -160,6 +162,57 @@ def test_a_build_from_foreign_csv_sets_damaged_records_aside(spark, tmp_path):
     assert len(read_report(tmp_path / "out")) == 120
 
 
+def test_a_build_from_pandas_csv_carries_further_columns_and_adds_the_callers_classes(spark, finished, tmp_path):
+    table = pd.DataFrame([*READINGS, READINGS[0] | {"engine_id": None}, READINGS[0] | {"sensor_5": "1d"}])
+    table["site.name"] = [f'hall "{cycle % 3}", east' for cycle in table.cycle]
+    table[table.columns[::-1]].to_csv(tmp_path / "in.csv", index=False, na_rep="NA")
+    stuck = {"rule": "faultsmith.operators.custom_faults:stuck_sensor", "arguments": {"sensor": "sensor_14"}}
+    custom_faults = (
+        CustomFault.from_dict({"label": 6, "fault_type": "stuck_sensor", **stuck}),
+        CustomFault(9, "dropout", pandas_rule(lambda history, _: (history.assign(sensor_6=0.0), "sensor_6"))),
+    )
+    recipe = replace(RECIPE, custom_faults=custom_faults)
+    returned = build.build_fault_dataset(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", f"{tmp_path}/work", recipe)
+
+    assert_same_rows(returned.where("fault_label < 6"), read_split(spark, finished).drop("split"))
+    written = read_report(tmp_path / "out").sort_values("cycle")
+    assert written.fault_label.value_counts().to_dict() == dict.fromkeys([*range(7), 9], len(READINGS))
+    assert written["site.name"].tolist() == [f'hall "{cycle % 3}", east' for cycle in written.cycle]
+    frozen = written[(written.fault_type == "stuck_sensor") & (written.cycle > 75)]
+    assert set(frozen.sensor_14) == {row["sensor_14"] for row in READINGS if row["cycle"] == 76}
+    assert set(written[written.fault_label == 9].sensor_6) == {0} and written.anomaly_score.between(-0.5, 0.5).all()
+    assert spark.read.parquet(f"{tmp_path}/work/quarantine").count() == 2
+
+
+@pytest.mark.parametrize("kept", ["row_index > 0", "false"])
+def test_a_rule_that_loses_rows_fails_the_build(spark, finished, tmp_path, kept):
+    lossy = CustomFault(6, "lossy", lambda histories: histories.rows.where(kept).withColumn("fault_target", F.lit("x")))
+    recipe = Recipe(trees=2, catalog=(HEALTHY,), custom_faults=(lossy,))
+    with pytest.raises(IntegrityError, match="class_balance"):
+        build.build_fault_dataset(spark, finished.readings_path, f"{tmp_path}/out", f"{tmp_path}/work", recipe)
+    assert not (tmp_path / "out").exists()
+
+
+def test_exports_are_split_with_further_columns_of_any_name(spark, tmp_path):
+    config = JobConfig.under(str(tmp_path), test_size=0.5)
+    exports = Path(config.labelled_path)
+    exports.mkdir()
+    # Made-up exports, with a junk value and a row without an engine.
+    (exports / "a.csv").write_text(",cycle,engine_id,Cycle,a.`b\n0,2,1.0,x,NA\n1,1,1,y,z\n2,1d,1\n3,1\n")
+    (exports / "b.csv").write_text("engine_id,split,file_name,sensor_1\r\n2,old,f,-inf\r\n")
+    assert split_csv_exports(spark, config).groupBy("engine_id", "split").count().count() == 2
+    written = pd.concat(map(read_report, (config.train_path, config.test_path))).sort_values(["engine_id", "cycle"])
+    assert written.iloc[:, 30:].fillna("").to_dict("list") == {
+        "_": [1, 0, ""],
+        "Cycle_": ["y", "x", ""],
+        "a.`b": ["z", "", ""],
+        "file_name": ["", "", "f"],
+        "split": ["", "", "old"],
+    }
+    assert spark.read.parquet(f"{config.work_path}/split/malformed").collect() == [("a.csv", "2,1d,1")]
+    assert spark.read.parquet(f"{config.work_path}/split/quarantine").select("_").collect() == [("3",)]
+
+
 def test_the_split_keeps_odd_values_and_sets_rows_without_an_engine_aside(spark, awkward_dir, tmp_path):
     config = JobConfig.under(str(tmp_path), multiline_text=True)
     labelled = load_table(spark, awkward_dir, "labelled_readings")

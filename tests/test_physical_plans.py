@@ -7,15 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultsmith import session
+from faultsmith.catalog import STANDARD_CATALOG
+from faultsmith.config import Recipe
 from faultsmith.functions.values import complete_rows
 from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.forest import Forest
 from faultsmith.operators.checks import missing_cells
 from faultsmith.operators.histories import index_histories
-from faultsmith.operators.labelling import make_classes
+from faultsmith.operators.labelling import is_healthy, make_classes
+from faultsmith.plans.build import fit_model, inject_faults, score_and_check
 from faultsmith.queries import all_queries
 from faultsmith.schema import FEATURES, KEYS
 from faultsmith.sources.raw_logs import accepted_readings
+from faultsmith.sources.staging import scratch_tables
 from faultsmith.sources.tables import load_table
 from tests.settings import session_settings
 
@@ -53,6 +57,16 @@ def test_an_injector_shuffles_the_readings_once_by_segment(spark, fleet_dir, pla
     assert_one_shuffle_of_readings(plan_of(all_queries()[name](spark, fleet_dir)))
 
 
+def test_the_checks_of_a_build_read_only_their_columns_and_classes(spark, awkward_dir, plan_of, tmp_path):
+    readings, recipe = load_table(spark, awkward_dir, "telemetry"), Recipe(trees=2, catalog=STANDARD_CATALOG[:2])
+    with scratch_tables(spark) as stage:
+        classes, model = inject_faults(readings, recipe), fit_model(readings, recipe)
+        labelled = score_and_check(classes, readings, model, recipe, str(tmp_path), stage)
+        (scores, *_), (healthy, *_) = plan_of(labelled.select("anomaly_score")), plan_of(labelled.where(is_healthy()))
+    assert "ReadSchema: struct<anomaly_score:double>" in scores
+    assert re.search(r"PartitionFilters: .*fault_label#\w+ = 0", healthy)
+
+
 def test_scoring_and_log_parsing_need_no_shuffle(spark, fleet_dir, plan_of):
     score = Forest.from_table(load_table(spark, fleet_dir, "forest_nodes")).score()
     scoring = plan_of(load_table(spark, fleet_dir, "telemetry").select(score))

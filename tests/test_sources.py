@@ -15,10 +15,11 @@ from faultsmith.plans.ingest import convert_raw_text, load_csv_exports
 from faultsmith.plans.verify import record_manifest
 from faultsmith.schema import READING_COLUMNS
 from faultsmith.session import small_table
-from faultsmith.sources import versioned
-from faultsmith.sources.csv_tables import read_csv, read_written_csv, write_csv
+from faultsmith.sources import file_hashes, versioned
+from faultsmith.sources.csv_tables import read_csv, read_csv_by_name, read_written_csv, well_formed, write_csv
 from faultsmith.sources.file_hashes import hash_line_files, hash_stored_files
-from faultsmith.sources.storage import Journal
+from faultsmith.sources.staging import scratch_tables
+from faultsmith.sources.storage import Journal, exists
 from tests.comparison import assert_same_rows, read_report
 from tests.made_up import ODD_TEXTS, log_line, reading
 from tests.settings import session_settings
@@ -38,6 +39,7 @@ def test_raw_logs_become_readings_rejects_and_a_column_report(spark, tmp_path):
         "day 1/a+b.txt": f"\t{log_line(reading(1, 1))}  \r\n\n1  2\t3.5 NA 1e2\n# note\n",
         "c.txt.gz": gzip.compress(b"2 1 oops\n2 2"),
     }
+    files |= dict.fromkeys(["_b.txt", "day 1/late/.c.txt", "_SUCCESS"], "3 1\n")
     readings = convert_raw_text(spark, write_files(tmp_path / "my logs", files), f"{tmp_path}/out/csv", str(tmp_path))
     assert sorted(map(tuple, readings.collect())) == [
         (1, 1, *[1.0] * 24),
@@ -51,6 +53,7 @@ def test_raw_logs_become_readings_rejects_and_a_column_report(spark, tmp_path):
         ("day 1/a+b.txt", "# note", "bad_key", "#"),
     ]
     assert read_report(tmp_path / "columns").present_count.tolist() == [3, 3, 2, 1, 2, *[1] * 21]
+    assert read_report(tmp_path / "skipped_files").file_name.tolist() == ["_b.txt", "day 1/late/.c.txt"]
 
 
 def test_each_export_is_read_by_its_own_header_also_when_split(spark, tmp_path):
@@ -101,6 +104,35 @@ def test_csv_that_contradicts_its_schema_is_an_error(spark, tmp_path, content):
         read_csv(spark, write_files(tmp_path, {"t.csv": content}), StructType.fromDDL("a long, b long")).collect()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_columns_are_matched_by_name_and_numbers_read_strictly(spark, tmp_path, multiline):
+    junk = [f"x,{token},1,y" for token in ("1d", "7f", "0x1p3", " 1", "1e999")] + ["x,1,1.5,y", "x,1", "x,1,1,y,z"]
+    lines = ["note,value,id,kind", '"a,b",NA,17.0,NA', f",-inf,{2**53 + 1}.00,", *junk]
+    schema = StructType.fromDDL("id long, value double, kind string, absent double")
+    folder = write_files(tmp_path, {"t.csv": "\n".join(lines)})
+    records, further = read_csv_by_name(spark, folder, schema, multiline=multiline)
+    expected = [(17, None, "NA", None, ["a,b"]), (2**53 + 1, -math.inf, None, None, [None])]
+    assert further == ["note"] and well_formed(records).collect() == expected
+    assert [row.malformed_line for row in records.collect()] == [None, None, *junk]
+
+
+def test_large_files_are_streamed_to_the_same_hash(spark, tmp_path, monkeypatch):
+    files = {"small": b"a", "a b+%/large.gz": gzip.compress(bytes(range(256)) * 9)}
+    monkeypatch.setattr(file_hashes, "MAX_BYTES_IN_MEMORY", 100)
+    monkeypatch.setattr(file_hashes, "_BYTES_PER_READ", 64)
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        hashed = hash_stored_files(spark, write_files(tmp_path, files)).collect()
+    assert set(hashed) == {(name, hashlib.md5(content).hexdigest(), len(content)) for name, content in files.items()}
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with pytest.raises(InterruptedError), scratch_tables(spark) as stage:
+        files = stage(spark.range(5)).inputFiles()
+        assert all(exists(spark, path) for path in files)
+        raise InterruptedError
+    assert files and not any(exists(spark, path) for path in files)
+
+
 def test_line_hashes_continue_across_batches(spark):
     lines = spark.range(500).selectExpr("string(id % 3) AS file_name", "-id AS line_no", "'ü' || id AS line_text")
     contents = {str(last % 3): "".join(f"ü{n}\n" for n in range(last, -1, -3)).encode() for last in (498, 499, 497)}
@@ -130,8 +162,10 @@ def test_the_journal_finds_its_latest_record(spark, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    table = versioned.VersionedTable(spark, str(tmp_path), StructType.fromDDL("key long, value long"), ["key"])
-    table.overwrite(small_table(spark, [(1, 1), (1, 2), (2, 1), (3, 1)], "key long, value long"))
+    schema = StructType.fromDDL("key long, value long NOT NULL")
+    table = versioned.VersionedTable(spark, str(tmp_path), schema, ["key"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        table.overwrite(small_table(spark, [(1, 1), (1, 2), (2, 1), (3, 1)], "key long, value long"))
     return table
 
 
@@ -148,6 +182,34 @@ def test_keys_are_replaced_withdrawn_and_compacted(spark, stored, monkeypatch):
     assert sorted(at_first.collect()) == [(1, 1), (1, 2), (2, 1), (3, 1)]
 
 
+def test_an_empty_change_adds_nothing(stored):
+    before = stored.live_folders()
+    stored.replace(stored.read().limit(0))
+    assert stored.live_folders() == before
+
+
+def test_compaction_leaves_large_parts_and_other_partitions_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
+    rows = spark.range(400).selectExpr("id % 40 AS engine", "id AS cycle", "0L AS value")
+    table = versioned.VersionedTable(spark, str(tmp_path), rows.schema, ["engine", "cycle"])
+    table.overwrite(rows)
+    base = set(table.live_folders())
+    table.replace(rows.limit(0), keys=rows.where("cycle = 47"))
+    table.replace(rows.where("cycle = 7").withColumn("value", F.lit(9)))
+    assert len(base) == 8 and base < set(table.live_folders()) and len(table.live_folders()) == 9
+    assert_same_rows(table.read(), rows.where("cycle != 47").withColumn("value", F.expr("if(cycle = 7, 9L, 0L)")))
+    near = table.read(near=rows.where("cycle = 7"))
+    assert near.collect() == [(7, 7, 9)] and len(near.inputFiles()) == 2
+
+
+def test_a_partition_that_a_hot_key_fills_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(80_000, numPartitions=8).selectExpr("1L AS engine", "xxhash64(id) AS cycle")
+    table = versioned.VersionedTable(spark, str(tmp_path), rows.schema, ["engine", "cycle"])
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        table.overwrite(rows)
+    assert len(table.live_folders()) == 1 and len(table.read().inputFiles()) >= 4
+
+
 def test_a_change_that_fails_midway_leaves_the_old_table(spark, stored):
     failing = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("executor lost"))
     with pytest.raises(SPARK_ERRORS):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from faultsmith.catalog import STANDARD_CATALOG
 from faultsmith.config import Recipe
 from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.plans.build import inject_faults
@@ -9,10 +10,11 @@ from faultsmith.plans.refresh import DatasetStore
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.queries.datasets import UPSERT_TELEMETRY_SQL, refresh_fault_dataset_job
 from faultsmith.queries.sql_parts import COMPLETE, HAS_KEY, MESSAGES
-from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA
+from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA, READING_COLUMNS
 from faultsmith.sources.tables import load_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import awkward_tables, fleet, frame, message, reading, shuffled_parts
+from tests.settings import partitions_read
 
 
 def test_batches_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
@@ -29,6 +31,31 @@ def test_batches_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_pa
     assert_same_rows(store.keyless_messages.read(), run_sql(f"FROM {MESSAGES} {keyless}", awkward_dir))
 
 
+def test_a_one_key_merge_reads_and_writes_one_partition(spark, tmp_path, monkeypatch):
+    store = ReadingStore(spark, str(tmp_path))
+    store.create(frame(spark, fleet(engines=30, cycles=2)))
+    before, read = set(store.table.live_folders()), partitions_read(monkeypatch)
+    store.merge(frame(spark, [message(1, 7, 2)], FEED_SCHEMA))
+    assert len(read) == 1 and len(before) > 4 and len(set(store.table.live_folders()) ^ before) == 1
+
+
+def test_a_refresh_with_another_feed_completes_a_stopped_one(spark, tmp_path, monkeypatch):
+    store = DatasetStore(spark, str(tmp_path), Recipe(trees=2, catalog=STANDARD_CATALOG[:2]))
+    store.create(frame(spark, fleet(engines=3, cycles=20)))
+
+    def merge_then_stop(feed, merge=store.readings.merge):
+        merge(feed)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.readings, "merge", merge_then_stop)
+        store.refresh(frame(spark, [message(1, 1, 21)], FEED_SCHEMA))
+    assert sorted(store.refresh(frame(spark, [message(2, 2, 21)], FEED_SCHEMA)).collect()) == [(1,), (2,)]
+    healthy = store.labelled.read().where("fault_label = 0").select(*READING_COLUMNS)
+    assert_same_rows(healthy, store.readings.read().select(*READING_COLUMNS))
+    assert healthy.count() == 62 and store.pending.read().isEmpty()
+
+
 def test_a_stopped_refresh_ends_like_a_full_build_with_the_first_model(spark, tmp_path, monkeypatch):
     readings, recipe = [*fleet(engines=3, cycles=30), reading(4, 1)], Recipe(trees=10)
     corrected, added = message(1, 1, 1), message(2, 2, 31)
