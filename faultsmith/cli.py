@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultsmith.config import JobConfig
 from faultsmith.functions.values import complete_rows
@@ -13,12 +14,14 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.plans.end_to_end import build_stage, convert_stage, run_all_stages
 from faultsmith.plans.inspection import export_sample, inspect_dataset, inspect_split
 from faultsmith.plans.refresh import DatasetStore
-from faultsmith.plans.split import read_sides, split_dataset
+from faultsmith.plans.repair import repair_fault_dataset
+from faultsmith.plans.split import read_sides, split_csv_exports, split_dataset
+from faultsmith.plans.sweep import STRENGTHS, sweep_fault_strengths
 from faultsmith.plans.verify import record_manifest, verify_dataset
 from faultsmith.queries import TOPICS, all_queries, queries_of
-from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA, READING_SCHEMA
+from faultsmith.schema import FEED_SCHEMA, LABELLED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from faultsmith.session import checkpointed, get_session
-from faultsmith.sources.csv_tables import read_csv, read_csv_leniently, well_formed
+from faultsmith.sources.csv_tables import read_csv_by_name, well_formed
 from faultsmith.sources.file_hashes import hash_stored_files
 from faultsmith.streaming import feed as feed_jobs
 from faultsmith.streaming.alerts import raise_alerts
@@ -29,11 +32,15 @@ _FEED_JOBS = ("readings", "statistics", "quality", "scores", "alerts", "drift")
 
 
 def _readings(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return well_formed(read_csv_leniently(spark, config.readings_path, READING_SCHEMA))
+    records, _ = read_csv_by_name(spark, config.readings_path, READING_SCHEMA)
+    return well_formed(records).select(*READING_COLUMNS)
 
 
 def _labelled(spark: SparkSession, config: JobConfig) -> DataFrame:
-    return read_csv(spark, config.labelled_path, LABELLED_SCHEMA, config.multiline_text)
+    records, _ = read_csv_by_name(spark, config.labelled_path, LABELLED_SCHEMA, multiline=config.multiline_text)
+    line = F.col("malformed_line")
+    sound = F.assert_true(line.isNull(), F.concat(F.lit("malformed record: "), line))
+    return records.where(sound.isNull()).select(*LABELLED_SCHEMA.names)
 
 
 def _verify(spark: SparkSession, config: JobConfig) -> None:
@@ -70,6 +77,17 @@ def _refresh(spark: SparkSession, config: JobConfig, source: str, target: str) -
     store.refresh(spark.read.schema(FEED_SCHEMA).parquet(source))
 
 
+def _repair(spark: SparkSession, source: str, readings: str, target: str) -> None:
+    """Keep what is sound in all classes of a labelled Parquet table, and quarantine the rest."""
+    repair_fault_dataset(spark, source, readings, f"{target}/repaired", target)
+
+
+def _sweep(spark: SparkSession, readings: str, plans: str, spikes: str, forest: str, strengths: list[float]) -> None:
+    """Show how often each planned fault alarms at each of several strengths."""
+    report = sweep_fault_strengths(spark, readings, plans, spikes, forest, strengths)
+    report.show(report.count())
+
+
 def _follow_logs(spark: SparkSession, source: str, target: str, interval: str | None) -> None:
     """Convert raw log files as they arrive."""
     convert_logs(stream_lines(spark, source), target, interval).finish().show(truncate=False)
@@ -121,6 +139,7 @@ _COMMANDS = {
     "convert": convert_stage,
     "build": build_stage,
     "split": split_dataset,
+    "split-exports": split_csv_exports,
     "run": run_all_stages,
     "verify": _verify,
     "inspect": _inspect,
@@ -128,6 +147,8 @@ _COMMANDS = {
     "sample": _sample,
     "manifest": _manifest,
     "refresh": _refresh,
+    "repair": _repair,
+    "sweep": _sweep,
     "follow-logs": _follow_logs,
     "follow-feed": _follow_feed,
     "query": _query,
@@ -139,6 +160,11 @@ _ARGUMENTS = {
     "config": ("config", {"type": JobConfig.from_file, "help": "YAML file with paths and settings"}),
     "source": ("source", {"help": "folder to read"}),
     "target": ("target", {"help": "folder to write"}),
+    "readings": ("readings", {"help": "Parquet table of healthy readings"}),
+    "plans": ("plans", {"help": "Parquet table of planned drifts and biases"}),
+    "spikes": ("spikes", {"help": "Parquet table of proposed spikes"}),
+    "forest": ("forest", {"help": "Parquet table of the nodes of a forest with unscaled thresholds"}),
+    "strengths": ("--strengths", {"type": float, "nargs": "+", "default": STRENGTHS}),
     "job": ("job", {"choices": _FEED_JOBS}),
     "name": ("name", {"choices": list(all_queries()), "metavar": "name", "help": "see the command 'queries'"}),
     "data_dir": ("data_dir", {"help": "folder with one Parquet table per name"}),

@@ -1,6 +1,8 @@
 """Scoring rows with an isolation forest, as a column expression that needs no shuffle."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,19 @@ class Forest:
         """The anomaly score that follows from ``mean_path``."""
         return score_from_path(self.mean_path(points), self.sample_size)
 
+    def contributions(self, points: Column | None = None) -> Column:
+        """For finite points, per feature, the expected path length that its splits save, as a mean over the trees."""
+        arrays = self._arrays
+        if arrays is None:
+            return F.lit(None).cast("array<double>")
+
+        @F.arrow_udf("array<double>")
+        def credit_features(batch: pa.Array) -> pa.Array:
+            credits = _mean_credits(batch.flatten().to_numpy().reshape(len(batch), -1), **arrays.value)
+            return pa.FixedSizeListArray.from_arrays(credits.ravel(), credits.shape[1]).cast(pa.list_(pa.float64()))
+
+        return credit_features(F.array(*self.features) if points is None else points)
+
 
 def collect_nodes(nodes: DataFrame) -> pa.Table:
     """Fetch a node table, refusing one that is too large to broadcast."""
@@ -102,25 +117,46 @@ def _flatten(nodes: pa.Table, features: tuple[str, ...]) -> dict:
     }
 
 
-def _mean_paths(
-    matrix: np.ndarray,
+def _descend(
+    rows: np.ndarray,
     roots: np.ndarray,
     columns: np.ndarray,
     thresholds: np.ndarray,
     successors: np.ndarray,
-    lengths: np.ndarray,
     height: int,
-) -> np.ndarray:
-    """Walk a few rows at a time down all trees at once, one level per step."""
-    means, stride = np.empty(len(matrix)), max(1, _WALKS_PER_STEP // len(roots))
-    for first in range(0, len(matrix), stride):
-        rows = matrix[first : first + stride]
-        row_starts = np.arange(0, rows.size, rows.shape[1])[:, None]
-        slots = np.tile(roots, (len(rows), 1))
-        for _ in range(height):
-            cells = columns.take(slots, mode="clip")
-            cells += row_starts
-            slots += rows.take(cells, mode="clip") > thresholds.take(slots, mode="clip")
-            slots = successors.take(slots, mode="clip")
-        means[first : first + stride] = lengths.take(slots).mean(axis=1)
-    return means
+) -> Iterator[np.ndarray]:
+    """Walk rows down all trees at once. Yields the slot of each row in each tree, at the roots and after each step."""
+    row_starts = np.arange(0, rows.size, rows.shape[1])[:, None]
+    slots = np.tile(roots, (len(rows), 1))
+    yield slots
+    for _ in range(height):
+        cells = columns.take(slots, mode="clip")
+        cells += row_starts
+        goes_right = rows.take(cells, mode="clip") > thresholds.take(slots, mode="clip")
+        slots = successors.take(np.add(slots, goes_right, out=cells), mode="clip")
+        yield slots
+
+
+def _few_at_a_time(matrix: np.ndarray, trees: int) -> list[np.ndarray]:
+    stride = max(1, _WALKS_PER_STEP // trees)
+    return np.split(matrix, range(stride, len(matrix), stride))
+
+
+def _mean_paths(matrix: np.ndarray, lengths: np.ndarray, **trees) -> np.ndarray:
+    means = []
+    for rows in _few_at_a_time(matrix, len(trees["roots"])):
+        (leaves,) = deque(_descend(rows, **trees), maxlen=1)
+        means.append(lengths.take(leaves).mean(axis=1))
+    return np.concatenate(means)
+
+
+def _mean_credits(matrix: np.ndarray, lengths: np.ndarray, **trees) -> np.ndarray:
+    """A node's length is its depth plus the path still expected, so a step saves the difference of two lengths."""
+    means = []
+    for rows in _few_at_a_time(matrix, len(trees["roots"])):
+        credits, row_starts = np.zeros(rows.size), np.arange(0, rows.size, rows.shape[1])[:, None]
+        for nodes, children in pairwise(_descend(rows, **trees)):
+            cells, saved = trees["columns"].take(nodes) + row_starts, lengths.take(nodes) - lengths.take(children)
+            credits += np.bincount(cells.ravel(), saved.ravel(), rows.size)
+        means.append(credits.reshape(rows.shape) / len(trees["roots"]))
+    return np.concatenate(means)

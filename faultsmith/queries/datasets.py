@@ -10,11 +10,12 @@ from faultsmith.operators.splits import keep_listed
 from faultsmith.plans.class_folders import read_classes, restore_healthy, write_classes
 from faultsmith.plans.inspection import export_sample
 from faultsmith.plans.refresh import DatasetStore
+from faultsmith.plans.repair import repair_fault_dataset
 from faultsmith.plans.upsert import ReadingStore
-from faultsmith.queries.sql_parts import COMPLETE, FEATURE_LIST, HAS_KEY, LATEST_MESSAGES, READING_LIST
-from faultsmith.schema import LABELLED_ORDER
+from faultsmith.queries.sql_parts import COMPLETE, FEATURE_LIST, HAS_KEY, LATEST_MESSAGES, READING_LIST, each
+from faultsmith.schema import FEATURES, LABELLED_ORDER
 from faultsmith.session import new_work_folder
-from faultsmith.sources.tables import load_table
+from faultsmith.sources.tables import load_table, table_path
 
 
 def upsert_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,29 @@ def refresh_fault_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.summary(store.refresh(load_table(spark, data_dir, "telemetry_feed")))
 
 
+def repair_fault_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the readings of a delivered data set that are sound in all classes, and quarantine the rest."""
+    folder = new_work_folder(spark, "repair")
+    catalog = catalog_from_table(load_table(spark, data_dir, "fault_catalog"))
+    inputs = (table_path(data_dir, name) for name in ("labelled_readings", "baseline_readings"))
+    return repair_fault_dataset(spark, *inputs, f"{folder}/repaired", f"{folder}/work", catalog)
+
+
+REPAIR_FAULT_DATASET_JOB_SQL = f"""
+    WITH candidates AS (
+        SELECT {READING_LIST}, anomaly_score, fault_label, c.fault_type, c.fault_target
+        FROM labelled_readings JOIN fault_catalog c USING (fault_label) WHERE {COMPLETE} AND isfinite(anomaly_score)),
+    healthy AS (
+        SELECT DISTINCT ON (engine_id, cycle) * FROM candidates SEMI JOIN baseline_readings USING ({READING_LIST})
+        WHERE fault_label = 0 ORDER BY {FEATURE_LIST}, anomaly_score),
+    sound AS (
+        SELECT c.* FROM candidates c JOIN healthy h USING (engine_id, cycle)
+        WHERE c.fault_label <> 0
+          AND {each("(c.{0} = h.{0} OR list_contains(split(c.fault_target, '|'), '{0}'))", FEATURES, " AND ")}),
+    faulty AS (SELECT DISTINCT ON (engine_id, cycle, fault_label) * FROM sound ORDER BY {FEATURE_LIST}, anomaly_score)
+    SELECT * FROM (FROM healthy UNION ALL FROM faulty) QUALIFY count(*) OVER (PARTITION BY engine_id, cycle) = 6"""
+
+
 def restore_healthy_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled table by class and rebuild its healthy class from the source readings."""
     path = new_work_folder(spark, "classes")

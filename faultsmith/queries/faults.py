@@ -11,10 +11,11 @@ from faultsmith.operators.fault_plans import STANDARD_SETTINGS, draw_plans, draw
 from faultsmith.operators.histories import Histories, index_histories
 from faultsmith.operators.ordering import number_rows, segment_by_counter
 from faultsmith.operators.splits import count_engine_rows
+from faultsmith.plans.sweep import sweep_fault_strengths
 from faultsmith.queries.sql_parts import HISTORIES, each, kept_events
 from faultsmith.schema import DEFAULT_SEED
 from faultsmith.session import checkpointed
-from faultsmith.sources.tables import load_table
+from faultsmith.sources.tables import load_table, table_path
 
 _RATES_BY_LABEL = {
     GRADUAL_DRIFT.label: STANDARD_SETTINGS.drift_rate,
@@ -111,6 +112,12 @@ APPLY_CUSTOM_FAULT_SQL = f"""
     JOIN histories source ON source.engine_id = h.engine_id AND source.row_index = least(h.row_index, h.n // 2)"""
 
 
+def fault_strength_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each planned fault alarms, and how high it scores, at a quarter to twice its planned strength."""
+    tables = ("telemetry", "fault_plans", "spike_plans", "forest_nodes")
+    return sweep_fault_strengths(spark, *(table_path(data_dir, name) for name in tables))
+
+
 def drift_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each planned drift starts, how many readings it changes, by how much, and how often it is clamped."""
     sensors = GRADUAL_DRIFT.sensors

@@ -8,6 +8,7 @@ from faultsmith.config import Recipe
 from faultsmith.functions.values import complete_rows
 from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.models.calibration import calibrate
+from faultsmith.models.explanation import explain_alarms
 from faultsmith.models.forest import Forest, score_from_path
 from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.regimes import Regimes
@@ -22,6 +23,7 @@ from faultsmith.queries.sql_parts import (
     COMPLETE_TELEMETRY,
     MESSAGES,
     SCALE,
+    average_path,
     each,
     forest_scores,
     long_form,
@@ -97,6 +99,27 @@ SCORE_WITH_STORED_FOREST_SQL = f"""
     SELECT engine_id, cycle, mean_path, anomaly_score FROM scored"""
 
 
+def explain_engine_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each setting and sensor contributes to each engine's alarms under the stored forest."""
+    forest = Forest.from_table(load_table(spark, data_dir, "forest_nodes"))
+    return explain_alarms(use_all_cores(_healthy(spark, data_dir)), forest)
+
+
+EXPLAIN_ENGINE_ALARMS_SQL = f"""
+    WITH RECURSIVE {forest_scores(COMPLETE_TELEMETRY)},
+    alarms AS (SELECT point, engine_id FROM scored WHERE anomaly_score > 0),
+    steps AS (
+        SELECT engine_id, axis, expected - lead(expected) OVER (PARTITION BY point, tree_id ORDER BY steps) - 1 AS saved
+        FROM (SELECT *, {average_path("sample_rows")} AS expected FROM walk) JOIN alarms USING (point)),
+    credits AS (SELECT engine_id, axis, sum(saved) AS saved FROM steps GROUP BY ALL),
+    cases AS (
+        SELECT *, unnest([{each("'{0}'", FEATURES)}]) AS feature, unnest(range(1, 25)) AS axis
+        FROM (SELECT engine_id, count(*) AS alarm_count FROM alarms GROUP BY ALL))
+    SELECT engine_id, feature, alarm_count,
+           coalesce(saved, 0) / alarm_count / (SELECT count(DISTINCT tree_id) FROM nodes) AS mean_contribution
+    FROM cases LEFT JOIN credits USING (engine_id, axis)"""
+
+
 def rescore_from_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all classes with a model of the training engines' healthy rows, so test engines cannot leak in."""
     output_path = new_work_folder(spark, "rescored")

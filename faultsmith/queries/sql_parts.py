@@ -50,7 +50,7 @@ IS_DECIMAL = (
 IS_MISSING = "(coalesce({0}, '') IN ('', 'NaN', 'nan', 'NA', 'null'))"
 
 
-def _average_path(size: str) -> str:
+def average_path(size: str) -> str:
     estimate = f"2 * (ln({size} - 1) + 0.5772156649) - 2 * ({size} - 1) / {size}"
     return f"CASE WHEN {size} <= 1 THEN 0 WHEN {size} = 2 THEN 1 ELSE {estimate} END"
 
@@ -72,11 +72,11 @@ def forest_scores(source: str) -> str:
         JOIN nodes n ON n.tree_id = w.tree_id AND n.node_no = 2 * w.node_no + (c.x > w.threshold)::INT),
     paths AS (
         SELECT point, avg(length) AS mean_path
-        FROM (SELECT point, arg_max(steps + {_average_path("sample_rows")}, steps) AS length
+        FROM (SELECT point, arg_max(steps + {average_path("sample_rows")}, steps) AS length
               FROM walk GROUP BY point, tree_id)
         GROUP BY point),
     scored AS (
-        SELECT *, pow(2, -mean_path / ({_average_path("256")})) - 0.5 AS anomaly_score
+        SELECT *, pow(2, -mean_path / ({average_path("256")})) - 0.5 AS anomaly_score
         FROM points LEFT JOIN paths USING (point))"""
 
 

@@ -30,7 +30,7 @@ CSV_RECORDS = """
     split_lines AS (
         SELECT *, list_transform(regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
                                  lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) AS fields
-        FROM csv_lines),
+        FROM {lines}),
     headers AS (
         SELECT DISTINCT ON (file_name) file_name, line_text AS header, fields AS names
         FROM split_lines ORDER BY line_no),
@@ -58,7 +58,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INFER_CSV_SCHEMA_SQL = f"""
-    WITH {CSV_RECORDS},
+    WITH {CSV_RECORDS.format(lines="csv_lines")},
     declared AS (
         SELECT file_name, generate_subscripts(names, 1) AS column_no, unnest(names) AS column_name FROM headers),
     cells AS (

@@ -33,6 +33,7 @@ SEGMENTED_OR_SALTED = (
     "anomaly_episodes",
     "detection_delay",
     "spike_run_audit",
+    "repair_fault_dataset_job",
 )
 
 # These queries have one row per column, check or data set, even without data.
