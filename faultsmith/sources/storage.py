@@ -27,10 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute, escaped URI, spelled as in the metadata of a file scan."""
     files, location = resolve_path(spark, path)
-    return files.makeQualified(location).toUri().getPath()
+    return files.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
