@@ -19,9 +19,9 @@ SKETCH_SIZE_BITS = 14
 TAILS_AND_MEDIAN = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """One row: ``row_count`` and ``column_count``."""
-    return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).cast("long").alias("column_count"))
+def table_shape(profile: DataFrame) -> DataFrame:
+    """From ``profile_columns``, one row: ``row_count`` and ``column_count``."""
+    return profile.agg(F.max("row_count").alias("row_count"), F.count("*").alias("column_count"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The job that builds the labelled data set from healthy readings."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from faultsmith.sources.csv_tables import (
     with_further_columns,
     write_csv,
 )
-from faultsmith.sources.staging import Stage, scratch_tables
+from faultsmith.sources.staging import scratch_tables
 from faultsmith.sources.storage import exists
 
 log = logging.getLogger(__name__)
@@ -39,24 +40,30 @@ def inject_faults(readings: DataFrame, recipe: Recipe) -> DataFrame:
     return make_classes(readings, recipe.catalog, recipe.seed, recipe.faults, recipe.custom_faults)
 
 
-def score_and_check(
-    classes: DataFrame, readings: DataFrame, model: AnomalyModel, recipe: Recipe, work_path: str, stage: Stage
-) -> DataFrame:
-    """Score the classes made from ``readings``, once, and return them only if they pass the fatal checks.
+def score_and_publish(
+    classes: DataFrame,
+    readings: DataFrame,
+    model: AnomalyModel,
+    recipe: Recipe,
+    work_path: str,
+    publish: Callable[[DataFrame], None],
+) -> None:
+    """Score the classes made from ``readings``, once, and hand them to ``publish`` only if they pass the fatal checks.
 
     They are staged by class, so that each check reads only the classes and columns that it needs.
     """
-    scored = stage(classes.withColumn("anomaly_score", model.score()), partition_by="fault_label")
-    labelled, accepted = scored.select(*total_order(scored, LABELLED_SCHEMA.names)), complete_rows(readings)
-    if accepted.isEmpty():
-        log.warning("There is no complete reading to label")
-        return labelled
-    verify_dataset(labelled, accepted, strict=True, work_path=work_path)
-    # The balance check sees only the classes that have rows.
-    for fault in recipe.custom_faults:
-        if labelled.where(F.col("fault_label") == fault.label).isEmpty():
-            raise IntegrityError(f"failed checks: class_balance (the rule of {fault.fault_type} returned no rows)")
-    return labelled
+    with scratch_tables(classes.sparkSession) as stage:
+        scored = stage(classes.withColumn("anomaly_score", model.score()), partition_by="fault_label")
+        labelled, accepted = scored.select(*total_order(scored, LABELLED_SCHEMA.names)), complete_rows(readings)
+        if accepted.isEmpty():
+            log.warning("There is no complete reading to label")
+            publish(labelled)
+            return
+        # The balance check sees only the classes that have rows.
+        for fault in recipe.custom_faults:
+            if labelled.where(F.col("fault_label") == fault.label).isEmpty():
+                raise IntegrityError(f"failed checks: class_balance (the rule of {fault.fault_type} returned no rows)")
+        verify_dataset(labelled, accepted, strict=True, work_path=work_path, publish=lambda: publish(labelled))
 
 
 def _holds_rows(spark: SparkSession, labelled_path: str) -> bool:
@@ -84,9 +91,12 @@ def build_fault_dataset(
             lambda: inject_faults(readings, recipe),
             lambda: write_quarantine(with_further_columns(unusable, further), work_path),
         )
-        labelled = score_and_check(classes, readings, model, recipe, work_path, stage)
-        if not model.scaler.row_count and _holds_rows(spark, labelled_path):
-            raise IntegrityError(f"{readings_path} has no complete reading, so the earlier labelled table is kept")
-        write_csv(with_further_columns(labelled, further), labelled_path)
+
+        def publish(labelled: DataFrame) -> None:
+            if not model.scaler.row_count and _holds_rows(spark, labelled_path):
+                raise IntegrityError(f"{readings_path} has no complete reading, so the earlier labelled table is kept")
+            write_csv(with_further_columns(labelled, further), labelled_path)
+
+        score_and_publish(classes, readings, model, recipe, work_path, publish)
     model.save(spark, f"{work_path}/model")
     return read_written_csv(spark, labelled_path, LABELLED_SCHEMA)

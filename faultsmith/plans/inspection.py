@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultsmith.operators.ordering import ascending, first_rows, total_order
-from faultsmith.operators.profile import count_classes, profile_columns
+from faultsmith.operators.profile import count_classes, profile_columns, table_shape
 from faultsmith.operators.scores import box_statistics
 from faultsmith.operators.splits import compare_shapes
 from faultsmith.parallelism import side_by_side
@@ -28,8 +28,7 @@ def inspect_dataset(labelled: DataFrame, work_path: str, preview_rows: int = 200
 
     def describe_columns() -> None:
         columns = checkpointed(profile_columns(labelled))
-        shape = columns.agg(F.max("row_count").alias("row_count"), F.count("*").alias("column_count"))
-        write_reports(work_path, columns=columns, shape=shape)
+        write_reports(work_path, columns=columns, shape=table_shape(columns))
 
     classes = count_classes(labelled).orderBy("frequency_rank")
     preview = _preview(labelled, ["fault_label", *KEYS], preview_rows)

@@ -1,5 +1,7 @@
 """A stored labelled data set that follows new and corrected readings without being rebuilt as a whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.messages import has_key
 from faultsmith.operators.quantiles import exact_quantiles
 from faultsmith.parallelism import side_by_side
-from faultsmith.plans.build import fit_model, inject_faults, score_and_check
+from faultsmith.plans.build import fit_model, inject_faults, score_and_publish
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.schema import LABELLED_SCHEMA
 from faultsmith.sources.staging import scratch_tables
@@ -42,8 +44,7 @@ class DatasetStore:
         )
         model.save(self.spark, f"{self.path}/model")
         self._recipes.append({"recipe": repr(self.recipe)})
-        with scratch_tables(self.spark) as stage:
-            self.labelled.overwrite(score_and_check(classes, readings, model, self.recipe, self.path, stage))
+        score_and_publish(classes, readings, model, self.recipe, self.path, self.labelled.overwrite)
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Merge the feed, then rebuild, check and publish all classes of its engines. Returns those engines.
@@ -59,9 +60,8 @@ class DatasetStore:
         engines = self.pending.read()
         with scratch_tables(self.spark) as stage:
             histories = stage(self.readings.histories(engines))
-            classes = inject_faults(histories, self.recipe)
-            rebuilt = score_and_check(classes, histories, model, self.recipe, self.path, stage)
-            self.labelled.replace(rebuilt, keys=engines)
+            classes, publish = inject_faults(histories, self.recipe), partial(self.labelled.replace, keys=engines)
+            score_and_publish(classes, histories, model, self.recipe, self.path, publish)
         self.pending.overwrite(engines.limit(0))
         return engines
 

@@ -1,6 +1,6 @@
 """Jobs that check a data set, or record it so that a later change shows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,18 @@ from faultsmith.sources.versioned import VersionedTable
 
 
 def verify_dataset(
-    labelled: DataFrame, source: DataFrame, strict: bool = False, work_path: str | None = None
+    labelled: DataFrame,
+    source: DataFrame,
+    strict: bool = False,
+    work_path: str | None = None,
+    publish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """Run the four integrity checks and return one row for each; also to ``work_path/checks`` if given.
 
     With ``strict``, a failed fatal check raises ``IntegrityError`` and a poor score separation is logged as
-    a warning.
+    a warning. ``publish`` runs only if all fatal checks pass.
     """
-    results = run_checks(labelled, source)
+    results = run_checks(labelled, source, publish)
     if work_path:
         write_reports(work_path, checks=results.coalesce(1))
     if strict:

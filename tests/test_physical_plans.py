@@ -15,11 +15,10 @@ from faultsmith.models.forest import Forest
 from faultsmith.operators.checks import missing_cells
 from faultsmith.operators.histories import index_histories
 from faultsmith.operators.labelling import is_healthy, make_classes
-from faultsmith.plans.build import fit_model, inject_faults, score_and_check
+from faultsmith.plans.build import fit_model, inject_faults, score_and_publish
 from faultsmith.queries import all_queries
 from faultsmith.schema import FEATURES, KEYS
 from faultsmith.sources.raw_logs import accepted_readings
-from faultsmith.sources.staging import scratch_tables
 from faultsmith.sources.tables import load_table
 from tests.settings import session_settings
 
@@ -59,10 +58,13 @@ def test_an_injector_shuffles_the_readings_once_by_segment(spark, fleet_dir, pla
 
 def test_the_checks_of_a_build_read_only_their_columns_and_classes(spark, awkward_dir, plan_of, tmp_path):
     readings, recipe = load_table(spark, awkward_dir, "telemetry"), Recipe(trees=2, catalog=STANDARD_CATALOG[:2])
-    with scratch_tables(spark) as stage:
-        classes, model = inject_faults(readings, recipe), fit_model(readings, recipe)
-        labelled = score_and_check(classes, readings, model, recipe, str(tmp_path), stage)
-        (scores, *_), (healthy, *_) = plan_of(labelled.select("anomaly_score")), plan_of(labelled.where(is_healthy()))
+    classes, model, plans = inject_faults(readings, recipe), fit_model(readings, recipe), []
+
+    def explain(labelled) -> None:
+        plans.extend(map(plan_of, (labelled.select("anomaly_score"), labelled.where(is_healthy()))))
+
+    score_and_publish(classes, readings, model, recipe, str(tmp_path), explain)
+    (scores, *_), (healthy, *_) = plans
     assert "ReadSchema: struct<anomaly_score:double>" in scores
     assert re.search(r"PartitionFilters: .*fault_label#\w+ = 0", healthy)
 
