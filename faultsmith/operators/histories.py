@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.functions import moments
-from faultsmith.functions.values import complete_rows
+from faultsmith.functions.hashes import row_hash
+from faultsmith.functions.values import complete_rows, float_columns
 from faultsmith.operators.ordering import SEGMENT, all_segments, earlier_segments, segment_by_counter, within_segment
 from faultsmith.parallelism import shuffle_partitions
 from faultsmith.session import checkpointed
@@ -123,7 +124,7 @@ def index_histories(
     segmented = segment_by_counter(readings.dropna(subset=[entity, counter]), [entity], order)
     segmented = complete_rows(segmented, readings.columns)
 
-    segments = checkpointed(_describe_segments(segmented, entity, counter, list(dict.fromkeys(baselines))))
+    segments = checkpointed(_describe_segments(segmented, entity, list(dict.fromkeys(baselines))))
     rows = (
         segmented.select(*columns, SEGMENT, F.row_number().over(within_segment([entity], order)).alias("_place"))
         .join(segments.drop("_segment_rows"), [entity, SEGMENT])
@@ -139,25 +140,26 @@ def _stretches(start: Column, end: Column) -> Column:
     return F.explode(F.sequence(first, last)).alias("_stretch")
 
 
-def _describe_segments(segmented: DataFrame, entity: str, counter: str, sensors: Sequence[str]) -> DataFrame:
+def _describe_segments(segmented: DataFrame, entity: str, sensors: Sequence[str]) -> DataFrame:
     """Per segment: its size and first row index, and the length and baselines of its whole history."""
     size = F.col("_segment_rows")
     if sensors:
-        segments = _with_baselines(segmented, entity, counter, sensors)
+        segments = _with_baselines(segmented, entity, sensors)
     else:
         segments = segmented.groupBy(entity, SEGMENT).agg(F.count("*").alias("_segment_rows"))
     first_index = F.zeroifnull(F.sum(size).over(earlier_segments([entity])))
     return segments.withColumns({"_first_index": first_index, "row_count": F.sum(size).over(all_segments([entity]))})
 
 
-def _with_baselines(segmented: DataFrame, entity: str, counter: str, sensors: Sequence[str]) -> DataFrame:
+def _with_baselines(segmented: DataFrame, entity: str, sensors: Sequence[str]) -> DataFrame:
     """Per segment its size, and the mean and spread of each sensor over the whole history."""
     # Sums of doubles depend on their order. An order that follows from the rows' content alone makes
     # injected values repeat bit for bit, at the price of a narrow shuffle.
+    content = row_hash(segmented, list(dict.fromkeys([*float_columns(segmented), *sensors])))
     parts = (
-        segmented.select(entity, SEGMENT, counter, *sensors)
+        segmented.select(entity, SEGMENT, *sensors, content.alias("_content"))
         .repartition(shuffle_partitions(segmented.sparkSession), entity, SEGMENT)
-        .sortWithinPartitions(entity, SEGMENT, counter, *sensors)
+        .sortWithinPartitions(entity, SEGMENT, "_content")
         .select(entity, SEGMENT, F.posexplode(F.array(*sensors)).alias("_sensor", "_value"))
         .groupBy(entity, SEGMENT, "_sensor")
         .agg(
