@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 from faultsmith.llm.arrays import Ragged, expand_ranges, in_chunks, run_starts
 from faultsmith.llm.chaining import Seeded, shared_passages
 from faultsmith.llm.corpus_totals import Question, consult_corpus
-from faultsmith.llm.spans import SPANS_FIELD, SPANS_TYPE, attach_findings, merge_spans, outside_spans, versioned_texts
+from faultsmith.llm.spans import (
+    SPANS_FIELD,
+    SPANS_TYPE,
+    attach_findings,
+    id_key,
+    keyed_texts,
+    merge_spans,
+    outside_spans,
+    versioned_texts,
+)
 from faultsmith.llm.texts import minimizers, word_bounds, word_hashes
-from faultsmith.sources.staging import freeing_shuffles, scratch_tables, staged
+from faultsmith.sources.staging import freeing_shuffles, staged
 
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
 _PASSAGE_SCHEMA = (
@@ -117,11 +126,11 @@ def _align_with_sources(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 }
             )
 
-    spark, sources = texts.sparkSession, texts.select(F.col("doc_id").alias("source_id"), "text")
-    with scratch_tables(spark) as stage, freeing_shuffles(spark):
-        # Both sides are plain shuffles, so adaptive execution splits the excerpts of a much-copied source.
-        pairs = stage(_excerpts(texts, rule)).join(sources.hint("merge"), "source_id")
-        return staged(pairs.mapInArrow(align, _PASSAGE_SCHEMA))
+    with freeing_shuffles(texts.sparkSession):
+        excerpts = staged(_excerpts(texts, rule))
+    # Both sides are plain shuffles, so adaptive execution splits the excerpts of a much-copied source.
+    pairs = excerpts.select("*", id_key("source_id")).join(keyed_texts(texts).hint("merge"), "key")
+    return pairs.drop("key").mapInArrow(align, _PASSAGE_SCHEMA)
 
 
 def _excerpts(texts: DataFrame, rule: PassageRule) -> DataFrame:

@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsmith.functions.folds import once
 from faultsmith.llm.texts import document_texts
 
 SPANS_FIELD = "spans array<struct<start: long, end: long>>"
@@ -17,13 +18,22 @@ def versioned_texts(documents: DataFrame) -> DataFrame:
     return document_texts(documents).withColumn("version", F.xxhash64("text"))
 
 
+def id_key(name: str = "doc_id") -> Column:
+    """A document id as a join ``key`` under which null ids match too."""
+    return F.struct(F.col(name).alias("doc_id")).alias("key")
+
+
+def keyed_texts(texts: DataFrame) -> DataFrame:
+    """``key`` and ``text``. All joins of one query to this table share a single shuffle of the texts."""
+    return texts.select(id_key(), "text")
+
+
 def attach_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add to versioned texts the array ``findings``: the other columns of the rows with their id and version."""
-    key = F.struct("doc_id", "version").alias("key")
-    details = F.struct(*findings.drop("doc_id", "version").columns)
-    per_text = findings.groupBy(key).agg(F.collect_set(details).alias("findings"))
-    joined = texts.select("*", key).join(per_text, "key", "left")
-    return joined.select("doc_id", "text", F.coalesce("findings", F.array()).alias("findings"))
+    """``doc_id`` and ``text``, with the array ``findings``: the rows that have the text's id and version."""
+    per_id = findings.groupBy(id_key()).agg(F.collect_set(F.struct(*findings.drop("doc_id").columns)).alias("found"))
+    own = once(F.xxhash64("text"), lambda version: F.filter("found", lambda finding: finding.version == version))
+    joined = keyed_texts(texts).join(per_id, "key", "left")
+    return joined.select("key.doc_id", "text", F.coalesce(own, F.array()).alias("findings"))
 
 
 def merge_spans(findings: Iterable[dict]) -> list[tuple[int, int]]:

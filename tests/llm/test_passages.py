@@ -1,5 +1,7 @@
 """Chaining against a quadratic search, and the removal of planted passages."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -8,8 +10,10 @@ from hypothesis import strategies as st
 from faultsmith.llm import chaining
 from faultsmith.llm.chaining import Anchor, Seeded, chain_anchors, edit_distance, shared_passages
 from faultsmith.llm.passages import find_repeated_passages, remove_repeated_passages
+from faultsmith.llm.queries import deduplicated_passages
 from faultsmith.llm.texts import word_hashes
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose
+from tests.settings import session_settings
 
 PLACES = st.integers(0, 60)
 ANCHORS = st.lists(st.builds(Anchor, PLACES, PLACES, st.integers(1, 8)), min_size=1, max_size=25)
@@ -92,5 +96,14 @@ def test_passages_name_their_source_and_edits(spark):
     assert in_any_order(found) == [(2, 0, 100, 1, 10, 110, 2), (None, 0, 100, 1, 10, 110, 0)]
 
 
+def test_alignment_and_removal_share_one_shuffle_of_the_texts(spark, fleet_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = deduplicated_passages(spark, fleet_dir)
+        rows = cleaned.collect()
+    assert all(len(row.text.split()) == row.n_words - row.n_removed for row in rows)
+    cleaned.explain()
+    assert re.search(r"ReusedExchange \[key#\w+, text#", capsys.readouterr().out)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
