@@ -23,7 +23,7 @@ TOKEN = np.dtype("<u4")
 
 REMEMBERED_WORDS = 1_000_000
 _CHUNK_BYTES = 2 << 20
-_WORDS_PER_CALL = 200
+_WORDS_PER_CALL = 32
 _SPACING_PROBE = "It's 12  small\twords,\n and then ( more ) ."
 
 
@@ -76,7 +76,7 @@ class TextEncoder:
             return self._encode_each(texts.to_pylist())
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        spelled = pa.array(self._spell(coded.dictionary.to_pylist()), pa.large_binary())
+        spelled = pa.array(self._spell(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
         ids = Ragged.from_binary(spelled.take(coded.indices), TOKEN)
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
@@ -92,7 +92,7 @@ class TextEncoder:
     @cached_property
     def _encodes_word_by_word(self) -> bool:
         whole, by_word = self._encode_each([_SPACING_PROBE]), self._encode_each(_SPACING_PROBE.split())
-        return bool(self._tokenizer.get_added_tokens_decoder()) and np.array_equal(whole.values, by_word.values)
+        return np.array_equal(whole.values, by_word.values)
 
     def _spell(self, words: list[str]) -> list[bytes]:
         remembered = self._remembered
@@ -107,13 +107,14 @@ class TextEncoder:
         return spelled
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        """A call costs more than a word, so words go in together, each closed by one of the special tokens."""
-        mark_id, mark = min(self._tokenizer.get_added_tokens_decoder().items())
-        ids = self._encode_each([mark.content.join((*some, "")) for some in batched(words, _WORDS_PER_CALL)]).values
-        ends = np.flatnonzero(ids == mark_id)
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        return Ragged.from_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        """A call costs more than a word, so words go in together, and offsets tell whose each token is."""
+        ids, starts, origin = [], [], 0
+        for text in map(" ".join, batched(words, _WORDS_PER_CALL)):
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            starts += [origin + start for start, _ in encoding.offsets]
+            origin += len(text) + 1
+        return Ragged(np.array(ids, TOKEN), np.searchsorted(starts, np.cumsum([0, *(len(word) + 1 for word in words)])))
 
     def _encode_each(self, texts: list[str]) -> Ragged:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
