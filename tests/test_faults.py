@@ -177,3 +177,9 @@ def test_a_pandas_rule_gives_what_the_same_dataframe_rule_gives(spark, awkward_d
 def test_a_pandas_rule_refuses_a_history_that_is_too_long(spark):
     with pytest.raises(ValueError, match="has 3 rows"):
         apply_fault_rule(histories_of(spark, {"a": [1, 2, 3]}), pandas_rule(freeze_halfway, max_rows=2), 6, "stuck")
+
+
+def test_a_pandas_rule_has_no_limit_unless_it_is_given_one(spark):
+    histories = index_histories(spark.range(2_000_001).selectExpr("1L AS engine_id", "id AS cycle"))
+    rule = pandas_rule(lambda history, _: (history.tail(1), "none"))
+    assert apply_fault_rule(histories, rule, 6, "last").first().row_index == 2_000_000
