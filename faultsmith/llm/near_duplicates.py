@@ -3,8 +3,9 @@
 1. Every shingle gets its exact document frequency. Copies are merged, and a text whose own shingles weigh too much
    for any other text to reach the threshold is set aside; that bound is exact.
 2. The rest are signed by consistent weighted sampling, and the signatures are cut into bands.
-3. In each band's bucket, every text is verified against the first. That settles nearly all buckets.
-4. Where the other texts of a bucket still lie in different classes, they are verified across classes, in tiles of
+3. In each band's bucket, every text is verified against a pivot: the text with the least of its own, which in a
+   group of edited copies is their original. That settles nearly all buckets.
+4. Where the texts that met one pivot still lie in different classes, they are verified across classes, in tiles of
    bounded size. No bucket is capped, and a task emits only the links that join two classes.
 """
 
@@ -28,7 +29,7 @@ from faultsmith.parallelism import shuffle_partitions
 from faultsmith.schema import DEFAULT_SEED
 from faultsmith.sources.staging import Stage, freeing_shuffles, scratch_tables, staged
 
-_PROBES_PER_HELD = 8
+_MIN_TILE_TEXTS = 64
 _ROUNDING = 1e-9
 _VECTOR_COLUMNS = ("shingles", "counts", "holders")
 
@@ -38,14 +39,14 @@ class Similarity:
     """When two texts are near duplicates, and how candidates are found.
 
     A pair at similarity s is missed with probability ``(1 - s ** band_samples) ** bands``: 3 in a million at the
-    default threshold. ``tile_texts`` is the number of texts that a verifying task holds at a time.
+    default threshold. ``tile_texts`` is the most texts that a verifying task holds at a time.
     """
 
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     bands: int = 24
     band_samples: int = 4
-    tile_texts: int = 256
+    tile_texts: int = 512
     seed: int = DEFAULT_SEED
 
 
@@ -150,48 +151,42 @@ def _sign(counted: DataFrame, corpus_size: int, similarity: Similarity) -> DataF
 
 def _link_buckets(signed: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Each signed text that is not the lowest of its class (``node``), with the lowest (``parent``)."""
-    members = signed.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    followers = members.join(stage(buckets.where(F.col("size") > 1)), "bucket")
-    followers = stage(followers.where(F.col("doc_id") != F.col("pivot")))
+    own_weight = (F.col("total") - F.col("shared")).alias("own")
+    members = signed.select("doc_id", own_weight, F.explode("bands").alias("bucket"))
+    pivot = F.min_by("doc_id", F.struct("own", "doc_id")).alias("pivot")
+    buckets = stage(members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where(F.col("size") > 1))
+    followers = members.join(buckets, "bucket").where(F.col("doc_id") != F.col("pivot"))
+    # The same texts meet in many bands, mostly under the same pivot, and need to be compared only once.
+    followers = stage(followers.groupBy("pivot", "doc_id").agg(F.max("size").alias("size")))
     classes = connected_components(_verify(_pivot_tiles(followers, similarity), signed, similarity), stage)
     further = stage(_verify(_cross_class_tiles(followers, classes, similarity, stage), signed, similarity))
     return classes if further.isEmpty() else connected_components(classes.unionByName(further), stage)
 
 
 def _pivot_tiles(followers: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles that hold the first text of some buckets and probe it with the others, once for all bands."""
-    pairs = followers.groupBy("pivot", "doc_id").agg(F.max("size").alias("size"))
-    part = _own_part(F.ceil(F.col("size") / similarity.tile_texts))
-    tile = F.array("pivot", part).alias("tile")
-    held = pairs.select(tile, F.col("pivot").alias("doc_id"), F.lit(False).alias("probes")).distinct()
-    probes = pairs.select(tile, "doc_id", F.lit(True).alias("probes"))
+    """Tiles that hold a pivot and probe it with some of its followers."""
+    tile = F.array("pivot", _own_part(F.ceil(F.col("size") / _tile_side("size", similarity)))).alias("tile")
+    held = followers.select(tile, F.col("pivot").alias("doc_id"), F.lit(False).alias("probes")).distinct()
+    probes = followers.select(tile, "doc_id", F.lit(True).alias("probes"))
     return held.unionByName(probes).withColumn("class_id", F.col("doc_id"))
 
 
 def _cross_class_tiles(followers: DataFrame, classes: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Tiles in which the texts outside a bucket's largest class are held, and probed with all texts of the bucket."""
+    """Tiles that hold a pivot's followers outside their largest class, and probe them with all its followers."""
     labelled = followers.join(classes.toDF("doc_id", "class_id"), "doc_id", "left")
-    labelled = stage(labelled.select("bucket", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
-    shares = labelled.groupBy("bucket", "class_id").agg(
-        F.count("*").alias("texts"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
+    labelled = stage(labelled.select("pivot", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    shares = labelled.groupBy("pivot", "class_id").count()
+    groups = shares.groupBy("pivot").agg(
+        F.max_by("class_id", "count").alias("largest"),
+        F.sum("count").alias("size"),
+        (F.sum("count") - F.max("count")).alias("outside"),
     )
-    buckets = shares.groupBy("bucket").agg(
-        F.max_by("class_id", "texts").alias("largest"),
-        F.sum("texts").alias("texts"),
-        (F.sum("texts") - F.max("texts")).alias("outside"),
-        F.min("class_id").alias("lowest"),
-        F.bit_xor("roll").alias("roll"),
-    )
-    # The same texts often meet in many bands, and need to be compared in only one.
-    unsettled = stage(buckets.where(F.col("outside") > 0).dropDuplicates(["lowest", "roll"]))
-    rows = labelled.join(unsettled, "bucket")
-    held_parts = F.ceil(F.col("outside") / similarity.tile_texts)
-    probe_parts = F.ceil(F.col("texts") / (_PROBES_PER_HELD * similarity.tile_texts))
+    rows = labelled.join(stage(groups.where(F.col("outside") > 0)), "pivot")
+    held_parts, probe_parts = (F.ceil(F.col(count) / _tile_side("size", similarity)) for count in ("outside", "size"))
 
     def tiles(side: DataFrame, held_part: Column, probe_part: Column, probes: bool) -> DataFrame:
-        parts = side.select("bucket", "doc_id", "class_id", held_part.alias("i"), probe_part.alias("j"))
-        tile = F.array("bucket", "i", "j").alias("tile")
+        parts = side.select("pivot", "doc_id", "class_id", held_part.alias("i"), probe_part.alias("j"))
+        tile = F.array("pivot", "i", "j").alias("tile")
         return parts.select(tile, "doc_id", F.lit(probes).alias("probes"), "class_id")
 
     outside = rows.where(F.col("class_id") != F.col("largest"))
@@ -199,6 +194,11 @@ def _cross_class_tiles(followers: DataFrame, classes: DataFrame, similarity: Sim
     return held.unionByName(tiles(rows, _every_part(held_parts), _own_part(probe_parts), True))
 
 
+def _tile_side(size: str, similarity: Similarity) -> Column:
+    """Small tiles spread a group over many tasks, and large ones copy its texts less often."""
+    return F.least(F.greatest(F.sqrt(size), F.lit(_MIN_TILE_TEXTS)), F.lit(similarity.tile_texts))
+
+
 def _own_part(parts: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), parts)
 
