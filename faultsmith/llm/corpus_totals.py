@@ -51,7 +51,7 @@ def consult_corpus(
     count = max(partitions, size // BLOCK_BYTES)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), count)).repartition(partitions, "block")
 
-    def survey(block: pa.Table):
+    def gather(block: pa.Table):
         chunks = list(in_chunks(block.to_batches()))
         questions = [ask(chunk) for chunk in chunks]
         keys, values, _ = zip(*questions)
@@ -59,7 +59,7 @@ def consult_corpus(
         return chunks, questions, _total_by_key(scramble(np.concatenate(keys)), np.concatenate(values), combine)
 
     def send(block: pa.Table) -> pa.Table:
-        _, _, (keys, totals, _) = survey(block)
+        _, _, (keys, totals, _) = gather(block)
         buckets = (((keys >> 32) * np.uint64(count)) >> 32).astype(np.int64)
         firsts = np.flatnonzero(run_starts(buckets))
         offsets = np.append(firsts, len(keys))
@@ -81,7 +81,7 @@ def consult_corpus(
         return bucket.select(["bucket", "block"]).append_column("totals", replies)
 
     def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-        chunks, questions, (_, _, places) = survey(block)
+        chunks, questions, (_, _, places) = gather(block)
         totals = np.frombuffer(b"".join(replies.sort_by("bucket")["totals"].to_pylist()), np.int64)
         shares = Ragged.from_lengths(totals[places], [len(question.keys) for question in questions])
         return pa.concat_tables(map(answer, chunks, [question.context for question in questions], shares))

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from faultsmith.llm.arrays import Ragged, expand_ranges, in_chunks, run_starts
 from faultsmith.llm.chaining import Seeded, shared_passages

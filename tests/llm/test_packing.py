@@ -19,7 +19,8 @@ from faultsmith.llm.tokenizing import DEFAULT_TOKENIZER, TextEncoder, tokenize_p
 from tests.comparison import run_sql
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
-AWKWARD_TEXTS = ["", "  ", "It's  ΟΔΟΣ İ e\u0301 \u0301x\x1c\x85y", "a<|startoftext|>b <|endoftext|>", "1,5 😀\r\n<|"]
+AWKWARD_TEXTS = ["", "  ", "It's  ΟΔΟΣ İ e\u0301 \u0301x\x1c\x85y"]
+AWKWARD_TEXTS += ["a<|startoftext|>b <|endoftext|>", "1,5 😀\r\n<|"]
 
 
 def definition(name: str = DEFAULT_TOKENIZER) -> str:
