@@ -30,6 +30,7 @@ _LENGTH_SHIFT = 56
 _BYTE_VALUES = 256
 _TRAINING_CHUNK_BYTES = 2 << 20
 _PENDING_GRAMS = 2_000_000
+_LEVELS_PER_DOUBLING = 8
 _MEMO_CELLS = 1 << 22
 _CELLS_PER_STEP = 1 << 18
 
@@ -222,7 +223,9 @@ def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def _most_frequent(counts: DataFrame, max_nodes: int) -> DataFrame:
     """Cut each language at the lowest count that fits. A suffix is at least as frequent as its gram, so it stays."""
     allowance = max_nodes // max(counts.select("lang").distinct().count(), 1)
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    fitting = counts.groupBy("lang", "n").count().withColumn("nodes", as_frequent).where(F.col("nodes") <= allowance)
-    floors = fitting.groupBy("lang").agg(F.min("n").alias("floor"))
-    return counts.join(F.broadcast(floors), "lang").where(F.col("n") >= F.col("floor")).select("lang", "gram", "n")
+    # On a logarithmic scale, a language's histogram of counts has a few hundred rows whatever the corpus.
+    levelled = counts.withColumn("level", F.floor(F.log2("n") * _LEVELS_PER_DOUBLING))
+    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
+    levels = levelled.groupBy("lang", "level").count().withColumn("nodes", as_frequent)
+    floors = levels.where(F.col("nodes") <= allowance).groupBy("lang").agg(F.min("level").alias("floor"))
+    return levelled.join(F.broadcast(floors), "lang").where("level >= floor").select("lang", "gram", "n")
