@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 DEFAULT_ORDER = 3
 MAX_ORDER = 6
 MAX_NODES = 2_000_000
-MIN_SCORE = 0.5
+MIN_SCORE = 0.9
 
 # A gram is a context and the byte after it, packed into an integer: its length in the top byte, its last byte lowest.
 _LENGTH_SHIFT = 56
@@ -98,6 +98,7 @@ class LanguageModel:
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score`` under equal priors, and its code length in ``bits``.
 
+        Random bytes compete as one more language, so a text that no learned language compresses scores near 0.
         A text that is null or has no letter, and any text if no language was learned, is ``und`` with score 0 and
         null bits. A tie goes to the first name. Every row is kept, and earlier columns of these names are replaced.
         """
@@ -110,7 +111,7 @@ class LanguageModel:
         def shortest_code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = _Coder(shared.value)
             for texts in columns:
-                yield pa.concat_arrays([coder.judge(chunk) for chunk in in_chunks([pa.record_batch({"text": texts})])])
+                yield pa.concat_arrays([coder.classify(chunk) for chunk in in_chunks([pa.record_batch({"text": texts})])])
 
         verdict = shortest_code(whole_text())
         return documents.withColumns({name: verdict[name] for name in undetermined})
@@ -133,13 +134,15 @@ class _Coder:
         slots = 1 << ((_MEMO_CELLS // len(model.trees)).bit_length() - 1)
         self.grams, self.bits = np.zeros(slots, np.int64), np.zeros((slots, len(model.trees)))
 
-    def judge(self, chunk: pa.RecordBatch) -> pa.StructArray:
-        bits = self._text_lengths(_longest_grams(Ragged.from_binary(chunk["text"]), self.model.order))
-        fewest = bits.min(axis=1)
+    def classify(self, chunk: pa.RecordBatch) -> pa.StructArray:
+        texts = Ragged.from_binary(chunk["text"])
+        bits = self._text_lengths(_longest_grams(texts, self.model.order))
+        fewest, rivals = bits.min(axis=1), np.column_stack((bits, 8 * texts.lengths()))
+        probability = np.exp2(-np.logaddexp2.reduce(fewest[:, None] - rivals, axis=1))
         has_letter = pc.match_substring_regex(chunk["text"], r"\pL")
         verdict = {
             "lang_pred": pc.if_else(has_letter, pa.array(list(self.model.trees)).take(bits.argmin(1)), UNDETERMINED),
-            "score": pc.if_else(has_letter, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), 0.0),
+            "score": pc.if_else(has_letter, probability, 0.0),
             "bits": pc.if_else(has_letter, fewest, None),
         }
         return pa.record_batch(verdict).to_struct_array()

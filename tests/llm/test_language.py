@@ -50,7 +50,8 @@ def test_code_lengths_are_exact_even_with_a_tiny_memo(spark, model, monkeypatch)
     for row in model.identify(documents(spark, enumerate(texts))).collect():
         bits = {lang: code_length(row.text, [own[1] for own in TRAINING if own[2] == lang], 3) for lang in ALPHABETS}
         assert (row.lang_pred, row.bits) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
-        assert row.score == pytest.approx(1 / sum(2 ** (row.bits - other) for other in bits.values()))
+        rivals = [*bits.values(), 8 * len(row.text.encode())]
+        assert row.score == pytest.approx(1 / sum(2 ** (row.bits - other) for other in rivals))
 
 
 def test_a_pruned_tree_still_gives_a_distribution(spark):
@@ -62,19 +63,21 @@ def test_a_pruned_tree_still_gives_a_distribution(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
-def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
-    table = documents(spark, odd_rows())
+def test_only_texts_in_a_learned_language_are_kept(spark, model):
+    known = [(1, prose(20, "new", ALPHABETS["north"])), *[(None, prose(50_000, "new", ALPHABETS["south"]))] * 2]
+    table = documents(spark, known + odd_rows())
     verdicts = model.identify(table).collect()
-    assert len(verdicts) == len(odd_rows())
+    assert len(verdicts) == len(known + odd_rows())
     undetermined = {row.doc_id for row in verdicts if (row.lang_pred, row.score, row.bits) == ("und", 0, None)}
     assert undetermined == {900, 901, 902, 2**63 - 1}
-    kept = keep_identified(table, model).collect()
-    assert Counter(kept) == Counter(row for row in table.collect() if row.doc_id not in undetermined)
+    assert Counter(keep_identified(table, model).collect()) == Counter(documents(spark, known).collect())
+    assert [row.doc_id for row in keep_identified(table, model, languages=["north"]).collect()] == [1]
 
 
 def test_ties_go_to_the_first_name_and_nothing_learned_is_undetermined(spark):
     twins = documents(spark, [(1, "same text", "b"), (2, "same text", "a")], SCHEMA)
-    assert {(row.lang_pred, row.score) for row in LanguageModel.fit(twins).identify(twins).collect()} == {("a", 0.5)}
+    verdict = LanguageModel.fit(twins).identify(twins).first()
+    assert (verdict.lang_pred, verdict.score) == ("a", pytest.approx(0.5))
     assert {row.lang_pred for row in LanguageModel.fit(twins.limit(0)).identify(twins).collect()} == {"und"}
 
 

@@ -14,7 +14,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The credential is made up for the test.
     texts += [(40, texts[1][1]), (41, edited(texts[2][1], [70])), (42, f"password=madeup1 {prose(50, 42)}")]
     rows = [(doc_id, text, "xx", "ab"[doc_id % 2], len(text)) for doc_id, text in texts]
-    rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows() if doc_id != 906]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in odd_rows() if doc_id not in (903, 906)]
     documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
 
     results = [spark.read.parquet(f"{tmp_path}/documents.parquet")]
@@ -26,7 +26,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     def ids(stage: list) -> Counter:
         return Counter(row.doc_id for row in stage)
 
-    assert ids(given) - ids(identified) == Counter([900, 901, 902, 2**63 - 1])
+    assert ids(given) - ids(identified) == Counter([900, 901, 902, -(2**63), 2**63 - 1])
     assert ids(identified) - ids(distinct) == Counter([40, 41, 905])
     assert {row.text for row in redacted} - {row.text for row in distinct} == {f"[REDACTED] {prose(50, 42)}"}
     assert ids(redacted) == ids(distinct) and all(row.n_chars == len(row.text) for row in redacted)
