@@ -6,8 +6,6 @@ size, a bounded knapsack decides how many of each size to take, and a seeded ord
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultsmith.llm.ranking import rank_by_draw
+from faultsmith.operators.joins import lookup_join
+from faultsmith.operators.ordering import number_table
 from faultsmith.schema import DEFAULT_SEED
 from faultsmith.session import small_table
 from faultsmith.sources.staging import staged
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-MAX_SOURCES = 100_000
 KNAPSACK_WORDS = 1 << 16
 
-_SOURCE_SCHEMA = "name string, source_no int, source_size long, target double, epochs long, rest long"
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -40,30 +37,34 @@ class Mixture:
     max_epochs: int = 2
     seed: int = DEFAULT_SEED
 
-    def targets(self, sizes: Mapping[str | None, int]) -> dict[str | None, Fraction]:
-        """The number of words to take from each source."""
-        names = sorted(sizes, key=lambda name: (name is None, name))
-        given = self.weights if isinstance(self.weights, Mapping) else dict(zip(names, cycle(self.weights)))
-        weights = {name: Fraction(given[name]) for name in names if given.get(name, 0) > 0}
-        targets = dict.fromkeys(names, Fraction(0))
-        words, weight = Fraction(self.budget) * sum(sizes.values()), sum(weights.values())
-        # Sources that reach their limit soonest come first, so that what they leave goes to all the others.
-        for name in sorted(weights, key=lambda name: sizes[name] / weights[name]):
-            targets[name] = min(words * weights[name] / weight, Fraction(self.max_epochs * sizes[name]))
-            words, weight = words - targets[name], weight - weights[name]
-        return targets
-
 
 STANDARD_MIXTURE = Mixture()
 
 
+def source_targets(sizes: DataFrame, mixture: Mixture = STANDARD_MIXTURE) -> DataFrame:
+    """To a table of ``source`` and ``source_size``, add the source's place ``source_no`` and its ``target`` in words.
+
+    Sources may be as many as web hosts, so only their totals are fetched. Each pass shares what the full sources leave
+    among the others, until no further one fills up.
+    """
+    sources = _with_weights(number_table(sizes, ["source"], "source_no")[0], mixture.weights)
+    weight, limit = F.col("weight"), mixture.max_epochs * F.col("source_size")
+    words_per_weight, filled_before = 0.0, None
+    while True:
+        full = limit <= weight * words_per_weight
+        words_left = mixture.budget * F.sum("source_size") - F.sum(F.when(full, limit).otherwise(0))
+        filled, words, open_weight = sources.agg(F.count_if(full), words_left, F.sum(F.when(~full, weight))).first()
+        if filled == filled_before or not open_weight:
+            return sources.withColumn("target", F.least(weight * words_per_weight, limit)).drop("weight")
+        words_per_weight, filled_before = max(words_per_weight, words / open_weight), filled
+
+
 def plan_mix(documents: DataFrame, mixture: Mixture = STANDARD_MIXTURE) -> DataFrame:
     """Per document: ``doc_id``, ``size`` in words, ``source_size``, its source's ``target``, and its ``copies``.
 
     Null and empty texts have size 0 and are copied once per whole pass over their source. A null source is a source
     of its own. Every input row is a document, also if it is repeated or its ``doc_id`` is null, and documents of
     equal size are ordered by the seed. Other columns are ignored, and an empty table gives an empty plan.
-    More than ``MAX_SOURCES`` sources are an error.
     """
     plan = _count_copies(documents, F.col("doc_id"), mixture)
     return plan.select(F.col("row").alias("doc_id"), "size", "source_size", "target", "copies")
@@ -135,9 +136,13 @@ def _count_copies(documents: DataFrame, row: Column, mixture: Mixture) -> DataFr
             row.alias("row"),
         )
     )
-    sources = F.broadcast(_source_targets(sized, mixture))
-    kind = F.struct("source_no", "size").alias("kind")
-    rows = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).select("*", kind)
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    words, length = "bigint(rint(target))", "greatest(source_size, 1)"
+    passes = {"epochs": F.expr(f"{words} div {length}"), "rest": F.expr(f"{words} % {length}")}
+    # Structs are equal where both hold a null, so the null source finds its target too.
+    name, kind = F.struct("source"), F.struct("source_no", "size").alias("kind")
+    sources = source_targets(sizes, mixture).withColumns(passes | {"name": name}).drop("source")
+    rows = lookup_join(sized.withColumn("name", name), sources, ["name"]).select("*", kind)
 
     def fit(histogram: pa.Table) -> pa.Table:
         histogram = histogram.sort_by("size")
@@ -147,17 +152,15 @@ def _count_copies(documents: DataFrame, row: Column, mixture: Mixture) -> DataFr
 
     # A source of W words has fewer than the square root of 2W distinct sizes, so its histogram fits one task.
     histograms = rows.groupBy("source_no", "rest", "size").count().groupBy("source_no")
-    quotas = histograms.applyInArrow(fit, "source_no int, size long, quota long").select(kind, "quota")
+    quotas = histograms.applyInArrow(fit, "source_no long, size long, quota long").select(kind, "quota")
     chosen = (F.col("rank") < F.col("quota")).cast("long")
     return rank_by_draw(rows, "kind", quotas).withColumn("copies", F.col("epochs") + chosen)
 
 
-def _source_targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    sizes = dict(sized.groupBy("source").sum("size").take(MAX_SOURCES + 1))
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"a mix has at most {MAX_SOURCES} sources")
-    rows = []
-    for number, (name, target) in enumerate(mixture.targets(sizes).items()):
-        epochs, rest = divmod(target, max(sizes[name], 1))
-        rows.append((name, number, sizes[name], float(target), epochs, round(rest)))
-    return small_table(sized.sparkSession, rows, _SOURCE_SCHEMA)
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    if isinstance(weights, Mapping):
+        listed = [((name,), float(weight)) for name, weight in weights.items() if weight > 0]
+        given = small_table(sources.sparkSession, listed, "name struct<source: string>, weight double")
+        return sources.join(given, F.struct("source") == F.col("name"), "left").drop("name").fillna({"weight": 0.0})
+    dealt = [max(float(weight), 0.0) for weight in weights] or [0.0]
+    return sources.withColumn("weight", F.lit(dealt)[(F.col("source_no") - 1) % len(dealt)])

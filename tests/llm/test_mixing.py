@@ -1,25 +1,44 @@
 """Targets by hand, the knapsack against all subsets, and the mix against its plan."""
 
 from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from faultsmith.llm.mixing import Mixture, fit_budget, mix_documents, plan_mix
+from faultsmith.llm.mixing import Mixture, fit_budget, mix_documents, plan_mix, source_targets
 from faultsmith.llm.queries import source_mix
+from faultsmith.operators import joins
+from faultsmith.session import small_table
 from tests.comparison import sql_frame
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
 SCHEMA = "doc_id long, text string, source string"
 
 
-def test_the_excess_of_full_sources_is_shared_again():
-    thirds = {"a": 200, "b": Fraction(250, 3), None: Fraction(500, 3)}
-    assert Mixture().targets({None: 100, "b": 100, "a": 100}) == thirds
-    assert Mixture().targets({"Z": 10, "a": 900, "b": 90, "c": 0}) == {"Z": 20, "a": 1300, "b": 180, "c": 0}
-    assert Mixture({"a": 1, "b": 4}, budget=0.5).targets({"a": 50, "b": 50, "c": 100}) == {"a": 20, "b": 80, "c": 0}
+def test_the_excess_of_full_sources_is_shared_again(spark):
+    def targets(mixture: Mixture, sizes: dict) -> dict:
+        table = small_table(spark, sizes.items(), "source string, source_size long")
+        return dict(source_targets(table, mixture).select("source", "target").collect())
+
+    assert targets(Mixture(), {None: 100, "b": 100, "a": 100}) == {"a": 200, "b": 250 / 3, None: 500 / 3}
+    assert targets(Mixture(), {"Z": 10, "a": 900, "b": 90, "c": 0}) == {"Z": 20, "a": 1300, "b": 180, "c": 0}
+    assert targets(Mixture({"a": 1, "b": 4}, budget=0.5), {"a": 50, "b": 50, "c": 100}) == {"a": 20, "b": 80, "c": 0}
+    assert targets(Mixture(budget=5), {"a": 7, "b": 9}) == {"a": 14, "b": 18}
+
+
+def test_sources_may_be_as_many_as_hosts(spark):
+    count = 300_000
+    host, size = F.format_string("host-%06d", "id"), F.col("id") * 7919 % 1000
+    found = source_targets(spark.range(count).select(host.alias("source"), size.alias("source_size")))
+    found = found.toArrow().sort_by("source")
+    weights, limits = np.resize([3, 1, 2], count), 2 * found["source_size"].to_numpy()
+    low, high = 0.0, 2000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if np.minimum(middle * weights, limits).sum() < 0.75 * limits.sum() else (low, middle)
+    np.testing.assert_allclose(found["target"].to_numpy(), np.minimum(low * weights, limits), rtol=1e-12)
 
 
 @given(st.dictionaries(st.integers(0, 60), st.integers(1, 6), min_size=1, max_size=6), st.floats(0, 1))
@@ -59,6 +78,15 @@ def test_the_mix_follows_its_plan_however_the_rows_are_dealt(spark):
     assert Counter(row.doc_id for row in mixed) == copies and set(mixed) <= set(table.collect())
 
 
+def test_sources_too_many_to_broadcast_give_the_same_plan(spark, monkeypatch):
+    rows = [(number, prose(5 + number % 7, number), ("hot", None, f"s{number % 20}")[number % 3]) for number in range(300)]
+    table = documents(spark, rows, SCHEMA)
+    expected = in_any_order(plan_mix(table).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 25)
+    assert in_any_order(plan_mix(table).collect()) == expected and len(expected) == len(rows)
+
+
 def test_no_documents_give_no_mix(spark):
     assert mix_documents(documents(spark, [], SCHEMA)).collect() == []
 
