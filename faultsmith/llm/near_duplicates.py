@@ -12,7 +12,7 @@
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,6 +30,7 @@ from faultsmith.schema import DEFAULT_SEED
 from faultsmith.sources.staging import Stage, freeing_shuffles, scratch_tables, staged
 
 _MIN_TILE_TEXTS = 64
+_LINKS_PER_BATCH = 10_000
 _ROUNDING = 1e-9
 _VECTOR_COLUMNS = ("shingles", "counts", "holders")
 
@@ -212,9 +213,10 @@ def _verify(tiles: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (text for chunk in in_chunks(batches, "shingles") for text in chunk.to_pylist())
-        links = [link for _, tile in groupby(texts, itemgetter("tile")) for link in _tile_links(tile, similarity)]
-        nodes, parents = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"node": nodes, "parent": parents})
+        links = (link for _, tile in groupby(texts, itemgetter("tile")) for link in _tile_links(tile, similarity))
+        for found in batched(links, _LINKS_PER_BATCH):
+            nodes, parents = np.array(found, np.int64).T
+            yield pa.record_batch({"node": nodes, "parent": parents})
 
     filled = tiles.join(signed.drop("bands"), "doc_id").repartition(shuffle_partitions(tiles.sparkSession), "tile")
     return filled.sortWithinPartitions("tile", "probes").mapInArrow(verify, "node long, parent long")

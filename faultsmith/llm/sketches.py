@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultsmith.llm.arrays import Ragged, in_chunks
 from faultsmith.llm.texts import SHINGLE_WORDS, shingle_hashes, word_hashes
+from faultsmith.operators.joins import lookup_join
 
 DEFAULT_SCALE = 8
 
@@ -70,8 +71,8 @@ def merge_sketches(sketched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per ``doc_id`` of ``sketched``, the estimated share of its shingles that occur anywhere in sketched ``corpus``.
 
-    The share is null where a document's sketch is empty.
+    The share is null where a document's sketch is empty. A hash that very many documents hold is spread over tasks.
     """
     known = merge_sketches(corpus).withColumn("known", F.lit(True))
-    hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash")).join(known, "hash", "left")
+    hashes = lookup_join(sketched.select("doc_id", F.explode_outer("sketch").alias("hash")), known, ["hash"], "left")
     return hashes.groupBy("doc_id").agg(F.try_divide(F.count("known"), F.count("hash")).alias("containment"))
