@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from faultsmith.models.forest import Forest, collect_nodes
 from faultsmith.models.forest_fit import DEFAULT_SAMPLE_SIZE, DEFAULT_TREES, grow_forest
 from faultsmith.models.scaler import SCALER_SCHEMA, Scaler
+from faultsmith.parallelism import side_by_side
 from faultsmith.schema import DEFAULT_SEED, FEATURES
 from faultsmith.sources.tables import write_parquet
 
@@ -47,8 +48,11 @@ class AnomalyModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scaler and the forest as two small Parquet tables."""
-        write_parquet(self.scaler.to_table(spark).coalesce(1), f"{path}/scaler")
-        write_parquet(spark.createDataFrame(self.forest.nodes).coalesce(1), f"{path}/forest")
+        side_by_side(
+            spark,
+            lambda: write_parquet(self.scaler.to_table(spark).coalesce(1), f"{path}/scaler"),
+            lambda: write_parquet(spark.createDataFrame(self.forest.nodes).coalesce(1), f"{path}/forest"),
+        )
 
     def score(self) -> Column:
         """A row's anomaly score, from its unscaled features; higher is more anomalous."""

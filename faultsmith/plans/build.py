@@ -63,7 +63,14 @@ def score_and_publish(
         for fault in recipe.custom_faults:
             if labelled.where(F.col("fault_label") == fault.label).isEmpty():
                 raise IntegrityError(f"failed checks: class_balance (the rule of {fault.fault_type} returned no rows)")
-        verify_dataset(labelled, accepted, strict=True, work_path=work_path, publish=lambda: publish(labelled))
+        verify_dataset(
+            labelled,
+            accepted,
+            strict=True,
+            work_path=work_path,
+            publish=lambda: publish(labelled),
+            scored=model.scaler.features,
+        )
 
 
 def _holds_rows(spark: SparkSession, labelled_path: str) -> bool:

@@ -1,6 +1,6 @@
 """Jobs that check a data set, or record it so that a later change shows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ def verify_dataset(
     strict: bool = False,
     work_path: str | None = None,
     publish: Callable[[], None] = lambda: None,
+    scored: Sequence[str] = (),
 ) -> DataFrame:
     """Run the four integrity checks and return one row for each; also to ``work_path/checks`` if given.
 
     With ``strict``, a failed fatal check raises ``IntegrityError`` and a poor score separation is logged as
-    a warning. ``publish`` runs only if all fatal checks pass.
+    a warning. ``publish`` runs only if all fatal checks pass. For ``scored``, see ``run_checks``.
     """
-    results = run_checks(labelled, source, publish)
+    results = run_checks(labelled, source, publish, scored)
     if work_path:
         write_reports(work_path, checks=results.coalesce(1))
     if strict:

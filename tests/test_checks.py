@@ -4,9 +4,10 @@ import math
 
 import pytest
 
+from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.checks import IntegrityError
 from faultsmith.plans.verify import fingerprint_versions, verify_dataset
-from faultsmith.schema import LABELLED_SCHEMA
+from faultsmith.schema import FEATURES, LABELLED_SCHEMA
 from tests.comparison import read_report
 from tests.made_up import frame, reading
 
@@ -44,6 +45,15 @@ def test_a_fatal_failure_raises_in_strict_mode_only(spark, damage, check):
         verify(spark, rows, strict=True)
 
 
+def test_missing_features_show_in_the_score_and_are_then_counted_in_full(spark):
+    rows = labelled_rows()
+    rows[-1].update(sensor_5=math.nan, sensor_6=None)
+    model = AnomalyModel.fit(frame(spark, SOURCE), trees=2)
+    scored = frame(spark, rows, LABELLED_SCHEMA).withColumn("anomaly_score", model.score())
+    result = verify_dataset(scored, frame(spark, SOURCE), scored=FEATURES).where("check_name = 'no_missing'").first()
+    assert (result.passed, result.value_a, result.value_b) == (False, 1, 3)
+
+
 def test_equal_medians_only_warn(spark, caplog):
     assert verify(spark, labelled_rows(faulty_score=-0.1), strict=True) == ["score_separation"]
     assert any(record.levelname == "WARNING" and "score_separation" in record.message for record in caplog.records)
