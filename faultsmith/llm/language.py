@@ -111,7 +111,8 @@ class LanguageModel:
         def shortest_code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = _Coder(shared.value)
             for texts in columns:
-                yield pa.concat_arrays([coder.classify(chunk) for chunk in in_chunks([pa.record_batch({"text": texts})])])
+                chunks = in_chunks([pa.record_batch({"text": texts})])
+                yield pa.concat_arrays([coder.classify(chunk) for chunk in chunks])
 
         verdict = shortest_code(whole_text())
         return documents.withColumns({name: verdict[name] for name in undetermined})

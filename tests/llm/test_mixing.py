@@ -37,7 +37,8 @@ def test_sources_may_be_as_many_as_hosts(spark):
     low, high = 0.0, 2000.0
     for _ in range(60):
         middle = (low + high) / 2
-        low, high = (middle, high) if np.minimum(middle * weights, limits).sum() < 0.75 * limits.sum() else (low, middle)
+        too_few = np.minimum(middle * weights, limits).sum() < 0.75 * limits.sum()
+        low, high = (middle, high) if too_few else (low, middle)
     np.testing.assert_allclose(found["target"].to_numpy(), np.minimum(low * weights, limits), rtol=1e-12)
 
 
@@ -79,7 +80,8 @@ def test_the_mix_follows_its_plan_however_the_rows_are_dealt(spark):
 
 
 def test_sources_too_many_to_broadcast_give_the_same_plan(spark, monkeypatch):
-    rows = [(number, prose(5 + number % 7, number), ("hot", None, f"s{number % 20}")[number % 3]) for number in range(300)]
+    sources = [("hot", None, f"s{number % 20}")[number % 3] for number in range(300)]
+    rows = [(number, prose(5 + number % 7, number), source) for number, source in enumerate(sources)]
     table = documents(spark, rows, SCHEMA)
     expected = in_any_order(plan_mix(table).collect())
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
