@@ -114,8 +114,9 @@ class LanguageModel:
                 chunks = in_chunks([pa.record_batch({"text": texts})])
                 yield pa.concat_arrays([coder.classify(chunk) for chunk in chunks])
 
-        verdict = shortest_code(whole_text())
-        return documents.withColumns({name: verdict[name] for name in undetermined})
+        # Otherwise a filter on the verdict would take the coding with it, below a shuffle that is meant to spread it.
+        verdicts = documents.withColumn("lang_pred", shortest_code.asNondeterministic()(whole_text()))
+        return verdicts.withColumns({name: F.col("lang_pred")[name] for name in undetermined})
 
 
 def keep_identified(

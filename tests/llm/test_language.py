@@ -74,6 +74,12 @@ def test_only_texts_in_a_learned_language_are_kept(spark, model):
     assert [row.doc_id for row in keep_identified(table, model, languages=["north"]).collect()] == [1]
 
 
+def test_texts_are_coded_once_and_after_they_are_spread(spark, model, capsys):
+    keep_identified(documents(spark, odd_rows()), model).explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert (after_shuffle.count("ArrowEvalPython"), before_shuffle.count("ArrowEvalPython")) == (1, 0)
+
+
 def test_ties_go_to_the_first_name_and_nothing_learned_is_undetermined(spark):
     twins = documents(spark, [(1, "same text", "b"), (2, "same text", "a")], SCHEMA)
     verdict = LanguageModel.fit(twins).identify(twins).first()
