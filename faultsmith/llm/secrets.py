@@ -72,15 +72,15 @@ def find_secrets(
     if index is None:
         index = build_index(documents, trigrams_of(queries))
     rows = documents.drop("secrets").select(F.struct("*").alias("row"), block_of(F.col("doc_id")).alias("block"))
-    text, spans = F.col("row.text"), []
+    text, found = F.col("row.text"), []
     for number, (rule, query) in enumerate(zip(rules, queries)):
         matches = text.rlike(rule.pattern)
         if query != ANY_TEXT:
             matches = is_marked(F.col("candidates")[number], F.col("row.doc_id")) & matches
-        spans.append(F.when(matches, _spans(text, rule, number)).otherwise(F.array()))
+        found.append(F.when(matches, _measure_matches(text, rule, number)))
     kinds = F.lit([rule.kind for rule in rules])
     secrets = F.transform(
-        F.sort_array(F.concat(*spans)),
+        F.sort_array(F.flatten(F.transform(F.array_compact(F.array(*found)), _spans))),
         lambda span: F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
     scanned = rows.join(search_index(index, queries), "block", "left").withColumn("secrets", secrets)
@@ -99,23 +99,28 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES,
     return scanned.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
+def _measure_matches(text: Column, rule: Rule, number: int) -> Column:
+    """The lengths of a rule's ``matches``, of their ``groups``, and of the ``gaps`` before and after them."""
+    parts = {
+        "matches": F.regexp_extract_all(text, F.lit(rule.pattern), 0),
+        "groups": F.regexp_extract_all(text, F.lit(rule.pattern), rule.group),
+        "gaps": F.split(text, rule.pattern),
+    }
+    lengths = (F.transform(texts, lambda part: F.length(part)).alias(name) for name, texts in parts.items())
+    return F.struct(F.lit(number).alias("rule"), F.lit(rule.min_length).alias("min_length"), *lengths)
+
+
+def _spans(found: Column) -> Column:
     """Spark returns matches but not their places, so these are added up from the matches and the text between them."""
-    pattern = F.lit(rule.pattern)
-
-    def locate(lengths: Column) -> Column:
-        gaps = F.slice(F.split(text, rule.pattern), 1, F.size(lengths))
-        strides = F.zip_with(gaps, lengths, lambda gap, length: F.length(gap) + length)
-        ends = F.slice(running_states(strides, F.lit(0), operator.add), 2, F.size(lengths))
-        return F.zip_with(
-            lengths,
-            ends,
-            lambda length, end: F.struct((end - length).alias("start"), F.lit(number).alias("rule"), end.alias("end")),
-        )
-
-    spans = once(F.transform(F.regexp_extract_all(text, pattern, 0), lambda match: F.length(match)), locate)
-    groups = F.regexp_extract_all(text, pattern, rule.group)
-    return F.array_compact(F.zip_with(spans, groups, lambda span, own: F.when(F.length(own) >= rule.min_length, span)))
+    count = F.size(found.matches)
+    strides = F.zip_with(F.slice(found.gaps, 1, count), found.matches, lambda gap, match: gap + match)
+    ends = F.slice(running_states(strides, F.lit(0), operator.add), 2, count)
+
+    def span(end: Column, place: Column) -> Column:
+        located = F.struct((end - found.matches[place]).alias("start"), found.rule.alias("rule"), end.alias("end"))
+        return F.when(found.groups[place] >= found.min_length, located)
+
+    return F.array_compact(F.transform(ends, span))
 
 
 def _blank(text: Column, spans: Column, mark: str) -> Column:
