@@ -3,14 +3,16 @@
 Documents are dealt into blocks of a few megabytes. A block totals its own keys and sends them, packed, to the
 buckets that own their hash ranges. A bucket totals what all blocks sent and replies to each in the order asked.
 A key that a third of the corpus holds thus reaches its bucket once per block, like any other key of that block.
+Where even the blocks are too many for one task to hear, relays total their requests on the way.
 """
 
+import math
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from faultsmith.llm.arrays import Ragged, in_chunks, run_starts
@@ -18,12 +20,15 @@ from faultsmith.llm.texts import scramble
 from faultsmith.parallelism import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+SENDERS_PER_TASK = 1 << 18
 
 # A bucket implies the high bits of its keys, so the low six bytes tell its million or so keys apart at any scale.
 _SENT_BYTES = 6
 _SENT_KEY = np.dtype(f"V{_SENT_BYTES}")
 _WHOLE_KEY = np.dtype([("sent", _SENT_KEY), ("implied", f"V{8 - _SENT_BYTES}")])
 _ROW_OVERHEAD_BYTES = 16
+_REQUEST_SCHEMA = "bucket long, sender long, keys binary, totals binary"
+_REPLY_SCHEMA = "bucket long, sender long, totals binary"
 
 
 class Question(NamedTuple):
@@ -62,23 +67,7 @@ def consult_corpus(
         _, _, (keys, totals, _) = gather(block)
         buckets = (((keys >> 32) * np.uint64(count)) >> 32).astype(np.int64)
         firsts = np.flatnonzero(run_starts(buckets))
-        offsets = np.append(firsts, len(keys))
-        return pa.table(
-            {
-                "bucket": buckets[firsts],
-                "block": np.full(len(firsts), block["block"][0].as_py()),
-                "keys": Ragged(keys.astype("<u8").view(_WHOLE_KEY)["sent"], offsets).to_binary(),
-                "totals": Ragged(totals, offsets).to_binary(),
-            }
-        )
-
-    def reply(bucket: pa.Table) -> pa.Table:
-        sent = Ragged.from_binary(bucket["totals"], np.int64)
-        keys = np.zeros(len(sent.values), _WHOLE_KEY)
-        keys["sent"] = Ragged.from_binary(bucket["keys"], _SENT_KEY).values
-        _, totals, places = _total_by_key(keys.view("<u8"), sent.values, combine)
-        replies = Ragged(totals[places], sent.offsets).to_binary()
-        return bucket.select(["bucket", "block"]).append_column("totals", replies)
+        return _requests(block["block"][0].as_py(), buckets[firsts], firsts, keys, totals)
 
     def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
         chunks, questions, (_, _, places) = gather(block)
@@ -86,14 +75,62 @@ def consult_corpus(
         shares = Ragged.from_lengths(totals[places], [len(question.keys) for question in questions])
         return pa.concat_tables(map(answer, chunks, [question.context for question in questions], shares))
 
-    requests = blocks.groupBy("block").applyInArrow(send, "bucket long, block long, keys binary, totals binary")
-    replies = (
-        requests.repartition(partitions, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(reply, "bucket long, block long, totals binary")
-        .repartition(partitions, "block")
+    replies = _replies(blocks.groupBy("block").applyInArrow(send, _REQUEST_SCHEMA), count, combine)
+    return blocks.groupBy("block").cogroup(_grouped(replies, "sender")).applyInArrow(receive, schema)
+
+
+def _requests(sender: int, buckets: np.ndarray, firsts: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """One packed row for each of ``buckets``, whose keys and totals start at ``firsts``."""
+    offsets = np.append(firsts, len(keys))
+    return pa.table(
+        {
+            "bucket": buckets,
+            "sender": np.full(len(buckets), sender),
+            "keys": Ragged(keys.astype("<u8").view(_WHOLE_KEY)["sent"], offsets).to_binary(),
+            "totals": Ragged(totals, offsets).to_binary(),
+        }
     )
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(receive, schema)
+
+
+def _replies(requests: DataFrame, senders: int, combine: np.ufunc) -> DataFrame:
+    """For each request, the totals of its keys over all requests. No group has over ``SENDERS_PER_TASK`` rows.
+
+    A relay stands for that many senders to one bucket. It asks for their distinct keys, and shares out the reply.
+    """
+
+    def merge(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
+        sent = Ragged.from_binary(asked["totals"], np.int64)
+        keys = np.zeros(len(sent.values), _WHOLE_KEY)
+        keys["sent"] = Ragged.from_binary(asked["keys"], _SENT_KEY).values
+        distinct, totals, places = _total_by_key(keys.view("<u8"), sent.values, combine)
+        return distinct, totals, Ragged(places, sent.offsets)
+
+    def share_out(asked: pa.Table, totals: np.ndarray, places: Ragged) -> pa.Table:
+        shares = Ragged(totals[places.values], places.offsets).to_binary()
+        return asked.select(["bucket", "sender"]).append_column("totals", shares)
+
+    def reply(asked: pa.Table) -> pa.Table:
+        _, totals, places = merge(asked)
+        return share_out(asked, totals, places)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, totals, _ = merge(asked)
+        return _requests(asked["relay"][0].as_py(), asked["bucket"][:1].to_numpy(), np.array([0]), keys, totals)
+
+    def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        _, _, places = merge(asked)
+        return share_out(asked, Ragged.from_binary(answered["totals"], np.int64).values, places)
+
+    if senders <= SENDERS_PER_TASK:
+        return _grouped(requests, "bucket").applyInArrow(reply, _REPLY_SCHEMA)
+    relays = _grouped(requests.withColumn("relay", F.expr(f"sender div {SENDERS_PER_TASK}")), "bucket", "relay")
+    answers = _replies(relays.applyInArrow(pass_on, _REQUEST_SCHEMA), math.ceil(senders / SENDERS_PER_TASK), combine)
+    answers = _grouped(answers.withColumnRenamed("sender", "relay"), "bucket", "relay")
+    return relays.cogroup(answers).applyInArrow(pass_back, _REPLY_SCHEMA)
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def _total_by_key(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, ...]:

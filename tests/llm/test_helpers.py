@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from faultsmith.llm import corpus_totals
 from faultsmith.llm.arrays import Ragged, in_chunks
 from faultsmith.llm.components import connected_components
 from faultsmith.llm.corpus_totals import Question, consult_corpus
@@ -59,7 +61,9 @@ def test_chunks_keep_all_rows_in_order(texts):
     assert all(len("".join(chunk[:-1]).encode()) <= 16 for chunk in chunks)
 
 
-def test_every_word_learns_its_count_in_the_whole_corpus(spark):
+@pytest.mark.parametrize("senders_per_task", [8, 3, 2], ids=["directly", "by a relay", "by two relays"])
+def test_every_word_learns_its_count_in_the_whole_corpus(spark, monkeypatch, senders_per_task):
+    monkeypatch.setattr(corpus_totals, "SENDERS_PER_TASK", senders_per_task)
     rows = [(number, f"common {prose(30, number)}") for number in range(200)] + odd_rows()
 
     def ask(chunk):
