@@ -22,6 +22,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN = np.dtype("<u4")
 
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORD_LENGTH = 48
 _CHUNK_BYTES = 2 << 20
 _WORDS_PER_CALL = 32
 _SPACING_PROBE = "It's 12  small\twords,\n and then ( more ) ."
@@ -65,7 +66,7 @@ def tokenize_pieces(
 
 
 class TextEncoder:
-    """Encodes texts inside a task. If the tokenizer drops white space, each distinct word is encoded only once."""
+    """Encodes texts inside a task. If the tokenizer drops white space, the ids of short words are remembered."""
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -99,7 +100,10 @@ class TextEncoder:
         spelled = list(map(remembered.get, words))
         places = [place for place, ids in enumerate(spelled) if ids is None]
         for place, ids in zip(places, self._encode_words([words[place] for place in places]).to_binary().to_pylist()):
-            spelled[place] = remembered[words[place]] = ids
+            spelled[place] = ids
+            # In a script without spaces a word is a whole paragraph, which is large and seldom comes again.
+            if len(words[place]) <= REMEMBERED_WORD_LENGTH:
+                remembered[words[place]] = ids
         # Frequent words turn up first, so the newest entries are the ones to forget.
         if len(remembered) > REMEMBERED_WORDS:
             for _ in range(len(remembered) - REMEMBERED_WORDS * 3 // 4):
