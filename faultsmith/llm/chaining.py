@@ -88,6 +88,7 @@ def shared_passages(text: Seeded, source: Seeded, min_words: int, min_identity:
             widest = 1 + max(range(len(chain) - 1), key=lambda place: _gap(chain[place], chain[place + 1]))
             pending += [chain[widest:], chain[:widest]]
         elif alignment.end - alignment.start >= min_words:
+            found = [other for other in found if other.start < alignment.start or other.end > alignment.end]
             found.append(alignment)
             covered[alignment.start : alignment.end] = True
     return found

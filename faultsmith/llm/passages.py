@@ -3,6 +3,9 @@
 Minimizers of the words are joined to the first document that has them, so a passage in a million documents makes
 a million pairs and not their square. Only the excerpts around shared seeds travel to their source, where the shared
 k-mers of the two are chained and aligned.
+
+That settles most copies cheaply. The words that remain are then searched with seeds so short and dense that no
+passage can lack them (``seeding``).
 """
 
 from collections.abc import Iterator
@@ -10,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from faultsmith.llm.arrays import Ragged, expand_ranges, in_chunks, run_starts
 from faultsmith.llm.chaining import Seeded, shared_passages
 from faultsmith.llm.corpus_totals import Question, consult_corpus
+from faultsmith.llm.seeding import SeedFilter
 from faultsmith.llm.spans import (
     SPANS_FIELD,
     SPANS_TYPE,
@@ -26,9 +31,11 @@ from faultsmith.llm.spans import (
     versioned_texts,
 )
 from faultsmith.llm.texts import minimizers, word_bounds, word_hashes
-from faultsmith.sources.staging import freeing_shuffles, staged
+from faultsmith.sources.staging import freeing_shuffles, scratch_tables, staged
 
 _AFTER_ALL_IDS = np.iinfo(np.int64).max
+_TIE_BREAKS = ("edits", "source_start", "source_end")
+_EXCERPT_SCHEMA = "doc_id long, version long, source_id long, origin long, excerpt binary"
 _PASSAGE_SCHEMA = (
     "doc_id long, version long, start long, end long, source_id long, source_start long, source_end long, edits long"
 )
@@ -44,7 +51,7 @@ class PassageRule:
     seed_window: int = 14
 
     def seed_shapes(self) -> list[tuple[int, int]]:
-        """Words per seed and per window.
+        """Words per seed and per window of the first, quick search.
 
         Short seeds survive edits. Long ones pair an exact copy with the first holder of the whole passage even if
         still earlier documents hold each of its sentences.
@@ -61,7 +68,11 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
     The columns are ``doc_id``, ``start``, ``end``, the earlier ``source_id``, ``source_start``, ``source_end`` and
     the number of word ``edits``. Odd rows are treated as in ``remove_repeated_passages``.
     """
-    return _align_with_sources(versioned_texts(documents), rule).drop("version").distinct()
+    # The quick search may have seen only a part of what the dense one aligns with the same source.
+    in_order = Window.partitionBy("doc_id", "version", "source_id").orderBy("start", F.desc("end"), *_TIE_BREAKS)
+    reached = F.zeroifnull(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    passages = _passages(versioned_texts(documents), rule).withColumn("reached", reached)
+    return passages.where(F.col("end") > F.col("reached")).drop("version", "reached").distinct()
 
 
 def remove_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RULE) -> DataFrame:
@@ -72,7 +83,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_
     and rows with a null ``doc_id`` come after all others. Other columns are ignored; no rows give no result.
     """
     texts = versioned_texts(documents)
-    passages = _align_with_sources(texts, rule).select("doc_id", "version", "start", "end", "source_id")
+    passages = _passages(texts, rule).select("doc_id", "version", "start", "end", "source_id")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -98,7 +109,20 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_
     return attach_findings(texts, passages).mapInArrow(remove, schema)
 
 
-def _align_with_sources(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages of the quick search, and those of the dense one that lie inside none of them."""
+    spark, seeding = texts.sparkSession, SeedFilter(rule.min_words, rule.min_identity)
+    with freeing_shuffles(spark):
+        with scratch_tables(spark) as stage:
+            quick = staged(_align_with_sources(stage(_excerpts(texts, rule)), texts, rule))
+        with scratch_tables(spark) as stage:
+            candidates = staged(_candidates(stage(_dense_seeds(texts, quick, seeding)), seeding))
+    further = _align_with_sources(_cut_out(candidates, texts), texts, rule).alias("own")
+    known = F.expr("own.doc_id <=> q.doc_id AND own.version = q.version AND own.start >= q.start AND own.end <= q.end")
+    return quick.unionByName(further.join(quick.alias("q"), known, "anti"))
+
+
+def _align_with_sources(excerpts: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source_text, source = None, None
         for chunk in in_chunks(batches):
@@ -125,8 +149,6 @@ def _align_with_sources(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 }
             )
 
-    with freeing_shuffles(texts.sparkSession):
-        excerpts = staged(_excerpts(texts, rule))
     # Both sides are plain shuffles, so adaptive execution splits the excerpts of a much-copied source.
     pairs = excerpts.select("*", id_key("source_id")).join(keyed_texts(texts).hint("merge"), "key")
     return pairs.drop("key").mapInArrow(align, _PASSAGE_SCHEMA)
@@ -161,17 +183,70 @@ def _excerpts(texts: DataFrame, rule: PassageRule) -> DataFrame:
             }
         )
 
-    schema = "doc_id long, version long, source_id long, origin long, excerpt binary"
-    return consult_corpus(texts, ask, np.minimum, answer, schema)
+    return consult_corpus(texts, ask, np.minimum, answer, _EXCERPT_SCHEMA)
 
 
 def _clusters(
     rows: np.ndarray, sources: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, ...]:
-    """Merge ordered seeds whose excerpts would touch. A cluster under half a passage is only a common phrase."""
+    """Merge ordered seeds whose excerpts would touch. A cluster under half a passage is left to the dense search."""
     first = run_starts(rows, sources)
     first[1:] |= starts[1:] - ends[:-1] > 2 * rule.min_words
     heads = np.flatnonzero(first)
     ends = np.maximum.reduceat(ends, heads)
     wide = 2 * (ends - starts[heads]) >= rule.min_words
     return rows[heads[wide]], sources[heads[wide]], starts[heads[wide]], ends[wide]
+
+
+def _dense_seeds(texts: DataFrame, found: DataFrame, seeding: SeedFilter) -> DataFrame:
+    """Count every seed of the corpus, and list those that can lead to a passage beyond the ones ``found``."""
+
+    def ask(chunk: pa.RecordBatch) -> Question:
+        words = word_hashes(chunk["text"])
+        _, hashes = seeding.hashes(words)
+        return Question(hashes, np.ones(len(hashes), np.int64), words)
+
+    def answer(chunk: pa.RecordBatch, words: Ragged, counts: np.ndarray) -> pa.Table:
+        seeds = seeding.choose(words, counts, [merge_spans(spans) for spans in chunk["findings"].to_pylist()])
+        return pa.table(
+            {
+                "doc_id": chunk["doc_id"].take(seeds.row),
+                "version": chunk["version"].take(seeds.row),
+                "start": seeds.start,
+                "end": seeds.end,
+                "seed": seeds.hash.view(np.int64),
+                "votes": seeds.votes,
+            }
+        )
+
+    marked = attach_findings(texts, found.select("doc_id", "version", "start", "end"))
+    schema = "doc_id long, version long, start long, end long, seed long, votes long"
+    return consult_corpus(marked.withColumn("version", F.xxhash64("text")), ask, np.add, answer, schema)
+
+
+def _candidates(seeds: DataFrame, seeding: SeedFilter) -> DataFrame:
+    """Pair each stretch with the earlier documents that hold enough of its seeds."""
+    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"))
+    met = seeds.where(F.col("votes") > 0).join(holders.hint("merge"), "seed")
+    earlier = met.where(F.col("source_id") < F.coalesce("doc_id", F.lit(_AFTER_ALL_IDS)))
+    pairs = earlier.groupBy("doc_id", "version", "start", "end", "source_id").agg(F.sum("votes").alias("votes"))
+    return pairs.where(F.col("votes") >= seeding.votes).drop("votes")
+
+
+def _cut_out(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words of each candidate stretch, as an excerpt for its source."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_text, words = None, None
+        for chunk in in_chunks(batches):
+            excerpts, bounds = [], zip(chunk["origin"].to_pylist(), chunk["end"].to_pylist())
+            for row, (text, (start, end)) in enumerate(zip(chunk["text"], bounds)):
+                if text != own_text:
+                    own_text, words = text, word_hashes(chunk["text"].slice(row, 1)).values
+                excerpts.append(words[start:end].tobytes())
+            yield chunk.drop_columns(["end", "text"]).append_column("excerpt", pa.array(excerpts, pa.binary()))
+
+    joined = candidates.select("*", id_key()).join(keyed_texts(texts).hint("merge"), "key")
+    # An equality would become a second join key, and cost another shuffle of the texts.
+    own = joined.where(F.col("version").bitwiseXOR(F.xxhash64("text")) == 0).withColumnRenamed("start", "origin")
+    return own.select("doc_id", "version", "source_id", "origin", "end", "text").mapInArrow(cut, _EXCERPT_SCHEMA)

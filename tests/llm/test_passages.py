@@ -1,5 +1,6 @@
 """Chaining against a quadratic search, and the removal of planted passages."""
 
+import random
 import re
 
 import numpy as np
@@ -89,6 +90,43 @@ def test_later_copies_of_a_passage_go_and_everything_else_stays(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def edited_copy(number: int) -> tuple[str, str]:
+    """A made-up source, and a text with a copy of 50 to 100 of its words in which 10 to 20% are edits."""
+    draw = random.Random(number)
+    copy = prose(draw.randint(50, 100), f"copy {number}").split()
+    original = [[word] for word in copy]
+    for place in draw.sample(range(1, len(copy) - 1), draw.randint(-(-len(copy) // 10), len(copy) // 5)):
+        original[place] = draw.choice([[f"other{number}x{place}"], [], [copy[place], f"more{number}x{place}"]])
+    source = f"{prose(20, f'a{number}')} {' '.join(sum(original, []))} {prose(20, f'b{number}')}"
+    return source, f"{prose(30, f'c{number}')} {' '.join(copy)} {prose(30, f'd{number}')}"
+
+
+def test_edited_passages_are_found_as_by_aligning_all_pairs(spark):
+    texts = [text for number in range(100) for text in edited_copy(number)]
+    prepared = list(map(seeded, texts))
+    expected = [
+        (doc_id, found.start, found.end, source_id, found.source_start, found.source_end, found.edits)
+        for doc_id, text in enumerate(prepared)
+        for source_id, source in enumerate(prepared[:doc_id])
+        for found in shared_passages(text, source, 50, 0.8)
+    ]
+    assert len(expected) >= 95
+    assert in_any_order(find_repeated_passages(documents(spark, enumerate(texts))).collect()) == in_any_order(expected)
+
+
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    rows, expected = [], []
+    for number, (size, step) in enumerate((size, step) for size in (50, 60, 100) for step in (5, 6, 8, 10)):
+        passage, places = prose(size, number), range(2, size - 2, step)
+        rows += [(number, passage), (100 + number, edited(passage, places, number))]
+        expected.append((100 + number, 0, size, number, 0, size, len(places)))
+    longer = prose(50, "longer").split()
+    rows += [(50, " ".join(word for place, word in enumerate(longer) if place not in range(6, 46, 4)))]
+    rows += [(150, " ".join(longer))]
+    expected.append((150, 0, 50, 50, 0, 40, 10))
+    assert in_any_order(find_repeated_passages(documents(spark, rows)).collect()) == in_any_order(expected)
+
+
 def test_passages_name_their_source_and_edits(spark):
     passage = prose(100, "passage")
     rows = [(1, f"{prose(10, 1)} {passage}"), (2, edited(passage, [30, 60])), (None, passage)]
