@@ -5,7 +5,7 @@ a million pairs and not their square. Only the excerpts around shared seeds trav
 k-mers of the two are chained and aligned.
 
 That settles most copies cheaply. The words that remain are then searched with seeds so short and dense that no
-passage can lack them (``seeding``).
+passage can lack them (``seeding``), and aligned with every earlier document that holds those.
 """
 
 from collections.abc import Iterator
@@ -225,10 +225,10 @@ def _dense_seeds(texts: DataFrame, found: DataFrame, seeding: SeedFilter) -> Dat
 
 
 def _candidates(seeds: DataFrame, seeding: SeedFilter) -> DataFrame:
-    """Pair each stretch with the earlier documents that hold enough of its seeds."""
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"))
+    """Pair each stretch with every earlier holder of enough of its seeds, since the first may hold too little."""
+    holders = seeds.select("seed", F.col("doc_id").alias("source_id"))
     met = seeds.where(F.col("votes") > 0).join(holders.hint("merge"), "seed")
-    earlier = met.where(F.col("source_id") < F.coalesce("doc_id", F.lit(_AFTER_ALL_IDS)))
+    earlier = met.where("source_id < doc_id OR (doc_id IS NULL AND source_id IS NOT NULL)")
     pairs = earlier.groupBy("doc_id", "version", "start", "end", "source_id").agg(F.sum("votes").alias("votes"))
     return pairs.where(F.col("votes") >= seeding.votes).drop("votes")
 

@@ -97,11 +97,14 @@ class SeedFilter:
         return np.maximum.accumulate(ends) > np.arange(len(gains))
 
     def _around(self, words: Ragged, removed: Sequence[list[tuple[int, int]]]) -> tuple[np.ndarray, np.ndarray]:
-        """Mark the seeds inside removed spans, and the others that a chain can reach from there."""
+        """Mark the seeds that have a removed word, and the others that a chain can reach from there.
+
+        Among many copies of a passage some share the word beside it by chance, which does not make that word a copy.
+        """
         inside, near = (Ragged(np.zeros(len(words.values), bool), words.offsets) for _ in range(2))
         reach = MAX_GAP_WORDS + self.width
         for row, spans in enumerate(removed):
             for start, end in spans:
-                inside[row][start : end - self.width + 1] = True
+                inside[row][max(start - self.width + 1, 0) : end] = True
                 near[row][max(start - reach, 0) : end + reach] = True
         return inside.values, near.values & ~inside.values

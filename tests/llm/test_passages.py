@@ -127,6 +127,20 @@ def test_evenly_spread_edits_do_not_hide_a_passage(spark):
     assert in_any_order(find_repeated_passages(documents(spark, rows)).collect()) == in_any_order(expected)
 
 
+def test_earlier_fragments_do_not_hide_the_first_whole_passage(spark):
+    rows, expected = [], {}
+    for number in range(20):
+        passage, first = prose(52, f"whole {number}").split(), 100 * number
+        parts = [passage[:49], passage[3:] if number % 2 else [], *[passage] * 6]
+        for doc_id, part in enumerate(parts, first):
+            before, after = ([f"{side}{doc_id}x{place}" for place in range(20)] for side in "ab")
+            rows.append((doc_id, " ".join(before + part + after)))
+            expected[doc_id] = [(20, 72)] if doc_id > first + 2 else []
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+    assert all(row.doc_id // 100 * 100 + 2 <= source < row.doc_id for row in found for source in row.source_ids)
+
+
 def test_passages_name_their_source_and_edits(spark):
     passage = prose(100, "passage")
     rows = [(1, f"{prose(10, 1)} {passage}"), (2, edited(passage, [30, 60])), (None, passage)]
