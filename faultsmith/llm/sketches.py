@@ -21,7 +21,8 @@ DEFAULT_SCALE = 8
 def sketch(text: Column, scale: int = DEFAULT_SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The sketch of a whole text, as an ascending array of distinct hashes. Case and white space do not count.
 
-    Null and empty texts have the empty sketch, as may texts of about ``scale`` words or fewer.
+    Null and empty texts have the empty sketch. So has a text of ``s`` distinct shingles with probability
+    ``(1 - 1 / scale) ** s``: by default 45% of texts of 10 words, 12% at 20 words and 1% at 40.
     """
     highest = np.uint64((1 << 64) // scale - 1)
 
@@ -47,10 +48,20 @@ def merged(first: Column, second: Column) -> Column:
     return F.sort_array(F.array_union(first, second))
 
 
-def resemblance(first: Column, second: Column) -> Column:
-    """An estimate of the Jaccard similarity of two texts. Two empty sketches are equal, and so give 1."""
+def text_hash(text: Column) -> Column:
+    """A hash of all the words of a text. As in a sketch, case and white space do not count, and null is empty."""
+    lowered = F.lower(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return F.xxhash64(F.trim(F.regexp_replace(lowered, r"[\x20\x09-\x0D]+", " ")))
+
+
+def resemblance(first: Column, second: Column, same_text: Column | bool = True) -> Column:
+    """An estimate of the Jaccard similarity of two texts.
+
+    Two empty sketches say nothing about their texts, and give 1 where ``same_text`` holds and 0 elsewhere. If texts
+    can be short, pass whether their ``text_hash`` agrees.
+    """
     shared = F.size(F.array_intersect(first, second))
-    return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
+    return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(same_text).cast("double"))
 
 
 def containment(part: Column, whole: Column) -> Column:
