@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultsmith.llm.arrays import find_sorted
 from faultsmith.llm.ranking import rank_by_draw
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.ordering import number_table
@@ -80,7 +81,8 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = D
     """How many documents of each size to take, at most ``counts``, so that their words come closest to ``budget``.
 
     All but the last ``KNAPSACK_WORDS`` are spread over the sizes in proportion, which keeps the source's
-    distribution of sizes and bounds the knapsack's table. The knapsack then fits the remainder.
+    distribution of sizes and the knapsack's table small. The knapsack then fits the remainder. While a closer sum
+    may exist, ever more documents of each size are handed back to it, so the proportional step never costs a word.
     """
     generator = np.random.default_rng(seed)
     taken = np.zeros_like(counts)
@@ -90,7 +92,16 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = D
         seen += size * count
         taken[kind] = min(max(round((bulk * seen / total - spent) / size), 0), count, (budget - spent) // size)
         spent += size * int(taken[kind])
-    return taken + _bounded_knapsack(sizes, counts - taken, budget - spent, generator)
+    step, returned = max(int(np.gcd.reduce(sizes)), 1), 0
+    while True:
+        kept = np.maximum(taken - returned, 0)
+        fitted = kept + _bounded_knapsack(sizes, counts - kept, budget - int(sizes @ kept), generator)
+        # Every sum is a multiple of the step. Exchanges can be ordered to stay within the largest size of the budget,
+        # so a best choice is reached before any of the sums there repeats.
+        closest = -step <= 2 * (int(sizes @ fitted) - budget) < step
+        if closest or not kept.any() or returned * step > 2 * sizes.max():
+            return fitted
+        returned = max(2 * returned, 1)
 
 
 def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, generator: np.random.Generator) -> np.ndarray:
@@ -101,19 +112,19 @@ def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, genera
         for kind in np.flatnonzero(sizes)
         for number in _binary_parts(min(counts[kind], limit // sizes[kind]))
     ]
-    reachable = np.arange(limit + 1) == 0
-    reached_by = np.zeros(limit + 1, np.int32)
+    # Only reachable sums are held, since long documents reach few of those below their budget.
+    sums, reached_by = np.zeros(1, np.int64), np.zeros(1, np.int32)
     for bundle in generator.permutation(len(bundles)):
-        if reachable[budget]:
+        if find_sorted(sums, budget)[1]:
             break
         kind, number = bundles[bundle]
-        words = sizes[kind] * number
-        fresh = np.flatnonzero(reachable[:-words] & ~reachable[words:]) + words
-        reachable[fresh], reached_by[fresh] = True, bundle
-    sums = np.flatnonzero(reachable)
+        raised = sums + sizes[kind] * number
+        fresh = raised[(raised <= limit) & ~find_sorted(sums, raised)[1]]
+        places = np.searchsorted(sums, fresh)
+        sums, reached_by = np.insert(sums, places, fresh), np.insert(reached_by, places, bundle)
     words, taken = sums[np.argmin(np.abs(sums - budget))], np.zeros_like(counts)
     while words:
-        kind, number = bundles[reached_by[words]]
+        kind, number = bundles[reached_by[np.searchsorted(sums, words)]]
         taken[kind] += number
         words -= sizes[kind] * number
     return taken

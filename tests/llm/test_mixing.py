@@ -54,6 +54,20 @@ def test_no_choice_comes_closer_to_the_budget(histogram, share):
     assert abs(taken @ sizes - budget) == min(abs(total - budget) for total in sums)
 
 
+def test_long_documents_come_as_close_to_the_budget_as_any_choice():
+    sizes = np.array([100_000, 200_000, 150_000])
+    assert {fit_budget(sizes, np.ones(3, np.int64), 250_000, seed) @ sizes for seed in range(20)} == {250_000}
+    generator = np.random.default_rng(0)
+    for _ in range(200):
+        sizes, counts = generator.integers(5_000, 300_000, 4), generator.integers(1, 7, 4)
+        budget, sums = int(generator.integers(sizes @ counts)), {0}
+        for size in np.repeat(sizes, counts):
+            sums |= {total + size for total in sums}
+        taken = fit_budget(sizes, counts, budget)
+        assert ((0 <= taken) & (taken <= counts)).all()
+        assert abs(taken @ sizes - budget) == min(abs(total - budget) for total in sums)
+
+
 def test_a_huge_budget_is_met_exactly_and_evenly():
     sizes, counts = np.arange(1, 5001), 10**12 // np.arange(1, 5001) ** 3
     budget = int(sizes @ counts) * 3 // 10
