@@ -79,8 +79,9 @@ class LanguageModel:
     def fit(cls, documents: DataFrame, order: int = DEFAULT_ORDER, max_nodes: int = MAX_NODES) -> "LanguageModel":
         """Count the contexts of up to ``order`` bytes in every whole text whose ``lang`` is not null.
 
-        The model is sent to every executor, so the languages share ``max_nodes`` grams equally; one that has more
-        keeps its most frequent. Repeated rows count each time, and a language without any text is not learned.
+        The model is sent to every executor, so it holds at most ``max_nodes`` grams. Only if there are more do the
+        largest languages keep just their most frequent, sharing equally what the smaller ones leave. Repeated rows
+        count each time, and a language without any text is not learned.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order is between 0 and {MAX_ORDER}")
@@ -225,9 +226,20 @@ def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return grams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
+def _allowance(sizes: list[int], max_nodes: int) -> int:
+    """The most grams that any one language may keep, if all that have fewer stay whole."""
+    left = max_nodes
+    for whole, size in enumerate(sorted(sizes)):
+        share = left // (len(sizes) - whole)
+        if size > share:
+            return share
+        left -= size
+    return max_nodes
+
+
 def _most_frequent(counts: DataFrame, max_nodes: int) -> DataFrame:
     """Cut each language at the lowest count that fits. A suffix is at least as frequent as its gram, so it stays."""
-    allowance = max_nodes // max(counts.select("lang").distinct().count(), 1)
+    allowance = _allowance([size for _, size in counts.groupBy("lang").count().collect()], max_nodes)
     # On a logarithmic scale, a language's histogram of counts has a few hundred rows whatever the corpus.
     levelled = counts.withColumn("level", F.floor(F.log2("n") * _LEVELS_PER_DOUBLING))
     as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))

@@ -63,6 +63,18 @@ def test_a_pruned_tree_still_gives_a_distribution(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_small_languages_leave_their_unused_share_to_the_others(spark):
+    table = documents(spark, TRAINING + [(0, "ab", f"tag{number}") for number in range(70)], SCHEMA)
+
+    def sizes(max_nodes: int) -> dict[str, int]:
+        return {name: len(tree.grams) for name, tree in LanguageModel.fit(table, max_nodes=max_nodes).trees.items()}
+
+    whole = sizes(language.MAX_NODES)
+    assert sizes(sum(whole.values())) == whole
+    pruned = sizes(1000)
+    assert sum(pruned.values()) <= 1000 and pruned["tag0"] == whole["tag0"] and pruned["north"] > 200
+
+
 def test_only_texts_in_a_learned_language_are_kept(spark, model):
     known = [(1, prose(20, "new", ALPHABETS["north"])), *[(None, prose(50_000, "new", ALPHABETS["south"]))] * 2]
     table = documents(spark, known + odd_rows())
