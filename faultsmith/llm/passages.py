@@ -8,6 +8,7 @@ That settles most copies cheaply. The words that remain are then searched with s
 passage can lack them (``seeding``), and aligned with every earlier document that holds those.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -117,7 +118,9 @@ def _passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
             quick = staged(_align_with_sources(stage(_excerpts(texts, rule)), texts, rule))
         with scratch_tables(spark) as stage:
             candidates = staged(_candidates(stage(_dense_seeds(texts, quick, seeding)), seeding))
-    further = _align_with_sources(_cut_out(candidates, texts), texts, rule).alias("own")
+    # An excerpt may end before its passage does, so a source that gave one meets the whole text too.
+    whole = quick.withColumns({"start": F.lit(0), "end": F.lit(sys.maxsize)}).select(candidates.columns).distinct()
+    further = _align_with_sources(_cut_out(candidates.union(whole), texts), texts, rule).alias("own")
     known = F.expr("own.doc_id <=> q.doc_id AND own.version = q.version AND own.start >= q.start AND own.end <= q.end")
     return quick.unionByName(further.join(quick.alias("q"), known, "anti"))
 
