@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from faultsmith.llm import chaining
+from faultsmith.llm import chaining, passages
 from faultsmith.llm.chaining import Anchor, Seeded, chain_anchors, edit_distance, shared_passages
 from faultsmith.llm.passages import find_repeated_passages, remove_repeated_passages
 from faultsmith.llm.queries import deduplicated_passages
@@ -159,3 +159,23 @@ def test_alignment_and_removal_share_one_shuffle_of_the_texts(spark, fleet_dir,
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_tables_that_share_only_single_cells_are_not_aligned(monkeypatch):
+    first, second = (seeded(" | ".join(prose(600, seed).split())) for seed in (1, 2))
+    monkeypatch.delattr(chaining, "align_chain")
+    assert chaining.join_seeds(first, second) and shared_passages(first, second, 50, 0.8) == []
+
+
+def test_a_short_run_of_one_word_pairs_only_the_texts_that_share_more(spark, monkeypatch):
+    rows, paired = [(number, f"a{number} " * 30 + "the " * 30 + f"b{number} " * 30) for number in range(30)], []
+    rows += [(50, "the " * 30 + "b7 " * 30), (51, "the " * 60), (52, "the " * 60)]
+
+    def recording(seeds, seeding, pair=passages._candidates):
+        paired.extend(pair(seeds, seeding).select("doc_id", "source_id").collect())
+        return pair(seeds, seeding)
+
+    monkeypatch.setattr(passages, "_candidates", recording)
+    found = find_repeated_passages(documents(spark, rows)).select("doc_id", "start", "end", "source_id")
+    assert sorted(found.collect()) == [(50, 0, 60, 7), (52, 0, 60, 51)]
+    assert set(paired) <= {(50, 7), (52, 51)}
