@@ -86,6 +86,7 @@ def build_fault_dataset(
     holds the seed, the forest's size and the faults, the caller's own included. If a fatal check fails,
     ``IntegrityError`` is raised and earlier output stays as it was. ``work_path`` receives the incomplete and
     malformed records in ``quarantine``, the check results with both median scores in ``checks``, and the ``model``.
+    The files of a large table are compressed; see ``write_csv``.
     """
     with scratch_tables(spark) as stage:
         parsed, further = read_csv_by_name(spark, readings_path, READING_SCHEMA)
@@ -102,7 +103,7 @@ def build_fault_dataset(
         def publish(labelled: DataFrame) -> None:
             if not model.scaler.row_count and _holds_rows(spark, labelled_path):
                 raise IntegrityError(f"{readings_path} has no complete reading, so the earlier labelled table is kept")
-            write_csv(with_further_columns(labelled, further), labelled_path)
+            write_csv(with_further_columns(labelled, further), labelled_path, row_count=labelled.count())
 
         score_and_publish(classes, readings, model, recipe, work_path, publish)
     model.save(spark, f"{work_path}/model")

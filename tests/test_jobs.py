@@ -19,12 +19,13 @@ from faultsmith.plans.inspection import export_sample, inspect_dataset
 from faultsmith.plans.split import read_split, split_csv_exports, split_dataset
 from faultsmith.queries.sql_parts import NAN_AS_NULL
 from faultsmith.schema import KEYS, LABELLED_ORDER, LABELLED_SCHEMA, READING_COLUMNS
+from faultsmith.sources import csv_tables
 from faultsmith.sources.csv_tables import write_csv
 from faultsmith.sources.storage import Journal
 from faultsmith.sources.tables import load_table
 from tests.comparison import assert_same_rows, read_report, run_sql, to_pandas
 from tests.dataset_rules import assert_well_labelled
-from tests.made_up import fleet, log_line
+from tests.made_up import fleet, frame, log_line
 
 READINGS = fleet(engines=6, cycles=150)
 RECIPE = Recipe(trees=20)
@@ -300,3 +301,12 @@ def test_command_line(spark, finished, awkward_dir, tmp_path, capsys, monkeypatc
     cli.main(command.format(config=config, root=root, data=awkward_dir, out=tmp_path / "out").split())
     assert shown in capsys.readouterr().out
     assert (tmp_path / "out").exists() == ("{out}" in command)
+
+
+def test_a_large_labelled_table_is_compressed_and_splits_the_same(spark, finished, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "MAX_PLAIN_ROWS", 1000)
+    config = JobConfig.under(str(tmp_path), readings_path=finished.readings_path, recipe=RECIPE)
+    end_to_end.build_stage(spark, config)
+    packed = sum(path.stat().st_size for path in Path(config.labelled_path).glob("*.csv.gz"))
+    assert 0 < 2 * packed < sum(path.stat().st_size for path in Path(finished.labelled_path).glob("*.csv"))
+    assert_same_rows(split_dataset(spark, config), read_split(spark, finished))
