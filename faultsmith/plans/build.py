@@ -10,7 +10,7 @@ from faultsmith.config import STANDARD_RECIPE, Recipe
 from faultsmith.functions.values import complete_rows, is_complete
 from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.checks import IntegrityError
-from faultsmith.operators.labelling import make_classes
+from faultsmith.operators.labelling import is_healthy, make_classes
 from faultsmith.operators.ordering import total_order
 from faultsmith.parallelism import side_by_side
 from faultsmith.plans.outputs import write_quarantine
@@ -23,7 +23,7 @@ from faultsmith.sources.csv_tables import (
     with_further_columns,
     write_csv,
 )
-from faultsmith.sources.staging import scratch_tables
+from faultsmith.sources.staging import Stage, scratch_tables
 from faultsmith.sources.storage import exists
 
 log = logging.getLogger(__name__)
@@ -50,10 +50,10 @@ def score_and_publish(
 ) -> None:
     """Score the classes made from ``readings``, once, and hand them to ``publish`` only if they pass the fatal checks.
 
-    They are staged by class, so that each check reads only the classes and columns that it needs.
+    They are staged so that each check reads only the classes and columns that it needs.
     """
     with scratch_tables(classes.sparkSession) as stage:
-        scored = stage(classes.withColumn("anomaly_score", model.score()), partition_by="fault_label")
+        scored = _stage_classes(classes.withColumn("anomaly_score", model.score()), stage)
         labelled, accepted = scored.select(*total_order(scored, LABELLED_SCHEMA.names)), complete_rows(readings)
         if accepted.isEmpty():
             log.warning("There is no complete reading to label")
@@ -73,6 +73,18 @@ def score_and_publish(
         )
 
 
+def _stage_classes(scored: DataFrame, stage: Stage) -> DataFrame:
+    """Give the healthy class a folder of its own, and keep the faulty copies of a reading next to each other.
+
+    They differ in a few values only, so in that order they compress to a fraction, here and when they are published.
+    """
+    label = F.col("fault_label")
+    filed = scored.withColumns({"_label": label, "fault_label": F.when(is_healthy(), label)})
+    table = stage(filed, partition_by="fault_label")
+    faulty = table.where(label.isNull()).withColumn("fault_label", F.col("_label"))
+    return table.where(is_healthy()).unionByName(faulty).drop("_label")
+
+
 def _holds_rows(spark: SparkSession, labelled_path: str) -> bool:
     return exists(spark, labelled_path) and not read_written_csv(spark, labelled_path, LABELLED_SCHEMA).isEmpty()
 

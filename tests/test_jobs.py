@@ -310,3 +310,14 @@ def test_a_large_labelled_table_is_compressed_and_splits_the_same(spark, finishe
     packed = sum(path.stat().st_size for path in Path(config.labelled_path).glob("*.csv.gz"))
     assert 0 < 2 * packed < sum(path.stat().st_size for path in Path(finished.labelled_path).glob("*.csv"))
     assert_same_rows(split_dataset(spark, config), read_split(spark, finished))
+
+
+def test_the_faulty_copies_of_a_reading_are_published_side_by_side(spark, tmp_path):
+    readings, recipe, cycles = frame(spark, fleet(engines=1, cycles=20)), Recipe(catalog=RECIPE.catalog[:3]), []
+
+    def publish(labelled) -> None:
+        cycles.extend(row.cycle for row in labelled.collect() if row.fault_label)
+
+    classes, model = build.inject_faults(readings, recipe), build.fit_model(readings, recipe)
+    build.score_and_publish(classes, readings, model, recipe, str(tmp_path), publish)
+    assert cycles == sorted(2 * list(range(1, 21)))
