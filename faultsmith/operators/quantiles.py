@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task. Here equal values
-are counted first, and the counts are ranked across range partitions. Where groups are few and large, a
-histogram is taken beforehand, and only the values in the bins that hold a wanted rank are shuffled.
+Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task. Here only a group of
+bounded size is gathered and sorted. Of a larger one a histogram is taken, and only the values in the bins
+that hold a wanted rank are shuffled: equal ones are counted, and the counts ranked across range partitions.
 """
 
 import operator
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from faultsmith.functions.values import finite_or_null
 from faultsmith.operators.joins import lookup_join
 from faultsmith.operators.ordering import running_total, segment_by_range
+from faultsmith.session import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BIN_PRECISION_BITS = 7
+MAX_GATHERED_VALUES = 1 << 16
 
 
 def exact_quantiles(
@@ -26,7 +28,7 @@ def exact_quantiles(
     """Per group, the ``value_count`` of finite values and one quantile per named share.
 
     A quantile interpolates linearly at the zero-based rank ``share * (value_count - 1)``. ``few_groups``
-    changes the cost, never the result.
+    changes the cost, never the result. ``rows`` are read more than once.
     """
     ranks, quantiles = {}, []
     for name, share in shares.items():
@@ -45,7 +47,28 @@ def values_at_ranks(
     Keys must not be null. A group without a finite value has a count of 0 and null values.
     """
     values = rows.select(*keys, finite_or_null(value).alias("_value"))
-    ranked = _rank_near(values, keys, ranks.values()) if few_groups else _rank_all(values, keys)
+    if few_groups or not keys:
+        return _pick_by_bins(values, keys, ranks)
+    values = values.where(reduce(operator.and_, map(F.isnotnull, keys)))
+    sizes = values.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = checkpointed(sizes.where(F.col("_rows") > MAX_GATHERED_VALUES).drop("_rows"))
+    if large.isEmpty():
+        return _pick_by_sorting(values, keys, ranks)
+    gathered = _pick_by_sorting(lookup_join(values, large, keys, "left_anti"), keys, ranks)
+    return gathered.unionByName(_pick_by_bins(lookup_join(values, large, keys, "left_semi"), keys, ranks))
+
+
+def _pick_by_sorting(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    """One shuffle, in which the values of a group travel packed."""
+    # Adding zero turns -0.0 into 0.0, as counting equal values does.
+    gathered = values.groupBy(*keys).agg(F.sort_array(F.collect_list(F.col("_value") + 0.0)).alias("_values"))
+    places = {name: F.when(rank < 0, 0).otherwise(rank).try_cast("int") for name, rank in ranks.items()}
+    picks = [F.get("_values", place).alias(name) for name, place in places.items()]
+    return gathered.withColumn("value_count", F.size("_values").cast("long")).select(*keys, "value_count", *picks)
+
+
+def _pick_by_bins(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    ranked = _rank_near(values, keys, ranks.values())
     picks = [F.min(F.when(F.col("_at_or_below") > rank, F.col("_value"))).alias(name) for name, rank in ranks.items()]
     return ranked.groupBy(*keys).agg(F.max("value_count").alias("value_count"), *picks)
 

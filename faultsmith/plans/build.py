@@ -54,23 +54,29 @@ def score_and_publish(
     """
     with scratch_tables(classes.sparkSession) as stage:
         scored = _stage_classes(classes.withColumn("anomaly_score", model.score()), stage)
-        labelled, accepted = scored.select(*total_order(scored, LABELLED_SCHEMA.names)), complete_rows(readings)
-        if accepted.isEmpty():
-            log.warning("There is no complete reading to label")
-            publish(labelled)
-            return
-        # The balance check sees only the classes that have rows.
-        for fault in recipe.custom_faults:
-            if labelled.where(F.col("fault_label") == fault.label).isEmpty():
-                raise IntegrityError(f"failed checks: class_balance (the rule of {fault.fault_type} returned no rows)")
-        verify_dataset(
-            labelled,
-            accepted,
-            strict=True,
-            work_path=work_path,
-            publish=lambda: publish(labelled),
-            scored=model.scaler.features,
-        )
+        labelled = scored.select(*total_order(scored, LABELLED_SCHEMA.names))
+        check_classes(labelled, readings, model, recipe, work_path, lambda: publish(labelled))
+
+
+def check_classes(
+    labelled: DataFrame,
+    readings: DataFrame,
+    model: AnomalyModel,
+    recipe: Recipe,
+    work_path: str,
+    publish: Callable[[], None] = lambda: None,
+) -> None:
+    """Raise ``IntegrityError`` if the scored classes of ``readings`` fail a fatal check, and else call ``publish``."""
+    accepted = complete_rows(readings)
+    if accepted.isEmpty():
+        log.warning("There is no complete reading to label")
+        publish()
+        return
+    # The balance check sees only the classes that have rows.
+    for fault in recipe.custom_faults:
+        if labelled.where(F.col("fault_label") == fault.label).isEmpty():
+            raise IntegrityError(f"failed checks: class_balance (the rule of {fault.fault_type} returned no rows)")
+    verify_dataset(labelled, accepted, strict=True, work_path=work_path, publish=publish, scored=model.scaler.features)
 
 
 def _stage_classes(scored: DataFrame, stage: Stage) -> DataFrame:

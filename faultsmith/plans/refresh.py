@@ -1,5 +1,6 @@
 """A stored labelled data set that follows new and corrected readings without being rebuilt as a whole."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from faultsmith.models.anomaly import AnomalyModel
 from faultsmith.operators.messages import has_key
 from faultsmith.operators.quantiles import exact_quantiles
 from faultsmith.parallelism import side_by_side
-from faultsmith.plans.build import fit_model, inject_faults, score_and_publish
+from faultsmith.plans.build import check_classes, fit_model, inject_faults
 from faultsmith.plans.upsert import ReadingStore
 from faultsmith.schema import LABELLED_SCHEMA
 from faultsmith.sources.staging import scratch_tables
@@ -28,7 +29,7 @@ class DatasetStore:
     def __init__(self, spark: SparkSession, path: str, recipe: Recipe = STANDARD_RECIPE):
         self.spark, self.path, self.recipe = spark, path, recipe
         self.readings = ReadingStore(spark, path)
-        self.labelled = VersionedTable(spark, f"{path}/labelled", LABELLED_SCHEMA, ["engine_id"])
+        self.labelled = VersionedTable(spark, f"{path}/labelled", LABELLED_SCHEMA, ["engine_id"], partitioned=False)
         self.pending = VersionedTable(spark, f"{path}/pending", LABELLED_SCHEMA[:1], ["engine_id"])
         self._recipes = Journal(spark, f"{path}/recipe")
 
@@ -44,7 +45,7 @@ class DatasetStore:
         )
         model.save(self.spark, f"{self.path}/model")
         self._recipes.append({"recipe": repr(self.recipe)})
-        score_and_publish(classes, readings, model, self.recipe, self.path, self.labelled.overwrite)
+        self._score_and_store(classes, readings, model, self.labelled.overwrite)
 
     def refresh(self, feed: DataFrame) -> DataFrame:
         """Merge the feed, then rebuild, check and publish all classes of its engines. Returns those engines.
@@ -60,8 +61,8 @@ class DatasetStore:
         engines = self.pending.read()
         with scratch_tables(self.spark) as stage:
             histories = stage(self.readings.histories(engines))
-            classes, publish = inject_faults(histories, self.recipe), partial(self.labelled.replace, keys=engines)
-            score_and_publish(classes, histories, model, self.recipe, self.path, publish)
+            classes, store = inject_faults(histories, self.recipe), partial(self.labelled.replace, keys=engines)
+            self._score_and_store(classes, histories, model, store)
         self.pending.overwrite(engines.limit(0))
         return engines
 
@@ -75,3 +76,8 @@ class DatasetStore:
             .fillna({"rebuilt": False})
             .select(*keys, F.col("value_count").alias("row_count"), "last_cycle", "rebuilt", "median_score")
         )
+
+    def _score_and_store(self, classes: DataFrame, readings: DataFrame, model: AnomalyModel, store: Callable) -> None:
+        """The scored classes are written once. Those very files are checked, and published only if they pass."""
+        check = partial(check_classes, readings=readings, model=model, recipe=self.recipe, work_path=self.path)
+        store(classes.withColumn("anomaly_score", model.score()), check=check)

@@ -1,7 +1,7 @@
 """A Parquet table whose rows can be replaced by key, all or nothing."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ MAX_PARTITIONS = 4096
 
 # Per partition, its parts from oldest to newest: the folder of each, and its number of rows.
 Layout = dict[str, list[tuple[str, int]]]
+# Sees the rows of a change as written, before they take effect, and refuses them by raising.
+Check = Callable[[DataFrame], None]
 
 
 class VersionedTable:
@@ -28,10 +30,13 @@ class VersionedTable:
     ``MAX_PARTS`` parts has its small, recent ones merged. Many tasks write and read a large partition. Nothing is
     deleted, so readers are never cut off; folders that ``live_folders`` no longer names are left to the storage's
     retention rules.
+
+    A table that is always read whole need not be ``partitioned``. Its rows are then written where they are, unshuffled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], partitioned=True):
         self.spark, self.path, self.schema, self.key = spark, path, schema.toNullable(), list(key)
+        self._partitioned = partitioned
         self._stored_schema = f"{self.schema.toDDL()}, _version long, _withdrawn boolean"
         self._journal = Journal(spark, f"{path}/journal")
 
@@ -59,12 +64,12 @@ class VersionedTable:
                 wanted &= F.col(name).between(low, high)
         return self._newest(layout, wanted).where(~F.col("_withdrawn")).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, check: Check | None = None) -> None:
         """Make ``rows`` the whole table."""
         state = self._state()
-        self._publish(state, self._save(self._stamped(rows, self.schema.names, state), state))
+        self._publish(state, self._save(self._stamped(rows, self.schema.names, state), state, check))
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, check: Check | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys. An empty change leaves the table as it is.
 
         To withdraw keys without a replacement, pass them as ``keys``, which may also hold those of ``rows``.
@@ -73,7 +78,7 @@ class VersionedTable:
         change = self._stamped(rows, self.schema.names, state)
         if keys is not None:
             change = stack_by_name(change, self._stamped(keys, self.key, state, withdrawn=True))
-        if added := self._save(change, state):
+        if added := self._save(change, state, check):
             self._compact(self._publish(state, _appended(state["layout"], added)))
 
     def _compact(self, state: dict) -> None:
@@ -85,7 +90,7 @@ class VersionedTable:
             self._publish(state, _appended(older, self._save(recent, state)))
 
     def _state(self) -> dict:
-        partitions = min(shuffle_partitions(self.spark), MAX_PARTITIONS)
+        partitions = min(shuffle_partitions(self.spark), MAX_PARTITIONS) if self._partitioned else 1
         return self._journal.latest() or {"partitions": partitions, "version": 0, "layout": {}}
 
     def _publish(self, state: dict, layout: Layout) -> dict:
@@ -103,12 +108,18 @@ class VersionedTable:
         stamps = {"_version": F.lit(state["version"] + 1).cast("long"), "_withdrawn": F.lit(withdrawn)}
         return self._typed(rows, names).withColumns(stamps)
 
-    def _save(self, rows: DataFrame, state: dict) -> Layout:
+    def _save(self, rows: DataFrame, state: dict, check: Check | None = None) -> Layout:
         folder = uuid.uuid4().hex
-        # Rebalancing gathers a small partition into one file, and splits one that a hot key fills.
-        dealt = rows.withColumn("partition", self._partition(state)).hint("rebalance", "partition")
-        dealt.sortWithinPartitions("partition", *self.key).write.parquet(self._part(folder), partitionBy="partition")
-        written = self.spark.read.schema("_version long, partition string").parquet(self._part(folder))
+        path = self._part(folder)
+        if self._partitioned or state["partitions"] > 1:
+            # Rebalancing gathers a small partition into one file, and splits one that a hot key fills.
+            dealt = rows.withColumn("partition", self._partition(state)).hint("rebalance", "partition")
+            dealt.sortWithinPartitions("partition", *self.key).write.parquet(path, partitionBy="partition")
+        else:
+            rows.write.parquet(f"{path}/partition=0", compression="zstd")
+        written = self.spark.read.schema(f"{self._stored_schema}, partition string").parquet(path)
+        if check:
+            check(written.where(~F.col("_withdrawn")).select(*self.schema.names))
         return {partition: [(folder, count)] for partition, count in written.groupBy("partition").count().collect()}
 
     def _newest(self, layout: Layout, wanted: Column | str = "true") -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultsmith.operators import profile
+from faultsmith.operators import profile, quantiles
 from faultsmith.operators.baselines import sensor_statistics, subtract_engine_means, trimmed_baselines
 from faultsmith.operators.quantiles import exact_quantiles
 from faultsmith.operators.scores import box_outliers, box_statistics
@@ -109,3 +109,17 @@ def test_engine_estimates_are_close_and_ignore_repeats(spark):
 
     repeated = feed.union(feed.where(F.col("engine_id") % 3 == 0)).repartition(5)
     assert_same_rows(profile.estimate_reporting_engines(repeated).drop("row_count"), estimates.drop("row_count"))
+
+
+def test_only_groups_of_bounded_size_are_gathered(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "if(id % 50 = 1, NULL, sin(id)) AS value")
+    shares, gathered = {"low": 0.0, "middle": 0.5, "high": 1.0}, []
+
+    def recording(values, *arguments, pick=quantiles._pick_by_sorting):
+        gathered.append(values.count())
+        return pick(values, *arguments)
+
+    monkeypatch.setattr(quantiles, "MAX_GATHERED_VALUES", 100)
+    monkeypatch.setattr(quantiles, "_pick_by_sorting", recording)
+    assert_same_rows(*(exact_quantiles(rows, ["key"], "value", shares, few_groups) for few_groups in (False, True)))
+    assert gathered == [1000]

@@ -5,6 +5,8 @@ import pytest
 from faultsmith.catalog import STANDARD_CATALOG
 from faultsmith.config import Recipe
 from faultsmith.models.anomaly import AnomalyModel
+from faultsmith.operators.checks import IntegrityError
+from faultsmith.plans import refresh
 from faultsmith.plans.build import inject_faults
 from faultsmith.plans.refresh import DatasetStore
 from faultsmith.plans.upsert import ReadingStore
@@ -98,3 +100,13 @@ def test_a_refreshed_data_set_has_every_class_of_every_merged_history(spark, awk
         FROM ({UPSERT_TELEMETRY_SQL}), fault_catalog WHERE {COMPLETE} GROUP BY engine_id, fault_label"""
     summary = refresh_fault_dataset_job(spark, awkward_dir).where("median_score BETWEEN -0.5 AND 0.5")
     assert_same_rows(summary.drop("median_score"), run_sql(expected, awkward_dir))
+
+
+def test_classes_are_stored_unshuffled_and_count_only_if_they_pass_the_checks(spark, tmp_path, monkeypatch):
+    store = DatasetStore(spark, str(tmp_path), Recipe(trees=2, catalog=STANDARD_CATALOG[:2]))
+    store.create(frame(spark, fleet(engines=6, cycles=10)))
+    (folder,) = store.labelled.live_folders()
+    monkeypatch.setattr(refresh, "inject_faults", lambda *given: inject_faults(*given).where("cycle + fault_label > 1"))
+    with pytest.raises(IntegrityError, match="class_balance"):
+        store.refresh(frame(spark, [message(1, 1, 11)], FEED_SCHEMA))
+    assert store.labelled.live_folders() == [folder] and store.labelled.read().count() == 120
