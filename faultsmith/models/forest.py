@@ -1,7 +1,7 @@
 """Scoring rows with an isolation forest, as a column expression that needs no shuffle."""
 
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -71,6 +71,28 @@ class Forest:
         """The anomaly score that follows from ``mean_path``."""
         return score_from_path(self.mean_path(points), self.sample_size)
 
+    def variant_scores(self, changes: Sequence[Mapping[str, Column]], points: Column | None = None) -> Column:
+        """An array with the ``score`` of a row after each of ``changes``, which give some features other values.
+
+        The row travels and is walked once. A change walks again only the trees in which it leaves the row's leaf.
+        """
+        arrays = self._arrays
+        if arrays is None:
+            return F.lit(None).cast("array<double>")
+        changes = [{name: change[name] for name in self.features if name in change} for change in changes]
+        changed = [[self.features.index(name) for name in change] for change in changes]
+
+        @F.arrow_udf("array<double>")
+        def walk_variants(batch: pa.Array) -> pa.Array:
+            matrix = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            means = _variant_paths(matrix, changed, **arrays.value).ravel()
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(means, mask=np.isnan(means)), len(changed))
+            return lists.cast(pa.list_(pa.float64()))
+
+        values = F.array(*[value for change in changes for value in change.values()])
+        paths = walk_variants(F.concat(F.array(*self.features) if points is None else points, values))
+        return F.transform(paths, lambda path: score_from_path(path, self.sample_size))
+
     def contributions(self, points: Column | None = None) -> Column:
         """For finite points, per feature, the expected path length that its splits save, as a mean over the trees."""
         arrays = self._arrays
@@ -124,10 +146,17 @@ def _descend(
     thresholds: np.ndarray,
     successors: np.ndarray,
     height: int,
+    only: np.ndarray | None = None,
 ) -> Iterator[np.ndarray]:
-    """Walk rows down all trees at once. Yields the slot of each row in each tree, at the roots and after each step."""
-    row_starts = np.arange(0, rows.size, rows.shape[1])[:, None]
-    slots = np.tile(roots, (len(rows), 1))
+    """Walk rows down all trees at once. Yields the slot of each row in each tree, at the roots and after each step.
+
+    ``only`` picks some of these walks, by their places in that matrix of rows and trees when it is laid out flat.
+    """
+    if only is None:
+        row_starts, slots = np.arange(0, rows.size, rows.shape[1])[:, None], np.tile(roots, (len(rows), 1))
+    else:
+        walkers = only // len(roots)
+        row_starts, slots = walkers * rows.shape[1], roots.take(only - walkers * len(roots))
     yield slots
     for _ in range(height):
         cells = columns.take(slots, mode="clip")
@@ -150,6 +179,49 @@ def _mean_paths(matrix: np.ndarray, lengths: np.ndarray, **trees) -> np.ndarray:
     return np.concatenate(means)
 
 
+def _leaf_bounds(
+    column: int, columns: np.ndarray, thresholds: np.ndarray, successors: np.ndarray, height: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per slot: a walk that ends there still does while ``column`` is above the first bound and at most the second."""
+    ways = np.flatnonzero(successors != np.arange(len(successors)) & ~1)
+    parents, children, splits = ways & ~1, successors[ways], columns[ways] == column
+    above = np.where(splits & (ways != parents), thresholds[ways], -np.inf)
+    below = np.where(splits & (ways == parents), thresholds[ways], np.inf)
+    low, high = np.full(len(successors), -np.inf), np.full(len(successors), np.inf)
+    for _ in range(height):
+        low[children], high[children] = np.fmax(low[parents], above), np.fmin(high[parents], below)
+    # A walk that ends at a split, for want of a child, may go on with any other value.
+    low[parents] = np.inf
+    return low, high
+
+
+def _variant_paths(
+    matrix: np.ndarray, changed: Sequence[list[int]], lengths: np.ndarray, roots: np.ndarray, **nodes
+) -> np.ndarray:
+    """Mean paths per row and variant, NaN where a value is not finite.
+
+    A row of ``matrix`` holds the features, and then each variant's values for its ``changed`` columns.
+    """
+    cells = [(variant, column) for variant, columns in enumerate(changed) for column in columns]
+    bounds = {column: _leaf_bounds(column, **nodes) for column in {column for _, column in cells}}
+    width, means = matrix.shape[1] - len(cells), []
+    for rows in _few_at_a_time(matrix, len(roots)):
+        (leaves,) = deque(_descend(rows, roots, **nodes), maxlen=1)
+        by_tree = leaves.T.copy()
+        limits = {column: (low.take(by_tree), high.take(by_tree)) for column, (low, high) in bounds.items()}
+        points, paths = (np.tile(shared, (len(changed), 1, 1)) for shared in (rows[:, :width], lengths.take(leaves)))
+        moved = np.zeros((len(changed), *by_tree.shape), bool)
+        for place, (variant, column) in enumerate(cells, width):
+            (low, high), values = limits[column], rows[:, place].copy()
+            points[variant, :, column] = values
+            moved[variant] |= (values <= low) | (values > high)
+        again = np.flatnonzero(moved.transpose(0, 2, 1))
+        (reached,) = deque(_descend(points.reshape(-1, width), roots, only=again, **nodes), maxlen=1)
+        paths.reshape(-1)[again] = lengths.take(reached)
+        means.append(np.where(np.isfinite(points).all(axis=2), paths.mean(axis=2), np.nan).T)
+    return np.concatenate(means)
+
+
 def _mean_credits(matrix: np.ndarray, lengths: np.ndarray, **trees) -> np.ndarray:
     """A node's length is its depth plus the path still expected, so a step saves the difference of two lengths."""
     means = []

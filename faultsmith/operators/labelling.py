@@ -1,6 +1,6 @@
 """From healthy readings to one labelled copy per fault class."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,6 +16,9 @@ from faultsmith.operators.histories import Histories, index_histories
 from faultsmith.operators.reshape import stack_by_name
 from faultsmith.schema import DEFAULT_SEED, FEATURES, HEALTHY_LABEL, KEYS
 
+# From the changed values of each variant to an array of their scores; see ``Forest.variant_scores``.
+Scorer = Callable[[Sequence[Mapping[str, Column]]], Column]
+
 
 class Variant(NamedTuple):
     """One copy of the readings: an injector, the sensors that it rewrites, and the constants that mark the copy."""
@@ -86,23 +89,37 @@ def make_classes(
     return classes.select(*histories.columns, "fault_label", "fault_type", "fault_target")
 
 
-def fan_out(histories: Histories, variants: Sequence[Variant], *carried: str) -> DataFrame:
+def fan_out(
+    histories: Histories, variants: Sequence[Variant], *carried: str, scorer: Scorer | None = None
+) -> DataFrame:
     """Each reading once per variant, with the variant's marks and the ``carried`` columns.
 
     All variants are worked out side by side on one copy of the readings, which is shuffled once, and fan out last.
+    A ``scorer`` sees them side by side too. It adds each copy's ``anomaly_score`` and the reading's ``original_score``.
     """
     targets = list(dict.fromkeys(sensor for variant in variants for sensor in variant.sensors))
     histories = histories.with_columns({f"_original_{sensor}": F.col(sensor) for sensor in targets})
-    copies = []
-    for number, (inject, sensors, marks) in enumerate(variants):
+    sources, values, own = [], {sensor: F.col(sensor) for sensor in targets}, F.col("_variant")
+    for number, (inject, sensors, _) in enumerate(variants):
         # The faulty values are set aside, so that the next variant starts from the original ones again.
-        faulty = {f"_variant_{number}_{sensor}": F.col(sensor) for sensor in sensors}
+        sources.append({sensor: f"_variant_{number}_{sensor}" for sensor in sensors})
+        faulty = {name: F.col(sensor) for sensor, name in sources[number].items()}
         restored = {sensor: F.col(f"_original_{sensor}") for sensor in sensors}
         histories = inject(histories).with_columns(faulty | restored)
-        sources = dict(zip(sensors, faulty))
-        copies.append(F.struct(*[F.col(sources.get(sensor, sensor)).alias(sensor) for sensor in targets], *marks))
+        for sensor, name in sources[number].items():
+            values[sensor] = F.when(own == number, F.col(name)).otherwise(values[sensor])
+    rows, scores = histories.rows, []
+    if scorer:
+        if aside := [name for source in sources for name in source.values()]:
+            # Generated columns are worked out here, so a row does not keep its segment's spikes while it is scored.
+            rows = rows.select(*histories.columns, *carried, F.inline(F.array(F.struct(*aside))))
+        changes = [{sensor: F.col(name) for sensor, name in source.items()} for source in sources]
+        rows = rows.withColumn("_scores", scorer([*changes, {}]))
+        scores = [F.get("_scores", own).alias("anomaly_score"), F.get("_scores", len(variants)).alias("original_score")]
+    marks = F.posexplode(F.array(*[F.struct(*variant.marks) for variant in variants])).alias("_variant", "_marks")
     shared = [name for name in histories.columns if name not in targets]
-    return histories.rows.select(*shared, *carried, F.inline(F.array(*copies)))
+    chosen = [value.alias(sensor) for sensor, value in values.items()]
+    return rows.select("*", marks).select(*shared, *carried, *chosen, "_marks.*", *scores)
 
 
 def model_inputs(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -69,8 +69,8 @@ def _score_copies(
         for fault in PLANNED_FAULTS
         for strength in strengths
     ]
-    copies = fan_out(placed.with_columns({"_alarmed": forest.score() > ALARM_LEVEL}), variants, "_alarmed")
-    return copies.select("fault_label", "strength", "_alarmed", forest.score().alias(SCORE))
+    copies = fan_out(placed, variants, scorer=forest.variant_scores)
+    return copies.select("fault_label", "strength", (F.col("original_score") > ALARM_LEVEL).alias("_alarmed"), SCORE)
 
 
 def _marks(fault: FaultClass, strength: float) -> list[Column]:

@@ -155,3 +155,12 @@ def test_tuning_finds_faults_that_are_plain_to_see(spark, healthy):
     assert ranking.is_best.tolist() == [True, False, False, False]
     assert (ranking.tree_count[0], ranking.sample_size[0]) == (40, 256) and ranking.auc[0] > 0.95
     assert ranking[ranking.sample_size == 2].auc.tolist() == [0.5, 0.5]
+
+
+@pytest.mark.parametrize("kept", ["true", "node_no % 7 != 5"], ids=["whole trees", "missing children"])
+def test_variants_score_exactly_like_changed_rows(spark, fleet_dir, healthy, kept):
+    stored, value = forest.Forest.from_table(load_table(spark, fleet_dir, "forest_nodes").where(kept)), F.col("sensor_2")
+    changes = [{}, {"sensor_2": value * 1.1, "sensor_7": value / 4}, {"sensor_2": F.when(F.col("cycle") > 9, value)}]
+    alone = [stored.score(F.array(*[change.get(name, name) for name in FEATURES])) for change in changes]
+    together, expected = zip(*healthy.select(stored.variant_scores(changes), F.array(*alone)).collect())
+    assert together == expected
