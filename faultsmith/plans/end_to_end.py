@@ -12,6 +12,7 @@ from faultsmith.plans.build import build_fault_dataset
 from faultsmith.plans.ingest import convert_raw_text
 from faultsmith.plans.split import read_split, split_dataset
 from faultsmith.sources.file_hashes import describe_table_files, describe_text_files
+from faultsmith.sources.staging import staged
 from faultsmith.sources.storage import Journal
 
 log = logging.getLogger(__name__)
@@ -64,5 +65,6 @@ def run_all_stages(spark: SparkSession, config: JobConfig) -> list[str]:
 def summarise_run(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Rows, median score and side per engine and class of the written train and test tables."""
     keys = ["engine_id", "fault_label", "fault_type"]
-    medians = exact_quantiles(read_split(spark, config), [*keys, "split"], "anomaly_score", {"median_score": 0.5})
+    scores = staged(read_split(spark, config).select(*keys, "split", "anomaly_score"))
+    medians = exact_quantiles(scores, [*keys, "split"], "anomaly_score", {"median_score": 0.5})
     return medians.select(*keys, F.col("value_count").alias("row_count"), "median_score", "split")
