@@ -1,6 +1,6 @@
 """The anomaly model: a scaler and an isolation forest, fitted on healthy readings and then frozen."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -57,3 +57,11 @@ class AnomalyModel:
     def score(self) -> Column:
         """A row's anomaly score, from its unscaled features; higher is more anomalous."""
         return self.forest.score(self.scaler.vector())
+
+    def variant_scores(self, changes: Sequence[Mapping[str, Column]]) -> Column:
+        """An array with a row's ``score`` after each of ``changes``, which give some features other unscaled values."""
+        scaled = [
+            {name: self.scaler.standardise(name, change[name]) for name in self.scaler.features if name in change}
+            for change in changes
+        ]
+        return self.forest.variant_scores(scaled, self.scaler.vector())

@@ -58,10 +58,12 @@ class Scaler:
 
     def columns(self) -> dict[str, Column]:
         """Each feature, standardised; null where the value is not finite."""
-        return {
-            feature: (finite_or_null(feature) - mean) / scale
-            for feature, mean, scale in zip(self.features, self.means, self.scales)
-        }
+        return {feature: self.standardise(feature, finite_or_null(feature)) for feature in self.features}
+
+    def standardise(self, feature: str, value: Column) -> Column:
+        """Any ``value`` in the standard units of ``feature``."""
+        place = self.features.index(feature)
+        return (value - self.means[place]) / self.scales[place]
 
     def vector(self) -> Column:
         """The standardised features as one array."""

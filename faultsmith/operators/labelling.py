@@ -73,11 +73,12 @@ def make_classes(
     *,
     entity: str = "engine_id",
     counter: str = "cycle",
+    scorer: Scorer | None = None,
 ) -> DataFrame:
     """Return each complete reading once per class, with that class's fault injected at random.
 
     A label covers the whole history, also the rows that its fault leaves alone. Each of ``custom_faults`` adds a
-    class and changes no other.
+    class and changes no other. A ``scorer`` adds the ``anomaly_score``, for far less than scoring each copy alone.
     """
     baselines = [sensor for fault in catalog for sensor in fault.sensors]
     baselines += [sensor for fault in custom_faults for sensor in fault.baselines]
@@ -85,8 +86,9 @@ def make_classes(
     inject = partial(inject_at_random, seed=seed, settings=settings)
     variants = [Variant(partial(inject, fault=fault), fault.sensors, fault.label_columns()) for fault in catalog]
     own = [apply_fault_rule(histories, fault.rule, fault.label, fault.fault_type) for fault in custom_faults]
-    classes = stack_by_name(fan_out(histories, variants), *own)
-    return classes.select(*histories.columns, "fault_label", "fault_type", "fault_target")
+    scores = {"anomaly_score": scorer([{}])[0]} if scorer else {}
+    classes = stack_by_name(fan_out(histories, variants, scorer=scorer), *[rows.withColumns(scores) for rows in own])
+    return classes.select(*histories.columns, *scores, "fault_label", "fault_type", "fault_target")
 
 
 def fan_out(

@@ -31,6 +31,7 @@ from faultsmith.queries.sql_parts import (
 )
 from faultsmith.schema import FEATURES, KEYS, LABELLED_ORDER, READING_COLUMNS, SETTINGS
 from faultsmith.session import checkpointed, new_work_folder
+from faultsmith.sources.staging import staged
 from faultsmith.sources.tables import load_table
 
 
@@ -83,8 +84,8 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def injected_fault_score_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the score per freshly injected fault, to assess the fault sizes before a build."""
     readings = load_table(spark, data_dir, "telemetry")
-    score = AnomalyModel.fit(complete_rows(readings)).score().alias("anomaly_score")
-    return box_statistics(checkpointed(make_classes(readings).select("fault_type", score)))
+    classes = make_classes(readings, scorer=AnomalyModel.fit(complete_rows(readings)).variant_scores)
+    return box_statistics(staged(classes.select("fault_type", "anomaly_score")))
 
 
 def score_with_stored_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from faultsmith.models.correlations import correlate
 from faultsmith.models.forest_fit import grow_forest
 from faultsmith.models.scaler import Scaler
 from faultsmith.models.tuning import search_forest_sizes
+from faultsmith.operators.custom_faults import CustomFault, stuck_sensor
 from faultsmith.operators.histories import index_histories
 from faultsmith.operators.labelling import make_classes
 from faultsmith.plans import modelling
@@ -164,3 +165,10 @@ def test_variants_score_exactly_like_changed_rows(spark, fleet_dir, healthy, kep
     alone = [stored.score(F.array(*[change.get(name, name) for name in FEATURES])) for change in changes]
     together, expected = zip(*healthy.select(stored.variant_scores(changes), F.array(*alone)).collect())
     assert together == expected
+
+
+def test_classes_that_are_scored_as_they_are_made_get_the_same_scores(healthy, model):
+    stuck = [CustomFault(6, "stuck_sensor", stuck_sensor("sensor_14"))]
+    classes = make_classes(healthy, custom_faults=stuck, scorer=model.variant_scores)
+    together, alone = zip(*classes.select("anomaly_score", model.score()).collect())
+    assert together == alone and len(together) == 7 * healthy.count()
