@@ -179,3 +179,60 @@ def test_a_short_run_of_one_word_pairs_only_the_texts_that_share_more(spark, mon
     found = find_repeated_passages(documents(spark, rows)).select("doc_id", "start", "end", "source_id")
     assert sorted(found.collect()) == [(50, 0, 60, 7), (52, 0, 60, 51)]
     assert set(paired) <= {(50, 7), (52, 51)}
+
+
+def shuffled_bytes(plan) -> int:
+    """What the shuffles of an executed plan wrote, before compression."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+    return own + sum(shuffled_bytes(children.apply(place)) for place in range(children.size()))
+
+
+def test_a_text_does_not_travel_once_for_each_of_its_possible_sources(spark):
+    # Made-up texts with the same sentences in different orders: each could be the source of all later ones.
+    sentences = [prose(20, number) for number in range(24)]
+    rows = [(number, " ".join(random.Random(number).sample(sentences, len(sentences)))) for number in range(40)]
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    assert len(cleaned.collect()) == len(rows)
+    assert 0 < shuffled_bytes(cleaned._jdf.queryExecution().executedPlan()) < 5 * sum(len(text) for _, text in rows)
+
+
+def test_the_size_of_the_tiles_does_not_change_the_passages(spark, monkeypatch):
+    passage = prose(90, "passage")
+    rows = [(number, f"{prose(70, number)}\n{edited(passage, range(3, 87, 6), number)}") for number in range(12)]
+    expected = [
+        (doc_id, found.start, found.end, source_id, found.source_start, found.source_end, found.edits)
+        for doc_id, text in rows
+        for source_id, source in rows[:doc_id]
+        for found in shared_passages(seeded(text), seeded(source), 50, 0.8)
+    ]
+    assert len(expected) == 66
+    monkeypatch.setattr(passages, "TILE_SOURCE_BYTES", 5 * len(rows[0][1]))
+    monkeypatch.setattr(passages, "TILE_TEXTS", 3)
+    assert in_any_order(find_repeated_passages(documents(spark, rows)).collect()) == in_any_order(expected)
+
+
+@given(st.lists(st.text("abc", max_size=40), min_size=5, max_size=12), st.integers(1, 16), st.floats(0.5, 1))
+@settings(deadline=None)
+def test_sifting_keeps_every_source_of_a_passage(letters, min_words, min_identity):
+    text, *sources = (seeded(" ".join(word)) for word in letters)
+    needed = {place for place, source in enumerate(sources) if shared_passages(text, source, min_words, min_identity)}
+    assert needed <= set(chaining.possible_sources(text, sources, min_words, min_identity))
+
+
+def test_sifting_drops_the_sources_that_hold_too_little():
+    words = prose(60, "passage").split()
+    sources = [seeded(" ".join(words[:size])) for size in (0, 10, 30, 30, 50, 39, 60)]
+    assert chaining.possible_sources(seeded(" ".join(words)), sources, 50, 0.8) == [4, 6]
+
+
+def test_looking_ahead_never_shortens_an_extension(monkeypatch):
+    draw = np.random.default_rng(0)
+    pairs = [draw.integers(0, kinds, (2, 30)) for kinds in range(2, 22) for _ in range(100)]
+    found = [chaining._extend(text, source, 6) for text, source in pairs]
+    monkeypatch.setattr(chaining, "_could_repay_an_edit", lambda *_: True)
+    assert found == [chaining._extend(text, source, 6) for text, source in pairs]
