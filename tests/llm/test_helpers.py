@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faultsmith.llm import corpus_totals
-from faultsmith.llm.arrays import Ragged, in_chunks
+from faultsmith.llm.arrays import Ragged, in_chunks, sort_hashes
 from faultsmith.llm.components import connected_components
 from faultsmith.llm.corpus_totals import Question, consult_corpus
 from faultsmith.llm.ranking import rank_by_draw
@@ -93,3 +93,15 @@ def test_components_of_chains_and_stars(spark):
         found = connected_components(small_table(spark, links, "node long, parent long"), stage).collect()
     stars = [(node, 100) for node in (*range(101, 400), 500)]
     assert in_any_order(found) == in_any_order([*((node, 0) for node in range(1, 40)), *stars, (801, 800)])
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_stably_even_if_only_their_low_bits_differ(values):
+    ordered, order = sort_hashes(np.array(values, np.uint64))
+    assert list(zip(ordered.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
+
+
+def test_equal_ranges_have_one_hash_all_through_a_long_sequence():
+    starts = np.arange(0, 21_000, 7)
+    hashes = range_hashes(np.tile(np.arange(7, dtype=np.uint8), len(starts)), starts, starts + 7)
+    assert set(hashes) == set(range_hashes(np.arange(7, dtype=np.uint8), starts[:1], starts[1:2]))

@@ -236,3 +236,76 @@ def test_looking_ahead_never_shortens_an_extension(monkeypatch):
     found = [chaining._extend(text, source, 6) for text, source in pairs]
     monkeypatch.setattr(chaining, "_could_repay_an_edit", lambda *_: True)
     assert found == [chaining._extend(text, source, 6) for text, source in pairs]
+
+
+def recorded_pairs(monkeypatch) -> list:
+    """A list that gets the pairs which the dense search goes on to align."""
+    paired = []
+
+    def recording(seeds, seeding, pair=passages._candidates):
+        paired.extend(pair(seeds, seeding).select("doc_id", "source_id").collect())
+        return pair(seeds, seeding)
+
+    monkeypatch.setattr(passages, "_candidates", recording)
+    return paired
+
+
+def test_a_common_header_pairs_only_the_texts_that_share_more(spark, monkeypatch):
+    header, paired = prose(22, "header"), recorded_pairs(monkeypatch)
+    rows = [(number, " ".join([header, *(f"w{number}x{place}" for place in range(60))])) for number in range(40)]
+    # After the header, this copy has no three words in a row in common with its source.
+    rows.append((50, edited(" ".join(rows[7][1].split()[:52]), range(22, 52, 3))))
+    assert find_repeated_passages(documents(spark, rows)).collect() == [(50, 0, 52, 7, 0, 52, 10)]
+    assert paired == [(50, 7)]
+
+
+def test_runs_of_one_word_go_whole_without_meeting_all_earlier_ones(spark, monkeypatch):
+    # The first runs are too short for a passage, so the quick search settles none of the others.
+    lengths, paired = [*[49] * 6, 60, *(170 - 3 * number for number in range(40)), 49], recorded_pairs(monkeypatch)
+    rows = [(number, f"a{number} {'the ' * length}b{number}") for number, length in enumerate(lengths)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    expected = {number: [(1, 1 + length)] * (number > 6 and length >= 50) for number, length in enumerate(lengths)}
+    assert {row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+    assert {source_id for _, source_id in paired} == {0, 6, 7}
+
+
+def test_a_run_is_covered_by_a_shorter_run_of_the_source():
+    found = shared_passages(seeded("again " * 140), seeded("again " * 60), 50, 0.8)
+    assert {place for passage in found for place in range(passage.start, passage.end)} == set(range(140))
+
+
+def test_passages_around_common_phrases_are_found_as_by_aligning_the_pairs(spark):
+    rows, expected = [], []
+    for number in range(600):
+        draw, size = random.Random(number), (20, 28, 36, 43, 47)[number % 5]
+        own = [f"w{number}x{place}" for place in range(draw.randint(52, 60) - size)]
+        cut, copy = draw.choice([0, len(own), draw.randrange(len(own))]), [[word] for word in own]
+        # Every third word beside the phrase is replaced, dropped or preceded by another, so that few seeds are left.
+        for place in (*range(cut - 1, -1, -3), *range(cut, len(own), 3)):
+            copy[place] = draw.choice(3 * [[f"other{number}x{place}"]] + [[], [f"more{number}x{place}", own[place]]])
+        source = " ".join([*own[:cut], prose(size, size), *own[cut:]])
+        text = " ".join([*sum(copy[:cut], []), prose(size, size), *sum(copy[cut:], [])])
+        source, text = draw.sample([source, text], 2)
+        rows += [(number, source), (1000 + number, text)]
+        aligned = shared_passages(seeded(text), seeded(source), 50, 0.8)
+        expected += [(1000 + number, *found[:2], number, *found[2:]) for found in aligned]
+    assert len(expected) > 300
+    found, texts, paired = find_repeated_passages(documents(spark, rows)).collect(), dict(rows), next(zip(*expected))
+    assert in_any_order([row for row in found if row.doc_id in paired]) == in_any_order(expected)
+    # A stretch can hold a passage where the alignment of the whole text runs on into too many edits.
+    for doc_id, start, end, source_id, source_start, source_end, edits in found:
+        own, theirs = texts[doc_id].split()[start:end], texts[source_id].split()[source_start:source_end]
+        assert len(own) >= 50 and edit_distance(own, theirs) <= edits <= max(len(own), len(theirs)) // 5
+
+
+def test_whole_copies_and_their_source_need_no_seeds(spark, monkeypatch):
+    source, joined = prose(200, "source"), []
+
+    def recording(seeds, seeding, pair=passages._candidates):
+        joined.extend(seeds.collect())
+        return pair(seeds, seeding)
+
+    monkeypatch.setattr(passages, "_candidates", recording)
+    found = find_repeated_passages(documents(spark, enumerate([source, source, edited(source, [50, 120])])))
+    assert sorted(found.collect()) == [(1, 0, 200, 0, 0, 200, 0), (2, 0, 200, 0, 0, 200, 2)]
+    assert joined == []
